@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reachmill.jobs.evaluation import with_thresholds
 from reachmill.models.ensemble import Ensemble, FeatureSpec, score_binary, score_campaigns
-from reachmill.operators.audiences import expand_tiers, in_first_tier, in_second_tier, select_users
+from reachmill.operators.audiences import class_audience, expand_tiers, in_first_tier, in_second_tier, select_users
 from reachmill.operators.identity import resolve_browsers
 from reachmill.operators.scaling import local_table
 from reachmill.operators.snapshots import with_user_id
@@ -61,3 +61,17 @@ def predict_campaign(
     with output.replacing() as path:
         write_audience(expand_tiers(selected, keep=()), path)
     return decided
+
+
+def predict_class(
+    population: DataFrame,
+    ensemble: Ensemble,
+    identity_map: DataFrame,
+    output: VersionedFolder,
+    category_id: int,
+    target_class: int,
+) -> None:
+    """Write the audience of the users whom a multiclass ensemble puts in the target class."""
+    predictions = classify(ensemble.features.vectors(with_user_id(population)), ensemble)
+    with output.replacing() as path:
+        write_audience(class_audience(predictions, identity_map, target_class, category_id), path)

@@ -10,16 +10,12 @@ from reachmill.defaults import SEED
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How trees are grown.
+    """How trees are grown. Boosting as a rule stops on the held-out loss, well before `max_trees`."""
 
-    Every level of every tree is a pass over the training rows, so the defaults favour a few strong
-    trees. A small learning rate needs a correspondingly larger `max_trees`.
-    """
-
-    learning_rate: float = 0.25
-    num_leaves: int = 16
+    learning_rate: float = 0.1
+    num_leaves: int = 8
     min_data_in_leaf: int = 20
-    max_trees: int = 12
+    max_trees: int = 500
     feature_fraction: float = 0.3
     row_fraction: float = 1.0
     max_bins: int = 32
@@ -30,6 +26,11 @@ class TreeSettings:
         return self.num_leaves.bit_length() - 1
 
 
+# Every level of every tree is a pass over the training rows. A few strong trees need a fraction of
+# the default settings' passes, and give up little AUC once five fold models are averaged.
+COMPACT_TREES = TreeSettings(learning_rate=0.3, num_leaves=16, max_trees=8, max_bins=16)
+
+
 def fit_trees(examples: DataFrame, settings: TreeSettings, seed: int = SEED) -> GBTClassificationModel:
     """Minimise the log loss of rows with `features`, a 0/1 `label` and a `weight`.
 

@@ -10,6 +10,7 @@ from reachmill.defaults import RUN_DATE
 from reachmill.jobs import files
 from reachmill.jobs.daily import DailyRun, backfill
 from reachmill.jobs.workspace import Workspace
+from reachmill.models.boosting import COMPACT_TREES, TreeSettings
 from reachmill.operators.audiences import class_audience
 from reachmill.operators.scores import valid_predictions
 from reachmill.sources.audience_files import read_audience, write_audience
@@ -31,10 +32,15 @@ def _daily_run(spark: SparkSession, data_dir: str, run_date: date, output_dir: s
 
 
 def daily_campaign_run(
-    spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    trees: TreeSettings = COMPACT_TREES,
+    run_date: date = RUN_DATE,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The whole daily job, from labels and training to status; returns the published lines."""
-    publication = _daily_run(spark, data_dir, run_date, output_dir).from_features()
+    publication = _daily_run(spark, data_dir, run_date, output_dir).from_features(trees)
     return publication.lines.select("campaign", "browser_id", "category_id", "fresh")
 
 

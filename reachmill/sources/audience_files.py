@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachmill.functions.text import strip_extension
 from reachmill.operators.scaling import broadcast_if_small, local_table, spread
 from reachmill.sources import storage
 from reachmill.sources.delimited import csv_reader, csv_writer
@@ -91,6 +92,12 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return lines.join(index, "path").select("campaign", "file_date", "line_no", "line_text")
 
 
+def read_id_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Files with one raw id per line, as a `uid_lists` table; each is named after its file."""
+    list_name = strip_extension(F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))))
+    return spark.read.text(folder).select(list_name.alias("list_name"), F.col("value").alias("browser_id"))
+
+
 class StagedAudiences:
     """The audiences that the daily runs built, by date and campaign."""
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reachmill.operators.scaling import local_table, spread
 from reachmill.sources import storage
-from reachmill.sources.audience_files import read_uploads
+from reachmill.sources.audience_files import read_id_lists, read_uploads
 from reachmill.sources.campaign_files import read_campaign_files
 from reachmill.sources.label_files import read_ground_truth
 from reachmill.sources.snapshot_files import read_snapshot
@@ -29,6 +29,7 @@ class Inputs(Tables):
     campaign_files: str | None = None
     ground_truth: str | None = None
     uploads: str | None = None
+    id_lists: str | None = None
     snapshot_files: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -38,6 +39,8 @@ class Inputs(Tables):
             return read_ground_truth(self.spark, self.ground_truth)
         if name == "audience_lines" and self.uploads:
             return self._audience_lines
+        if name == "uid_lists" and self.id_lists:
+            return read_id_lists(self.spark, self.id_lists)
         return super().__getitem__(name)
 
     @cached_property
