@@ -67,8 +67,8 @@ SNAPSHOT = option("--snapshot", "feature snapshot: Parquet, or gzip CSV with a h
 LABELS = option("--labels", "CSV with the header user_id,age_group", required=True)
 TUNED = option("--tuned", "use the best trials on the output folder's leaderboard", action="store_true")
 TREES = tuple(
-    option(f"--{field.name.replace('_', '-')}", "tree setting (default: %(default)s)", type=field.type, default=field.default)
-    for field in fields(TreeSettings)
+    option(f"--{one.name.replace('_', '-')}", "tree setting (default: %(default)s)", type=one.type, default=one.default)
+    for one in fields(TreeSettings)
 )
 
 # For each job that can follow a stream, the input table whose rows arrive.
@@ -218,7 +218,8 @@ def run_tune(spark: SparkSession, args: Namespace) -> None:
     labels = read_supplied_labels(spark, args.labels).withColumn("campaign", F.lit(args.campaign))
     examples = TrainingSet.build(_snapshot(spark, args), labels)
     candidates = tuning.SearchSpace().propose(_trees(args), args.trials)
-    scores = tuning.search(examples, args.campaign, candidates, Workspace(spark, args.output).leaderboard, str(args.date))
+    leaderboard = Workspace(spark, args.output).leaderboard
+    scores = tuning.search(examples, args.campaign, candidates, leaderboard, str(args.date))
     print(f"{max(scores)}\t{candidates[scores.index(max(scores))]}")
 
 

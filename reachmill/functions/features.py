@@ -3,7 +3,7 @@
 Wide expressions are written as SQL text: one call to the JVM instead of several per column.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -44,14 +44,6 @@ def missing_as_zero(name: str) -> str:
     return f"nanvl(coalesce({quoted(name)}, 0D), 0D)"
 
 
-def _total(terms: Sequence[str]) -> str:
-    """SQL that adds the terms as a balanced tree, which keeps the expression shallow."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return f"({_total(terms[:middle])} + {_total(terms[middle:])})"
-
-
 def feature_array(features: Sequence[str] = FEATURES) -> Column:
     return F.expr(f"array({', '.join(map(quoted, features))})")
 
@@ -61,16 +53,27 @@ def feature_name(position: Column, features: Sequence[str] = FEATURES) -> Column
     return F.get(F.split(F.lit("\n".join(features)), "\n"), position)
 
 
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _nonzero_cells(features: Sequence[str]) -> Column:
+    """Array lambdas are interpreted, so compiled code first drops the zeros, which are most of a row."""
+    return F.array_remove(feature_array(features), 0.0)
+
+
 def feature_sum(features: Sequence[str] = FEATURES) -> Column:
     """The sum of a row's present features."""
-    return F.expr(_total([missing_as_zero(name) for name in features]))
+    return _total(F.filter(_nonzero_cells(features), lambda cell: cell.isNotNull() & ~F.isnan(cell)))
 
 
-def present_count(features: Sequence[str] = FEATURES) -> Column:
-    """How many of a row's features are neither null nor NaN."""
-    return F.expr(_total([f"int({nan_as_null(name)} is not null)" for name in features]))
+def missing_count(features: Sequence[str] = FEATURES) -> Column:
+    """How many of a row's features are null or NaN."""
+    return F.size(F.filter(_nonzero_cells(features), lambda cell: cell.isNull() | F.isnan(cell)))
 
 
-def weighted_sum(array_column: str, weights: Iterable[int]) -> Column:
-    """The dot product of the named array with fixed weights."""
-    return F.expr(_total([f"{quoted(array_column)}[{index}] * {weight}" for index, weight in enumerate(weights)]))
+def vector_checksums(vector: Column) -> tuple[Column, Column]:
+    """The sum of a vector's values, and the sum of each value times its position counted from 1."""
+    stored = F.unwrap_udt(vector)
+    placed = F.transform(stored["values"], lambda value, i: value * (F.coalesce(stored["indices"][i], i) + 1))
+    return _total(stored["values"]), _total(placed)

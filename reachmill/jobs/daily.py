@@ -85,7 +85,7 @@ class DailyRun:
 
         ensembles, errors = try_each(spark, ready_ensemble, categories)
         audiences = predict_audiences(population, ensembles, self.settings, self.tables["identity_map"])
-        self.workspace.staged.stage(self.run_date, audiences, ensembles)
+        self.workspace.staged.commit(self.run_date, self.workspace.staged.write(audiences), ensembles)
         return local_table(spark, [(campaign, errors.get(campaign)) for campaign in categories], OUTCOME_SCHEMA)
 
     def stored_outcomes(self) -> DataFrame:
@@ -94,13 +94,23 @@ class DailyRun:
         return scoring_outcomes(self.settings, self.tables.thresholds(self.run_date), scores)
 
     def stage_stored_scores(self) -> DataFrame:
-        """Stage the audience of every campaign that has what it needs, and return the outcomes."""
-        outcomes = pin_if_small(self.stored_outcomes())
-        succeeded = [row.campaign for row in bounded_rows(outcomes.where(F.col("error").isNull()))]
-        cutoffs = campaign_cutoffs(self.settings, self.tables.thresholds(self.run_date))
+        """Stage the audience of every campaign that has what it needs, and return the outcomes.
+
+        The scores are read a second time only for campaigns that got no line, to tell an empty audience
+        from missing scores.
+        """
+        thresholds = pin_if_small(self.tables.thresholds(self.run_date))
+        cutoffs = pin_if_small(campaign_cutoffs(self.settings, thresholds))
         scores = self.tables.scores(self.run_date, POPULATION)
-        audiences = build_audiences(scores, cutoffs, self.tables["identity_map"])
-        self.workspace.staged.stage(self.run_date, audiences, succeeded)
+        draft = self.workspace.staged.write(build_audiences(scores, cutoffs, self.tables["identity_map"]))
+
+        campaign = F.col("campaign")
+        silent = {row.campaign for row in bounded_rows(cutoffs)} - set(draft.campaigns)
+        scored = cutoffs.where(campaign.isin(draft.campaigns)).select(campaign)
+        scored = scored.union(scores.where(campaign.isin(silent)).select(campaign))
+        outcomes = pin_if_small(scoring_outcomes(self.settings, thresholds, scored))
+        succeeded = [row.campaign for row in bounded_rows(outcomes) if row.error is None]
+        self.workspace.staged.commit(self.run_date, draft, succeeded)
         return outcomes
 
     def record_status(self, outcomes: DataFrame) -> None:

@@ -5,12 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachmill.functions.features import present_count
+from reachmill.functions.features import missing_count
 from reachmill.functions.probabilities import decide
 from reachmill.models.ensemble import Ensemble, classify, score_campaigns
 from reachmill.models.training import complete_users
 from reachmill.operators.metrics import binary_metrics, classification_report, confusion_matrix
-from reachmill.operators.scaling import broadcast_if_small, local_table, lookup, pin_if_small
+from reachmill.operators.scaling import broadcast_if_small, local_table, lookup, never_broadcast, pin_if_small
 from reachmill.operators.snapshots import with_user_id
 from reachmill.sources.storage import checkpoint
 from reachmill.sources.stored_tables import Reports
@@ -27,7 +27,7 @@ def holdout_scores(snapshot: DataFrame, labels: DataFrame, ensembles: Mapping[st
     """`(campaign, user_id, label, p)` of a snapshot's complete, labelled users, for ensembles trained together."""
     features = next(iter(ensembles.values())).features
     scored = score_campaigns(complete_users(snapshot, features), ensembles)
-    labelled = with_thresholds(labels, ensembles).join(scored, "user_id")
+    labelled = with_thresholds(labels, ensembles).join(never_broadcast(scored), "user_id")
     return labelled.select("campaign", "user_id", "label", F.get("scores", "position").alias("p"))
 
 
@@ -53,7 +53,7 @@ def evaluate(snapshot: DataFrame, labels: DataFrame, ensemble: Ensemble, reports
     features = ensemble.features
     snapshot = with_user_id(snapshot)
     features.check(snapshot)
-    flagged = snapshot.withColumn("is_complete", present_count(features.names) == len(features.names))
+    flagged = snapshot.withColumn("is_complete", missing_count(features.names) == 0)
     users = (
         classify(features.vectors(flagged, keep=("user_id", "is_complete")), ensemble)
         .groupBy("user_id", "is_complete")
@@ -72,5 +72,6 @@ def evaluate(snapshot: DataFrame, labels: DataFrame, ensemble: Ensemble, reports
     reports.write(f"{name}/confusion_matrix", matrix.drop("weight"))
     reports.write(f"{name}/classification_report", classification_report(matrix, []))
     if ensemble.is_binary:
-        reports.write(f"{name}/binary_metrics", binary_metrics(evaluated.withColumnRenamed("predicted", "decision"), []))
+        decisions = evaluated.withColumnRenamed("predicted", "decision")
+        reports.write(f"{name}/binary_metrics", binary_metrics(decisions, []))
     return evaluated

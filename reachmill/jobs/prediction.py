@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.jobs.evaluation import with_thresholds
-from reachmill.models.ensemble import Ensemble, FeatureSpec, score_binary, score_campaigns
+from reachmill.models.ensemble import Ensemble, FeatureSpec, classify, score_binary, score_campaigns
 from reachmill.operators.audiences import class_audience, expand_tiers, in_first_tier, in_second_tier, select_users
 from reachmill.operators.identity import resolve_browsers
-from reachmill.operators.scaling import local_table
+from reachmill.operators.scaling import local_table, never_broadcast
 from reachmill.operators.snapshots import with_user_id
 from reachmill.sources.audience_files import write_audience
 from reachmill.sources.storage import checkpoint
@@ -31,7 +31,8 @@ def predict_audiences(
         by_features[ensemble.features][campaign] = ensemble
     audiences = [local_table(population.sparkSession, [], "campaign string, browser_id string, category_id int")]
     for features, group in by_features.items():
-        resolved = resolve_browsers(score_campaigns(features.vectors(population), group), identity_map)
+        scored = never_broadcast(score_campaigns(features.vectors(population), group))
+        resolved = resolve_browsers(scored, identity_map)
         scores = resolved.select("browser_id", F.posexplode_outer("scores").alias("position", "p"))
         cutoffs = with_thresholds(settings.select("campaign", "category_id", "wider_category_id"), group)
         audiences.append(expand_tiers(select_users(scores, cutoffs, on=["position"])))

@@ -29,7 +29,8 @@ class Publication:
 
     def summary(self) -> DataFrame:
         """The lines and distinct browsers of each campaign and category."""
-        return self.lines.groupBy(F.lit(self.run_date).alias("run_date"), "campaign", "category_id", "audience_date").agg(
+        run_date = F.lit(self.run_date).alias("run_date")
+        return self.lines.groupBy(run_date, "campaign", "category_id", "audience_date").agg(
             F.count("*").alias("line_count"), F.count_distinct("browser_id").alias("browser_count")
         )
 

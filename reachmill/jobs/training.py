@@ -26,7 +26,7 @@ from reachmill.models.training import (
 )
 from reachmill.operators.campaigns import active_models, model_problem
 from reachmill.operators.labels import campaign_labels, reweight
-from reachmill.operators.scaling import bounded_rows, local_table
+from reachmill.operators.scaling import bounded_rows, local_table, never_broadcast
 from reachmill.operators.snapshots import TESTING, TRAINING, feature_columns
 from reachmill.operators.status import OUTCOME_SCHEMA
 from reachmill.sources.storage import checkpoint
@@ -113,7 +113,7 @@ def train_gender(
     """
     features = FeatureSpec(feature_columns(snapshot), normalized=True)
     known = labels.where(F.col("gender").isin(0, 1)).select("user_id", "gender")
-    users = checkpoint(complete_users(snapshot, features).join(known, "user_id"))
+    users = checkpoint(never_broadcast(complete_users(snapshot, features)).join(known, "user_id"))
     on_train_side = split_side(split_bucket(F.col("user_id"))) == "train"
     train = users.where(on_train_side).withColumnRenamed("gender", "label")
     user_count = train.count()

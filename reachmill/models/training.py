@@ -16,7 +16,7 @@ from reachmill.errors import ModelUnavailable
 from reachmill.models.boosting import TreeSettings, fit_trees
 from reachmill.models.ensemble import Ensemble, FeatureSpec, Scorer
 from reachmill.operators.ordered import stratified_folds
-from reachmill.operators.scaling import bounded_rows
+from reachmill.operators.scaling import bounded_rows, never_broadcast
 from reachmill.operators.snapshots import drop_incomplete, feature_columns, with_user_id
 from reachmill.operators.thresholds import best_binary_thresholds
 from reachmill.sources.storage import checkpoint
@@ -60,11 +60,11 @@ class TrainingSet:
         """
         features = FeatureSpec(feature_columns(snapshot))
         vectors = checkpoint(complete_users(snapshot, features))
-        folds = stratified_folds(labels.join(vectors, "user_id", "left_semi"), ["campaign", "label"])
+        users = never_broadcast(vectors)
+        folds = stratified_folds(labels.join(users, "user_id", "left_semi"), ["campaign", "label"])
         targets = folds.groupBy("user_id").agg(F.collect_list(F.struct("campaign", "label", "fold")).alias("targets"))
-        rows = lay_out(vectors.join(targets, "user_id"), vectors.count()).select(
-            F.inline("targets"), "user_id", "features"
-        )
+        stored = lay_out(users.join(targets, "user_id"), vectors.count())
+        rows = stored.select(F.inline("targets"), "user_id", "features")
         class_sizes: dict[str, dict[int, int]] = defaultdict(dict)
         for campaign, label, users in bounded_rows(rows.groupBy("campaign", "label").count()):
             class_sizes[campaign][label] = users

@@ -109,7 +109,7 @@ def pr_curve(
     averages = steps.groupBy(*groups).agg(_mean_precision())
     if not groups:
         return points.withColumn("average_precision", averages.scalar())
-    return points.join(averages, list(groups), "left")
+    return points.join(broadcast_if_small(averages), list(groups))
 
 
 def average_precision(scores: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -32,10 +32,13 @@ def bounded_rows(control: DataFrame, max_rows: int = MAX_CONTROL_ROWS) -> list[R
 
 def pin_if_small(control: DataFrame, max_rows: int = MAX_CONTROL_ROWS) -> DataFrame:
     """Evaluate a control table once and keep it as a literal; an oversized one is returned as it is."""
-    head = control.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+    head = control.limit(max_rows + 1).collect()
+    if len(head) > max_rows:
         return control
-    return control.sparkSession.createDataFrame(head, control.schema)
+    table = pa.Table.from_pylist([row.asDict(recursive=True) for row in head], to_arrow_schema(control.schema))
+    if table.nbytes > MAX_BROADCAST_BYTES:
+        return control
+    return control.sparkSession.createDataFrame(table, control.schema)
 
 
 def broadcast_if_small(control: DataFrame, max_rows: int = MAX_CONTROL_ROWS) -> DataFrame:
@@ -44,6 +47,14 @@ def broadcast_if_small(control: DataFrame, max_rows: int = MAX_CONTROL_ROWS) ->
     return control if pinned is control else F.broadcast(pinned)
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Keep a few columns made from a wide snapshot out of broadcasts.
+
+    Spark estimates their size by their share of the snapshot's columns, which is a hundred times too low.
+    """
+    return rows.hint("merge")
+
+
 def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join two large tables on a key that may be hot in `facts`.
 

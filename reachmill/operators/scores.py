@@ -16,17 +16,12 @@ from reachmill.functions.probabilities import (
     valid_mean,
 )
 from reachmill.operators.labels import attach_labels, labels_by_age, user_ages
-from reachmill.operators.scaling import lookup
+from reachmill.operators.scaling import lookup, never_broadcast
 
 
 def mean_scores(fold_scores: DataFrame) -> DataFrame:
-    """Add `p`, the mean of the usable fold probabilities, and drop rows that have none.
-
-    `p` passes through a generator so that later filters test the computed value. As a plain column,
-    its formula would be copied into every filter and evaluated again there.
-    """
-    scored = fold_scores.withColumn("p", F.explode(F.array(valid_mean("fold_probs"))))
-    return scored.where(F.col("p").isNotNull())
+    """Add `p`, the mean of the usable fold probabilities, and drop rows that have none."""
+    return fold_scores.withColumn("p", valid_mean("fold_probs")).where(F.col("p").isNotNull())
 
 
 def labelled_scores(scores: DataFrame, demographics: DataFrame, settings: DataFrame, run_date: date) -> DataFrame:
@@ -84,4 +79,5 @@ def score_band(scores: DataFrame, snapshot: DataFrame, low: float, high: float)
     """The scores strictly between `low` and `high`, beside their users' activity counters if known."""
     counters = (f"{nan_as_null(family.counter)} as {family.counter}" for family in FAMILIES)
     activity = snapshot.selectExpr("user_id", *counters).dropDuplicates(["user_id"])
-    return lookup(scores.where((F.col("p") > low) & (F.col("p") < high)), activity, "user_id", "left")
+    inside = scores.where((F.col("p") > low) & (F.col("p") < high))
+    return lookup(inside, never_broadcast(activity), "user_id", "left")

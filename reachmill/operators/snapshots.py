@@ -16,12 +16,12 @@ from reachmill.functions.features import (
     feature_array,
     feature_name,
     missing_as_zero,
+    missing_count,
     nan_as_null,
-    present_count,
     quoted,
 )
 from reachmill.operators.labels import attach_labels
-from reachmill.operators.scaling import local_table, lookup
+from reachmill.operators.scaling import local_table, lookup, never_broadcast
 
 TRAINING, TESTING, POPULATION = ROLES = ("training", "testing", "demographic")
 ROW_KEY = ("user_id", *SNAPSHOT_KEY)
@@ -105,7 +105,7 @@ def match_labels(snapshot: DataFrame, labels: DataFrame) -> DataFrame:
     """`(user_id, features, gender, age_group)` of the complete rows whose user is in `labels`."""
     complete = drop_incomplete(with_user_id(snapshot))
     vectors = assemble_features(complete, feature_columns(complete))
-    return lookup(vectors, labels.select("user_id", *LABEL_COLUMNS), "user_id")
+    return lookup(never_broadcast(vectors), labels.select("user_id", *LABEL_COLUMNS), "user_id")
 
 
 def with_known_age(snapshots: DataFrame, ages: DataFrame) -> DataFrame:
@@ -119,8 +119,7 @@ def with_known_age(snapshots: DataFrame, ages: DataFrame) -> DataFrame:
 
 def training_funnel(snapshots: DataFrame, ages: DataFrame, age_labels: DataFrame) -> DataFrame:
     """Per campaign and role: all snapshot rows, the labelled, the complete among those, and the positive."""
-    features = feature_columns(snapshots)
-    is_complete = (present_count(features) == len(features)).alias("is_complete")
+    is_complete = (missing_count(feature_columns(snapshots)) == 0).alias("is_complete")
     by_age = (
         lookup(snapshots.select("snapshot_role", "user_id", is_complete), ages, "user_id", "left")
         .groupBy("snapshot_role", "age")

@@ -3,7 +3,6 @@
 from datetime import date, timedelta
 from functools import reduce
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,14 +10,15 @@ from reachmill.concurrency import run_each
 from reachmill.defaults import RUN_DATE
 from reachmill.functions.features import (
     AGE_AFFINITY,
+    FEATURES,
     GENDER_AFFINITY,
     LABEL_COLUMNS,
     SNAPSHOT_KEY,
     TOPICS,
     feature_name,
     feature_sum,
-    present_count,
-    weighted_sum,
+    missing_count,
+    vector_checksums,
 )
 from reachmill.functions.ids import split_bucket, split_side
 from reachmill.jobs import datasets
@@ -55,8 +55,8 @@ def scan_features_auto(spark: SparkSession, data_dir: str, *, output_dir: str |
             return read_snapshot(spark, f"{folder}/{name}", keys=SNAPSHOT_KEY)
 
         loaded = reduce(DataFrame.union, run_each(spark, export_and_load, exports).values())
-    checksums = (present_count().alias("present_count"), feature_sum().alias("feature_sum"))
-    return loaded.select(*ROW_KEY, *LABEL_COLUMNS, *checksums)
+    present_count = (len(FEATURES) - missing_count()).alias("present_count")
+    return loaded.select(*ROW_KEY, *LABEL_COLUMNS, present_count, feature_sum().alias("feature_sum"))
 
 
 def snapshot_readiness(
@@ -102,13 +102,8 @@ def match_labels(
     population = tables.snapshot(run_date, POPULATION)
     labels = demographic_labels(tables["demographics"])
     matched = datasets.write_labelled_vectors(population, labels, Workspace(spark, output_dir))
-    size = len(snapshots.feature_columns(population))
-    return matched.withColumn("values", vector_to_array("features")).select(
-        "user_id",
-        *LABEL_COLUMNS,
-        weighted_sum("values", [1] * size).alias("feature_sum"),
-        weighted_sum("values", range(1, size + 1)).alias("position_sum"),
-    )
+    total, by_position = vector_checksums(F.col("features"))
+    return matched.select("user_id", *LABEL_COLUMNS, total.alias("feature_sum"), by_position.alias("position_sum"))
 
 
 def relabel_snapshots(

@@ -79,5 +79,6 @@ def sample_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = list(POPULATION_SHARES["age"])
     columns = (*SNAPSHOT_KEY, "user_id", "age_group")
     rows = Tables(spark, data_dir)["user_features"].select(*columns)
-    labelled = rows.where(F.col("snapshot_role").isin(TRAINING, TESTING) & F.col("age_group").between(0, len(shares) - 1))
+    has_group = F.col("age_group").between(0, len(shares) - 1)
+    labelled = rows.where(F.col("snapshot_role").isin(TRAINING, TESTING) & has_group)
     return labels.reweight(labelled, SNAPSHOT_KEY, "age_group", F.lit(shares)).select(*columns, "weight")

@@ -11,7 +11,8 @@ MEMBERS = f"SELECT DISTINCT category_id, browser_id FROM ({URGENT_REPUBLISH})"
 
 AUDIENCE_FUNNEL = f"""
 SELECT campaign, tier, category_id, count(p) AS scored_rows, count(*) FILTER (p > cut) AS selected_rows,
-       count(browser_id) FILTER (p > cut) AS resolved_rows, count(DISTINCT browser_id) FILTER (p > cut) AS browser_count,
+       count(browser_id) FILTER (p > cut) AS resolved_rows,
+       count(DISTINCT browser_id) FILTER (p > cut) AS browser_count,
        100 * selected_rows / nullif(scored_rows, 0) AS coverage_pct
 FROM ({tiers()}) LEFT JOIN ({population_scores()}) USING (campaign) LEFT JOIN ({BROWSERS}) USING (user_id)
 GROUP BY campaign, tier, category_id

@@ -1,10 +1,13 @@
 """Audience files: gzip text with one `browser_id category_id` line per entry and no header."""
 
 import logging
+import re
 from collections.abc import Collection, Sequence
 from datetime import date
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.errors import PySparkException
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +54,9 @@ def _decompress(spark: SparkSession, uris: dict[str, str]) -> tuple[DataFrame, s
         )
         try:
             return storage.checkpoint(spread(lines)), damaged
-        except PySparkException as failure:
-            uri = (failure.getMessageParameters() or {}).get("path")
+        except Py4JJavaError as failure:
+            named = re.search(r"\[FAILED_READ_FILE\S*\] Encountered error while reading file (\S+)\.", str(failure))
+            uri = named and storage.qualified_uri(spark, unquote(named[1]))
             if uri not in uris or uri in damaged:
                 raise
             log.warning("cannot read audience file %s", uris[uri])
@@ -98,17 +102,29 @@ def read_id_lists(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder).select(list_name.alias("list_name"), F.col("value").alias("browser_id"))
 
 
+class Draft(NamedTuple):
+    """A written folder of audiences, and the campaigns that have lines in it."""
+
+    path: str
+    campaigns: list[str]
+
+
 class StagedAudiences:
     """The audiences that the daily runs built, by date and campaign."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.folder = VersionedFolder(spark, root)
 
-    def stage(self, run_date: date, audiences: DataFrame, campaigns: Collection[str]) -> None:
-        """Replace a date's audiences. `campaigns` names all that succeeded, also those that reach nobody."""
+    def write(self, audiences: DataFrame) -> Draft:
+        """Write the audiences, which stay invisible until they are committed."""
+        path = self.folder.draft()
+        write_audience(audiences, path, by=["campaign"])
+        return Draft(path, list(storage.partition_folders(self.folder.spark, path, "campaign")))
+
+    def commit(self, run_date: date, draft: Draft, succeeded: Collection[str]) -> None:
+        """Replace a date's audiences. `succeeded` includes the campaigns whose audience is empty."""
         part = run_date.isoformat()
-        with self.folder.replacing(part, notes={part: sorted(campaigns)}) as path:
-            write_audience(audiences, path, by=["campaign"])
+        self.folder.commit({part: draft.path}, dropped=[part], notes={part: sorted(succeeded)})
 
     def read(self, run_date: date) -> DataFrame:
         return read_audience(self.folder.spark, self.folder.path(run_date.isoformat()), campaign="string")

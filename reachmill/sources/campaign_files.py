@@ -1,6 +1,7 @@
 """Campaign settings as a folder of JSON files, one object each."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ def read_campaign_files(spark: SparkSession, folder: str) -> CampaignFolder:
     )
     parsed = pin_if_small(documents.select("*", "_metadata.file_name"))
     readable = parsed.where(F.col("malformed").isNull() & F.col("name").isNotNull())
-    read_files = {row.file_name for row in bounded_rows(readable)}
+    read_files = {unquote(row.file_name) for row in bounded_rows(readable)}
     files = [name for name in storage.list_names(spark, folder) if name.endswith(".json")]
     return CampaignFolder(
         campaigns=readable.select(*(F.col(JSON_KEYS.get(name, name)).alias(name) for name in columns.names)),

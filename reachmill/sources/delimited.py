@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
+# Values are written as they are; those with a separator, quote or line break are quoted.
+QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that leaves values as they are, quoting those with a separator, quote or line break."""
-    return rows.write.options(escape='"', lineSep="\n", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    return rows.write.options(**QUOTING, lineSep="\n")
 
 
 def csv_reader(spark: SparkSession, schema: str, own_output: bool = False) -> DataFrameReader:

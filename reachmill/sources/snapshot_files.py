@@ -4,10 +4,11 @@ import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reachmill.functions.features import FEATURES, LABEL_COLUMNS, SNAPSHOT_KEY, quoted
 from reachmill.operators.snapshots import feature_columns, with_user_id
-from reachmill.sources.delimited import csv_reader, csv_writer
+from reachmill.sources.delimited import QUOTING, csv_reader, csv_writer
 
 PARQUET_ENDINGS = ("parquet", "parq")
 SHARD_COLUMNS = ("user_id", *LABEL_COLUMNS, *FEATURES)
@@ -27,13 +28,27 @@ def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(PARQUET_ENDINGS)
 
 
+def _csv_lines(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row as one finished CSV line, in a column that is named like the header.
+
+    Formatting hundreds of doubles one by one is what makes Spark's CSV writer slow on these rows. A
+    compiled expression with a shortcut for zero is three to four times as fast.
+    """
+    features = feature_columns(snapshots)
+    leading = [name for name in snapshots.columns if name not in (*keys, *features)]
+    cells = ", ".join(f"if({name} = 0, '0', coalesce(string({name}), ''))" for name in map(quoted, features))
+    line = F.concat(F.to_csv(F.struct(*leading), QUOTING), F.expr(f"concat_ws(',', '', {cells})"))
+    return snapshots.select(*keys, line.alias(",".join([*leading, *features])))
+
+
 def write_snapshots(snapshots: DataFrame, path: str) -> None:
     """Write shards to a new folder, one subfolder per date and role, in the format that its name asks for."""
     keys = [name for name in SNAPSHOT_KEY if name in snapshots.columns]
     if _is_parquet(path):
         snapshots.write.partitionBy(*keys).parquet(path)
     else:
-        csv_writer(snapshots).partitionBy(*keys).csv(path, header=True, compression="gzip")
+        verbatim = csv_writer(_csv_lines(snapshots, keys)).options(sep="\x1f", quote="", comment="\x1e")
+        verbatim.partitionBy(*keys).csv(path, header=True, compression="gzip")
 
 
 def read_shards(

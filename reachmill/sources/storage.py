@@ -6,6 +6,7 @@ import threading
 import uuid
 from functools import cache
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,9 @@ from reachmill.errors import ConcurrentWrite, ReachmillError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder name that Spark gives to an empty partition value.
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _setup_lock = threading.RLock()
 
 
@@ -34,6 +38,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
+    """The subfolders that `partitionBy(column)` made, by the value that each stands for."""
+    prefix = f"{column}="
+    return {
+        unquote(name.removeprefix(prefix)).replace(_EMPTY_PARTITION, ""): f"{folder}/{name}"
+        for name in list_names(spark, folder)
+        if name.startswith(prefix)
+    }
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """A path in the form that Spark reports as `_metadata.file_path`."""
     file_system, location = _locate(spark, path)

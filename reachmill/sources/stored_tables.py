@@ -1,7 +1,6 @@
 """Parquet tables and reports kept in versioned folders."""
 
 from collections.abc import Callable, Iterable, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +10,6 @@ from reachmill.operators.scaling import bounded_rows, local_table
 from reachmill.sources import storage
 from reachmill.sources.versioned import WHOLE, VersionedFolder
 
-# The folder name that Spark gives to an empty partition value.
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 class StoredTable:
     """A Parquet table whose parts, the values of one column, are appended to or replaced atomically."""
@@ -47,11 +43,7 @@ class StoredTable:
             added = {WHOLE: draft}
         else:
             rows.withColumn("part", F.col(self.part_column)).write.partitionBy("part").parquet(draft)
-            added = {
-                unquote(name.removeprefix("part=")).replace(_EMPTY_PARTITION, ""): f"{draft}/{name}"
-                for name in storage.list_names(self.spark, draft)
-                if name.startswith("part=")
-            }
+            added = storage.partition_folders(self.spark, draft, "part")
         self.folder.commit(added, replacing, None if batch_id is None else {"batch_id": batch_id})
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], stored: DataFrame) -> None:

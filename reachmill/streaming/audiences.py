@@ -30,19 +30,23 @@ log = logging.getLogger(__name__)
 class PopulationScores(IncrementalJob):
     """One score per snapshot date and user, from feature shards as they land."""
 
+    key = ("snapshot_date", "user_id")
+    rereads_batch = True
+
     def __init__(self, spark: SparkSession, root: str, ensemble: Ensemble) -> None:
         super().__init__(spark, root)
         self.ensemble = ensemble
         schema = "snapshot_date date, user_id string, p double, threshold double, decision int"
         self.table = StoredTable(spark, f"{self.root}/scores", schema, part_column="snapshot_date")
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        key = ("snapshot_date", "user_id")
-        population = batch.where(F.col("snapshot_role") == POPULATION)
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        population = stream.where(F.col("snapshot_role") == POPULATION)
         threshold = F.lit(self.ensemble.threshold)
-        scores = score_binary(self.ensemble.features.vectors(population, key), {"p": self.ensemble})
-        decided = scores.withColumns({"threshold": threshold, "decision": decide(F.col("p"), threshold)})
-        self.table.append_new(decided, key, self.table.read(self.table.parts_of(population)))
+        scores = score_binary(self.ensemble.features.vectors(population, self.key), {"p": self.ensemble})
+        return scores.withColumns({"threshold": threshold, "decision": decide(F.col("p"), threshold)})
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append_new(batch, self.key, self.table.read(self.table.parts_of(batch)))
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -61,10 +65,12 @@ class GrowingAudiences(IncrementalJob):
         schema = "campaign string, browser_id string, category_id int"
         self.table = StoredTable(spark, f"{self.root}/audiences", schema, part_column="campaign")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return mean_scores(select_snapshot(stream, self.run_date, POPULATION)).select("campaign", "user_id", "p")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self.table.has_batch(batch_id):
-            scores = mean_scores(select_snapshot(batch, self.run_date, POPULATION))
-            self.table.write(build_audiences(scores, self.cutoffs, self.identity_map), batch_id=batch_id)
+            self.table.write(build_audiences(batch, self.cutoffs, self.identity_map), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -97,13 +103,16 @@ class CurrentUploads(IncrementalJob):
         self.tallies.write(newest.coalesce(1), replacing=[WHOLE], batch_id=batch_id)
 
     def _store_rows(self, batch: DataFrame, batch_id: int, newest: DataFrame) -> None:
-        is_sound = F.col("bad_lines") == 0
-        sound = newest.where(is_sound).select(*FILE_KEY)
-        withdrawn = set(bounded_rows(self.tallies.read().where(is_sound).select(*FILE_KEY))) - set(bounded_rows(sound))
-        for file in bounded_rows(newest.where(~is_sound)):
-            log.warning("%s of %s is rejected at line %s", file.campaign, file.file_date, file.first_bad_line)
-        lines = batch.join(broadcast_if_small(sound), list(FILE_KEY), "left_semi").where(has_browser_id())
-        self.rows.write(lines.select(*FILE_KEY, *line_fields()), [file.campaign for file in withdrawn], batch_id)
+        """Add the batch's lines of sound files, and withdraw the rows of replaced and rejected ones."""
+        before = {file.campaign: (file.file_date, file.bad_lines > 0) for file in bounded_rows(self.tallies.read())}
+        files = bounded_rows(newest)
+        changed = [file for file in files if before.get(file.campaign) != (file.file_date, file.bad_lines > 0)]
+        for file in changed:
+            if file.bad_lines:
+                log.warning("%s of %s is rejected at line %s", file.campaign, file.file_date, file.first_bad_line)
+        sound = broadcast_if_small(newest.where(F.col("bad_lines") == 0).select(*FILE_KEY))
+        lines = batch.join(sound, list(FILE_KEY), "left_semi").where(has_browser_id())
+        self.rows.write(lines.select(*FILE_KEY, *line_fields()), [file.campaign for file in changed], batch_id)
 
     def files(self) -> DataFrame:
         """Each folder's newest file with its verdict, and the first bad line of a rejected one."""

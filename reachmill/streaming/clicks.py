@@ -8,6 +8,7 @@ from reachmill.functions.text import is_filled
 from reachmill.operators.identity import combine_sightings, listed_sightings
 from reachmill.operators.scaling import bounded_rows
 from reachmill.sources.stored_tables import KeyedTable, StoredTable
+from reachmill.sources.versioned import WHOLE
 from reachmill.streaming.feeds import IncrementalJob
 
 
@@ -24,6 +25,9 @@ class ListedUserActivity(IncrementalJob):
             combine=lambda rows: combine_sightings(rows, ["list_name", "browser_id"]),
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("browser_id", "event_date")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(listed_sightings(self.uid_lists, batch), batch_id)
 
@@ -34,47 +38,47 @@ class ListedUserActivity(IncrementalJob):
 class DailyActiveBrowsers(IncrementalJob):
     """Each day's distinct clicks and browsers, and the clicks that came too late for the daily run.
 
-    Two tables remember, by day, the clicks (as SHA-256 digests) and the browsers already counted. A batch
-    adds what they lack and corrects the totals of the days it touches; other days are not read.
+    Two tables remember, by day, the clicks and the browsers already counted. A batch adds what they lack
+    and corrects the totals of the days it touches; other days are not read.
     """
 
+    rereads_batch = True
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-
-        def by_day(name: str, columns: str) -> StoredTable:
-            return StoredTable(spark, f"{self.root}/{name}", f"event_date date, {columns}", part_column="event_date")
-
-        self.clicks = by_day("clicks", "logged_at timestamp_ntz, digest binary")
-        self.browsers = by_day("browsers", "browser_id string")
-        self.days = by_day("days", "click_count bigint, browser_count bigint, late_count bigint")
+        fingerprint = "logged_at timestamp_ntz, event_date date, hash_1 bigint, hash_2 bigint"
+        totals = "event_date date, click_count bigint, browser_count bigint, late_count bigint"
+        self.clicks = StoredTable(spark, f"{self.root}/clicks", fingerprint, "event_date")
+        self.browsers = StoredTable(spark, f"{self.root}/browsers", "browser_id string, event_date date", "event_date")
+        self.days = StoredTable(spark, f"{self.root}/days", totals)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Replace a click's texts, some of which run to kilobytes, with a 128-bit hash of them."""
+        texts = [F.col(name) for name in ("browser_id", "hostname", "request")]
+        fields = [*texts, *(text.isNull() for text in texts)]
+        halves = (F.xxhash64(F.lit(seed), *fields).alias(f"hash_{seed}") for seed in (1, 2))
+        return stream.where(is_filled(F.col("browser_id"))).select("browser_id", "logged_at", "event_date", *halves)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        clicks = batch.where(is_filled(F.col("browser_id")))
-        spans = bounded_rows(clicks.groupBy("event_date").agg(F.min("logged_at"), F.max("logged_at")))
+        spans = bounded_rows(batch.groupBy("event_date").agg(F.min("logged_at"), F.max("logged_at")))
         if not spans:
             return
         days = [day.isoformat() for day, _, _ in spans]
 
         # A repeat has the same arrival time as its original, so only this stretch of the past can hold one.
-        first, last = min(span[1] for span in spans), max(span[2] for span in spans)
-        overlaps = F.col("logged_at").between(*(F.lit(str(edge)).cast("timestamp_ntz") for edge in (first, last)))
-        fields = (F.coalesce(F.concat(F.length(name), F.lit(":"), name), F.lit("-")) for name in _CLICK_TEXTS)
-        digests = clicks.select("event_date", "logged_at", F.unhex(F.sha2(F.concat(*fields), 256)).alias("digest"))
-        self.clicks.append_new(digests, digests.columns, self.clicks.read(days).where(overlaps))
-        browsers = clicks.select("event_date", "browser_id")
-        self.browsers.append_new(browsers, browsers.columns, self.browsers.read(days))
-        self.days.write(self._totals(days), replacing=days)
+        edges = min(first for _, first, _ in spans), max(last for _, _, last in spans)
+        overlaps = F.col("logged_at").between(*(F.lit(str(edge)).cast("timestamp_ntz") for edge in edges))
+        self.clicks.append_new(batch, self.clicks.schema.names, self.clicks.read(days).where(overlaps))
+        self.browsers.append_new(batch, self.browsers.schema.names, self.browsers.read(days))
+
+        untouched = self.days.read().where(~F.col("event_date").isin([day for day, _, _ in spans]))
+        self.days.write(untouched.unionByName(self._totals(days)), replacing=[WHOLE])
 
     def _totals(self, days: list[str]) -> DataFrame:
         is_late = F.datediff(F.col("logged_at").cast("date"), "event_date") >= SNAPSHOT_LAG_DAYS
-        clicks = self.clicks.read(days).groupBy("event_date").agg(
-            F.count("*").alias("click_count"), F.count_if(is_late).alias("late_count")
-        )
+        counts = F.count("*").alias("click_count"), F.count_if(is_late).alias("late_count")
         browsers = self.browsers.read(days).groupBy("event_date").agg(F.count("*").alias("browser_count"))
-        return clicks.join(browsers, "event_date")
+        return self.clicks.read(days).groupBy("event_date").agg(*counts).join(browsers, "event_date")
 
     def result(self) -> DataFrame:
         return self.days.read()
-
-
-_CLICK_TEXTS = ("browser_id", "hostname", "request")

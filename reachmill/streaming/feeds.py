@@ -36,13 +36,20 @@ class IncrementalJob(ABC):
     batch again, so `apply` must do no harm when it is repeated.
     """
 
+    # Whether `apply` reads its batch more than once, so that caching it pays.
+    rereads_batch = False
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The row-by-row part of the work. Only filters and projections made here reach the file scan."""
+        return stream
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch into the stored result."""
+        """Merge one batch of prepared rows into the stored result."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -51,8 +58,14 @@ class IncrementalJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and then stop, or with an `interval` such as '5 minutes' keep following."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(self.apply).option("checkpointLocation", f"{self.root}/checkpoint")
-        return writer.trigger(**trigger).start()
+        writer = self.prepare(stream).writeStream.foreachBatch(self._apply_cached if self.rereads_batch else self.apply)
+        return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
+
+    def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
+        try:
+            self.apply(batch.persist(), batch_id)
+        finally:
+            batch.unpersist()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process what has arrived, and return the result."""

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from reachmill.jobs.workspace import Workspace
+from tests.awkward_tables import write_awkward_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +20,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "2g")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
@@ -38,6 +40,15 @@ def data_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def tables_dir(request, spark, data_dir, tmp_path_factory):
+    """Each kind of input folder in turn."""
+    if request.param == "sample":
+        return data_dir
+    folder = tmp_path_factory.mktemp(request.param)
+    return write_awkward_tables(folder) if request.param == "awkward" else write_tables(folder)
+
+
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "out"))

@@ -1,13 +1,13 @@
 """Every plan that SQL can state gives that statement's rows: on sample data, awkward data and no data."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from reachmill.plans.catalog import all_plans
-from tests.awkward_tables import write_awkward_tables
-from tests.support import assert_matches_sql, write_tables
+from tests.support import assert_matches_sql, final_plan
 
 
 def statement_of(name, plan):
@@ -18,15 +18,9 @@ def statement_of(name, plan):
 STATED = {name: (plan, sql) for name, plan in all_plans().items() if (sql := statement_of(name, plan))}
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
-def tables_dir(request, spark, data_dir, tmp_path_factory):
-    if request.param == "sample":
-        return data_dir
-    folder = tmp_path_factory.mktemp(request.param)
-    return write_awkward_tables(folder) if request.param == "awkward" else write_tables(folder)
-
-
 @pytest.mark.parametrize("name", STATED)
 def test_plan_matches_its_sql(spark, tables_dir, name):
     plan, sql = STATED[name]
-    assert_matches_sql(plan(spark, tables_dir), sql, tables_dir)
+    result = plan(spark, tables_dir)
+    assert_matches_sql(result, sql, tables_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", final_plan(result))
