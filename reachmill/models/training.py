@@ -78,7 +78,10 @@ class TrainingSet:
     def fit(
         self, campaign: str, fold: int, settings: TreeSettings, target: int = 1, balanced: bool = True
     ) -> GBTClassificationModel:
-        """Fit `target` against the other labels with one fold held out. `balanced` gives both equal weight."""
+        """Fit `target` against the other labels with one fold held out. `balanced` gives both equal weight.
+
+        Nothing is held out if the campaign has too few users to fill the folds.
+        """
         sizes = self.class_sizes[campaign]
         share = sizes[target] / sum(sizes.values())
         is_target = F.col("label") == target
@@ -89,6 +92,8 @@ class TrainingSet:
             weight.alias("weight"),
             (F.col("fold") == fold).alias("held_out"),
         )
+        if max(sizes.values()) < FOLD_COUNT:
+            examples = examples.drop("held_out")
         return fit_trees(examples, settings, SEED + fold)
 
     def out_of_fold(self, fold_models: Mapping[str, Sequence[GBTClassificationModel]]) -> DataFrame:

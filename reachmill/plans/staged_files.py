@@ -1,6 +1,5 @@
 """Plans that check, merge and convert staged audience files."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +8,10 @@ from reachmill.defaults import RUN_DATE
 from reachmill.errors import NoUsableAudience
 from reachmill.jobs import files
 from reachmill.jobs.workspace import Workspace
-from reachmill.operators.scaling import local_table
 from reachmill.operators.staged_files import audit_files, current_files
+from reachmill.plans.outcomes import no_rows_on
 from reachmill.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 
 def audit_audience_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each staged file can be published, and where it is first broken."""
@@ -27,13 +24,10 @@ def audience_freshness(spark: SparkSession, data_dir: str, *, run_date: date = R
     return current_files(tables.settings(run_date), tables["audience_lines"], run_date)
 
 
+@no_rows_on(NoUsableAudience, "browser_id string, category_id int")
 def merge_audience_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Write and return the lines of all well-formed files. If there is none, that is logged as an error."""
-    try:
-        return files.merge_lines(Tables(spark, data_dir)["audience_lines"], Workspace(spark, output_dir))
-    except NoUsableAudience as failure:
-        log.error("nothing was merged: %s", failure)
-        return local_table(spark, [], "browser_id string, category_id int")
+    """Write and return the lines of all well-formed files, and report the other files."""
+    return files.merge_lines(Tables(spark, data_dir)["audience_lines"], Workspace(spark, output_dir))
 
 
 def convert_legacy_audiences(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reachmill.defaults import RUN_DATE
+from reachmill.errors import ModelUnavailable
 from reachmill.jobs.workspace import Workspace
 from reachmill.plans.models import TRAINING_INTERVAL, AgeTarget
+from reachmill.plans.outcomes import no_rows_on
 from reachmill.sources.storage import scratch_folder
 from reachmill.sources.tables import Tables
 from reachmill.streaming.audiences import CurrentUploads, GrowingAudiences, PopulationScores
@@ -50,6 +52,7 @@ def stream_build_audience(spark: SparkSession, data_dir: str, *, run_date: date
     return _fill(job, tables["fold_scores"])
 
 
+@no_rows_on(ModelUnavailable, "snapshot_date date, user_id string, p double, threshold double, decision int")
 def stream_score_population(
     spark: SparkSession, data_dir: str, *, target: AgeTarget = AgeTarget(), run_date: date = RUN_DATE
 ) -> DataFrame:

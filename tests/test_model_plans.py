@@ -13,7 +13,7 @@ from reachmill.plans.audiences_sql import BROWSERS, URGENT_REPUBLISH
 from reachmill.plans.features_sql import MATCH_LABELS, PACKED_ROWS
 from reachmill.plans.labels_sql import CAMPAIGN_LABELS, USER_AGES
 from reachmill.sources.tables import Tables
-from tests.support import assert_matches_sql, assert_rows, auc, database, text_lines
+from tests.support import assert_matches_sql, assert_rows, auc, database, text_lines, write_tables
 
 DAY = date(2019, 4, 15)
 
@@ -190,3 +190,34 @@ def test_principal_components_carry_the_leading_eigenvalues(spark, data_dir):
     assert list(coordinates.index) == sorted(user[0] for user in users)
     assert np.abs(coordinates.mean()).max() < 1e-9 * np.sqrt(eigenvalues[0])
     assert np.abs(coordinates.cov().to_numpy() - np.diag(eigenvalues)).max() < 1e-9 * eigenvalues[0]
+
+
+@pytest.mark.parametrize("user_count", [0, 1, 3])
+def test_plans_hold_with_next_to_no_users(spark, tmp_path, user_count):
+    users = ["1", "81", "2"][:user_count]
+    folder = write_tables(
+        tmp_path,
+        demographics=[(line_no, user, 2, "1985") for line_no, user in enumerate(users)],
+        user_features=[
+            {"user_id": user, "snapshot_date": DAY, "snapshot_role": role, "age_group": 2}
+            | dict.fromkeys(FEATURES, float(user))
+            for user in users
+            for role in ("training", "testing", "demographic")
+        ],
+    )
+    needing_both_labels = (
+        audiences.daily_campaign_run,
+        models.train_campaign_models,
+        models.evaluate_holdout,
+        models.predict_campaign_audience,
+        models.model_registry,
+        streams.stream_score_population,
+    )
+    for plan in needing_both_labels[user_count::2]:
+        assert plan(spark, folder).isEmpty()
+    assert_rows(models.top_features(spark, folder).select("importance"), [(0.0,)] * 30)
+    assert_rows(models.tune_params(spark, folder).select("user_count", "cv_auc"), [(user_count, None)] * 4)
+    ages = models.train_age_multiclass(spark, folder)
+    assert_rows(ages, [(user, 2, 0.0, 0.0, 1.0, 0.0, 0.0, 0.0, 2) for user in users])
+    assert_rows(models.train_gender_model(spark, folder).drop("p"), [("81", 1, 1)] * users.count("81"))
+    assert models.pca_projection(spark, folder).dropna().count() == 50 * user_count
