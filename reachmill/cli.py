@@ -65,7 +65,13 @@ CAMPAIGN = option("--campaign", "name under which the models are kept", required
 MODELS = option("--models", "model folder (default: models in the output folder)")
 SNAPSHOT = option("--snapshot", "feature snapshot: Parquet, or gzip CSV with a header", required=True)
 LABELS = option("--labels", "CSV with the header user_id,age_group", required=True)
-TUNED = option("--tuned", "use the best trials on the output folder's leaderboard", action="store_true")
+TUNED = option(
+    "--tuned",
+    "use each campaign's best trial: from this tuning_trials table, or without a path from the leaderboard",
+    nargs="?",
+    const="",
+    metavar="PATH",
+)
 TREES = tuple(
     option(f"--{one.name.replace('_', '-')}", "tree setting (default: %(default)s)", type=one.type, default=one.default)
     for one in fields(TreeSettings)
@@ -109,7 +115,10 @@ def _trees(args: Namespace) -> TreeSettings:
 
 
 def _tuned(workspace: Workspace, args: Namespace) -> dict[str, TreeSettings]:
-    return tuning.tuned_settings(workspace.leaderboard.read(), _trees(args)) if args.tuned else {}
+    if args.tuned is None:
+        return {}
+    trials = workspace.spark.read.parquet(args.tuned) if args.tuned else workspace.leaderboard.read()
+    return tuning.tuned_settings(trials, _trees(args))
 
 
 def _snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -256,7 +265,7 @@ def run_predict(spark: SparkSession, args: Namespace) -> None:
         prediction.predict_campaign(population, ensemble, identity_map, output, args.category, args.wider_category)
     else:
         prediction.predict_class(population, ensemble, identity_map, output, args.category, args.target_class)
-    print(output.path())
+    print(output.path(str(args.category)))
 
 
 @command(

@@ -12,7 +12,7 @@ from reachmill.models.training import complete_users
 from reachmill.operators.metrics import binary_metrics, classification_report, confusion_matrix
 from reachmill.operators.scaling import broadcast_if_small, local_table, lookup, never_broadcast, pin_if_small
 from reachmill.operators.snapshots import with_user_id
-from reachmill.sources.storage import checkpoint
+from reachmill.scratch import checkpoint
 from reachmill.sources.stored_tables import Reports
 
 

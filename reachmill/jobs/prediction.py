@@ -13,8 +13,8 @@ from reachmill.operators.audiences import class_audience, expand_tiers, in_first
 from reachmill.operators.identity import resolve_browsers
 from reachmill.operators.scaling import local_table, never_broadcast
 from reachmill.operators.snapshots import with_user_id
+from reachmill.scratch import checkpoint
 from reachmill.sources.audience_files import write_audience
-from reachmill.sources.storage import checkpoint
 from reachmill.sources.versioned import VersionedFolder
 
 
@@ -59,7 +59,7 @@ def predict_campaign(
             "wider_category_id": F.when(F.col("tier_two"), F.lit(wider_category_id or None).cast("int")),
         }
     )
-    with output.replacing() as path:
+    with output.replacing(str(category_id)) as path:
         write_audience(expand_tiers(selected, keep=()), path)
     return decided
 
@@ -74,5 +74,5 @@ def predict_class(
 ) -> None:
     """Write the audience of the users whom a multiclass ensemble puts in the target class."""
     predictions = classify(ensemble.features.vectors(with_user_id(population)), ensemble)
-    with output.replacing() as path:
+    with output.replacing(str(category_id)) as path:
         write_audience(class_audience(predictions, identity_map, target_class, category_id), path)

@@ -29,7 +29,7 @@ from reachmill.operators.labels import campaign_labels, reweight
 from reachmill.operators.scaling import bounded_rows, local_table, never_broadcast
 from reachmill.operators.snapshots import TESTING, TRAINING, feature_columns
 from reachmill.operators.status import OUTCOME_SCHEMA
-from reachmill.sources.storage import checkpoint
+from reachmill.scratch import checkpoint
 from reachmill.sources.tables import Tables
 
 log = logging.getLogger(__name__)

@@ -4,9 +4,9 @@ from pyspark.sql import SparkSession
 
 from reachmill.models.registry import ModelRegistry
 from reachmill.models.tuning import Leaderboard
+from reachmill.scratch import scratch_folder
 from reachmill.sources.audience_files import StagedAudiences
 from reachmill.sources.status_log import StatusLog
-from reachmill.sources.storage import scratch_folder
 from reachmill.sources.stored_tables import Reports
 from reachmill.sources.versioned import VersionedFolder
 

@@ -6,7 +6,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachmill.sources.storage import checkpoint
+from reachmill.scratch import checkpoint
 
 
 def principal_components(vectors: DataFrame, components: int) -> DataFrame:

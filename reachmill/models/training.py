@@ -19,13 +19,13 @@ from reachmill.operators.ordered import stratified_folds
 from reachmill.operators.scaling import bounded_rows, never_broadcast
 from reachmill.operators.snapshots import drop_incomplete, feature_columns, with_user_id
 from reachmill.operators.thresholds import best_binary_thresholds
-from reachmill.sources.storage import checkpoint
+from reachmill.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
 # A fit revisits every partition once per tree level. Below the first size the tasks cost more than
 # their work; above the second a partition's binned copy no longer caches comfortably.
-MIN_ROWS_PER_TASK = 5_000
+MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 100_000
 
 TOO_FEW_USERS = f"a label has fewer than {FOLD_COUNT} training users"

@@ -18,7 +18,7 @@ from reachmill.defaults import POPULATION_SHARES
 from reachmill.operators.grids import CLASS_GRID
 from reachmill.operators.scaling import bounded_rows, local_table
 from reachmill.operators.thresholds import class_curves
-from reachmill.sources.storage import checkpoint
+from reachmill.scratch import checkpoint
 
 # The most iterations to run, and the weight added to each denominator to keep it above zero.
 MAX_ITERATIONS = 101

@@ -21,6 +21,20 @@ def resolve_browsers(rows: DataFrame, identity_map: DataFrame, keep_unresolved:
     return lookup(rows, browsers.where(F.col("browser_id") != ""), "user_id", "left" if keep_unresolved else "inner")
 
 
+def identity_coverage(snapshots: DataFrame, identity_map: DataFrame) -> DataFrame:
+    """Per snapshot date: its users, those with a browser, the distinct browsers, and the most users on one."""
+    users = snapshots.select("snapshot_date", "user_id").distinct()
+    resolved = resolve_browsers(users, identity_map, keep_unresolved=True)
+    browsers = resolved.groupBy("snapshot_date", "browser_id").agg(F.count("*").alias("users"))
+    on_browser = F.when(F.col("browser_id").isNotNull(), F.col("users")).otherwise(0)
+    return browsers.groupBy("snapshot_date").agg(
+        F.sum("users").alias("user_count"),
+        F.sum(on_browser).alias("resolved_users"),
+        F.count("browser_id").alias("browser_count"),
+        F.max(on_browser).alias("most_users_on_a_browser"),
+    )
+
+
 def sightings(clicks: DataFrame) -> DataFrame:
     """Each browser's `first_seen`, `last_seen` and `click_count`."""
     return (

@@ -47,6 +47,17 @@ def demographic_labels(demographics: DataFrame, as_of: date = GROUND_TRUTH_DATE)
     return users.withColumns({"age_group": age_group(age), "coarse_group": age_group(age, COARSE_GROUP_BOUNDS)})
 
 
+def label_conflicts(demographics: DataFrame, as_of: date) -> DataFrame:
+    """The users whose usable lines disagree on the age, with the age that wins and the range declared."""
+    users = aged_lines(demographics, as_of).groupBy("user_id").agg(
+        F.count("*").alias("line_count"),
+        F.min_by("age", "line_no").alias("age"),
+        F.min("age").alias("lowest_age"),
+        F.max("age").alias("highest_age"),
+    )
+    return users.where(F.col("lowest_age") < F.col("highest_age"))
+
+
 def range_labels(demographics: DataFrame, as_of: date, low_age: int, high_age: int | None = None) -> DataFrame:
     """Label every usable line as inside or outside one age range."""
     label = in_age_range(F.col("age"), low_age, high_age).alias("label")

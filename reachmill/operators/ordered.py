@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmill.defaults import FOLD_COUNT, SEED
-from reachmill.sources.storage import checkpoint
+from reachmill.scratch import checkpoint
 
 
 def _slice_count(rows: DataFrame) -> int:

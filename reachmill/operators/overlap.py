@@ -7,6 +7,7 @@ from reachmill.functions.measures import percent
 from reachmill.operators.identity import resolve_browsers
 from reachmill.operators.labels import attach_labels
 from reachmill.operators.scaling import lookup, pin_if_small
+from reachmill.operators.scores import class_probabilities, with_predicted_class
 
 
 def category_pairs(categories: DataFrame) -> DataFrame:
@@ -60,8 +61,8 @@ def churn(lines: DataFrame, is_new: Column) -> DataFrame:
     )
 
 
-def _coverage(prefix: str) -> list[Column]:
-    members = F.count_if("is_member")
+def _coverage(is_member: Column, prefix: str) -> list[Column]:
+    members = F.count_if(is_member)
     return [members.alias(f"{prefix}_rows"), percent(members, F.count("*")).alias(f"{prefix}_pct")]
 
 
@@ -70,13 +71,14 @@ def coverage_report(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Both tables list a whole population as `(user_id, is_member)`; `new` does so for each `campaign`.
     """
-    old_coverage = old.agg(*_coverage("old")).select(F.struct("old_rows", "old_pct")).scalar()
-    old_users = old.where("is_member").select("user_id").distinct()
-    in_both = lookup(new.where("is_member").select("campaign", "user_id"), old_users, "user_id", "left_semi")
+    is_member = F.col("is_member")
+    old_coverage = old.agg(*_coverage(is_member, "old")).select(F.struct("old_rows", "old_pct")).scalar()
+    old_users = old.where(is_member).select("user_id").distinct()
+    in_both = lookup(new.where(is_member).select("campaign", "user_id"), old_users, "user_id", "left_semi")
     shared = in_both.groupBy("campaign").agg(F.count_distinct("user_id").alias("shared_users"))
     report = (
         new.groupBy("campaign")
-        .agg(*_coverage("new"))
+        .agg(*_coverage(is_member, "new"))
         .join(shared, "campaign", "left")
         .fillna(0, ["shared_users"])
         .withColumn("old", old_coverage)
@@ -85,6 +87,17 @@ def coverage_report(old: DataFrame, new: DataFrame) -> DataFrame:
     return report.select("campaign", "old.*", "new_rows", "new_pct", "shared_users", shared_pct)
 
 
+def segment_coverage(predictions: DataFrame) -> DataFrame:
+    """Per class: the population share of the older release's segment and of the most-probable-class one.
+
+    `shared_pct` is the part of the new segment that the older release had flagged as well.
+    """
+    is_old, is_new = F.get("flags", F.col("cls")).eqNullSafe(1), F.col("predicted") == F.col("cls")
+    shared = percent(F.count_if(is_old & is_new), F.count_if(is_new)).alias("shared_pct")
+    rows = class_probabilities(with_predicted_class(predictions).drop("p"))
+    return rows.groupBy("task", "cls").agg(*_coverage(is_old, "old"), *_coverage(is_new, "new"), shared)
+
+
 def on_target_rates(audience: DataFrame, ages: DataFrame, age_labels: DataFrame, identity_map: DataFrame) -> DataFrame:
     """How many reached users of known age are in the campaign's ranges, beside the rate among all of them.
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,11 +58,11 @@ def assemble_features(snapshot: DataFrame, features: Sequence[str], keep: Sequen
     A missing value counts as no activity, that is 0. Most features are 0, so the vectors are sparse and
     about a tenth of the size of the wide rows; pack before any shuffle.
     """
-    names = [f"feature_{position}" for position in range(len(features))]
-    filled = (f"{missing_as_zero(feature)} as {name}" for feature, name in zip(features, names, strict=True))
-    assembler = VectorAssembler(inputCols=names, outputCol="features")
-    packed = assembler.transform(snapshot.selectExpr(*map(quoted, keep), *filled))
-    return packed.select(*keep, F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": len(names)}}))
+    metadata = {"ml_attr": {"num_attrs": len(features)}}
+    dense = array_to_vector(F.expr(f"array({', '.join(map(missing_as_zero, features))})"))
+    compressor = VectorAssembler(inputCols=["dense"], outputCol="features")
+    packed = compressor.transform(snapshot.select(*keep, dense.alias("dense", metadata=metadata)))
+    return packed.select(*keep, F.col("features").alias("features", metadata=metadata))
 
 
 def normalize(snapshot: DataFrame, *families: Family) -> DataFrame:

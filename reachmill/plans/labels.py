@@ -38,6 +38,11 @@ def gender_age_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.value_shares(demographic_labels(spark, data_dir), ["gender", "age_group"], "user_count")
 
 
+def label_conflicts(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """The users who declared several ages, whose labels therefore rest on the order of the file."""
+    return labels.label_conflicts(Tables(spark, data_dir)["demographics"], run_date)
+
+
 def campaign_labels(
     spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE, output_dir: str | None = None
 ) -> DataFrame:

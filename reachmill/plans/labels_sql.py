@@ -78,3 +78,9 @@ WITH taken AS (
 )
 SELECT taken.*, weight FROM taken JOIN weights USING (snapshot_date, snapshot_role, age_group)
 """
+
+LABEL_CONFLICTS = f"""
+SELECT user_id, len(ages) AS line_count, ages[1] AS age, list_min(ages) AS lowest_age, list_max(ages) AS highest_age
+FROM (SELECT user_id, list(age ORDER BY line_no) AS ages FROM ({AGED_LINES}) GROUP BY user_id)
+WHERE list_unique(ages) > 1
+"""

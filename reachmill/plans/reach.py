@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from reachmill.defaults import BALANCED_THRESHOLD, RUN_DATE
 from reachmill.functions.probabilities import any_flag_set
 from reachmill.jobs.workspace import Workspace
-from reachmill.operators import audiences, overlap, sketches, traffic
+from reachmill.operators import audiences, identity, overlap, sketches, traffic
 from reachmill.operators.labels import labels_by_age, user_ages
+from reachmill.operators.scores import valid_predictions
 from reachmill.operators.snapshots import POPULATION
 from reachmill.operators.staged_files import current_files, file_audiences
 from reachmill.sources.stored_tables import StoredTable
@@ -59,6 +60,18 @@ def audience_coverage_report(
     )
 
 
+def segment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gender and age segment's population share, in the older release and under the current model."""
+    return overlap.segment_coverage(valid_predictions(Tables(spark, data_dir)["class_scores"]))
+
+
+def identity_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's population the identity map can turn into browsers at all."""
+    tables = Tables(spark, data_dir)
+    populations = tables["user_features"].where(F.col("snapshot_role") == POPULATION)
+    return identity.identity_coverage(populations, tables["identity_map"])
+
+
 def audience_overlap_matrix(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """How much every published category overlaps every other, exactly."""
     return overlap.overlap_matrix(_staged_audiences(Tables(spark, data_dir), run_date))

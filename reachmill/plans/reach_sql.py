@@ -5,6 +5,7 @@ from datetime import timedelta
 from reachmill.defaults import RUN_DATE
 from reachmill.plans.audiences_sql import BROWSERS, URGENT_REPUBLISH, built_audiences, population_scores, tiers
 from reachmill.plans.clicks_sql import SITE_CLICKS
+from reachmill.plans.decisions_sql import VALID_PREDICTIONS
 from reachmill.plans.labels_sql import CAMPAIGN_LABELS
 
 MEMBERS = f"SELECT DISTINCT category_id, browser_id FROM ({URGENT_REPUBLISH})"
@@ -73,3 +74,26 @@ FROM (SELECT category_id, site, count(DISTINCT browser_id) AS browser_count, cou
       FROM ({MEMBERS}) JOIN ({SITE_CLICKS}) USING (browser_id) WHERE site <> '' GROUP BY ALL)
 QUALIFY place <= 10
 """
+
+SEGMENT_COVERAGE = f"""
+WITH memberships AS (
+    SELECT task, CAST(range AS INTEGER) AS cls, flags[range + 1] = 1 AS is_old,
+           list_position(probs, list_max(probs)) = range + 1 AS is_new
+    FROM ({VALID_PREDICTIONS}) JOIN range(6) ON range < k
+)
+SELECT task, cls, count(*) FILTER (is_old) AS old_rows, 100 * old_rows / count(*) AS old_pct,
+       count(*) FILTER (is_new) AS new_rows, 100 * new_rows / count(*) AS new_pct,
+       100 * count(*) FILTER (is_old AND is_new) / nullif(new_rows, 0) AS shared_pct
+FROM memberships GROUP BY task, cls
+"""
+
+IDENTITY_COVERAGE = f"""
+WITH users AS (
+    SELECT *, count(browser_id) OVER (PARTITION BY snapshot_date, browser_id) AS sharing
+    FROM (SELECT DISTINCT snapshot_date, user_id FROM user_features WHERE snapshot_role = 'demographic')
+    LEFT JOIN ({BROWSERS}) USING (user_id)
+)
+SELECT snapshot_date, count(*) AS user_count, count(browser_id) AS resolved_users,
+       count(DISTINCT browser_id) AS browser_count, max(sharing) AS most_users_on_a_browser
+FROM users GROUP BY snapshot_date
+"""

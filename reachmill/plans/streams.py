@@ -9,7 +9,7 @@ from reachmill.errors import ModelUnavailable
 from reachmill.jobs.workspace import Workspace
 from reachmill.plans.models import TRAINING_INTERVAL, AgeTarget
 from reachmill.plans.outcomes import no_rows_on
-from reachmill.sources.storage import scratch_folder
+from reachmill.scratch import scratch_folder
 from reachmill.sources.tables import Tables
 from reachmill.streaming.audiences import CurrentUploads, GrowingAudiences, PopulationScores
 from reachmill.streaming.clicks import DailyActiveBrowsers, ListedUserActivity

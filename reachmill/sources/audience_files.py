@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reachmill.functions.text import strip_extension
 from reachmill.operators.scaling import broadcast_if_small, local_table, spread
+from reachmill.scratch import checkpoint
 from reachmill.sources import storage
 from reachmill.sources.delimited import csv_reader, csv_writer
 from reachmill.sources.versioned import VersionedFolder
@@ -53,7 +54,7 @@ def _decompress(spark: SparkSession, uris: dict[str, str]) -> tuple[DataFrame, s
             F.col("value").alias("line_text"),
         )
         try:
-            return storage.checkpoint(spread(lines)), damaged
+            return checkpoint(spread(lines)), damaged
         except Py4JJavaError as failure:
             named = re.search(r"\[FAILED_READ_FILE\S*\] Encountered error while reading file (\S+)\.", str(failure))
             uri = named and storage.qualified_uri(spark, unquote(named[1]))

@@ -1,24 +1,17 @@
-"""Small-file access on any Hadoop file system, and the folder that all executors share."""
+"""Small-file access on any Hadoop file system."""
 
 import json
-import tempfile
-import threading
 import uuid
-from functools import cache
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from reachmill.errors import ConcurrentWrite, ReachmillError
-
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+from reachmill.errors import ConcurrentWrite
 
 # The folder name that Spark gives to an empty partition value.
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_setup_lock = threading.RLock()
-
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -74,34 +67,3 @@ def create_json(spark: SparkSession, path: str, content: Any) -> None:
         stream.close()
     if file_system.exists(location) or not file_system.rename(pending, location):
         raise ConcurrentWrite(f"{path} was created by another writer")
-
-
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    """A folder that lasts as long as this process."""
-    return tempfile.TemporaryDirectory(prefix="reachmill-", ignore_cleanup_errors=True)
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
-    with _setup_lock:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-        if folder:
-            return folder.rstrip("/")
-        if not spark.sparkContext.master.startswith("local"):
-            raise ReachmillError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        return _local_folder().name
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    with _setup_lock:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()

@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reachmill.errors import ReachmillError
 from reachmill.operators.scaling import bounded_rows, local_table
 from reachmill.sources import storage
 from reachmill.sources.versioned import WHOLE, VersionedFolder
 
+# A part that has been appended to more often than this is rewritten as one folder of larger files.
+MAX_FOLDERS_PER_PART = 32
+
 
 class StoredTable:
     """A Parquet table whose parts, the values of one column, are appended to or replaced atomically."""
@@ -21,7 +25,9 @@ class StoredTable:
         self.part_column = part_column
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
-        paths = self.folder.paths(parts)
+        return self.read_folders(self.folder.paths(parts))
+
+    def read_folders(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return local_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -45,6 +51,9 @@ class StoredTable:
             rows.withColumn("part", F.col(self.part_column)).write.partitionBy("part").parquet(draft)
             added = storage.partition_folders(self.spark, draft, "part")
         self.folder.commit(added, replacing, None if batch_id is None else {"batch_id": batch_id})
+        crowded = [part for part, folders in self.folder.head().parts.items() if len(folders) > MAX_FOLDERS_PER_PART]
+        if crowded:
+            self.write(self.read(crowded), replacing=crowded)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str], stored: DataFrame) -> None:
         """Add one row for each key that `stored`, a read of this table, lacks. Repeating it adds nothing."""
@@ -76,12 +85,12 @@ class KeyedTable:
     ) -> None:
         self.table = StoredTable(spark, root, schema)
         self.combine = combine
-        self.max_pending = max_pending
+        self.max_pending = min(max_pending, MAX_FOLDERS_PER_PART - 1)
 
     def read(self) -> DataFrame:
-        rows = self.table.read()
-        has_pending = len({path.rpartition("/")[0] for path in rows.inputFiles()}) > 1
-        return self.combine(rows) if has_pending else rows
+        paths = self.table.folder.paths()
+        rows = self.table.read_folders(paths)
+        return self.combine(rows) if len(paths) > 1 else rows
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Merge in `changes`, which hold at most one row per key. A replayed stream batch is skipped."""
@@ -98,15 +107,20 @@ class Reports:
     """Named result tables for people and dashboards, stored as JSON lines."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
         self.folder = VersionedFolder(spark, root)
 
     def write(self, name: str, rows: DataFrame) -> None:
-        with self.folder.replacing(name, notes={name: rows.schema.jsonValue()}) as path:
+        with self.folder.replacing(name) as path:
             rows.write.json(path, ignoreNullFields=False)
+            storage.create_json(self.spark, f"{path}/_schema.json", rows.schema.jsonValue())
 
     def read(self, name: str) -> DataFrame:
-        schema = StructType.fromJson(self.folder.head().notes[name])
-        return self.folder.spark.read.schema(schema).json(self.folder.path(name))
+        path = self.folder.path(name)
+        if path is None:
+            raise ReachmillError(f"there is no report named {name} in {self.folder.root}")
+        schema = StructType.fromJson(storage.read_json(self.spark, f"{path}/_schema.json"))
+        return self.spark.read.schema(schema).json(path)
 
     def names(self) -> list[str]:
         return sorted(self.folder.head().parts)

@@ -11,6 +11,7 @@ Readers follow the highest commit. Nothing is ever deleted; `superseded` lists w
 
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -43,12 +44,20 @@ class VersionedFolder:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/commits/{number:08d}.json"
+
     def head(self) -> Commit:
-        names = storage.list_names(self.spark, f"{self.root}/commits")
-        newest = max((name for name in names if name.endswith(".json")), default=None)
-        if newest is None:
-            return Commit()
-        return Commit(**storage.read_json(self.spark, f"{self.root}/commits/{newest}"))
+        """The highest commit. Numbers have no gaps, so bisection finds it without listing a long history."""
+
+        def is_unused(number: int) -> bool:
+            return not storage.exists(self.spark, self._commit_path(number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+        return Commit(**storage.read_json(self.spark, self._commit_path(newest))) if newest else Commit()
 
     def paths(self, parts: Iterable[str] | None = None) -> list[str]:
         """The live folders of the given parts, or of all."""
@@ -79,7 +88,7 @@ class VersionedFolder:
             for part, path in added.items():
                 parts[part] = [*parts.get(part, []), path.removeprefix(f"{self.root}/")]
             state = Commit(head.number + 1, parts, {**head.notes, **(notes or {})})
-            storage.create_json(self.spark, f"{self.root}/commits/{state.number:08d}.json", asdict(state))
+            storage.create_json(self.spark, self._commit_path(state.number), asdict(state))
 
     @contextmanager
     def replacing(self, part: str = WHOLE, notes: Mapping[str, Any] | None = None) -> Iterator[str]:

@@ -11,7 +11,7 @@ from reachmill.plans import campaign_quality, class_quality, reach
 from reachmill.plans.campaigns_sql import MEAN_SCORES
 from reachmill.plans.class_quality_sql import class_rows
 from reachmill.plans.staged_files_sql import MERGE_AUDIENCE_FILES
-from reachmill.sources.storage import checkpoint
+from reachmill.scratch import checkpoint
 from tests.support import assert_rows, auc, database, rows_of
 
 

@@ -14,9 +14,9 @@ from reachmill.jobs import files, labelling
 from reachmill.operators.campaigns import parse_settings
 from reachmill.operators.scaling import local_table
 from reachmill.operators.staged_files import audit_files
+from reachmill.scratch import scratch_folder
 from reachmill.sources import audience_files, label_files, snapshot_files
 from reachmill.sources.campaign_files import read_campaign_files
-from reachmill.sources.storage import scratch_folder
 from tests.support import NAN, assert_rows, rows_of, table, text_lines, write_gzip
 
 DAY = date(2019, 4, 15)

@@ -124,7 +124,7 @@ def test_prediction_scores_everyone_and_writes_both_tiers(spark, data_dir, works
     assert (rows.tier_two == (rows.p > rows.threshold - 0.05)).all()
     resolved = rows.dropna()
     tiers = [*(resolved.browser_id[resolved.tier_one] + " 42101"), *(resolved.browser_id[resolved.tier_two] + " 42901")]
-    assert set(text_lines(workspace.output("prediction").path())) == set(tiers)
+    assert set(text_lines(workspace.output("prediction").path("42101"))) == set(tiers)
 
 
 def test_streamed_scores_cover_every_population_once(spark, data_dir):

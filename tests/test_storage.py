@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from reachmill import scratch
 from reachmill.errors import ConcurrentWrite, ReachmillError
 from reachmill.operators.scaling import local_table
 from reachmill.sources import storage
@@ -30,6 +31,22 @@ def test_a_write_that_fails_changes_nothing_and_nothing_is_deleted(spark, tmp_pa
     assert sorted(folder.superseded()) == sorted([first, broken])
 
 
+def test_the_highest_commit_is_found_at_every_length_of_history(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    for number in range(1, 20):
+        folder.commit({}, notes={"seen": number})
+        assert (folder.head().number, folder.head().notes) == (number, {"seen": number})
+
+
+def test_a_part_with_many_appends_is_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("reachmill.sources.stored_tables.MAX_FOLDERS_PER_PART", 2)
+    stored = StoredTable(spark, str(tmp_path), "id bigint")
+    for batch_id in range(3):
+        stored.write(spark.range(1), batch_id=batch_id)
+    assert len(stored.folder.paths()) == 1 and stored.has_batch(2)
+    assert_rows(stored.read(), [(0,)] * 3)
+
+
 def test_a_commit_is_never_overwritten(spark, tmp_path):
     storage.create_json(spark, f"{tmp_path}/1.json", "first")
     with pytest.raises(ConcurrentWrite):
@@ -69,17 +86,17 @@ def test_status_log_replaces_one_date_and_can_be_cleared(spark, workspace):
 
 
 def test_checkpoints_and_scratch_folders_lie_in_the_configured_folder(spark):
-    shared = spark.conf.get(storage.SHARED_FOLDER_SETTING)
+    shared = spark.conf.get(scratch.SHARED_FOLDER_SETTING)
     before = set(Path(shared).glob("*/rdd-*"))
-    kept = storage.checkpoint(spark.range(3))
+    kept = scratch.checkpoint(spark.range(3))
     assert set(Path(shared).glob("*/rdd-*")) - before and kept.count() == 3
-    assert storage.scratch_folder(spark, "test").startswith(shared)
+    assert scratch.scratch_folder(spark, "test").startswith(shared)
 
 
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def session(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
 
-    assert Path(storage.shared_folder(session("local[2]"))).is_dir()
+    assert Path(scratch.shared_folder(session("local[2]"))).is_dir()
     with pytest.raises(ReachmillError, match="spark.checkpoint.dir"):
-        storage.shared_folder(session("yarn"))
+        scratch.shared_folder(session("yarn"))
