@@ -25,6 +25,7 @@ from reachmill.models.ensemble import Ensemble
 from reachmill.operators.audiences import build_audiences, campaign_cutoffs
 from reachmill.operators.campaigns import active_models, parse_settings
 from reachmill.operators.scaling import bounded_rows, local_table, pin_if_small
+from reachmill.operators.scores import scored
 from reachmill.operators.snapshots import POPULATION
 from reachmill.operators.status import NO_CATEGORY, NO_SCORES, OUTCOME_SCHEMA, scoring_outcomes, status_records
 from reachmill.sources.tables import Tables
@@ -91,7 +92,7 @@ class DailyRun:
     def stored_outcomes(self) -> DataFrame:
         """Which campaigns can build an audience from the stored scores and thresholds."""
         scores = self.tables.scores(self.run_date, POPULATION)
-        return scoring_outcomes(self.settings, self.tables.thresholds(self.run_date), scores)
+        return scoring_outcomes(self.settings, self.tables.thresholds(self.run_date), scored(scores))
 
     def stage_stored_scores(self) -> DataFrame:
         """Stage the audience of every campaign that has what it needs, and return the outcomes.
@@ -106,9 +107,9 @@ class DailyRun:
 
         campaign = F.col("campaign")
         silent = {row.campaign for row in bounded_rows(cutoffs)} - set(draft.campaigns)
-        scored = cutoffs.where(campaign.isin(draft.campaigns)).select(campaign)
-        scored = scored.union(scores.where(campaign.isin(silent)).select(campaign))
-        outcomes = pin_if_small(scoring_outcomes(self.settings, thresholds, scored))
+        with_lines = cutoffs.where(campaign.isin(draft.campaigns)).select(campaign)
+        with_scores = scored(scores).where(campaign.isin(silent)).select(campaign)
+        outcomes = pin_if_small(scoring_outcomes(self.settings, thresholds, with_lines.union(with_scores)))
         succeeded = [row.campaign for row in bounded_rows(outcomes) if row.error is None]
         self.workspace.staged.commit(self.run_date, draft, succeeded)
         return outcomes

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reachmill.functions.features import Family, feature_sum
 from reachmill.jobs.workspace import Workspace
-from reachmill.operators.labels import attach_labels
-from reachmill.operators.scaling import broadcast_if_small, spread
+from reachmill.operators.labels import attach_labels, labels_by_age
+from reachmill.operators.scaling import spread
 from reachmill.operators.snapshots import feature_columns, match_labels, normalize, with_known_age
 from reachmill.sources.versioned import VersionedFolder
 
@@ -31,19 +31,19 @@ def write_labelled_vectors(snapshot: DataFrame, labels: DataFrame, workspace: Wo
     return matched
 
 
-def write_campaign_sets(snapshots: DataFrame, ages: DataFrame, age_labels: DataFrame, output: VersionedFolder) -> None:
-    """Store all campaigns' data sets: the complete rows once, and what each age means to each campaign.
+def write_campaign_sets(snapshots: DataFrame, ages: DataFrame, settings: DataFrame, output: VersionedFolder) -> None:
+    """Store all campaigns' data sets: the complete rows once, with their ages, and the campaigns' settings.
 
     Every row carries `feature_sum`, by which a consumer can check that it read the features intact.
     """
-    rows = with_known_age(snapshots, ages).withColumn("feature_sum", feature_sum(feature_columns(snapshots)))
+    rows = with_known_age(spread(snapshots), ages).withColumn("feature_sum", feature_sum(feature_columns(snapshots)))
     with output.replacing() as path:
         rows.write.parquet(f"{path}/rows")
-        age_labels.write.parquet(f"{path}/labels")
+        settings.write.parquet(f"{path}/settings")
 
 
 def read_campaign_sets(output: VersionedFolder) -> DataFrame:
     """One row per campaign and stored row, with all features and the campaign's `label`."""
     reader, path = output.spark.read, output.path()
-    age_labels = broadcast_if_small(reader.parquet(f"{path}/labels"))
+    age_labels = labels_by_age(reader.parquet(f"{path}/settings"))
     return attach_labels(reader.parquet(f"{path}/rows"), age_labels).drop("age")

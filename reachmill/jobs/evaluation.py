@@ -10,7 +10,7 @@ from reachmill.functions.probabilities import decide
 from reachmill.models.ensemble import Ensemble, classify, score_campaigns
 from reachmill.models.training import complete_users
 from reachmill.operators.metrics import binary_metrics, classification_report, confusion_matrix
-from reachmill.operators.scaling import broadcast_if_small, local_table, lookup, never_broadcast, pin_if_small
+from reachmill.operators.scaling import broadcast_if_small, local_table, never_broadcast, pin_if_small
 from reachmill.operators.snapshots import with_user_id
 from reachmill.scratch import checkpoint
 from reachmill.sources.stored_tables import Reports
@@ -59,7 +59,7 @@ def evaluate(snapshot: DataFrame, labels: DataFrame, ensemble: Ensemble, reports
         .groupBy("user_id", "is_complete")
         .agg(F.count("*").alias("copies"), F.first("probs").alias("probs"), F.first("predicted").alias("predicted"))
     )
-    users = checkpoint(lookup(users, labels.select("user_id", "label"), "user_id", "left"))
+    users = checkpoint(users.join(labels.select("user_id", "label"), "user_id", "left"))
     is_labelled = F.col("label").isNotNull()
     is_usable = is_labelled & F.col("is_complete")
     stages = {"snapshot_rows": F.lit(True), "labelled_rows": is_labelled, "complete_rows": is_usable}

@@ -32,7 +32,7 @@ def predict_audiences(
     audiences = [local_table(population.sparkSession, [], "campaign string, browser_id string, category_id int")]
     for features, group in by_features.items():
         scored = never_broadcast(score_campaigns(features.vectors(population), group))
-        resolved = resolve_browsers(scored, identity_map)
+        resolved = resolve_browsers(scored, identity_map, source=population)
         scores = resolved.select("browser_id", F.posexplode_outer("scores").alias("position", "p"))
         cutoffs = with_thresholds(settings.select("campaign", "category_id", "wider_category_id"), group)
         audiences.append(expand_tiers(select_users(scores, cutoffs, on=["position"])))
@@ -73,6 +73,6 @@ def predict_class(
     target_class: int,
 ) -> None:
     """Write the audience of the users whom a multiclass ensemble puts in the target class."""
-    predictions = classify(ensemble.features.vectors(with_user_id(population)), ensemble)
+    predictions = checkpoint(classify(ensemble.features.vectors(with_user_id(population)), ensemble))
     with output.replacing(str(category_id)) as path:
         write_audience(class_audience(predictions, identity_map, target_class, category_id), path)

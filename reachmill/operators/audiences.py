@@ -14,6 +14,7 @@ from reachmill.operators.grids import CAMPAIGN_GRID, confusion_sweep, sweep
 from reachmill.operators.identity import resolve_browsers
 from reachmill.operators.metrics import OUTCOMES
 from reachmill.operators.scaling import broadcast_if_small, pin_if_small
+from reachmill.operators.scores import scored
 
 CUTOFF_SCHEMA = "campaign string, threshold double, category_id int, wider_category_id int"
 
@@ -56,7 +57,7 @@ def build_audiences(
 
     The identity join is the only shuffle. It sees selected users only, and each once for both tiers.
     """
-    return expand_tiers(resolve_browsers(select_users(scores, cutoffs, on), identity_map), on)
+    return expand_tiers(resolve_browsers(select_users(scores, cutoffs, on), identity_map, source=scores), on)
 
 
 def class_audience(predictions: DataFrame, identity_map: DataFrame, target_class: int, category_id: int) -> DataFrame:
@@ -90,7 +91,7 @@ def audience_funnel(scores: DataFrame, cutoffs: DataFrame, identity_map: DataFra
     cutoffs = pin_if_small(cutoffs)
     selected = select_users(scores.select("campaign", "user_id", "p"), cutoffs)
     by_browser = (
-        resolve_browsers(selected, identity_map, keep_unresolved=True)
+        resolve_browsers(selected, identity_map, keep_unresolved=True, source=scores)
         .groupBy("campaign", "browser_id")
         .agg(F.array(F.count("category_id"), F.count("wider_category_id")).alias("tier_rows"))
     )
@@ -104,11 +105,11 @@ def audience_funnel(scores: DataFrame, cutoffs: DataFrame, identity_map: DataFra
             F.count("browser_id").alias("browser_count"),
         )
     )
-    scored = scores.groupBy("campaign").agg(F.count("*").alias("scored_rows"))
+    offered = scores.groupBy("campaign").agg(F.count("p").alias("scored_rows"))
     categories = F.posexplode(F.array("category_id", "wider_category_id")).alias("position", "category_id")
     tiers = cutoffs.select("campaign", categories).where(F.col("category_id").isNotNull())
     counts = ["scored_rows", "selected_rows", "resolved_rows", "browser_count"]
-    funnel = tiers.join(scored, "campaign", "left").join(reached, ["campaign", "position"], "left").fillna(0, counts)
+    funnel = tiers.join(offered, "campaign", "left").join(reached, ["campaign", "position"], "left").fillna(0, counts)
     return funnel.select(
         "campaign",
         (F.col("position") + 1).alias("tier"),
@@ -124,7 +125,7 @@ def inventory_tradeoff(holdout: DataFrame, population: DataFrame, identity_map:
     A browser is reached as soon as its best-scoring user is, so one maximum per browser gives the exact
     distinct count at all thresholds.
     """
-    resolved = resolve_browsers(population.select("campaign", "user_id", "p"), identity_map)
+    resolved = resolve_browsers(scored(population), identity_map, source=population)
     browsers = resolved.groupBy("campaign", "browser_id").agg(F.max("p").alias("p"))
     inventory = sweep(browsers, ["campaign"], CAMPAIGN_GRID, {"browsers": F.lit(1)})
     quality = confusion_sweep(holdout, ["campaign"], CAMPAIGN_GRID)

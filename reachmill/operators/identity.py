@@ -11,20 +11,23 @@ from reachmill.functions.text import is_filled
 from reachmill.operators.scaling import lookup
 
 
-def resolve_browsers(rows: DataFrame, identity_map: DataFrame, keep_unresolved: bool = False) -> DataFrame:
-    """Add each user's `browser_id`. Users without one are dropped, or kept with null.
-
-    The map is as large as the population, so it is never forced into a broadcast. Its long values are
-    cut down to the browser id before the shuffle.
-    """
+def user_browsers(identity_map: DataFrame) -> DataFrame:
+    """`(user_id, browser_id)` of the users that have a browser; the map's long values stay behind."""
     browsers = identity_map.select("user_id", mapped_browser(F.col("mapped_to")).alias("browser_id"))
-    return lookup(rows, browsers.where(F.col("browser_id") != ""), "user_id", "left" if keep_unresolved else "inner")
+    return browsers.where(F.col("browser_id") != "")
+
+
+def resolve_browsers(
+    rows: DataFrame, identity_map: DataFrame, keep_unresolved: bool = False, source: DataFrame | None = None
+) -> DataFrame:
+    """Add each row's `browser_id` by a `lookup`. Users without one are dropped, or kept with null."""
+    return lookup(rows, user_browsers(identity_map), "user_id", "left" if keep_unresolved else "inner", source)
 
 
 def identity_coverage(snapshots: DataFrame, identity_map: DataFrame) -> DataFrame:
     """Per snapshot date: its users, those with a browser, the distinct browsers, and the most users on one."""
     users = snapshots.select("snapshot_date", "user_id").distinct()
-    resolved = resolve_browsers(users, identity_map, keep_unresolved=True)
+    resolved = users.join(user_browsers(identity_map), "user_id", "left")
     browsers = resolved.groupBy("snapshot_date", "browser_id").agg(F.count("*").alias("users"))
     on_browser = F.when(F.col("browser_id").isNotNull(), F.col("users")).otherwise(0)
     return browsers.groupBy("snapshot_date").agg(

@@ -7,14 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmill.defaults import FOLD_COUNT, SEED
+from reachmill.operators.scaling import shuffle_width
 from reachmill.scratch import checkpoint
 
 
 def _slice_count(rows: DataFrame) -> int:
     """Enough slices for a single group to keep every shuffle partition busy."""
-    spark = rows.sparkSession
-    partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    return 4 * max(int(partitions) if partitions.isdigit() else 0, spark.sparkContext.defaultParallelism)
+    return 4 * shuffle_width(rows.sparkSession)
 
 
 def running_totals(

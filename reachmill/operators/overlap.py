@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.functions.measures import percent
-from reachmill.operators.identity import resolve_browsers
+from reachmill.operators.identity import user_browsers
 from reachmill.operators.labels import attach_labels
-from reachmill.operators.scaling import lookup, pin_if_small
+from reachmill.operators.scaling import pin_if_small
 from reachmill.operators.scores import class_probabilities, with_predicted_class
 
 
@@ -74,8 +74,8 @@ def coverage_report(old: DataFrame, new: DataFrame) -> DataFrame:
     is_member = F.col("is_member")
     old_coverage = old.agg(*_coverage(is_member, "old")).select(F.struct("old_rows", "old_pct")).scalar()
     old_users = old.where(is_member).select("user_id").distinct()
-    in_both = lookup(new.where(is_member).select("campaign", "user_id"), old_users, "user_id", "left_semi")
-    shared = in_both.groupBy("campaign").agg(F.count_distinct("user_id").alias("shared_users"))
+    in_both = new.where(is_member).select("campaign", "user_id").distinct().join(old_users, "user_id")
+    shared = in_both.groupBy("campaign").agg(F.count("*").alias("shared_users"))
     report = (
         new.groupBy("campaign")
         .agg(*_coverage(is_member, "new"))
@@ -105,7 +105,8 @@ def on_target_rates(audience: DataFrame, ages: DataFrame, age_labels: DataFrame,
     """
     key = ["campaign", "category_id"]
     users, on_target = F.sum("users"), F.sum(F.col("users") * F.col("label"))
-    known = resolve_browsers(ages, identity_map).groupBy("browser_id", "age").agg(F.count("*").alias("users"))
+    resolved = ages.join(user_browsers(identity_map), "user_id")
+    known = resolved.groupBy("browser_id", "age").agg(F.count("*").alias("users"))
     members = audience.select(*key, "browser_id").distinct()
     reached = (
         attach_labels(members.join(known, "browser_id"), age_labels)

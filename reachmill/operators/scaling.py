@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from reachmill.defaults import SEED
 from reachmill.errors import TooManyRows
 
 # Control tables have a row per campaign, file, date or class. These limits say what still counts as one.
 MAX_CONTROL_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# A join key counts as hot from about this many rows on, as estimated from a sample of this size.
+HOT_KEY_ROWS = 5_000
+HOT_KEY_SAMPLE = 0.01
+
+# These limits bound the copies that salting adds. A key beyond them has under 1% of the rows, and joins unsalted.
+MAX_HOT_KEYS = 100
+MAX_SALTS = 2_000
+
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A literal table. Built through Arrow, it has exact statistics and needs no Python worker."""
@@ -55,20 +64,39 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
-def lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join two large tables on a key that may be hot in `facts`.
+def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks a shuffle can keep busy."""
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    return max(int(partitions) if partitions.isdigit() else 0, spark.sparkContext.defaultParallelism)
+
+
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The most frequent values of a column. They only steer how work is divided, so an estimate will do."""
+    counts = rows.select(key).sample(HOT_KEY_SAMPLE, SEED).dropna().groupBy(key).count()
+    frequent = counts.where(F.col("count") >= HOT_KEY_ROWS * HOT_KEY_SAMPLE)
+    return [row[0] for row in frequent.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+
+
+def lookup(
+    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", source: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left or semi join of two large tables on a key that may be hot in `facts`.
 
-    Adaptive execution splits a skewed partition over many tasks only if both sides come straight from
-    a shuffle and no later step relies on their partitioning. Joining on the key's hash as well as the
-    key makes sure of both, even next to an aggregate by that key, and lets the sort compare numbers.
+    The rows of a hot key are salted with their partition's number, which a retried task repeats, and its
+    rows in `table` are copied for every salt. Adaptive execution alone would not do: it measures
+    compressed bytes, and millions of copies of one row compress to almost nothing. Hot keys are looked
+    for in `source` if given, a table that `facts` is made from and that is cheaper to read.
     """
-    key_hash = F.xxhash64(key)
-    hashed_facts, hashed_table = facts.withColumn("key_hash", key_hash), table.withColumn("key_hash", key_hash)
-    return hashed_facts.join(hashed_table, ["key_hash", key], how).drop("key_hash")
+    hot = hot_keys(facts if source is None else source, key)
+    if not hot:
+        return facts.join(table, key, how)
+    is_hot, salts = F.col(key).isin(hot), min(shuffle_width(facts.sparkSession), MAX_SALTS)
+    salted = facts.withColumn("salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(copied, [key, "salt"], how).drop("salt")
 
 
-def spread(scan: DataFrame, at_least: int = 1) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits, such as one gzip file."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = scan.rdd.getNumPartitions()
-    return scan.repartition(max(cores, at_least)) if 2 * splits <= cores or splits < at_least else scan
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan

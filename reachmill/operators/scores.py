@@ -19,17 +19,22 @@ from reachmill.operators.labels import attach_labels, labels_by_age, user_ages
 from reachmill.operators.scaling import lookup, never_broadcast
 
 
-def mean_scores(fold_scores: DataFrame) -> DataFrame:
-    """Add `p`, the mean of the usable fold probabilities, and drop rows that have none."""
-    return fold_scores.withColumn("p", valid_mean("fold_probs")).where(F.col("p").isNotNull())
+def with_fold_mean(fold_scores: DataFrame) -> DataFrame:
+    """Add `p`, the mean of the usable fold probabilities; it is null if there are none."""
+    return fold_scores.withColumn("p", valid_mean("fold_probs"))
+
+
+def scored(scores: DataFrame) -> DataFrame:
+    """The rows that have a `p`."""
+    return scores.where(F.col("p").isNotNull())
 
 
 def labelled_scores(scores: DataFrame, demographics: DataFrame, settings: DataFrame, run_date: date) -> DataFrame:
-    """Add the campaign's `label` to the scores of users whose age is known.
+    """The scored rows of users whose age is known, with the campaign's `label`.
 
     The large join is against one age per user, not one label per user and campaign.
     """
-    with_age = lookup(scores, user_ages(demographics, run_date), "user_id")
+    with_age = lookup(scored(scores), user_ages(demographics, run_date), "user_id", source=scores)
     return attach_labels(with_age, labels_by_age(settings))
 
 

@@ -104,9 +104,9 @@ def profile_features(snapshots: DataFrame) -> DataFrame:
 
 def match_labels(snapshot: DataFrame, labels: DataFrame) -> DataFrame:
     """`(user_id, features, gender, age_group)` of the complete rows whose user is in `labels`."""
-    complete = drop_incomplete(with_user_id(snapshot))
-    vectors = assemble_features(complete, feature_columns(complete))
-    return lookup(never_broadcast(vectors), labels.select("user_id", *LABEL_COLUMNS), "user_id")
+    snapshot = with_user_id(snapshot)
+    vectors = assemble_features(drop_incomplete(snapshot), feature_columns(snapshot))
+    return lookup(never_broadcast(vectors), labels.select("user_id", *LABEL_COLUMNS), "user_id", source=snapshot)
 
 
 def with_known_age(snapshots: DataFrame, ages: DataFrame) -> DataFrame:
@@ -115,14 +115,14 @@ def with_known_age(snapshots: DataFrame, ages: DataFrame) -> DataFrame:
     `attach_labels` turns this into every campaign's data set without another shuffle, so the features
     are moved and stored once, however many campaigns there are.
     """
-    return lookup(drop_incomplete(snapshots).drop(*LABEL_COLUMNS), ages, "user_id")
+    return lookup(drop_incomplete(snapshots).drop(*LABEL_COLUMNS), ages, "user_id", source=snapshots)
 
 
 def training_funnel(snapshots: DataFrame, ages: DataFrame, age_labels: DataFrame) -> DataFrame:
     """Per campaign and role: all snapshot rows, the labelled, the complete among those, and the positive."""
     is_complete = (missing_count(feature_columns(snapshots)) == 0).alias("is_complete")
     by_age = (
-        lookup(snapshots.select("snapshot_role", "user_id", is_complete), ages, "user_id", "left")
+        lookup(snapshots.select("snapshot_role", "user_id", is_complete), ages, "user_id", "left", source=snapshots)
         .groupBy("snapshot_role", "age")
         .agg(F.count("*").alias("rows"), F.count_if("is_complete").alias("complete"))
     )

@@ -14,9 +14,9 @@ NO_MODEL = "no finished model version"
 NO_SCORES = "no population scores for the run date"
 
 
-def scoring_outcomes(settings: DataFrame, thresholds: DataFrame, scores: DataFrame) -> DataFrame:
-    """Whether each active model campaign has the category, threshold and scores that an audience needs."""
-    scored = scores.groupBy("campaign").agg(F.lit(True).alias("is_scored"))
+def scoring_outcomes(settings: DataFrame, thresholds: DataFrame, scored_rows: DataFrame) -> DataFrame:
+    """Whether each active model campaign has what an audience needs: a category, a threshold and a scored row."""
+    scored = scored_rows.groupBy("campaign").agg(F.lit(True).alias("is_scored"))
     error = (
         F.when(F.col("category_id").isNull(), NO_CATEGORY)
         .when(F.col("threshold").isNull(), NO_MODEL)

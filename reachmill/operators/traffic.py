@@ -54,7 +54,7 @@ def top_sites(audience: DataFrame, clicks: DataFrame, places: int) -> DataFrame:
         .agg(F.count("*").alias("clicks"))
     )
     sites = (
-        lookup(visits, _members(audience), "browser_id")
+        lookup(visits, _members(audience), "browser_id", source=clicks)
         .groupBy("category_id", "site")
         .agg(F.count("*").alias("browser_count"), F.sum("clicks").alias("click_count"))
     )

@@ -11,7 +11,7 @@ from reachmill.functions.probabilities import decide
 from reachmill.operators import metrics, ranking
 from reachmill.operators.audiences import inventory_tradeoff
 from reachmill.operators.scaling import broadcast_if_small
-from reachmill.operators.scores import labelled_scores, mean_scores
+from reachmill.operators.scores import labelled_scores, scored, with_fold_mean
 from reachmill.operators.snapshots import POPULATION, TESTING, TRAINING
 from reachmill.operators.thresholds import best_binary_thresholds
 from reachmill.sources.tables import Tables
@@ -68,4 +68,4 @@ def approx_volume_thresholds(
 ) -> DataFrame:
     """The estimated score at which a campaign reaches each wanted share of each day's population."""
     population = Tables(spark, data_dir)["fold_scores"].where(F.col("snapshot_role") == POPULATION)
-    return ranking.volume_cutoffs(mean_scores(population), ["campaign", "snapshot_date"], volumes_pct)
+    return ranking.volume_cutoffs(scored(with_fold_mean(population)), ["campaign", "snapshot_date"], volumes_pct)

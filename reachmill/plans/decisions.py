@@ -20,7 +20,7 @@ SEGMENT_THRESHOLDS = {"gender": (0.62, 0.5), "age": (0.34, 0.4, 0.44, 0.4, 0.36,
 
 def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean of each row's fold probabilities, and the balanced yes-or-no decision from it."""
-    return scores.mean_scores(Tables(spark, data_dir)["fold_scores"]).select(
+    return scores.scored(scores.with_fold_mean(Tables(spark, data_dir)["fold_scores"])).select(
         "campaign",
         *SNAPSHOT_KEY,
         "user_id",

@@ -115,7 +115,7 @@ def relabel_snapshots(
     datasets.write_campaign_sets(
         tables.snapshot(run_date, TRAINING, TESTING),
         user_ages(tables["demographics"], run_date),
-        labels_by_age(tables.settings(run_date)),
+        tables.settings(run_date),
         output,
     )
     sets = datasets.read_campaign_sets(output)

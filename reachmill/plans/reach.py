@@ -11,7 +11,7 @@ from reachmill.functions.probabilities import any_flag_set
 from reachmill.jobs.workspace import Workspace
 from reachmill.operators import audiences, identity, overlap, sketches, traffic
 from reachmill.operators.labels import labels_by_age, user_ages
-from reachmill.operators.scores import valid_predictions
+from reachmill.operators.scores import scored, valid_predictions
 from reachmill.operators.snapshots import POPULATION
 from reachmill.operators.staged_files import current_files, file_audiences
 from reachmill.sources.stored_tables import StoredTable
@@ -56,7 +56,7 @@ def audience_coverage_report(
     older = tables["class_scores"].where(F.col("task") == "age")
     return overlap.coverage_report(
         older.withColumn("is_member", any_flag_set(F.col("flags"), age_groups)),
-        tables.scores(run_date, POPULATION).withColumn("is_member", F.col("p") > BALANCED_THRESHOLD),
+        scored(tables.scores(run_date, POPULATION)).withColumn("is_member", F.col("p") > BALANCED_THRESHOLD),
     )
 
 

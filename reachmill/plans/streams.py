@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachmill.defaults import RUN_DATE
 from reachmill.errors import ModelUnavailable
 from reachmill.jobs.workspace import Workspace
+from reachmill.operators.scaling import spread
 from reachmill.plans.models import TRAINING_INTERVAL, AgeTarget
 from reachmill.plans.outcomes import no_rows_on
 from reachmill.scratch import scratch_folder
@@ -60,4 +61,4 @@ def stream_score_population(
     tables, workspace = Tables(spark, data_dir), Workspace(spark)
     target.train_and_save(tables, workspace, run_date - TRAINING_INTERVAL, run_date)
     job = PopulationScores(spark, workspace.path("population_scores"), workspace.models.load(target.name))
-    return _fill(job, tables["user_features"])
+    return _fill(job, spread(tables["user_features"]))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reachmill.functions.features import FEATURES
 from reachmill.operators.audiences import campaign_cutoffs
 from reachmill.operators.campaigns import latest_versions, parse_settings
-from reachmill.operators.scores import mean_scores
+from reachmill.operators.scores import with_fold_mean
 from reachmill.operators.snapshots import select_snapshot
 
 CAMPAIGN_FIELDS = (
@@ -66,8 +66,8 @@ class Tables:
         return select_snapshot(self["user_features"], snapshot_date, *roles)
 
     def scores(self, snapshot_date: date, *roles: str) -> DataFrame:
-        """The stored campaign scores of one date in the given roles, each with its mean probability `p`."""
-        return mean_scores(select_snapshot(self["fold_scores"], snapshot_date, *roles)).drop("fold_probs")
+        """The stored campaign scores of one date in the given roles, with their mean probability `p` or null."""
+        return with_fold_mean(select_snapshot(self["fold_scores"], snapshot_date, *roles)).drop("fold_probs")
 
     def settings(self, run_date: date) -> DataFrame:
         """The campaigns' parsed settings on a run date."""

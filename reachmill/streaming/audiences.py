@@ -10,7 +10,7 @@ from reachmill.functions.probabilities import decide
 from reachmill.models.ensemble import Ensemble, score_binary
 from reachmill.operators.audiences import build_audiences
 from reachmill.operators.scaling import bounded_rows, broadcast_if_small, pin_if_small
-from reachmill.operators.scores import mean_scores
+from reachmill.operators.scores import with_fold_mean
 from reachmill.operators.snapshots import POPULATION, select_snapshot
 from reachmill.operators.staged_files import (
     FILE_KEY,
@@ -55,6 +55,8 @@ class PopulationScores(IncrementalJob):
 class GrowingAudiences(IncrementalJob):
     """The campaigns' audiences of one run date, extended as its population scores arrive."""
 
+    rereads_batch = True
+
     def __init__(
         self, spark: SparkSession, root: str, cutoffs: DataFrame, identity_map: DataFrame, run_date: date
     ) -> None:
@@ -66,7 +68,7 @@ class GrowingAudiences(IncrementalJob):
         self.table = StoredTable(spark, f"{self.root}/audiences", schema, part_column="campaign")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return mean_scores(select_snapshot(stream, self.run_date, POPULATION)).select("campaign", "user_id", "p")
+        return with_fold_mean(select_snapshot(stream, self.run_date, POPULATION)).select("campaign", "user_id", "p")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self.table.has_batch(batch_id):

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from reachmill.operators.scaling import spread
-
 
 def read_feed(
     spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int | None = None
@@ -20,10 +18,11 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def replay(table: DataFrame, folder: str, batches: int = 3) -> DataFrame:
+def replay(table: DataFrame, folder: str, batches: int = 3, min_files_per_batch: int = 4) -> DataFrame:
     """Land a stored table in a new folder, and follow that folder so that it arrives in several batches."""
     spark = table.sparkSession
-    spread(table, at_least=batches).write.parquet(folder)
+    rows_per_file = math.ceil(table.count() / (batches * min_files_per_batch))
+    table.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
     file_count = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return read_feed(spark, folder, table.schema, math.ceil(file_count / batches))
 

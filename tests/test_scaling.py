@@ -1,6 +1,7 @@
 """What the physical plans must look like for the jobs to hold at scale."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
@@ -11,27 +12,27 @@ from reachmill.operators import audiences, scaling
 from reachmill.operators.snapshots import POPULATION
 from reachmill.plans import decisions, features, reach
 from reachmill.sources.tables import Tables
-from tests.support import final_plan
+from tests.support import final_plan, rows_of
 
 
 @pytest.fixture
 def cluster(spark):
-    """A session in which small tables behave like large ones: never broadcast, and skewed from 64 kB on."""
+    """A session in which small tables behave like large ones: never broadcast, and spread over many tasks."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "64")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     return session
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_key_with_a_third_of_the_rows_is_split_even_between_aggregates(cluster, how):
-    facts = cluster.range(0, 150_000, 1, 16).selectExpr("string(if(id % 3 = 0, 0, id)) as user_id", "rand(1) as p")
-    ages = cluster.range(150_000).groupBy(F.col("id").cast("string").alias("user_id")).agg(F.min("id").alias("age"))
-    per_user = scaling.lookup(facts, ages, "user_id", how).groupBy("user_id")
-    totals = per_user.agg(F.max("p").alias("p"), F.max("p" if how == "left_semi" else "age").alias("other"))
-    assert "skew=true" in final_plan(totals.agg(F.sum("p"), F.sum("other")))
+def test_a_key_with_a_third_of_the_rows_is_spread_and_loses_no_row(cluster, how):
+    facts = cluster.range(0, 60_000, 1, 16).selectExpr("string(if(id % 3 = 0, 0, id)) as user_id")
+    ages = cluster.range(0, 60_000, 2).selectExpr("string(id) as user_id", "id % 80 as age")
+    joined = scaling.lookup(facts, ages, "user_id", how)
+    assert rows_of(joined) == rows_of(facts.join(ages, "user_id", how))
+    rows_per_task = Counter(row[0] for row in joined.select(F.spark_partition_id()).collect())
+    assert max(rows_per_task.values()) < 0.15 * rows_per_task.total()
 
 
 def test_a_table_is_broadcast_only_while_it_is_small(cluster):
