@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.defaults import BALANCED_THRESHOLD
@@ -21,7 +21,7 @@ from reachmill.models.boosting import TreeSettings
 from reachmill.models.ensemble import Ensemble
 from reachmill.models.registry import ModelRegistry
 from reachmill.models.training import Recipe, TrainingSet
-from reachmill.operators.scaling import MAX_CONTROL_ROWS, spread
+from reachmill.operators.scaling import MAX_CONTROL_ROWS
 from reachmill.plans.catalog import all_plans
 from reachmill.session import build_session
 from reachmill.sources.inputs import Inputs
@@ -121,10 +121,6 @@ def _tuned(workspace: Workspace, args: Namespace) -> dict[str, TreeSettings]:
     return tuning.tuned_settings(trials, _trees(args))
 
 
-def _snapshot(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spread(read_snapshot(spark, args.snapshot))
-
-
 def _saved_ensemble(spark: SparkSession, args: Namespace) -> Ensemble:
     registry = ModelRegistry(spark, args.models) if args.models else Workspace(spark, args.output).models
     return registry.load(args.campaign, args.date)
@@ -208,8 +204,10 @@ def run_fit(spark: SparkSession, args: Namespace) -> None:
     """Train and save one ensemble on a label file; more than two labels make it multiclass."""
     workspace = Workspace(spark, args.output)
     recipe = Recipe(args.metric, _tuned(workspace, args).get(args.campaign, _trees(args)))
-    ensemble = training.train_on_labels(_snapshot(spark, args), read_supplied_labels(spark, args.labels), recipe)
-    workspace.models.save(args.campaign, args.date, ensemble)
+    labels = read_supplied_labels(spark, args.labels)
+    trained = training.train_on_labels(read_snapshot(spark, args.snapshot), labels, recipe)
+    workspace.models.save(args.campaign, args.date, trained.ensemble)
+    workspace.reports.write(f"out_of_fold/{args.campaign}/{args.date}", trained.out_of_fold_report())
 
 
 @command(
@@ -225,7 +223,7 @@ def run_fit(spark: SparkSession, args: Namespace) -> None:
 def run_tune(spark: SparkSession, args: Namespace) -> None:
     """Search tree settings by cross-validated AUC; the same campaign and date continue an earlier search."""
     labels = read_supplied_labels(spark, args.labels).withColumn("campaign", F.lit(args.campaign))
-    examples = TrainingSet.build(_snapshot(spark, args), labels)
+    examples = TrainingSet.build(read_snapshot(spark, args.snapshot), labels)
     candidates = tuning.SearchSpace().propose(_trees(args), args.trials)
     leaderboard = Workspace(spark, args.output).leaderboard
     scores = tuning.search(examples, args.campaign, candidates, leaderboard, str(args.date))
@@ -237,7 +235,7 @@ def run_evaluate(spark: SparkSession, args: Namespace) -> None:
     """Judge the newest saved ensemble on a labelled snapshot, and write its quality reports."""
     reports, name = Workspace(spark, args.output).reports, f"holdout/{args.campaign}/{args.date}"
     labels = read_supplied_labels(spark, args.labels)
-    evaluation.evaluate(_snapshot(spark, args), labels, _saved_ensemble(spark, args), reports, name)
+    evaluation.evaluate(read_snapshot(spark, args.snapshot), labels, _saved_ensemble(spark, args), reports, name)
     reports.read(f"{name}/classification_report").orderBy("row_name").show()
 
 
@@ -259,7 +257,7 @@ def run_predict(spark: SparkSession, args: Namespace) -> None:
     ensemble = _saved_ensemble(spark, args)
     if args.balanced:
         ensemble = replace(ensemble, threshold=BALANCED_THRESHOLD)
-    population, output = _snapshot(spark, args), Workspace(spark, args.output).output("prediction")
+    population, output = read_snapshot(spark, args.snapshot), Workspace(spark, args.output).output("prediction")
     identity_map = spark.read.schema(SCHEMAS["identity_map"]).parquet(args.identity_map)
     if ensemble.is_binary:
         prediction.predict_campaign(population, ensemble, identity_map, output, args.category, args.wider_category)

@@ -81,6 +81,8 @@ class DailyRun:
             if not has_population:
                 raise ModelUnavailable(NO_SCORES)
             ensemble = trained.get(campaign) or self.workspace.models.load(campaign, self.run_date)
+            if not ensemble.is_binary:
+                raise ModelUnavailable("the newest model version is multiclass")
             ensemble.features.check(population)
             return ensemble
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reachmill.concurrency import run_each
 from reachmill.functions.features import missing_count
 from reachmill.functions.probabilities import decide
 from reachmill.models.ensemble import Ensemble, classify, score_campaigns
@@ -43,35 +44,50 @@ def decision_report(scores: DataFrame, ensembles: Mapping[str, Ensemble]) -> Dat
     return classification_report(confusion_matrix(decided, groups), groups)
 
 
+def class_confusion(classified: DataFrame, ensemble: Ensemble) -> DataFrame:
+    """The confusion matrix of rows with a `label` and the class that the ensemble `predicted`."""
+    sizes = {"true_class": F.col("label"), "class_count": F.lit(ensemble.class_count)}
+    return confusion_matrix(classified.withColumns(sizes), [])
+
+
+def _classified_users(snapshot: DataFrame, ensemble: Ensemble) -> DataFrame:
+    """One classified row per user, with the number of its `copies` in the snapshot and whether it `is_complete`."""
+    features = ensemble.features
+    features.check(snapshot)
+    flagged = with_user_id(snapshot).withColumn("is_complete", missing_count(features.names) == 0)
+    classified = classify(features.vectors(flagged, keep=("user_id", "is_complete")), ensemble)
+    return classified.groupBy(*classified.columns).agg(F.count("*").alias("copies"))
+
+
+def _row_counts(users: DataFrame) -> DataFrame:
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
+
+    is_labelled = F.col("label").isNotNull()
+    return users.agg(
+        rows_where(F.lit(True)).alias("snapshot_rows"),
+        rows_where(is_labelled).alias("labelled_rows"),
+        rows_where(is_labelled & F.col("is_complete")).alias("complete_rows"),
+        F.count_if(is_labelled & F.col("is_complete")).alias("evaluated_users"),
+    )
+
+
 def evaluate(snapshot: DataFrame, labels: DataFrame, ensemble: Ensemble, reports: Reports, name: str) -> DataFrame:
-    """Classify the complete users that have a `label`, write the quality reports under `name`, and return them.
+    """Classify the complete users that have a `label`, write the quality reports under `name`, and return the users.
 
     The reports are the row counts before and after cleaning, the confusion matrix, the classification
     report and, for a binary ensemble, the metrics of its decisions with their AUC. The wide snapshot is
     read once for all of them.
     """
-    features = ensemble.features
-    snapshot = with_user_id(snapshot)
-    features.check(snapshot)
-    flagged = snapshot.withColumn("is_complete", missing_count(features.names) == 0)
-    users = (
-        classify(features.vectors(flagged, keep=("user_id", "is_complete")), ensemble)
-        .groupBy("user_id", "is_complete")
-        .agg(F.count("*").alias("copies"), F.first("probs").alias("probs"), F.first("predicted").alias("predicted"))
-    )
-    users = checkpoint(users.join(labels.select("user_id", "label"), "user_id", "left"))
-    is_labelled = F.col("label").isNotNull()
-    is_usable = is_labelled & F.col("is_complete")
-    stages = {"snapshot_rows": F.lit(True), "labelled_rows": is_labelled, "complete_rows": is_usable}
-    counts = (F.coalesce(F.sum(F.when(kept, F.col("copies"))), F.lit(0)).alias(stage) for stage, kept in stages.items())
-    reports.write(f"{name}/row_counts", users.agg(*counts, F.count_if(is_usable).alias("evaluated_users")))
-
-    evaluated = users.where(is_usable).select("user_id", "label", "probs", "predicted")
-    decided = evaluated.withColumns({"true_class": F.col("label"), "class_count": F.lit(ensemble.class_count)})
-    matrix = pin_if_small(confusion_matrix(decided, []))
-    reports.write(f"{name}/confusion_matrix", matrix.drop("weight"))
-    reports.write(f"{name}/classification_report", classification_report(matrix, []))
+    users = checkpoint(_classified_users(snapshot, ensemble).join(labels.select("user_id", "label"), "user_id", "left"))
+    evaluated = users.where("is_complete").select("user_id", "label", "probs", "predicted").dropna(subset="label")
+    matrix = pin_if_small(class_confusion(evaluated, ensemble))
+    tables = {
+        "row_counts": _row_counts(users),
+        "confusion_matrix": matrix.drop("weight"),
+        "classification_report": classification_report(matrix, []),
+    }
     if ensemble.is_binary:
-        decisions = evaluated.withColumnRenamed("predicted", "decision")
-        reports.write(f"{name}/binary_metrics", binary_metrics(decisions, []))
+        tables["binary_metrics"] = binary_metrics(evaluated.withColumnRenamed("predicted", "decision"), [])
+    run_each(snapshot.sparkSession, lambda title: reports.write(f"{name}/{title}", tables[title]), tables)
     return evaluated

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from reachmill.concurrency import try_each
 from reachmill.defaults import FOLD_COUNT, POPULATION_SHARES
 from reachmill.errors import ModelUnavailable
 from reachmill.functions.ids import split_bucket, split_side
-from reachmill.jobs.evaluation import decision_report, holdout_scores
+from reachmill.jobs.evaluation import class_confusion, decision_report, holdout_scores
 from reachmill.jobs.workspace import Workspace
 from reachmill.models.boosting import TreeSettings, fit_trees
 from reachmill.models.ensemble import Ensemble, FeatureSpec, classify
@@ -19,6 +20,7 @@ from reachmill.models.training import (
     Recipe,
     TrainingResult,
     TrainingSet,
+    classify_held_out,
     complete_users,
     lay_out,
     train_binary,
@@ -26,6 +28,7 @@ from reachmill.models.training import (
 )
 from reachmill.operators.campaigns import active_models, model_problem
 from reachmill.operators.labels import campaign_labels, reweight
+from reachmill.operators.metrics import classification_report
 from reachmill.operators.scaling import bounded_rows, local_table, never_broadcast
 from reachmill.operators.snapshots import TESTING, TRAINING, feature_columns
 from reachmill.operators.status import OUTCOME_SCHEMA
@@ -35,6 +38,7 @@ from reachmill.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 _SCORE_SCHEMA = "campaign string, label int, fold int, user_id string, p double"
+_ONLY_CAMPAIGN = "the model"
 
 
 def train_campaigns(
@@ -82,26 +86,38 @@ def train_campaigns(
     return TrainingResult(ensembles, errors, trained.out_of_fold.where(F.col("campaign").isin(*ensembles)))
 
 
+class TrainedModel(NamedTuple):
+    """An ensemble, and the examples of the one campaign on which it was trained."""
+
+    ensemble: Ensemble
+    examples: TrainingSet
+
+    def out_of_fold_report(self) -> DataFrame:
+        """The classification report of the training users, each judged by the models that did not see them."""
+        classified = classify_held_out(self.examples, _ONLY_CAMPAIGN, self.ensemble)
+        return classification_report(class_confusion(classified, self.ensemble), [])
+
+
 def train_on_labels(
     snapshot: DataFrame,
     labels: DataFrame,
     recipe: Recipe = Recipe(),
     class_count: int | None = None,
     multiclass_folds: int = FOLD_COUNT,
-) -> Ensemble:
+) -> TrainedModel:
     """Train one ensemble on `(user_id, label)`: binary with a tuned threshold, or multiclass.
 
     Labels count from 0. Without a `class_count`, the highest label of a training user decides it.
     """
-    name = "model"
+    name = _ONLY_CAMPAIGN
     examples = TrainingSet.build(snapshot, labels.select(F.lit(name).alias("campaign"), "user_id", "label"))
     class_count = class_count or max(examples.class_sizes.get(name, {}), default=0) + 1
     if class_count > 2:
-        return train_multiclass(examples, name, class_count, recipe.trees, multiclass_folds)
+        return TrainedModel(train_multiclass(examples, name, class_count, recipe.trees, multiclass_folds), examples)
     trained = train_binary(examples, {name: recipe})
     if name in trained.errors:
         raise ModelUnavailable(f"training failed: {trained.errors[name]}")
-    return trained.ensembles[name]
+    return TrainedModel(trained.ensembles[name], examples)
 
 
 def train_gender(

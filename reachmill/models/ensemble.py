@@ -1,7 +1,7 @@
 """Ensembles of fold models, and scoring with any number of them in one scan."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel
@@ -47,6 +47,14 @@ class Ensemble:
     def is_binary(self) -> bool:
         return self.class_count == 2
 
+    @property
+    def fold_count(self) -> int:
+        return min(map(len, self.members.values()))
+
+    def of_fold(self, fold: int) -> "Ensemble":
+        """The part of the ensemble that was fitted with one fold held out."""
+        return replace(self, members={cls: [models[fold]] for cls, models in self.members.items()})
+
     def importances(self) -> dict[str, float]:
         """Each feature's share of a model's impurity gain, averaged over the models."""
         shares = [model.featureImportances.toArray() for models in self.members.values() for model in models]

@@ -30,13 +30,12 @@ class ModelRegistry:
     def save(self, campaign: str, version_date: date, ensemble: Ensemble) -> None:
         """Store the models with their feature order and threshold, in place of any version of that date."""
         part = version_date.isoformat()
-        fold_count = min(len(models) for models in ensemble.members.values())
-        entry = {"fold_count": fold_count, "threshold": ensemble.threshold}
+        entry = {"fold_count": ensemble.fold_count, "threshold": ensemble.threshold}
         with self._folder(campaign).replacing(part, notes={part: entry}) as path:
             run_each(
                 self.spark,
                 lambda key: ensemble.members[key[0]][key[1]].save(_member_path(path, *key)),
-                [(cls, fold) for cls in ensemble.members for fold in range(fold_count)],
+                [(cls, fold) for cls in ensemble.members for fold in range(ensemble.fold_count)],
             )
             description = {
                 **entry,

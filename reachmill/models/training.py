@@ -5,6 +5,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from reachmill.concurrency import run_each, try_each
 from reachmill.defaults import FOLD_COUNT, SEED
 from reachmill.errors import ModelUnavailable
 from reachmill.models.boosting import TreeSettings, fit_trees
-from reachmill.models.ensemble import Ensemble, FeatureSpec, Scorer
+from reachmill.models.ensemble import Ensemble, FeatureSpec, Scorer, classify
 from reachmill.operators.ordered import stratified_folds
 from reachmill.operators.scaling import bounded_rows, never_broadcast
 from reachmill.operators.snapshots import drop_incomplete, feature_columns, with_user_id
@@ -165,3 +166,10 @@ def train_multiclass(
     )
     members = {cls: [models[cls, fold] for fold in range(folds)] for cls in classes}
     return Ensemble(examples.features, members, class_count)
+
+
+def classify_held_out(examples: TrainingSet, campaign: str, ensemble: Ensemble) -> DataFrame:
+    """`classify` each fold's users with those of the ensemble's models that were not fitted on them."""
+    rows = examples.rows.where(F.col("campaign") == campaign)
+    folds = (classify(rows.where(F.col("fold") == fold), ensemble.of_fold(fold)) for fold in range(ensemble.fold_count))
+    return reduce(DataFrame.union, folds)

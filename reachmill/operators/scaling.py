@@ -96,7 +96,11 @@ def lookup(
     return salted.join(copied, [key, "salt"], how).drop("salt")
 
 
+def has_few_splits(scan: DataFrame) -> bool:
+    """Whether a scan would leave most cores idle, as that of one gzip file does."""
+    return 2 * scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, such as one gzip file."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    """Give every core a share of a scan that has few splits; any other is returned as it is."""
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if has_few_splits(scan) else scan

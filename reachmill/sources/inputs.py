@@ -8,7 +8,7 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachmill.operators.scaling import local_table, spread
+from reachmill.operators.scaling import local_table
 from reachmill.sources import storage
 from reachmill.sources.audience_files import read_id_lists, read_uploads
 from reachmill.sources.campaign_files import read_campaign_files
@@ -59,7 +59,7 @@ class Inputs(Tables):
             return super().snapshot(snapshot_date, *roles)
         paths = {role: self.snapshot_files.format(role=role, date=snapshot_date) for role in roles}
         delivered = [
-            spread(read_snapshot(self.spark, path)).withColumns(
+            read_snapshot(self.spark, path).withColumns(
                 {"snapshot_date": F.lit(snapshot_date), "snapshot_role": F.lit(role)}
             )
             for role, path in paths.items()

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.functions.features import FEATURES, LABEL_COLUMNS, SNAPSHOT_KEY, quoted
+from reachmill.operators.scaling import has_few_splits, spread
 from reachmill.operators.snapshots import feature_columns, with_user_id
+from reachmill.scratch import checkpoint
 from reachmill.sources.delimited import QUOTING, csv_reader, csv_writer
 
 PARQUET_ENDINGS = ("parquet", "parq")
@@ -23,16 +25,27 @@ _TYPES = {
     "age_group": "int",
 }
 
+# Writer options under which a finished line passes unchanged: its special characters never occur in one.
+_VERBATIM = {"sep": "\x1f", "comment": "\x1e", "quote": ""}
+
 
 def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(PARQUET_ENDINGS)
 
 
+def _type_of(column: str) -> str:
+    return _TYPES.get(column, "double")
+
+
+def _schema(columns: Sequence[str]) -> str:
+    return ", ".join(f"{quoted(name)} {_type_of(name)}" for name in columns)
+
+
 def _csv_lines(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each row as one finished CSV line, in a column that is named like the header.
 
     Formatting hundreds of doubles one by one is what makes Spark's CSV writer slow on these rows. A
-    compiled expression with a shortcut for zero is three to four times as fast.
+    compiled expression with a shortcut for zero is about three times as fast.
     """
     features = feature_columns(snapshots)
     leading = [name for name in snapshots.columns if name not in (*keys, *features)]
@@ -47,8 +60,8 @@ def write_snapshots(snapshots: DataFrame, path: str) -> None:
     if _is_parquet(path):
         snapshots.write.partitionBy(*keys).parquet(path)
     else:
-        verbatim = csv_writer(_csv_lines(snapshots, keys)).options(sep="\x1f", quote="", comment="\x1e")
-        verbatim.partitionBy(*keys).csv(path, header=True, compression="gzip")
+        writer = csv_writer(_csv_lines(snapshots, keys)).options(**_VERBATIM)
+        writer.partitionBy(*keys).csv(path, header=True, compression="gzip")
 
 
 def read_shards(
@@ -59,20 +72,25 @@ def read_shards(
     A shard whose header differs, or that holds a value of the wrong type, fails the read. The columns
     may include the snapshot key if the subfolders carry it.
     """
-    schema = ", ".join(f"{quoted(name)} {_TYPES.get(name, 'double')}" for name in columns)
-    rows = csv_reader(spark, schema).csv(path, header=True, mode="FAILFAST")
+    rows = csv_reader(spark, _schema(columns)).csv(path, header=True, mode="FAILFAST")
     return rows if row_limit is None else rows.limit(row_limit)
 
 
-def _read_any(spark: SparkSession, path: str) -> DataFrame:
-    """The files as they are. For CSV the first shard's header and the subfolders declare the columns."""
-    files = spark.read.text(path)
-    if _is_parquet(path) and files.inputFiles():
-        return spark.read.parquet(path)
-    header = files.first()
+def _read_csv(lines: DataFrame, path: str, row_limit: int | None) -> DataFrame:
+    """CSV whose columns are declared by its own header and subfolders.
+
+    A gzip file cannot be split. If there are too few of them, they are only decompressed where they are
+    read; all cores parse the lines, and the result is kept so that this happens once.
+    """
+    header = lines.first()
     if header is None:
-        return read_shards(spark, path)
-    return read_shards(spark, path, [*next(csv.reader([header.value])), *files.columns[1:]])
+        return read_shards(lines.sparkSession, path)
+    columns, folder_columns = next(csv.reader([header.value])), lines.columns[1:]
+    if row_limit is not None or not has_few_splits(lines):
+        return read_shards(lines.sparkSession, path, [*columns, *folder_columns])
+    parsed = F.from_csv("value", _schema(columns), {**QUOTING, "mode": "FAILFAST"}).alias("row")
+    rows = spread(lines.where(~F.col("value").isin(header.value, ""))).select(parsed, *folder_columns)
+    return checkpoint(rows.select("row.*", *folder_columns))
 
 
 def read_snapshot(spark: SparkSession, path: str, keys: Sequence[str] = (), row_limit: int | None = None) -> DataFrame:
@@ -81,12 +99,14 @@ def read_snapshot(spark: SparkSession, path: str, keys: Sequence[str] = (), row_
     The columns are `user_id`, those of the snapshot key named in `keys`, the labels and the features.
     Labels that the files lack are null.
     """
-    rows = with_user_id(_read_any(spark, path))
+    files = spark.read.text(path)
+    stored = spark.read.parquet(path) if _is_parquet(path) and files.inputFiles() else _read_csv(files, path, row_limit)
+    rows = with_user_id(stored)
     present = set(rows.columns)
     conformed = rows.selectExpr(
         "coalesce(string(user_id), '') as user_id",
         *(
-            f"cast({quoted(name) if name in present else 'null'} as {_TYPES.get(name, 'double')}) as {quoted(name)}"
+            f"cast({quoted(name) if name in present else 'null'} as {_type_of(name)}) as {quoted(name)}"
             for name in (*keys, *LABEL_COLUMNS, *feature_columns(rows))
         ),
     )

@@ -74,6 +74,7 @@ def test_one_model_from_tuning_to_audience(run, raw):
     run(*predict, exit_code=1)
     assert "learning_rate" in run("tune", *labelled, "--trials", 1, *TREES)
     run("fit", *labelled, *TREES)
+    assert "out_of_fold/young" in run("report")
     assert "weighted" in run("evaluate", *labelled)
     audience = run(*predict, "--wider-category", 6, "--balanced")
     assert text_lines(audience) == sorted(f"{browser} {category}" for browser in YOUNG_BROWSERS for category in (5, 6))

@@ -101,7 +101,9 @@ def test_registry_lists_finished_versions_only(trained, workspace, monkeypatch):
 
 def test_a_class_absent_from_training_has_probability_zero(snapshot):
     labels = snapshot.select("user_id", (F.col("age_group") * 2).alias("label")).distinct()
-    ensemble = train_on_labels(snapshot, labels, Recipe(trees=STUMPS), multiclass_folds=2)
+    trained = train_on_labels(snapshot, labels, Recipe(trees=STUMPS), multiclass_folds=2)
+    ensemble, overall = trained.ensemble, trained.out_of_fold_report().where("row_name = 'micro'").first()
+    assert overall.support == 120 and overall.f1 > 0.85
     rows = classify(ensemble.features.vectors(snapshot, ["age_group"]), ensemble).toPandas()
     probs = np.stack(rows.probs)
     assert (probs[:, 1] == 0).all() and np.allclose(probs.sum(axis=1), 1)
