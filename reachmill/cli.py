@@ -40,10 +40,12 @@ Option = tuple[str, dict]
 
 
 def option(flag: str, description: str, **settings) -> Option:
+    """A flag with the keywords for `add_argument`."""
     return flag, {"help": description, **settings}
 
 
 def day_option(flag: str, description: str, **settings) -> Option:
+    """An `option` whose value is a date."""
     return option(flag, description, type=date.fromisoformat, metavar="YYYY-MM-DD", **settings)
 
 
@@ -61,6 +63,7 @@ DATE_RANGE = (
     day_option("--first-date", "first date, inclusive", required=True),
     day_option("--last-date", "last date, inclusive", required=True),
 )
+FROM_SCORES = option("--from-scores", "start from stored scores and thresholds, without models", action="store_true")
 CAMPAIGN = option("--campaign", "name under which the models are kept", required=True)
 MODELS = option("--models", "model folder (default: models in the output folder)")
 SNAPSHOT = option("--snapshot", "feature snapshot: Parquet, or gzip CSV with a header", required=True)
@@ -126,6 +129,10 @@ def _saved_ensemble(spark: SparkSession, args: Namespace) -> Ensemble:
     return registry.load(args.campaign, args.date)
 
 
+def _run_day(run: daily.DailyRun, args: Namespace) -> Publication:
+    return run.from_scores() if args.from_scores else run.from_features(_trees(args), _tuned(run.workspace, args))
+
+
 def _announce(publication: Publication) -> None:
     if publication.path is None:
         raise NoUsableAudience(f"nothing to publish on {publication.run_date}; the previous publication stays")
@@ -137,22 +144,30 @@ def _announce(publication: Publication) -> None:
     *INPUTS,
     OUTPUT,
     RUN_DATE,
-    option("--from-scores", "start from stored scores and thresholds, without models", action="store_true"),
+    FROM_SCORES,
     option("--wait-for-start", "leave out campaigns that have not started yet", action="store_true"),
     TUNED,
     *TREES,
 )
 def run_daily(spark: SparkSession, args: Namespace) -> None:
     """Label, train, score and publish all active campaigns, and record their status."""
-    run = _daily_run(spark, args)
-    _announce(run.from_scores() if args.from_scores else run.from_features(_trees(args), _tuned(run.workspace, args)))
+    _announce(_run_day(_daily_run(spark, args), args))
 
 
-@command("backfill", *INPUTS, OUTPUT, *DATE_RANGE, option("--redo", "run finished dates again", action="store_true"))
+@command(
+    "backfill",
+    *INPUTS,
+    OUTPUT,
+    *DATE_RANGE,
+    option("--redo", "run finished dates again", action="store_true"),
+    FROM_SCORES,
+    TUNED,
+    *TREES,
+)
 def run_backfill(spark: SparkSession, args: Namespace) -> None:
-    """Publish a range of missed dates from stored scores, continuing where an earlier backfill stopped."""
-    workspace = Workspace(spark, args.output)
-    daily.backfill(_inputs(spark, args), workspace, args.first_date, args.last_date, args.redo)
+    """Do the daily run for a range of missed dates, continuing where an earlier backfill stopped."""
+    workspace, dates = Workspace(spark, args.output), (args.first_date, args.last_date)
+    daily.backfill(_inputs(spark, args), workspace, *dates, args.redo, lambda run: _run_day(run, args))
     print(workspace.current_publication())
 
 
@@ -404,6 +419,7 @@ def run_plan(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all registered commands."""
     parser = argparse.ArgumentParser(prog="reachmill", description="Build, publish and measure ad audiences.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (handler, options) in COMMANDS.items():

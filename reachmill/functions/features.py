@@ -45,6 +45,7 @@ def missing_as_zero(name: str) -> str:
 
 
 def feature_array(features: Sequence[str] = FEATURES) -> Column:
+    """The features of a row as one array, missing values included."""
     return F.expr(f"array({', '.join(map(quoted, features))})")
 
 

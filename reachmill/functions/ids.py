@@ -25,4 +25,5 @@ def split_bucket(user_id: Column) -> Column:
 
 
 def split_side(bucket: Column, train_percent: int = TRAIN_PERCENT) -> Column:
+    """'train' for the lowest `train_percent` buckets, and 'test' for the others."""
     return F.when(bucket < train_percent, "train").otherwise("test")

@@ -23,18 +23,22 @@ def percent(part: Column, whole: Column) -> Column:
 
 
 def precision(tp: Column, fp: Column, fn: Column, tn: Column) -> Column:
+    """The share of positives among the selected."""
     return ratio(tp, tp + fp)
 
 
 def recall(tp: Column, fp: Column, fn: Column, tn: Column) -> Column:
+    """The share of all positives that is selected."""
     return ratio(tp, tp + fn)
 
 
 def f1_score(tp: Column, fp: Column, fn: Column, tn: Column) -> Column:
+    """The harmonic mean of precision and recall."""
     return ratio(2 * tp, 2 * tp + fp + fn)
 
 
 def accuracy(tp: Column, fp: Column, fn: Column, tn: Column) -> Column:
+    """The share of right decisions."""
     return ratio(tp + tn, tp + fp + fn + tn)
 
 

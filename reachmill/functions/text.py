@@ -18,6 +18,7 @@ def parse_if(text: Column, pattern: str, data_type: str) -> Column:
 
 
 def parse_category(text: Column) -> Column:
+    """A category id; leading zeros are allowed."""
     return parse_if(text, CATEGORY_PATTERN, "int")
 
 

@@ -5,16 +5,17 @@ simply be started again.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date, timedelta
 from functools import reduce
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.concurrency import try_each
 from reachmill.defaults import SNAPSHOT_LAG_DAYS
-from reachmill.errors import ModelUnavailable
+from reachmill.errors import ModelUnavailable, ReachmillError
 from reachmill.jobs.labelling import label_campaigns
 from reachmill.jobs.prediction import predict_audiences
 from reachmill.jobs.publishing import Publication, publish
@@ -125,21 +126,27 @@ class DailyRun:
         return publication
 
 
-def backfill(tables: Tables, workspace: Workspace, first_date: date, last_date: date, redo: bool = False) -> DataFrame:
-    """Run each date from stored scores, in order, and return the summaries of their publications.
+def backfill(
+    tables: Tables,
+    workspace: Workspace,
+    first_date: date,
+    last_date: date,
+    redo: bool = False,
+    run: Callable[[DailyRun], Publication] = DailyRun.from_scores,
+) -> DataFrame:
+    """Run each date in order, by default from stored scores, and return the summaries of the publications.
 
     A date's summary is written last and marks it as done. A backfill that is started again continues with
-    the first unfinished date, unless `redo` is set. The later dates are run too, as they may fall back on it.
+    the first unfinished date, unless `redo` is set. All later dates are run too, as they may fall back on it.
     """
     if last_date < first_date:
-        raise ValueError(f"the last date, {last_date}, is before the first, {first_date}")
+        raise ReachmillError(f"the last date, {last_date}, is before the first, {first_date}")
     days = [first_date + timedelta(days=offset) for offset in range((last_date - first_date).days + 1)]
-    reports = {day: f"backfill/{day}" for day in days}
+    summaries = {day: f"backfill/{day}" for day in days}
     finished = set() if redo else set(workspace.reports.names())
-    for day, name in reports.items():
-        if name in finished:
-            log.info("%s is already done", day)
-            continue
-        finished.clear()
-        workspace.reports.write(name, DailyRun(tables, workspace, day).from_scores().summary())
-    return reduce(DataFrame.unionByName, map(workspace.reports.read, reports.values()))
+    pending = list(dropwhile(lambda day: summaries[day] in finished, days))
+    workspace.reports.withdraw(summaries[day] for day in pending)
+    for day in pending:
+        log.info("backfilling %s", day)
+        workspace.reports.write(summaries[day], run(DailyRun(tables, workspace, day)).summary())
+    return reduce(DataFrame.unionByName, map(workspace.reports.read, summaries.values()))

@@ -8,6 +8,7 @@ from reachmill.jobs.workspace import Workspace
 from reachmill.operators.identity import active_listed_users, combine_sightings, hashed_ids
 from reachmill.sources.delimited import csv_reader, csv_writer
 from reachmill.sources.stored_tables import KeyedTable
+from reachmill.sources.subfolders import restore_names
 
 
 def export_listed_users(
@@ -16,9 +17,9 @@ def export_listed_users(
     """Write each list's active browsers with their hashed ids to `listed_users`, as gzip CSV with header."""
     users = active_listed_users(uid_lists, clicks, first_date, last_date)
     with workspace.output("listed_users").replacing() as path:
-        csv_writer(users).partitionBy("list_name").csv(path, header=True, compression="gzip")
+        csv_writer(users, ["list_name"]).csv(path, header=True, compression="gzip")
     written = csv_reader(workspace.spark, users.schema.toDDL(), own_output=True).csv(path, header=True)
-    return written.select(*users.columns).fillna("")
+    return restore_names(written, ["list_name"]).select(*users.columns)
 
 
 def hashed_id_table(workspace: Workspace) -> KeyedTable:

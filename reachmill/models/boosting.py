@@ -35,10 +35,11 @@ def fit_trees(examples: DataFrame, settings: TreeSettings, seed: int = SEED) ->
     """Minimise the log loss of rows with `features`, a 0/1 `label` and a `weight`.
 
     Rows flagged in an optional `held_out` column are not learned from; boosting stops as soon as
-    another tree makes their loss worse.
+    another tree makes their loss worse. The model outputs a `probability` column only.
     """
     classifier = GBTClassifier(
         weightCol="weight",
+        predictionCol="",
         stepSize=settings.learning_rate,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_data_in_leaf,
@@ -48,7 +49,7 @@ def fit_trees(examples: DataFrame, settings: TreeSettings, seed: int = SEED) ->
         maxBins=settings.max_bins,
         validationTol=0.0,
         seed=seed,
-    )
+    ).setRawPredictionCol("")
     if "held_out" in examples.columns:
         classifier.setValidationIndicatorCol("held_out")
     return classifier.fit(examples)

@@ -73,8 +73,7 @@ class Scorer:
         """The model's probability of label 1."""
         self._applied += 1
         column = f"probability_{self._applied}"
-        outputs = {model.probabilityCol: column, model.rawPredictionCol: "", model.predictionCol: ""}
-        self.rows = model.transform(self.rows, outputs)
+        self.rows = model.transform(self.rows).withColumnRenamed("probability", column)
         return vector_to_array(column)[1]
 
     def mean(self, models: Sequence[GBTClassificationModel]) -> Column:

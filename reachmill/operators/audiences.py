@@ -20,6 +20,7 @@ CUTOFF_SCHEMA = "campaign string, threshold double, category_id int, wider_categ
 
 
 def in_first_tier() -> Column:
+    """Whether a row's `p` is strictly above its `threshold`."""
     return F.col("p") > F.col("threshold")
 
 

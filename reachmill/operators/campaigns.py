@@ -41,14 +41,17 @@ def parse_settings(campaigns: DataFrame, run_date: date, wait_for_start: bool =
 
 
 def is_model() -> Column:
+    """Whether the audience comes from a model rather than from an upload."""
     return F.col("campaign_type") == "Model"
 
 
 def has_unreadable_range() -> Column:
+    """Whether any age condition could not be parsed."""
     return F.exists("ranges", lambda bounds: bounds["low_age"].isNull())
 
 
 def active_models(settings: DataFrame) -> DataFrame:
+    """The campaigns for which a daily run has to build an audience."""
     return settings.where(F.col("active") & is_model())
 
 

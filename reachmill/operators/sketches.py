@@ -49,6 +49,7 @@ def combine_sketches(
 
 
 def estimate_reach(sketches: DataFrame) -> DataFrame:
+    """Each summary's estimated distinct browsers, as `reach`."""
     return sketches.select("category_id", "line_count", F.theta_sketch_estimate("sketch").alias("reach"))
 
 

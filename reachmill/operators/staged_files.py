@@ -27,6 +27,7 @@ def is_bad_line() -> Column:
 
 
 def has_browser_id() -> Column:
+    """Whether a line starts with an id. One that does not is skipped without spoiling its file."""
     return is_filled(F.col("line_text")) & ~F.col("line_text").startswith(" ")
 
 
@@ -50,6 +51,7 @@ def tally_lines(lines: DataFrame, file_key: Sequence[str] = FILE_KEY) -> DataFra
 
 
 def combine_tallies(tallies: DataFrame) -> DataFrame:
+    """One tally per file from the tallies of its stretches."""
     merges = {"line_count": F.sum, "bad_lines": F.sum, "first_bad_line": F.min, "id_lines": F.sum}
     return tallies.groupBy(*FILE_KEY).agg(*(merge(name).alias(name) for name, merge in merges.items()))
 

@@ -1,6 +1,7 @@
 """The results of `plans.audiences` in DuckDB SQL."""
 
-from datetime import timedelta
+from collections.abc import Callable
+from datetime import date, timedelta
 
 from reachmill.defaults import RUN_DATE
 from reachmill.plans.campaigns_sql import MEAN_SCORES, active_campaigns, latest_model, strict_int
@@ -10,11 +11,13 @@ from reachmill.plans.staged_files_sql import ACCEPTED_LINES, audience_freshness
 BROWSERS = "SELECT user_id, split_part(mapped_to, '|', 1) AS browser_id FROM identity_map WHERE browser_id <> ''"
 
 
-def population_scores(day: object = RUN_DATE) -> str:
+def population_scores(day: date = RUN_DATE) -> str:
+    """The mean scores of one day's population."""
     return f"SELECT * FROM ({MEAN_SCORES}) WHERE snapshot_date = DATE '{day}' AND snapshot_role = 'demographic'"
 
 
-def tiers(day: object = RUN_DATE) -> str:
+def tiers(day: date = RUN_DATE) -> str:
+    """The category and cut-off of each tier of the campaigns that can run on a day."""
     return f"""
     WITH usable AS (
         SELECT campaign, threshold, {strict_int("cate_id")} AS narrow, {strict_int("cate_id2")} AS wide
@@ -27,7 +30,8 @@ def tiers(day: object = RUN_DATE) -> str:
     """
 
 
-def built_audiences(day: object = RUN_DATE) -> str:
+def built_audiences(day: date = RUN_DATE) -> str:
+    """The lines that one day's scores give."""
     return f"""
     SELECT campaign, browser_id, category_id
     FROM ({population_scores(day)}) JOIN ({tiers(day)}) USING (campaign) JOIN ({BROWSERS}) USING (user_id)
@@ -35,7 +39,8 @@ def built_audiences(day: object = RUN_DATE) -> str:
     """
 
 
-def successes(day: object = RUN_DATE) -> str:
+def successes(day: date = RUN_DATE) -> str:
+    """The campaigns that succeed on a day, even with an empty audience."""
     return f"SELECT DISTINCT campaign FROM ({tiers(day)}) SEMI JOIN ({population_scores(day)}) USING (campaign)"
 
 
@@ -55,7 +60,7 @@ SELECT * FROM ({STAGED_LINES}) WHERE campaign NOT IN ({successes()})
 """
 
 
-def _each_backfill_day(query) -> str:
+def _each_backfill_day(query: Callable[[date], str]) -> str:
     days = (RUN_DATE + timedelta(days=offset) for offset in range(-2, 2))
     return " UNION ALL ".join(f"SELECT DATE '{day}' AS day, * FROM ({query(day)})" for day in days)
 

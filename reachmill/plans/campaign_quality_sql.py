@@ -7,6 +7,7 @@ from reachmill.plans.labels_sql import CAMPAIGN_LABELS
 
 
 def ratio(part: str, whole: str) -> str:
+    """A quotient that is 0 where the whole is 0."""
     return f"coalesce(({part}) / nullif({whole}, 0), 0)"
 
 

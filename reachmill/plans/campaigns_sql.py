@@ -1,9 +1,12 @@
 """The results of `plans.campaigns` in DuckDB SQL."""
 
+from datetime import date
+
 from reachmill.defaults import RUN_DATE
 
 
 def strict_date(column: str) -> str:
+    """A date written exactly as yyyy-MM-dd, else null."""
     return (
         f"CASE WHEN regexp_full_match({column}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
         f"THEN try_cast({column} AS DATE) END"
@@ -11,14 +14,17 @@ def strict_date(column: str) -> str:
 
 
 def strict_int(column: str, digits: int = 9) -> str:
+    """A number written as at most `digits` ASCII digits, else null."""
     return f"CASE WHEN regexp_full_match({column}, '[0-9]{{1,{digits}}}') THEN try_cast({column} AS INTEGER) END"
 
 
-def active_campaigns(day: object = RUN_DATE) -> str:
+def active_campaigns(day: date = RUN_DATE) -> str:
+    """The campaigns that have not ended before a day."""
     return f"SELECT * FROM campaigns WHERE {strict_date('end_date')} >= DATE '{day}'"
 
 
-def latest_model(day: object = RUN_DATE) -> str:
+def latest_model(day: date = RUN_DATE) -> str:
+    """Each campaign's newest finished version up to a day."""
     return f"""
     SELECT campaign, version_date, threshold, CAST(DATE '{day}' - version_date AS INTEGER) AS age_days
     FROM model_versions

@@ -20,6 +20,7 @@ FROM ({ANSWERED})
 
 
 def class_rows(sample: str = ANSWERED) -> str:
+    """One row per row of a weighted sample and class."""
     return f"""
     SELECT *, probs[cls + 1] AS p, true_class = cls AS is_positive, shares[cls + 1] AS share
     FROM (SELECT *, CAST(unnest(range(k)) AS INTEGER) AS cls FROM ({sample}))
@@ -27,6 +28,7 @@ def class_rows(sample: str = ANSWERED) -> str:
 
 
 def curves(sample: str = ANSWERED) -> str:
+    """All measures at every grid point, by comparing every row with every threshold."""
     return f"""
     WITH sums AS (
         SELECT task, k, cls, share, CAST(range AS INTEGER) AS threshold_pct, range / 100 AS t, count(*) AS n,
@@ -44,6 +46,7 @@ def curves(sample: str = ANSWERED) -> str:
 
 
 def value_thresholds(sample: str = ANSWERED) -> str:
+    """The per-class and global thresholds of greatest business value."""
     return f"""
     WITH curve AS ({curves(sample)}), overall AS (
         SELECT task, t AS global_threshold, sum(business_value ORDER BY cls) AS total_value FROM curve

@@ -7,6 +7,7 @@ from reachmill.plans.campaigns_sql import CAMPAIGN_RANGES, active_campaigns, str
 
 
 def age_on(day: date) -> str:
+    """The age on a day, from a `birth` that is a year or a date."""
     return f"""CAST(CASE WHEN regexp_full_match(birth, '[0-9]{{4}}') THEN {day.year} - try_cast(birth AS INTEGER)
         ELSE floor((DATE '{day}' - {strict_date("birth")}) / 365.2425::DOUBLE) END AS INTEGER)"""
 

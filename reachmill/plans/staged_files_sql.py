@@ -1,5 +1,7 @@
 """The results of `plans.staged_files` in DuckDB SQL."""
 
+from datetime import date
+
 from reachmill.defaults import RUN_DATE
 from reachmill.plans.campaigns_sql import active_campaigns
 
@@ -22,7 +24,8 @@ WHERE verdict = 'ok' AND browser_id <> ''
 MERGE_AUDIENCE_FILES = f"SELECT browser_id, category_id FROM ({ACCEPTED_LINES})"
 
 
-def audience_freshness(day: object = RUN_DATE) -> str:
+def audience_freshness(day: date = RUN_DATE) -> str:
+    """The file that each active campaign would publish on a day."""
     return rf"""
     WITH files AS (
         SELECT campaign AS folder, file_date, verdict, row_count FROM ({AUDIT_AUDIENCE_FILES})

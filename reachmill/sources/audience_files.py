@@ -16,6 +16,7 @@ from reachmill.operators.scaling import broadcast_if_small, local_table, spread
 from reachmill.scratch import checkpoint
 from reachmill.sources import storage
 from reachmill.sources.delimited import csv_reader, csv_writer
+from reachmill.sources.subfolders import list_subfolders, restore_names
 from reachmill.sources.versioned import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -30,14 +31,14 @@ def write_audience(audience: DataFrame, path: str, by: Sequence[str] = (), singl
     `single_file` is for consumers that cannot read shards; it passes every line through one task.
     """
     rows = audience.select(*by, "browser_id", "category_id")
-    csv_writer(rows.repartition(1) if single_file else rows).partitionBy(*by).csv(path, sep=" ", compression="gzip")
+    csv_writer(rows.repartition(1) if single_file else rows, by).csv(path, sep=" ", compression="gzip")
 
 
 def read_audience(spark: SparkSession, path: str, **by: str) -> DataFrame:
     """Read a folder from `write_audience`; the keywords give the type of each of its `by` columns."""
     schema = ", ".join([*(f"{name} {kind}" for name, kind in by.items()), "browser_id string, category_id int"])
     rows = csv_reader(spark, schema, own_output=True).csv(path, sep=" ")
-    return rows.select(*by, "browser_id", "category_id").fillna("")
+    return restore_names(rows, list(by)).select(*by, "browser_id", "category_id")
 
 
 def _decompress(spark: SparkSession, uris: dict[str, str]) -> tuple[DataFrame, set[str]]:
@@ -120,7 +121,7 @@ class StagedAudiences:
         """Write the audiences, which stay invisible until they are committed."""
         path = self.folder.draft()
         write_audience(audiences, path, by=["campaign"])
-        return Draft(path, list(storage.partition_folders(self.folder.spark, path, "campaign")))
+        return Draft(path, list(list_subfolders(self.folder.spark, path, "campaign")))
 
     def commit(self, run_date: date, draft: Draft, succeeded: Collection[str]) -> None:
         """Replace a date's audiences. `succeeded` includes the campaigns whose audience is empty."""

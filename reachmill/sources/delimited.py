@@ -1,13 +1,18 @@
 """The CSV dialect of all exchange files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
+from reachmill.sources.subfolders import writer_by
+
 # Values are written as they are; those with a separator, quote or line break are quoted.
 QUOTING = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
-def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.options(**QUOTING, lineSep="\n")
+def csv_writer(rows: DataFrame, by: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer with the quoting and line ending that `csv_reader` expects, and a subfolder per `by` value."""
+    return writer_by(rows, by).options(**QUOTING, lineSep="\n")
 
 
 def csv_reader(spark: SparkSession, schema: str, own_output: bool = False) -> DataFrameReader:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reachmill.operators.labels import first_line_per_user
 from reachmill.sources.delimited import csv_reader, csv_writer
+from reachmill.sources.subfolders import restore_names
 from reachmill.sources.tables import SCHEMAS
 
 # Label files call their label `age_group`, whatever it stands for.
@@ -36,14 +37,14 @@ def read_demographics(spark: SparkSession, path: str) -> DataFrame:
 def write_labels(labels: DataFrame, path: str, by: Sequence[str] = (), compression: str = "gzip") -> None:
     """Write `user_id` and `label` to a new folder as CSV with the header `user_id,age_group`."""
     rows = labels.select(*by, "user_id", F.col("label").alias("age_group"))
-    csv_writer(rows).partitionBy(*by).csv(path, header=True, compression=compression)
+    csv_writer(rows, by).csv(path, header=True, compression=compression)
 
 
 def read_labels(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Read a folder from `write_labels`, plain or gzip, with the ids as text."""
     schema = ", ".join([_LABEL_SCHEMA, *(f"{name} string" for name in by)])
     rows = csv_reader(spark, schema, own_output=True).csv(path, header=True)
-    return rows.select(*by, "user_id", F.col("age_group").alias("label")).fillna("")
+    return restore_names(rows, by).select(*by, "user_id", F.col("age_group").alias("label")).fillna("")
 
 
 def read_supplied_labels(spark: SparkSession, path: str) -> DataFrame:

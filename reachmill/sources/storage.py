@@ -3,15 +3,11 @@
 import json
 import uuid
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 from reachmill.errors import ConcurrentWrite
 
-# The folder name that Spark gives to an empty partition value.
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -19,6 +15,7 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
@@ -31,16 +28,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def partition_folders(spark: SparkSession, folder: str, column: str) -> dict[str, str]:
-    """The subfolders that `partitionBy(column)` made, by the value that each stands for."""
-    prefix = f"{column}="
-    return {
-        unquote(name.removeprefix(prefix)).replace(_EMPTY_PARTITION, ""): f"{folder}/{name}"
-        for name in list_names(spark, folder)
-        if name.startswith(prefix)
-    }
-
-
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """A path in the form that Spark reports as `_metadata.file_path`."""
     file_system, location = _locate(spark, path)
@@ -48,6 +35,7 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
+    """The content of a small JSON file, read without a Spark job."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from reachmill.errors import ReachmillError
 from reachmill.operators.scaling import bounded_rows, local_table
 from reachmill.sources import storage
+from reachmill.sources.subfolders import list_subfolders, writer_by
 from reachmill.sources.versioned import WHOLE, VersionedFolder
 
 # A part that has been appended to more often than this is rewritten as one folder of larger files.
@@ -48,8 +49,8 @@ class StoredTable:
             rows.write.parquet(draft)
             added = {WHOLE: draft}
         else:
-            rows.withColumn("part", F.col(self.part_column)).write.partitionBy("part").parquet(draft)
-            added = storage.partition_folders(self.spark, draft, "part")
+            writer_by(rows.withColumn("part", F.col(self.part_column)), ["part"]).parquet(draft)
+            added = list_subfolders(self.spark, draft, "part")
         self.folder.commit(added, replacing, None if batch_id is None else {"batch_id": batch_id})
         crowded = [part for part, folders in self.folder.head().parts.items() if len(folders) > MAX_FOLDERS_PER_PART]
         if crowded:
@@ -124,3 +125,8 @@ class Reports:
 
     def names(self) -> list[str]:
         return sorted(self.folder.head().parts)
+
+    def withdraw(self, names: Iterable[str]) -> None:
+        """Stop listing those of the reports that exist."""
+        if listed := set(names) & set(self.names()):
+            self.folder.commit({}, dropped=listed)

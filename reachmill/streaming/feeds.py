@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from reachmill.errors import ReachmillError
+from reachmill.sources import storage
+
 
 def read_feed(
     spark: SparkSession, folder: str, schema: str | StructType, files_per_batch: int | None = None
@@ -56,9 +59,12 @@ class IncrementalJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Process what has arrived and then stop, or with an `interval` such as '5 minutes' keep following."""
+        progress = f"{self.root}/checkpoint"
+        if not storage.exists(self.spark, progress) and not self.result().isEmpty():
+            raise ReachmillError(f"{progress} is gone, so the stored result cannot be continued; use a new folder")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.prepare(stream).writeStream.foreachBatch(self._apply_cached if self.rereads_batch else self.apply)
-        return writer.option("checkpointLocation", f"{self.root}/checkpoint").trigger(**trigger).start()
+        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
         try:

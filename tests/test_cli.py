@@ -85,7 +85,8 @@ def test_commands_on_the_tables(spark, run, data_root, workspace):
     dates = ["--first-date", "2019-04-15", "--last-date", "2019-04-15"]
     tagged = text_lines(run("tag", *tables, "--list", "newsletter", 1, "--category", 2))
     assert {line.split(" ")[1] for line in tagged} == {"1", "2"}
-    assert text_lines(run("merge", run("backfill", *tables, *dates))) == text_lines(workspace.current_publication())
+    publication = run("backfill", *tables, *dates, "--from-scores")
+    assert text_lines(run("merge", publication)) == text_lines(workspace.current_publication())
     assert text_lines(run("convert", *tables)) and text_lines(run("export-ids", *tables, *dates))
     assert spark.read.parquet(run("hash-ids", *tables, "--since", "2019-04-10")).count() > 0
     run("label", *tables, "--date", "2019-04-15", "--high-age", 22)

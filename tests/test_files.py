@@ -32,6 +32,16 @@ def test_any_browser_id_survives_an_audience_file(spark, browser_ids):
     assert_rows(audience_files.read_audience(spark, path), rows)
 
 
+def test_any_campaign_name_gets_a_folder_name_in_ascii(spark, workspace):
+    names = ["shoes#1", "crème + 50%*", "đồng", "a~41", "a+b", "007", ".", "a/b", ""]
+    rows = [(name, "b", number) for number, name in enumerate(names)]
+    draft = workspace.staged.write(local_table(spark, rows, "campaign string, browser_id string, category_id int"))
+    workspace.staged.commit(DAY, draft, names)
+    assert all(name.isascii() for name in os.listdir(draft.path))
+    assert sorted(draft.campaigns) == sorted(names)
+    assert_rows(workspace.staged.read(DAY), rows)
+
+
 def test_merge_takes_whole_files_or_nothing_of_them(workspace, tmp_path):
     folder = tmp_path / "staged 50% #1"
     write_gzip(folder / "good #é+.gz", "a 1", "", " 2", "A 007")

@@ -1,6 +1,7 @@
 """Every plan that SQL can state gives that statement's rows: on sample data, awkward data and no data."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -18,9 +19,22 @@ def statement_of(name, plan):
 STATED = {name: (plan, sql) for name, plan in all_plans().items() if (sql := statement_of(name, plan))}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, tables_dir):
+    """The selected plans, started side by side: on small tables each of them would leave most cores idle."""
+
+    def run(name):
+        result = STATED[name][0](spark, tables_dir)
+        return result, final_plan(result)
+
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in STATED if name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_plan_matches_its_sql(spark, tables_dir, name):
-    plan, sql = STATED[name]
-    result = plan(spark, tables_dir)
-    assert_matches_sql(result, sql, tables_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", final_plan(result))
+def test_plan_matches_its_sql(results, tables_dir, name):
+    result, physical_plan = results[name].result()
+    assert_matches_sql(result, STATED[name][1], tables_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan)

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reachmill.errors import ReachmillError
 from reachmill.operators.audiences import CUTOFF_SCHEMA
 from reachmill.operators.scaling import local_table
 from reachmill.sources.stored_tables import StoredTable
@@ -84,6 +85,13 @@ def test_a_newer_file_replaces_and_a_bad_line_withdraws(spark, tmp_path, deliver
     assert_rows(job.files().where("verdict != 'ok'").select("campaign", "first_bad_line"), [("spoiled", 7)])
 
 
+def test_a_result_without_its_checkpoint_is_not_continued(spark, tmp_path, deliver):
+    job = UserLabels(spark, f"{tmp_path}/job")
+    job.apply(table(spark, "demographics", [(1, "u", 1, "1990")]), batch_id=7)
+    with pytest.raises(ReachmillError, match="checkpoint"):
+        deliver(job, "demographics", [(2, "v", 1, "1990")])
+
+
 def test_a_replayed_table_arrives_in_several_batches(spark, tmp_path):
     lines = table(spark, "demographics", [(number, str(number), 1, "1990") for number in range(50)])
     query = UserLabels(spark, f"{tmp_path}/job").start(replay(lines, f"{tmp_path}/landing"))
