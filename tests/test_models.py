@@ -11,15 +11,16 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from reachmill.errors import ModelUnavailable, SchemaMismatch
+from reachmill.jobs.prediction import predict_audiences, predict_class
 from reachmill.jobs.training import train_on_labels
 from reachmill.models.boosting import TreeSettings
-from reachmill.models.ensemble import classify, score_binary
+from reachmill.models.ensemble import FeatureSpec, classify, score_binary
 from reachmill.models.training import TOO_FEW_USERS, Recipe, TrainingSet, train_binary
 from reachmill.models.tuning import tuned_settings
 from reachmill.operators.scaling import local_table
 from reachmill.streaming.audiences import PopulationScores
 from reachmill.streaming.feeds import replay
-from tests.support import NAN, assert_rows, auc, rows_of
+from tests.support import NAN, assert_rows, auc, rows_of, table, text_lines
 
 DAY = date(2019, 4, 15)
 SCHEMA = "user_id string, age_group int, signal double, noise double"
@@ -99,7 +100,7 @@ def test_registry_lists_finished_versions_only(trained, workspace, monkeypatch):
         registry.load(name, date(2019, 4, 14))
 
 
-def test_a_class_absent_from_training_has_probability_zero(snapshot):
+def test_multiclass_training_with_an_absent_class(spark, snapshot, workspace):
     labels = snapshot.select("user_id", (F.col("age_group") * 2).alias("label")).distinct()
     trained = train_on_labels(snapshot, labels, Recipe(trees=STUMPS), multiclass_folds=2)
     ensemble, overall = trained.ensemble, trained.out_of_fold_report().where("row_name = 'micro'").first()
@@ -109,6 +110,24 @@ def test_a_class_absent_from_training_has_probability_zero(snapshot):
     assert (probs[:, 1] == 0).all() and np.allclose(probs.sum(axis=1), 1)
     assert (rows.predicted == rows.age_group * 2).mean() > 0.9
 
+    population = local_table(spark, [("low", 0, 0.0, 0.5), ("high", 0, 1.0, 0.5)], SCHEMA)
+    identity_map, output = table(spark, "identity_map", [("low", "L"), ("high", "H")]), workspace.output("classes")
+    predict_class(population, ensemble, identity_map, output, category_id=8, target_class=2)
+    assert text_lines(output.path("8")) == ["H 8"]
+
+
+def test_ensembles_with_different_features_share_a_daily_run(spark, trained):
+    ensemble = trained.ensembles["signal"]
+    ensembles = {"by signal": ensemble, "by noise": replace(ensemble, features=FeatureSpec(("noise", "signal")))}
+    categories = [("by signal", 1, None), ("by noise", 2, 3)]
+    audiences = predict_audiences(
+        local_table(spark, [("a", 0, 1.0, 0.0), ("b", 0, 0.0, 1.0)], SCHEMA),
+        ensembles,
+        local_table(spark, categories, "campaign string, category_id int, wider_category_id int"),
+        table(spark, "identity_map", [("a", "A"), ("b", "B")]),
+    )
+    assert_rows(audiences, [("by signal", "A", 1), ("by noise", "B", 2), ("by noise", "B", 3)])
+
 
 def test_streamed_scores_equal_batch_scores(spark, snapshot, trained, tmp_path):
     ensemble = trained.ensembles["signal"]
