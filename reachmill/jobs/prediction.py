@@ -11,7 +11,7 @@ from reachmill.jobs.evaluation import with_thresholds
 from reachmill.models.ensemble import Ensemble, FeatureSpec, classify, score_binary, score_campaigns
 from reachmill.operators.audiences import class_audience, expand_tiers, in_first_tier, in_second_tier, select_users
 from reachmill.operators.identity import resolve_browsers
-from reachmill.operators.scaling import local_table, never_broadcast
+from reachmill.operators.scaling import local_table, never_broadcast, spread
 from reachmill.operators.snapshots import with_user_id
 from reachmill.scratch import checkpoint
 from reachmill.sources.audience_files import write_audience
@@ -31,7 +31,7 @@ def predict_audiences(
         by_features[ensemble.features][campaign] = ensemble
     audiences = [local_table(population.sparkSession, [], "campaign string, browser_id string, category_id int")]
     for features, group in by_features.items():
-        scored = never_broadcast(score_campaigns(features.vectors(population), group))
+        scored = never_broadcast(score_campaigns(features.vectors(spread(population)), group))
         resolved = resolve_browsers(scored, identity_map, source=population)
         scores = resolved.select("browser_id", F.posexplode_outer("scores").alias("position", "p"))
         cutoffs = with_thresholds(settings.select("campaign", "category_id", "wider_category_id"), group)
@@ -48,7 +48,7 @@ def predict_campaign(
     wider_category_id: int | None = None,
 ) -> DataFrame:
     """Write one binary ensemble's audience, and return every scored row with its browser and tiers."""
-    scores = score_binary(ensemble.features.vectors(with_user_id(population)), {"p": ensemble})
+    scores = score_binary(ensemble.features.vectors(spread(with_user_id(population))), {"p": ensemble})
     resolved = checkpoint(resolve_browsers(scores, identity_map, keep_unresolved=True))
     decided = resolved.select("user_id", "browser_id", "p", F.lit(ensemble.threshold).alias("threshold")).withColumns(
         {"tier_one": in_first_tier(), "tier_two": in_second_tier()}
@@ -73,6 +73,6 @@ def predict_class(
     target_class: int,
 ) -> None:
     """Write the audience of the users whom a multiclass ensemble puts in the target class."""
-    predictions = checkpoint(classify(ensemble.features.vectors(with_user_id(population)), ensemble))
+    predictions = checkpoint(classify(ensemble.features.vectors(spread(with_user_id(population))), ensemble))
     with output.replacing(str(category_id)) as path:
         write_audience(class_audience(predictions, identity_map, target_class, category_id), path)

@@ -5,13 +5,12 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.defaults import BALANCED_THRESHOLD
 from reachmill.errors import SchemaMismatch
-from reachmill.functions.features import FAMILIES
+from reachmill.functions.features import FAMILIES, dense_values
 from reachmill.functions.probabilities import decide, most_probable
 from reachmill.operators.snapshots import assemble_features, normalize
 
@@ -74,7 +73,7 @@ class Scorer:
         self._applied += 1
         column = f"probability_{self._applied}"
         self.rows = model.transform(self.rows).withColumnRenamed("probability", column)
-        return vector_to_array(column)[1]
+        return dense_values(F.col(column))[1]
 
     def mean(self, models: Sequence[GBTClassificationModel]) -> Column:
         return sum((self.probability(model) for model in models), F.lit(0.0)) / len(models)

@@ -1,11 +1,11 @@
 """Principal components of the feature vectors, for plotting a population."""
 
 from pyspark.ml.feature import PCA
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reachmill.functions.features import dense_values
 from reachmill.scratch import checkpoint
 
 
@@ -22,6 +22,6 @@ def principal_components(vectors: DataFrame, components: int) -> DataFrame:
     mean = vectors.select(Summarizer.mean(F.col("features"))).first()[0].toArray()
     model = PCA(k=components, inputCol="features", outputCol="projected").fit(vectors)
     offsets = (mean @ model.pc.toArray()).tolist()
-    projected = model.transform(vectors).select(*kept, vector_to_array("projected").alias("projected"))
+    projected = model.transform(vectors).select(*kept, dense_values(F.col("projected")).alias("projected"))
     centred = ", ".join(f"projected[{axis}] - ({offset!r}D)" for axis, offset in enumerate(offsets))
     return projected.select(*kept, F.expr(f"array({centred})").alias("coordinates"))

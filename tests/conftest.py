@@ -52,3 +52,13 @@ def tables_dir(request, spark, data_dir, tmp_path_factory):
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture
+def cluster(spark):
+    """A session in which small tables behave like large ones: never broadcast, and spread over many tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session

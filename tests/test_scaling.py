@@ -15,16 +15,6 @@ from reachmill.sources.tables import Tables
 from tests.support import final_plan, rows_of
 
 
-@pytest.fixture
-def cluster(spark):
-    """A session in which small tables behave like large ones: never broadcast, and spread over many tasks."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return session
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_key_with_a_third_of_the_rows_is_spread_and_loses_no_row(cluster, how):
     facts = cluster.range(0, 60_000, 1, 16).selectExpr("string(if(id % 3 = 0, 0, id)) as user_id")
