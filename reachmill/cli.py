@@ -237,8 +237,8 @@ def run_fit(spark: SparkSession, args: Namespace) -> None:
 )
 def run_tune(spark: SparkSession, args: Namespace) -> None:
     """Search tree settings by cross-validated AUC; the same campaign and date continue an earlier search."""
-    labels = read_supplied_labels(spark, args.labels).withColumn("campaign", F.lit(args.campaign))
-    examples = TrainingSet.build(read_snapshot(spark, args.snapshot), labels)
+    labels = read_supplied_labels(spark, args.labels)
+    examples = TrainingSet.for_campaign(read_snapshot(spark, args.snapshot), labels, args.campaign)
     candidates = tuning.SearchSpace().propose(_trees(args), args.trials)
     leaderboard = Workspace(spark, args.output).leaderboard
     scores = tuning.search(examples, args.campaign, candidates, leaderboard, str(args.date))

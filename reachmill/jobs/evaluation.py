@@ -8,22 +8,15 @@ from pyspark.sql import functions as F
 from reachmill.concurrency import run_each
 from reachmill.functions.features import missing_count
 from reachmill.functions.probabilities import decide
-from reachmill.models.ensemble import Ensemble, classify, score_campaigns
+from reachmill.models.ensemble import Ensemble, classify, score_campaigns, with_thresholds
 from reachmill.models.training import complete_users
 from reachmill.operators.metrics import binary_metrics, classification_report, confusion_matrix
-from reachmill.operators.scaling import broadcast_if_small, local_table, never_broadcast, pin_if_small
+from reachmill.operators.scaling import never_broadcast, pin_if_small
 from reachmill.operators.snapshots import with_user_id
 from reachmill.scratch import checkpoint
 from reachmill.sources.stored_tables import Reports
 
 
-def with_thresholds(scores: DataFrame, ensembles: Mapping[str, Ensemble]) -> DataFrame:
-    """The scores of the campaigns in `ensembles`, with each one's `threshold` and `position` in the mapping."""
-    rows = [(campaign, position, one.threshold) for position, (campaign, one) in enumerate(ensembles.items())]
-    table = local_table(scores.sparkSession, rows, "campaign string, position int, threshold double")
-    return scores.join(broadcast_if_small(table), "campaign")
-
-
 def holdout_scores(snapshot: DataFrame, labels: DataFrame, ensembles: Mapping[str, Ensemble]) -> DataFrame:
     """`(campaign, user_id, label, p)` of a snapshot's complete, labelled users, for ensembles trained together."""
     features = next(iter(ensembles.values())).features

@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachmill.jobs.evaluation import with_thresholds
-from reachmill.models.ensemble import Ensemble, FeatureSpec, classify, score_binary, score_campaigns
+from reachmill.models.ensemble import Ensemble, FeatureSpec, classify, score_binary, score_campaigns, with_thresholds
 from reachmill.operators.audiences import class_audience, expand_tiers, in_first_tier, in_second_tier, select_users
 from reachmill.operators.identity import resolve_browsers
 from reachmill.operators.scaling import local_table, never_broadcast, spread

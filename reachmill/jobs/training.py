@@ -17,6 +17,7 @@ from reachmill.jobs.workspace import Workspace
 from reachmill.models.boosting import TreeSettings, fit_trees
 from reachmill.models.ensemble import Ensemble, FeatureSpec, classify
 from reachmill.models.training import (
+    OUT_OF_FOLD_SCHEMA,
     Recipe,
     TrainingResult,
     TrainingSet,
@@ -37,7 +38,6 @@ from reachmill.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
-_SCORE_SCHEMA = "campaign string, label int, fold int, user_id string, p double"
 _ONLY_CAMPAIGN = "the model"
 
 
@@ -58,7 +58,7 @@ def train_campaigns(
     training, testing = tables.snapshot(run_date, TRAINING), tables.snapshot(run_date, TESTING)
     if training.isEmpty() or testing.isEmpty():
         log.info("no training on %s: a labelled snapshot is missing", run_date)
-        return TrainingResult({}, {}, local_table(spark, [], _SCORE_SCHEMA))
+        return TrainingResult({}, {}, local_table(spark, [], OUT_OF_FOLD_SCHEMA))
 
     campaigns = bounded_rows(active_models(settings).select("campaign", "metric", model_problem().alias("problem")))
     errors = {row.campaign: f"unusable setting: {row.problem}" for row in campaigns if row.problem}
@@ -68,7 +68,7 @@ def train_campaigns(
         if not row.problem
     }
     labels = campaign_labels(tables["demographics"], settings.where(model_problem().isNull()), run_date)
-    trained = train_binary(TrainingSet.build(training, labels), recipes)
+    trained = train_binary(TrainingSet.build(training, labels, sorted(recipes)), recipes)
     saved, unsaved = try_each(
         spark, lambda name: workspace.models.save(name, run_date, trained.ensembles[name]), trained.ensembles
     )
@@ -110,8 +110,8 @@ def train_on_labels(
     Labels count from 0. Without a `class_count`, the highest label of a training user decides it.
     """
     name = _ONLY_CAMPAIGN
-    examples = TrainingSet.build(snapshot, labels.select(F.lit(name).alias("campaign"), "user_id", "label"))
-    class_count = class_count or max(examples.class_sizes.get(name, {}), default=0) + 1
+    examples = TrainingSet.for_campaign(snapshot, labels, name)
+    class_count = class_count or max(examples.class_sizes[name], default=0) + 1
     if class_count > 2:
         return TrainedModel(train_multiclass(examples, name, class_count, recipe.trees, multiclass_folds), examples)
     trained = train_binary(examples, {name: recipe})

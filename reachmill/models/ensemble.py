@@ -12,6 +12,7 @@ from reachmill.defaults import BALANCED_THRESHOLD
 from reachmill.errors import SchemaMismatch
 from reachmill.functions.features import FAMILIES, dense_values
 from reachmill.functions.probabilities import decide, most_probable
+from reachmill.operators.scaling import broadcast_if_small, local_table
 from reachmill.operators.snapshots import assemble_features, normalize
 
 
@@ -95,6 +96,13 @@ def score_campaigns(vectors: DataFrame, ensembles: Mapping[str, Ensemble]) -> Da
     return scorer.select(F.array(*[scorer.mean(one.members[1]) for one in ensembles.values()]).alias("scores"))
 
 
+def with_thresholds(scores: DataFrame, ensembles: Mapping[str, Ensemble]) -> DataFrame:
+    """The scores of the campaigns in `ensembles`, with each one's `threshold` and `position` in the mapping."""
+    rows = [(campaign, position, one.threshold) for position, (campaign, one) in enumerate(ensembles.items())]
+    table = local_table(scores.sparkSession, rows, "campaign string, position int, threshold double")
+    return scores.join(broadcast_if_small(table), "campaign")
+
+
 def classify(vectors: DataFrame, ensemble: Ensemble) -> DataFrame:
     """Replace `features` with the class probabilities `probs` and the `predicted` class.
 

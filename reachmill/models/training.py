@@ -2,13 +2,12 @@
 
 import logging
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassificationModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.concurrency import run_each, try_each
@@ -17,7 +16,7 @@ from reachmill.errors import ModelUnavailable
 from reachmill.models.boosting import TreeSettings, fit_trees
 from reachmill.models.ensemble import Ensemble, FeatureSpec, Scorer, classify
 from reachmill.operators.ordered import stratified_folds
-from reachmill.operators.scaling import bounded_rows, never_broadcast
+from reachmill.operators.scaling import bounded_rows, local_table, never_broadcast
 from reachmill.operators.snapshots import drop_incomplete, feature_columns, with_user_id
 from reachmill.operators.thresholds import best_binary_thresholds
 from reachmill.scratch import checkpoint
@@ -29,6 +28,7 @@ log = logging.getLogger(__name__)
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 100_000
 
+OUT_OF_FOLD_SCHEMA = "campaign string, user_id string, label int, fold int, p double"
 TOO_FEW_USERS = f"a label has fewer than {FOLD_COUNT} training users"
 
 
@@ -47,33 +47,47 @@ def lay_out(examples: DataFrame, row_count: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """`rows` of `(campaign, user_id, label, fold, features)`, and each campaign's user count by label."""
+    """The examples of several campaigns, and each campaign's user count by label.
+
+    `users` has one row per user: `user_id`, `features`, and the arrays `labels` and `folds` with an entry
+    for each of the `campaigns`. A further campaign thus costs five bytes per user, not a copy of the vectors.
+    """
 
     features: FeatureSpec
-    rows: DataFrame
+    campaigns: Sequence[str]
+    users: DataFrame
     class_sizes: Mapping[str, Mapping[int, int]]
 
     @classmethod
-    def build(cls, snapshot: DataFrame, labels: DataFrame) -> "TrainingSet":
-        """Join a snapshot's complete users to `(campaign, user_id, label)` and deal them into folds.
-
-        A user's vector is stored once, beside the labels and folds of all campaigns.
-        """
+    def build(cls, snapshot: DataFrame, labels: DataFrame, campaigns: Sequence[str]) -> "TrainingSet":
+        """Join a snapshot's complete users to `(campaign, user_id, label)` and deal them into folds."""
         features = FeatureSpec(feature_columns(snapshot))
         vectors = checkpoint(complete_users(snapshot, features))
-        users = never_broadcast(vectors)
-        folds = stratified_folds(labels.join(users, "user_id", "left_semi"), ["campaign", "label"])
-        targets = folds.groupBy("user_id").agg(F.collect_list(F.struct("campaign", "label", "fold")).alias("targets"))
-        stored = lay_out(users.join(targets, "user_id"), vectors.count())
-        rows = stored.select(F.inline("targets"), "user_id", "features")
-        class_sizes: dict[str, dict[int, int]] = defaultdict(dict)
-        for campaign, label, users in bounded_rows(rows.groupBy("campaign", "label").count()):
-            class_sizes[campaign][label] = users
-        return cls(features, rows, dict(class_sizes))
+        labelled = labels.join(never_broadcast(vectors), "user_id", "left_semi")
+        targets = _by_user(stratified_folds(labelled, ["campaign", "label"]), campaigns)
+        users = lay_out(never_broadcast(vectors).join(targets, "user_id"), vectors.count())
+        counts = users.select(F.posexplode("labels")).dropna().groupBy("pos", "col").count()
+        class_sizes: dict[str, dict[int, int]] = {campaign: {} for campaign in campaigns}
+        for position, label, user_count in bounded_rows(counts):
+            class_sizes[campaigns[position]][label] = user_count
+        return cls(features, campaigns, users, class_sizes)
+
+    @classmethod
+    def for_campaign(cls, snapshot: DataFrame, labels: DataFrame, campaign: str) -> "TrainingSet":
+        """`build` for a single campaign's `(user_id, label)`."""
+        return cls.build(snapshot, labels.withColumn("campaign", F.lit(campaign)), [campaign])
+
+    def _label_and_fold(self, campaign: str) -> tuple[Column, Column]:
+        position = self.campaigns.index(campaign)
+        return F.get("labels", position).alias("label"), F.get("folds", position).cast("int").alias("fold")
+
+    def rows(self, campaign: str) -> DataFrame:
+        """`(user_id, features, label, fold)` of one campaign's users."""
+        return self.users.select("user_id", "features", *self._label_and_fold(campaign)).dropna(subset="label")
 
     def can_fill_folds(self, campaign: str) -> bool:
         """Whether every fold gets users of both labels."""
-        sizes = self.class_sizes.get(campaign, {})
+        sizes = self.class_sizes[campaign]
         return min(sizes.get(0, 0), sizes.get(1, 0)) >= FOLD_COUNT
 
     def fit(
@@ -87,7 +101,7 @@ class TrainingSet:
         share = sizes[target] / sum(sizes.values())
         is_target = F.col("label") == target
         weight = F.when(is_target, 0.5 / share).otherwise(0.5 / (1 - share)) if balanced else F.lit(1.0)
-        examples = self.rows.where(F.col("campaign") == campaign).select(
+        examples = self.rows(campaign).select(
             "features",
             is_target.cast("double").alias("label"),
             weight.alias("weight"),
@@ -98,14 +112,30 @@ class TrainingSet:
         return fit_trees(examples, settings, SEED + fold)
 
     def out_of_fold(self, fold_models: Mapping[str, Sequence[GBTClassificationModel]]) -> DataFrame:
-        """The campaigns' rows with `p` from the one model that was not fitted on them, in a single scan."""
-        scorer = Scorer(self.rows.where(F.col("campaign").isin(*fold_models)))
-        own_model = [
-            F.when((F.col("campaign") == campaign) & (F.col("fold") == fold), scorer.probability(model))
-            for campaign, models in fold_models.items()
-            for fold, model in enumerate(models)
-        ]
-        return scorer.select(F.coalesce(*own_model, F.lit(None).cast("double")).alias("p"))
+        """The campaigns' users with `p` from the one model that was not fitted on them, in a single scan."""
+        if not fold_models:
+            return local_table(self.users.sparkSession, [], OUT_OF_FOLD_SCHEMA)
+        scorer = Scorer(self.users)
+
+        def score(campaign: str) -> Column:
+            label, fold = self._label_and_fold(campaign)
+            by_fold = [F.when(fold == k, scorer.probability(model)) for k, model in enumerate(fold_models[campaign])]
+            return F.struct(F.lit(campaign).alias("campaign"), "user_id", label, fold, F.coalesce(*by_fold).alias("p"))
+
+        scored = scorer.select(F.array(*map(score, fold_models)).alias("scores"))
+        return scored.select(F.inline_outer("scores")).dropna(subset="label")
+
+
+def _by_user(folds: DataFrame, campaigns: Sequence[str]) -> DataFrame:
+    """Each user's `labels` and `folds` in the order of the campaigns, null where a campaign has no label."""
+    entries = F.collect_list(F.struct("campaign", F.struct("label", F.col("fold").cast("tinyint").alias("fold"))))
+    in_order = F.transform(F.lit(list(campaigns)).cast("array<string>"), lambda name: F.col("targets")[name])
+    return (
+        folds.groupBy("user_id")
+        .agg(F.map_from_entries(entries).alias("targets"))
+        .withColumn("targets", in_order)
+        .select("user_id", F.col("targets.label").alias("labels"), F.col("targets.fold").alias("folds"))
+    )
 
 
 @dataclass(frozen=True)
@@ -130,7 +160,7 @@ def train_binary(examples: TrainingSet, recipes: Mapping[str, Recipe]) -> Traini
     errors = {campaign: TOO_FEW_USERS for campaign in recipes if not examples.can_fill_folds(campaign)}
     fits = [(campaign, fold) for campaign in recipes if campaign not in errors for fold in range(FOLD_COUNT)]
     models, failed_fits = try_each(
-        examples.rows.sparkSession, lambda fit: examples.fit(*fit, recipes[fit[0]].trees), fits
+        examples.users.sparkSession, lambda fit: examples.fit(*fit, recipes[fit[0]].trees), fits
     )
     errors |= {campaign: error for (campaign, _), error in failed_fits.items()}
     fold_models = {
@@ -156,11 +186,11 @@ def train_multiclass(
 
     The classes keep their natural weights, so that their probabilities can be compared with each other.
     """
-    classes = sorted(examples.class_sizes.get(campaign, {}))
+    classes = sorted(examples.class_sizes[campaign])
     if not classes:
         raise ModelUnavailable(f"{campaign} has no labelled training users")
     models = run_each(
-        examples.rows.sparkSession,
+        examples.users.sparkSession,
         lambda fit: examples.fit(campaign, fit[1], settings, target=fit[0], balanced=False),
         [(cls, fold) for cls in classes for fold in range(folds)],
     )
@@ -170,6 +200,6 @@ def train_multiclass(
 
 def classify_held_out(examples: TrainingSet, campaign: str, ensemble: Ensemble) -> DataFrame:
     """`classify` each fold's users with those of the ensemble's models that were not fitted on them."""
-    rows = examples.rows.where(F.col("campaign") == campaign)
+    rows = examples.rows(campaign)
     folds = (classify(rows.where(F.col("fold") == fold), ensemble.of_fold(fold)) for fold in range(ensemble.fold_count))
     return reduce(DataFrame.union, folds)

@@ -71,7 +71,7 @@ def tuned_settings(trials: DataFrame, base: TreeSettings) -> dict[str, TreeSetti
 
 def cross_validate(examples: TrainingSet, campaign: str, settings: TreeSettings) -> float:
     """The mean ROC AUC of the held-out folds."""
-    spark = examples.rows.sparkSession
+    spark = examples.users.sparkSession
     models = run_each(spark, lambda fold: examples.fit(campaign, fold, settings), range(FOLD_COUNT))
     scores = examples.out_of_fold({campaign: list(models.values())})
     return roc_auc(scores, ["fold"]).agg(F.avg("auc")).first()[0]
@@ -96,5 +96,5 @@ def search(
         return cv_auc
 
     pending = [experiment_id for experiment_id in trials if experiment_id not in scores]
-    scores |= run_each(examples.rows.sparkSession, run, pending, max(1, MAX_CONCURRENT_JOBS // FOLD_COUNT))
+    scores |= run_each(examples.users.sparkSession, run, pending, max(1, MAX_CONCURRENT_JOBS // FOLD_COUNT))
     return [scores[experiment_id] for experiment_id in trials]

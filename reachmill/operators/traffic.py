@@ -26,7 +26,9 @@ def site_traffic(clicks: DataFrame) -> DataFrame:
 
 
 def _members(audience: DataFrame) -> DataFrame:
-    return audience.select("category_id", "browser_id").distinct()
+    """The distinct members. Stating the filter that joins imply lets every use share one shuffle."""
+    is_known = F.col("category_id").isNotNull() & F.col("browser_id").isNotNull()
+    return audience.where(is_known).select("category_id", "browser_id").distinct()
 
 
 def click_reach(audience: DataFrame, clicks: DataFrame) -> DataFrame:

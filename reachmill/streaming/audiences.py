@@ -102,7 +102,7 @@ class CurrentUploads(IncrementalJob):
         newest = pin_if_small(tallies.withColumn("is_newest", is_newest).where("is_newest").drop("is_newest"))
         if not self.rows.has_batch(batch_id):
             self._store_rows(batch, batch_id, newest)
-        self.tallies.write(newest.coalesce(1), replacing=[WHOLE], batch_id=batch_id)
+        self.tallies.write(newest, replacing=[WHOLE], batch_id=batch_id)
 
     def _store_rows(self, batch: DataFrame, batch_id: int, newest: DataFrame) -> None:
         """Add the batch's lines of sound files, and withdraw the rows of replaced and rejected ones."""

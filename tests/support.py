@@ -102,4 +102,4 @@ def write_gzip(path, *lines):
 def final_plan(frame):
     """The physical plan as it stands after running the query."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]

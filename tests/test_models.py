@@ -46,7 +46,8 @@ def trained(snapshot):
     pairs = ", ".join(f"'{campaign}', {rule}" for campaign, rule in rules.items())
     labels = snapshot.selectExpr("user_id", f"stack({len(rules)}, {pairs}) as (campaign, label)").distinct()
     trees = {"signal": STUMPS, "random": OVERFITTING, "rare": STUMPS, "broken": replace(STUMPS, learning_rate=-1.0)}
-    return train_binary(TrainingSet.build(snapshot, labels), {name: Recipe(trees=one) for name, one in trees.items()})
+    examples = TrainingSet.build(snapshot, labels.where("campaign != 'random' or user_id != '7'"), list(rules))
+    return train_binary(examples, {name: Recipe(trees=one) for name, one in trees.items()})
 
 
 def test_a_failing_campaign_stops_no_other(trained):
@@ -57,6 +58,7 @@ def test_a_failing_campaign_stops_no_other(trained):
 def test_no_user_is_scored_by_a_model_that_saw_them(trained):
     scores = dict(list(trained.out_of_fold.toPandas().groupby("campaign")))
     assert sorted(scores["signal"].user_id, key=int) == [str(number) for number in range(300)]
+    assert set(scores["signal"].user_id) - set(scores["random"].user_id) == {"7"}
     assert auc(scores["signal"].label, scores["signal"].p) > 0.9
     assert auc(scores["random"].label, scores["random"].p) == pytest.approx(0.5, abs=0.1)
 
