@@ -1,6 +1,7 @@
 """Judging ensembles on a labelled snapshot that they have not seen."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from reachmill.concurrency import run_each
 from reachmill.functions.features import missing_count
 from reachmill.functions.probabilities import decide
-from reachmill.models.ensemble import Ensemble, classify, score_campaigns, with_thresholds
+from reachmill.models.ensemble import Ensemble, classify, scan_groups, score_campaigns, with_thresholds
 from reachmill.models.training import complete_users
 from reachmill.operators.metrics import binary_metrics, classification_report, confusion_matrix
 from reachmill.operators.scaling import never_broadcast, pin_if_small
@@ -19,10 +20,13 @@ from reachmill.sources.stored_tables import Reports
 
 def holdout_scores(snapshot: DataFrame, labels: DataFrame, ensembles: Mapping[str, Ensemble]) -> DataFrame:
     """`(campaign, user_id, label, p)` of a snapshot's complete, labelled users, for ensembles trained together."""
-    features = next(iter(ensembles.values())).features
-    scored = score_campaigns(complete_users(snapshot, features), ensembles)
-    labelled = with_thresholds(labels, ensembles).join(never_broadcast(scored), "user_id")
-    return labelled.select("campaign", "user_id", "label", F.get("scores", "position").alias("p"))
+    users = complete_users(snapshot, next(iter(ensembles.values())).features)
+
+    def scores_of(group: Mapping[str, Ensemble]) -> DataFrame:
+        labelled = with_thresholds(labels, group).join(never_broadcast(score_campaigns(users, group)), "user_id")
+        return labelled.select("campaign", "user_id", "label", F.get("scores", "position").alias("p"))
+
+    return reduce(DataFrame.union, map(scores_of, scan_groups(ensembles)))
 
 
 def decision_report(scores: DataFrame, ensembles: Mapping[str, Ensemble]) -> DataFrame:

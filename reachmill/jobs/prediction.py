@@ -7,7 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachmill.models.ensemble import Ensemble, FeatureSpec, classify, score_binary, score_campaigns, with_thresholds
+from reachmill.models.ensemble import (
+    Ensemble,
+    FeatureSpec,
+    classify,
+    scan_groups,
+    score_binary,
+    score_campaigns,
+    with_thresholds,
+)
 from reachmill.operators.audiences import class_audience, expand_tiers, in_first_tier, in_second_tier, select_users
 from reachmill.operators.identity import resolve_browsers
 from reachmill.operators.scaling import local_table, never_broadcast, spread
@@ -17,25 +25,32 @@ from reachmill.sources.audience_files import write_audience
 from reachmill.sources.versioned import VersionedFolder
 
 
+def _group_audiences(
+    population: DataFrame, group: Mapping[str, Ensemble], settings: DataFrame, identity_map: DataFrame
+) -> DataFrame:
+    features = next(iter(group.values())).features
+    scored = never_broadcast(score_campaigns(features.vectors(spread(population)), group))
+    resolved = resolve_browsers(scored, identity_map, source=population)
+    scores = resolved.select("browser_id", F.posexplode_outer("scores").alias("position", "p"))
+    cutoffs = with_thresholds(settings.select("campaign", "category_id", "wider_category_id"), group)
+    return expand_tiers(select_users(scores, cutoffs, on=["position"]))
+
+
 def predict_audiences(
     population: DataFrame, ensembles: Mapping[str, Ensemble], settings: DataFrame, identity_map: DataFrame
 ) -> DataFrame:
     """`(campaign, browser_id, category_id)` for all campaigns in `ensembles`; incomplete rows are scored too.
 
-    Campaigns that read the same features, as a rule all of them, share one scan of the population and
-    one identity join, in which a user is a single row however many campaigns there are.
+    Each of the `scan_groups` of campaigns that read the same features shares one scan of the population
+    and one identity join, in which a user is a single row.
     """
     by_features: dict[FeatureSpec, dict[str, Ensemble]] = defaultdict(dict)
     for campaign, ensemble in ensembles.items():
         by_features[ensemble.features][campaign] = ensemble
-    audiences = [local_table(population.sparkSession, [], "campaign string, browser_id string, category_id int")]
-    for features, group in by_features.items():
-        scored = never_broadcast(score_campaigns(features.vectors(spread(population)), group))
-        resolved = resolve_browsers(scored, identity_map, source=population)
-        scores = resolved.select("browser_id", F.posexplode_outer("scores").alias("position", "p"))
-        cutoffs = with_thresholds(settings.select("campaign", "category_id", "wider_category_id"), group)
-        audiences.append(expand_tiers(select_users(scores, cutoffs, on=["position"])))
-    return reduce(DataFrame.unionByName, audiences)
+    groups = [group for alike in by_features.values() for group in scan_groups(alike)]
+    audiences = (_group_audiences(population, group, settings, identity_map) for group in groups)
+    no_lines = local_table(population.sparkSession, [], "campaign string, browser_id string, category_id int")
+    return reduce(DataFrame.unionByName, audiences, no_lines)
 
 
 def predict_campaign(

@@ -1,7 +1,8 @@
-"""Ensembles of fold models, and scoring with any number of them in one scan."""
+"""Ensembles of fold models, and scoring with many of them in one scan."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import TypeVar
 
 import numpy as np
 from pyspark.ml.classification import GBTClassificationModel
@@ -15,6 +16,12 @@ from reachmill.functions.probabilities import decide, most_probable
 from reachmill.operators.scaling import broadcast_if_small, local_table
 from reachmill.operators.snapshots import assemble_features, normalize
 
+# Every model deepens the query plan, and a few hundred of them take minutes to analyse. By this many
+# campaigns the scan is a small part of the work anyway.
+MAX_CAMPAIGNS_PER_SCAN = 20
+
+Models = TypeVar("Models")
+
 
 @dataclass(frozen=True)
 class FeatureSpec:
@@ -84,6 +91,12 @@ class Scorer:
         return self.rows.select(*self._kept, *scores)
 
 
+def scan_groups(by_campaign: Mapping[str, Models]) -> list[dict[str, Models]]:
+    """The campaigns divided into groups that can each be scored in one scan."""
+    items, size = list(by_campaign.items()), MAX_CAMPAIGNS_PER_SCAN
+    return [dict(items[start : start + size]) for start in range(0, len(items), size)]
+
+
 def score_binary(vectors: DataFrame, ensembles: Mapping[str, Ensemble]) -> DataFrame:
     """Replace `features` with one column per binary ensemble: its fold models' mean probability."""
     scorer = Scorer(vectors)

@@ -14,7 +14,7 @@ from reachmill.concurrency import run_each, try_each
 from reachmill.defaults import FOLD_COUNT, SEED
 from reachmill.errors import ModelUnavailable
 from reachmill.models.boosting import TreeSettings, fit_trees
-from reachmill.models.ensemble import Ensemble, FeatureSpec, Scorer, classify
+from reachmill.models.ensemble import Ensemble, FeatureSpec, Scorer, classify, scan_groups
 from reachmill.operators.ordered import stratified_folds
 from reachmill.operators.scaling import bounded_rows, local_table, never_broadcast
 from reachmill.operators.snapshots import drop_incomplete, feature_columns, with_user_id
@@ -112,9 +112,11 @@ class TrainingSet:
         return fit_trees(examples, settings, SEED + fold)
 
     def out_of_fold(self, fold_models: Mapping[str, Sequence[GBTClassificationModel]]) -> DataFrame:
-        """The campaigns' users with `p` from the one model that was not fitted on them, in a single scan."""
-        if not fold_models:
-            return local_table(self.users.sparkSession, [], OUT_OF_FOLD_SCHEMA)
+        """The campaigns' users, each with `p` from the one model that was not fitted on them."""
+        no_scores = local_table(self.users.sparkSession, [], OUT_OF_FOLD_SCHEMA)
+        return reduce(DataFrame.union, map(self._score_held_out, scan_groups(fold_models)), no_scores)
+
+    def _score_held_out(self, fold_models: Mapping[str, Sequence[GBTClassificationModel]]) -> DataFrame:
         scorer = Scorer(self.users)
 
         def score(campaign: str) -> Column:

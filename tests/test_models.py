@@ -11,6 +11,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from reachmill.errors import ModelUnavailable, SchemaMismatch
+from reachmill.jobs.evaluation import holdout_scores
 from reachmill.jobs.prediction import predict_audiences, predict_class
 from reachmill.jobs.training import train_on_labels
 from reachmill.models.boosting import TreeSettings
@@ -131,6 +132,13 @@ def test_ensembles_with_different_features_share_a_daily_run(spark, trained):
     assert_rows(audiences, [("by signal", "A", 1), ("by noise", "B", 2), ("by noise", "B", 3)])
 
 
+def test_campaigns_beyond_one_scan_are_scored_alike(snapshot, trained, monkeypatch):
+    labels = trained.out_of_fold.select("campaign", "user_id", "label")
+    together = rows_of(holdout_scores(snapshot, labels, trained.ensembles))
+    monkeypatch.setattr("reachmill.models.ensemble.MAX_CAMPAIGNS_PER_SCAN", 1)
+    assert rows_of(holdout_scores(snapshot, labels, trained.ensembles)) == together and len(together) == 599
+
+
 def test_streamed_scores_equal_batch_scores(spark, snapshot, trained, tmp_path):
     ensemble = trained.ensembles["signal"]
     shards = snapshot.withColumns({"snapshot_date": F.lit(DAY), "snapshot_role": F.lit("demographic")})
