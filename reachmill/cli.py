@@ -105,7 +105,8 @@ def command(name: str, *options: Option) -> Callable[[Handler], Handler]:
 
 def _inputs(spark: SparkSession, args: Namespace) -> Inputs:
     names = ("campaign_files", "ground_truth", "uploads", "id_lists", "snapshot_files")
-    return Inputs(spark, args.input, **{name: getattr(args, name) for name in names})
+    first_run_date = getattr(args, "date", None) or getattr(args, "first_date", date.min)
+    return Inputs(spark, args.input, first_run_date=first_run_date, **{name: getattr(args, name) for name in names})
 
 
 def _daily_run(spark: SparkSession, args: Namespace) -> daily.DailyRun:

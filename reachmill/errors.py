@@ -6,7 +6,7 @@ class ReachmillError(Exception):
 
 
 class SchemaMismatch(ReachmillError):
-    """A file or snapshot lacks the columns that a reader or model needs."""
+    """A file or snapshot lacks the columns or values that a reader or model needs."""
 
 
 class ModelUnavailable(ReachmillError):

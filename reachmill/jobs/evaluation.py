@@ -74,9 +74,10 @@ def evaluate(snapshot: DataFrame, labels: DataFrame, ensemble: Ensemble, reports
 
     The reports are the row counts before and after cleaning, the confusion matrix, the classification
     report and, for a binary ensemble, the metrics of its decisions with their AUC. The wide snapshot is
-    read once for all of them.
+    read once for all of them. A label that is not one of the ensemble's classes counts as missing.
     """
-    users = checkpoint(_classified_users(snapshot, ensemble).join(labels.select("user_id", "label"), "user_id", "left"))
+    known = labels.where(F.col("label").between(0, ensemble.class_count - 1)).select("user_id", "label")
+    users = checkpoint(_classified_users(snapshot, ensemble).join(known, "user_id", "left"))
     evaluated = users.where("is_complete").select("user_id", "label", "probs", "predicted").dropna(subset="label")
     matrix = pin_if_small(class_confusion(evaluated, ensemble))
     tables = {

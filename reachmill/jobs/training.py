@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reachmill.concurrency import try_each
 from reachmill.defaults import FOLD_COUNT, POPULATION_SHARES
-from reachmill.errors import ModelUnavailable
+from reachmill.errors import ModelUnavailable, SchemaMismatch
 from reachmill.functions.ids import split_bucket, split_side
 from reachmill.jobs.evaluation import class_confusion, decision_report, holdout_scores
 from reachmill.jobs.workspace import Workspace
@@ -112,6 +112,8 @@ def train_on_labels(
     name = _ONLY_CAMPAIGN
     examples = TrainingSet.for_campaign(snapshot, labels, name)
     class_count = class_count or max(examples.class_sizes[name], default=0) + 1
+    if strays := [label for label in examples.class_sizes[name] if not 0 <= label < class_count]:
+        raise SchemaMismatch(f"labels must lie between 0 and {class_count - 1}, but some are {strays[0]}")
     if class_count > 2:
         return TrainedModel(train_multiclass(examples, name, class_count, recipe.trees, multiclass_folds), examples)
     trained = train_binary(examples, {name: recipe})

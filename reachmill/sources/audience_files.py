@@ -3,7 +3,7 @@
 import logging
 import re
 from collections.abc import Collection, Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -48,7 +48,7 @@ def _decompress(spark: SparkSession, uris: dict[str, str]) -> tuple[DataFrame, s
     is identified from the failure it causes and left out of the next attempt.
     """
     damaged: set[str] = set()
-    while paths := [path for uri, path in uris.items() if uri not in damaged]:
+    while paths := [storage.escape_glob(path) for uri, path in uris.items() if uri not in damaged]:
         lines = spark.read.text(paths).select(
             F.col("_metadata.file_path").alias("uri"),
             F.monotonically_increasing_id().alias("position"),
@@ -83,16 +83,28 @@ def read_file_lines(spark: SparkSession, paths: Collection[str]) -> DataFrame:
     return lines.join(starts, "uri").select("path", line_no, "line_text").unionByName(without_lines)
 
 
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The files `<folder>/<campaign>/<yyyy-MM-dd>.gz` in the layout of the `audience_lines` table."""
-    files = []
-    for campaign in storage.list_names(spark, folder):
-        for name in storage.list_names(spark, f"{folder}/{campaign}"):
-            path = f"{folder}/{campaign}/{name}"
-            try:
-                files.append((path, campaign, date.fromisoformat(name.removesuffix(".gz"))))
-            except ValueError:
-                log.warning("ignoring %s, whose name is not a date", path)
+def _dated_files(spark: SparkSession, folder: str, since: date) -> dict[date, str]:
+    """A campaign's files by date, without those that a newer one had replaced by `since`."""
+    files = {}
+    for name in storage.list_names(spark, folder):
+        try:
+            files[datetime.strptime(name, "%Y-%m-%d.gz").date()] = f"{folder}/{name}"
+        except ValueError:
+            log.warning("ignoring %s in %s, which is not named yyyy-MM-dd.gz", name, folder)
+    oldest_needed = max((day for day in files if day <= since), default=since)
+    return {day: path for day, path in files.items() if day >= oldest_needed}
+
+
+def read_uploads(spark: SparkSession, folder: str, since: date = date.min) -> DataFrame:
+    """The files `<folder>/<campaign>/<yyyy-MM-dd>.gz` in the layout of the `audience_lines` table.
+
+    Files that no run dated `since` or later could publish are not opened.
+    """
+    files = [
+        (path, campaign, day)
+        for campaign in storage.list_names(spark, folder)
+        for day, path in _dated_files(spark, f"{folder}/{campaign}", since).items()
+    ]
     index = broadcast_if_small(local_table(spark, files, "path string, campaign string, file_date date"))
     lines = read_file_lines(spark, [path for path, _, _ in files])
     return lines.join(index, "path").select("campaign", "file_date", "line_no", "line_text")

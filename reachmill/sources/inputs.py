@@ -24,6 +24,7 @@ class Inputs(Tables):
     """`Tables`, except where a path to the raw files is given.
 
     `snapshot_files` is a path in which `{role}` and `{date}` stand for a snapshot's role and date.
+    Uploads that had been replaced by `first_run_date` are left unread.
     """
 
     campaign_files: str | None = None
@@ -31,6 +32,7 @@ class Inputs(Tables):
     uploads: str | None = None
     id_lists: str | None = None
     snapshot_files: str | None = None
+    first_run_date: date = date.min
 
     def __getitem__(self, name: str) -> DataFrame:
         if name == "campaigns" and self.campaign_files:
@@ -52,7 +54,7 @@ class Inputs(Tables):
 
     @cached_property
     def _audience_lines(self) -> DataFrame:
-        return read_uploads(self.spark, self.uploads)
+        return read_uploads(self.spark, self.uploads, self.first_run_date)
 
     def snapshot(self, snapshot_date: date, *roles: str) -> DataFrame:
         if not self.snapshot_files:

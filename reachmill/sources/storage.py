@@ -1,6 +1,7 @@
 """Small-file access on any Hadoop file system."""
 
 import json
+import re
 import uuid
 from typing import Any
 
@@ -28,6 +29,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches only this path, since Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
     """A path in the form that Spark reports as `_metadata.file_path`."""
     file_system, location = _locate(spark, path)

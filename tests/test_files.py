@@ -43,9 +43,9 @@ def test_any_campaign_name_gets_a_folder_name_in_ascii(spark, workspace):
 
 
 def test_merge_takes_whole_files_or_nothing_of_them(workspace, tmp_path):
-    folder = tmp_path / "staged 50% #1"
+    folder = tmp_path / "staged 50% [#1]"
     write_gzip(folder / "good #é+.gz", "a 1", "", " 2", "A 007")
-    write_gzip(folder / "same.gz", "a 1")
+    write_gzip(folder / "{same}*?.gz", "a 1")
     write_gzip(folder / "word.gz", "d 1", "e x")
     write_gzip(folder / "empty.gz")
     write_gzip(folder / "other.txt", "z 1")
@@ -77,12 +77,13 @@ def test_merge_without_a_usable_file_fails_and_writes_no_audience(workspace, tmp
     assert workspace.output("merged").path() is None
 
 
-def test_an_empty_upload_still_counts_as_a_file(spark, tmp_path):
+def test_an_empty_upload_still_replaces_the_one_before(spark, tmp_path):
     write_gzip(tmp_path / ".shop#1" / "2019-04-14.gz", "a 1")
     write_gzip(tmp_path / ".shop#1" / "2019-04-15.gz")
     write_gzip(tmp_path / ".shop#1" / "notes.gz", "not an audience")
     audit = audit_files(audience_files.read_uploads(spark, str(tmp_path))).select("campaign", "file_date", "verdict")
     assert_rows(audit, [(".shop#1", date(2019, 4, 14), "ok"), (".shop#1", DAY, "empty")])
+    assert_rows(audience_files.read_uploads(spark, str(tmp_path), date(2019, 4, 20)), [(".shop#1", DAY, 1, None)])
 
 
 def test_converted_files_can_be_merged_and_bad_lines_are_kept(spark, workspace):

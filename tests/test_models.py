@@ -119,6 +119,11 @@ def test_multiclass_training_with_an_absent_class(spark, snapshot, workspace):
     assert text_lines(output.path("8")) == ["H 8"]
 
 
+def test_a_label_that_is_no_class_is_refused(snapshot):
+    with pytest.raises(SchemaMismatch, match="-1"):
+        train_on_labels(snapshot, snapshot.selectExpr("user_id", "2 * age_group - 1 as label").distinct())
+
+
 def test_ensembles_with_different_features_share_a_daily_run(spark, trained):
     ensemble = trained.ensembles["signal"]
     ensembles = {"by signal": ensemble, "by noise": replace(ensemble, features=FeatureSpec(("noise", "signal")))}
