@@ -15,6 +15,9 @@ from reachmill.sources.delimited import QUOTING, csv_reader, csv_writer
 PARQUET_ENDINGS = ("parquet", "parq")
 SHARD_COLUMNS = ("user_id", *LABEL_COLUMNS, *FEATURES)
 
+# A gzip shard is read by one task, however well its rows compress.
+ROWS_PER_SHARD = 50_000
+
 # The types of the columns that are not features; all features are doubles.
 _TYPES = {
     "user_id": "string",
@@ -60,7 +63,7 @@ def write_snapshots(snapshots: DataFrame, path: str) -> None:
     if _is_parquet(path):
         snapshots.write.partitionBy(*keys).parquet(path)
     else:
-        writer = csv_writer(_csv_lines(snapshots, keys)).options(**_VERBATIM)
+        writer = csv_writer(_csv_lines(snapshots, keys)).options(**_VERBATIM, maxRecordsPerFile=ROWS_PER_SHARD)
         writer.partitionBy(*keys).csv(path, header=True, compression="gzip")
 
 
