@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from reachmill.jobs.workspace import Workspace
 from tests.awkward_tables import write_awkward_tables
-from tests.support import write_tables
+from tests.support import database, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +30,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def release_databases():
+    yield
+    database.cache_clear()
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
