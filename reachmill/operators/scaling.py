@@ -78,22 +78,36 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
 
 def lookup(
-    facts: DataFrame, table: DataFrame, key: str, how: str = "inner", source: DataFrame | None = None
+    facts: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    source: DataFrame | None = None,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
-    """An inner, left or semi join of two large tables on a key that may be hot in `facts`.
+    """An inner, left, semi or anti join of two large tables on a key that may be hot in `facts`.
 
-    The rows of a hot key are salted with their partition's number, which a retried task repeats, and its
-    rows in `table` are copied for every salt. Adaptive execution alone would not do: it measures
-    compressed bytes, and millions of copies of one row compress to almost nothing. Hot keys are looked
-    for in `source` if given, a table that `facts` is made from and that is cheaper to read.
+    The rows of a hot key are salted, and its rows in `table` are copied for every salt. Adaptive execution
+    alone would not do: it measures compressed bytes, and millions of copies of one row compress to almost
+    nothing. Hot keys are looked for in `source` if given, a table that `facts` is made from and that is
+    cheaper to read.
+
+    A retried task must deal the same salts again. They are a hash of the columns `salt_by`, if those tell
+    the rows apart. Otherwise each partition's hot rows are sorted and dealt in turn, which also splits
+    identical copies that lie side by side.
     """
     hot = hot_keys(facts if source is None else source, key)
     if not hot:
         return facts.join(table, key, how)
     is_hot, salts = F.col(key).isin(hot), min(shuffle_width(facts.sparkSession), MAX_SALTS)
-    salted = facts.withColumn("salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return salted.join(copied, [key, "salt"], how).drop("salt")
+    if salt_by:
+        turn = F.xxhash64(*salt_by)
+    else:
+        facts = facts.sortWithinPartitions(F.when(is_hot, F.xxhash64("*")))
+        turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    salted = facts.withColumn("join_salt", F.when(is_hot, F.pmod(turn, F.lit(salts)).cast("int")).otherwise(0))
+    copied = table.withColumn("join_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return salted.join(copied, [key, "join_salt"], how).drop("join_salt")
 
 
 def has_few_splits(scan: DataFrame) -> bool:
