@@ -1,19 +1,45 @@
 """Named queries that apply each corpus operator, with its production settings, to a folder of tables."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.llm.decontamination import find_benchmark_passages
 from reachmill.llm.exact_dedup import find_copies
+from reachmill.llm.html.extraction import extract_main_text, fit_node_model
 from reachmill.llm.jaccard_join import link_similar
 from reachmill.llm.language_id import identify_languages, learn_languages
+from reachmill.llm.lm_scoring import score_texts
 from reachmill.llm.mixing import Mixture, mix_sources
+from reachmill.llm.pii import replace_personal_data
 from reachmill.llm.shingles import Similarity
+from reachmill.llm.token_counts import count_tokens, tokenizer_path
+from reachmill.llm.url_filter import ALLOW, BLOCK, judge_urls
 from reachmill.operators.scaling import spread
 
+log = logging.getLogger(__name__)
+
 # Shares follow the square root of the sources' sizes, so that one large source does not drown the others.
 TEMPERED_MIXTURE = Mixture(size_exponent=0.5)
 
+VOCABULARY_FILE = "piece_bpe_32k.model"
+
+# The crawl policy: rules of host, path and verdict, and sites that are unwanted under any of the parent domains.
+URL_RULES = (
+    ("org", "/", ALLOW),
+    ("example.org", "/es/", BLOCK),
+    ("example.org", "/en/1", BLOCK),
+    ("com", "/fr/", ALLOW),
+    ("com", "/de/", BLOCK),
+)
+UNWANTED_SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
+PARENT_DOMAINS = ("example.com", "example.net", "example.org")
+
+# The session setting that holds the key of the surrogates, and the public key that trial runs fall back on.
+SURROGATE_KEY_SETTING = "spark.reachmill.surrogate.secret"
+TRIAL_KEY = "trial"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `documents`, `pages` or `benchmark` of an input folder."""
@@ -32,16 +58,53 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(spread(docs.select("doc_id", "held_out", "text")), profiles).drop("text")
 
 
+def token_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
+    """The number of tokens in every document's best unigram segmentation into 32,000 SentencePiece pieces."""
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return count_tokens(docs, tokenizer_path(VOCABULARY_FILE, tokenizer_dir)).drop("text")
+
+
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch of the documents, with the sources brought to their tempered shares."""
     return mix_sources(read_table(spark, data_dir, "documents"), TEMPERED_MIXTURE)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model, and a word model, of four fifths of them."""
+    docs = read_table(spark, data_dir, "documents").withColumn("training", ~_held_out(5))
+    scores = score_texts(docs)
+    return scores.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the crawl policy allows or blocks every page, and by which rule."""
+    rule_rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.range(1, numPartitions=1).select(F.inline(rule_rows).alias("host", "path", "verdict"))
+    domains = [f"{site}.{parent}" for site in UNWANTED_SITES for parent in PARENT_DOMAINS]
+    blocklist = spark.range(1, numPartitions=1).select(F.explode(F.lit(domains)).alias("domain"))
+    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), rules, blocklist).drop("url")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    extracted = extract_main_text(spread(pages), fit_node_model(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's component and links at 85% Jaccard similarity of four-word shingles."""
     return link_similar(read_table(spark, data_dir, "documents"), Similarity(4, 85)).drop("row_key")
 
 
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates for its personal data, and what was replaced."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set, so anyone can test guesses against the surrogates", SURROGATE_KEY_SETTING)
+    return replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), key or TRIAL_KEY)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stands in for it among texts that differ in white space at most."""
     copies = find_copies(read_table(spark, data_dir, "documents"))
