@@ -68,12 +68,9 @@ CAMPAIGN = option("--campaign", "name under which the models are kept", required
 MODELS = option("--models", "model folder (default: models in the output folder)")
 SNAPSHOT = option("--snapshot", "feature snapshot: Parquet, or gzip CSV with a header", required=True)
 LABELS = option("--labels", "CSV with the header user_id,age_group", required=True)
-TUNED = option(
-    "--tuned",
-    "use each campaign's best trial: from this tuning_trials table, or without a path from the leaderboard",
-    nargs="?",
-    const="",
-    metavar="PATH",
+TUNED = (
+    option("--tuned", "take each campaign's best trial from this table (default: the leaderboard)", metavar="PATH"),
+    option("--untuned", "ignore all trials and use the tree settings as given", action="store_true"),
 )
 TREES = tuple(
     option(f"--{one.name.replace('_', '-')}", "tree setting (default: %(default)s)", type=one.type, default=one.default)
@@ -119,7 +116,7 @@ def _trees(args: Namespace) -> TreeSettings:
 
 
 def _tuned(workspace: Workspace, args: Namespace) -> dict[str, TreeSettings]:
-    if args.tuned is None:
+    if args.untuned:
         return {}
     trials = workspace.spark.read.parquet(args.tuned) if args.tuned else workspace.leaderboard.read()
     return tuning.tuned_settings(trials, _trees(args))
@@ -147,7 +144,7 @@ def _announce(publication: Publication) -> None:
     RUN_DATE,
     FROM_SCORES,
     option("--wait-for-start", "leave out campaigns that have not started yet", action="store_true"),
-    TUNED,
+    *TUNED,
     *TREES,
 )
 def run_daily(spark: SparkSession, args: Namespace) -> None:
@@ -162,7 +159,7 @@ def run_daily(spark: SparkSession, args: Namespace) -> None:
     *DATE_RANGE,
     option("--redo", "run finished dates again", action="store_true"),
     FROM_SCORES,
-    TUNED,
+    *TUNED,
     *TREES,
 )
 def run_backfill(spark: SparkSession, args: Namespace) -> None:
@@ -195,7 +192,7 @@ def run_label(spark: SparkSession, args: Namespace) -> None:
         labelling.label_range(run.tables["demographics"], run.workspace, args.date, args.low_age or 0, args.high_age)
 
 
-@command("train", *INPUTS, OUTPUT, RUN_DATE, TUNED, *TREES)
+@command("train", *INPUTS, OUTPUT, RUN_DATE, *TUNED, *TREES)
 def run_train(spark: SparkSession, args: Namespace) -> None:
     """Train and save the ensembles of all active model campaigns."""
     run = _daily_run(spark, args)
@@ -213,7 +210,7 @@ def run_train(spark: SparkSession, args: Namespace) -> None:
     OUTPUT,
     RUN_DATE,
     option("--metric", "picks a binary model's threshold", choices=list(METRICS), default="f1_score"),
-    TUNED,
+    *TUNED,
     *TREES,
 )
 def run_fit(spark: SparkSession, args: Namespace) -> None:

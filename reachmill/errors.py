@@ -10,7 +10,11 @@ class SchemaMismatch(ReachmillError):
 
 
 class ModelUnavailable(ReachmillError):
-    """No finished model exists, or none could be trained."""
+    """No finished model exists."""
+
+
+class NothingToTrain(ModelUnavailable):
+    """A labelled snapshot is missing, or has too few users to learn from."""
 
 
 class NoUsableAudience(ReachmillError):

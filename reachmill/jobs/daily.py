@@ -54,8 +54,8 @@ class DailyRun:
         self, trees: TreeSettings = TreeSettings(), tuned: Mapping[str, TreeSettings] | None = None
     ) -> Publication:
         """Label, train if the date has labelled snapshots, score the population, publish and record."""
-        label_campaigns(self.tables["demographics"], self.settings, self.workspace, self.run_date)
-        trained = train_campaigns(self.tables, self.settings, self.workspace, self.run_date, trees, tuned)
+        labels = label_campaigns(self.tables["demographics"], self.settings, self.workspace, self.run_date)
+        trained = train_campaigns(self.tables, self.settings, self.workspace, self.run_date, trees, tuned, labels)
         return self._finish(self.stage_predictions(trained.ensembles, trained.errors))
 
     def from_scores(self) -> Publication:

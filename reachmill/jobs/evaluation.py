@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 from reachmill.concurrency import run_each
 from reachmill.functions.features import missing_count
-from reachmill.functions.probabilities import decide
 from reachmill.models.ensemble import Ensemble, classify, scan_groups, score_campaigns, with_thresholds
 from reachmill.models.training import complete_users
-from reachmill.operators.metrics import binary_metrics, classification_report, confusion_matrix
+from reachmill.operators.metrics import (
+    CUT_OFF_KEY,
+    binary_metrics,
+    classification_report,
+    confusion_matrix,
+    cut_off_matrices,
+)
 from reachmill.operators.scaling import never_broadcast, pin_if_small
 from reachmill.operators.snapshots import with_user_id
 from reachmill.scratch import checkpoint
@@ -30,15 +35,9 @@ def holdout_scores(snapshot: DataFrame, labels: DataFrame, ensembles: Mapping[st
 
 
 def decision_report(scores: DataFrame, ensembles: Mapping[str, Ensemble]) -> DataFrame:
-    """The classification report of each `campaign` and `sample` among labelled scores, at its threshold."""
+    """The classification report of each `campaign` and `sample`, at its tuned and at the balanced cut-off."""
     groups = ["campaign", "sample"]
-    decided = with_thresholds(scores, ensembles).select(
-        *groups,
-        F.lit(2).alias("class_count"),
-        F.col("label").alias("true_class"),
-        decide(F.col("p"), F.col("threshold")).alias("predicted"),
-    )
-    return classification_report(confusion_matrix(decided, groups), groups)
+    return classification_report(cut_off_matrices(with_thresholds(scores, ensembles), groups), [*groups, *CUT_OFF_KEY])
 
 
 def class_confusion(classified: DataFrame, ensemble: Ensemble) -> DataFrame:

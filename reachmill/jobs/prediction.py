@@ -17,7 +17,7 @@ from reachmill.models.ensemble import (
     with_thresholds,
 )
 from reachmill.operators.audiences import class_audience, expand_tiers, in_first_tier, in_second_tier, select_users
-from reachmill.operators.identity import resolve_browsers
+from reachmill.operators.identity import resolve_browsers, user_browsers
 from reachmill.operators.scaling import local_table, never_broadcast, spread
 from reachmill.operators.snapshots import with_user_id
 from reachmill.scratch import checkpoint
@@ -61,9 +61,12 @@ def predict_campaign(
     category_id: int,
     wider_category_id: int | None = None,
 ) -> DataFrame:
-    """Write one binary ensemble's audience, and return every scored row with its browser and tiers."""
+    """Write one binary ensemble's audience, and return every user with their browser and tiers.
+
+    Copies of a snapshot row count once, so the file has exactly one line per returned user and tier reached.
+    """
     scores = score_binary(ensemble.features.vectors(spread(with_user_id(population))), {"p": ensemble})
-    resolved = checkpoint(resolve_browsers(scores, identity_map, keep_unresolved=True))
+    resolved = checkpoint(never_broadcast(scores.distinct()).join(user_browsers(identity_map), "user_id", "left"))
     decided = resolved.select("user_id", "browser_id", "p", F.lit(ensemble.threshold).alias("threshold")).withColumns(
         {"tier_one": in_first_tier(), "tier_two": in_second_tier()}
     )

@@ -2,19 +2,20 @@
 
 import logging
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reachmill.concurrency import try_each
-from reachmill.defaults import FOLD_COUNT, POPULATION_SHARES
-from reachmill.errors import ModelUnavailable, SchemaMismatch
+from reachmill.concurrency import run_each, try_each
+from reachmill.defaults import BALANCED_THRESHOLD, FOLD_COUNT, POPULATION_SHARES
+from reachmill.errors import NothingToTrain, SchemaMismatch
 from reachmill.functions.ids import split_bucket, split_side
 from reachmill.jobs.evaluation import class_confusion, decision_report, holdout_scores
 from reachmill.jobs.workspace import Workspace
-from reachmill.models.boosting import TreeSettings, fit_trees
+from reachmill.models.boosting import TreeSettings
 from reachmill.models.ensemble import Ensemble, FeatureSpec, classify
 from reachmill.models.training import (
     OUT_OF_FOLD_SCHEMA,
@@ -23,12 +24,12 @@ from reachmill.models.training import (
     TrainingSet,
     classify_held_out,
     complete_users,
-    lay_out,
     train_binary,
     train_multiclass,
 )
+from reachmill.models.tuning import tuned_settings
 from reachmill.operators.campaigns import active_models, model_problem
-from reachmill.operators.labels import campaign_labels, reweight
+from reachmill.operators.labels import campaign_labels
 from reachmill.operators.metrics import classification_report
 from reachmill.operators.scaling import bounded_rows, local_table, never_broadcast
 from reachmill.operators.snapshots import TESTING, TRAINING, feature_columns
@@ -41,6 +42,11 @@ log = logging.getLogger(__name__)
 _ONLY_CAMPAIGN = "the model"
 
 
+def has_labelled_snapshots(tables: Tables, snapshot_date: date) -> bool:
+    """Whether a date has both the training and the testing snapshot, without which nothing is trained."""
+    return not any(tables.snapshot(snapshot_date, role).isEmpty() for role in (TRAINING, TESTING))
+
+
 def train_campaigns(
     tables: Tables,
     settings: DataFrame,
@@ -48,26 +54,28 @@ def train_campaigns(
     run_date: date,
     trees: TreeSettings = TreeSettings(),
     tuned: Mapping[str, TreeSettings] | None = None,
+    labels: DataFrame | None = None,
 ) -> TrainingResult:
     """Train, save and report on every active model campaign, if the date has both labelled snapshots.
 
-    Campaigns in `tuned` use their own tree settings. One that is set up wrongly, has too few users, or
+    Campaigns in `tuned`, by default those with a trial on the workspace's leaderboard, use their own tree
+    settings. `labels` saves deriving them again. A campaign that is set up wrongly, has too few users, or
     fails while it is fitted or saved is listed among the errors and stops no other.
     """
     spark = workspace.spark
     training, testing = tables.snapshot(run_date, TRAINING), tables.snapshot(run_date, TESTING)
-    if training.isEmpty() or testing.isEmpty():
+    if not has_labelled_snapshots(tables, run_date):
         log.info("no training on %s: a labelled snapshot is missing", run_date)
         return TrainingResult({}, {}, local_table(spark, [], OUT_OF_FOLD_SCHEMA))
 
     campaigns = bounded_rows(active_models(settings).select("campaign", "metric", model_problem().alias("problem")))
     errors = {row.campaign: f"unusable setting: {row.problem}" for row in campaigns if row.problem}
-    recipes = {
-        row.campaign: Recipe(row.metric, (tuned or {}).get(row.campaign, trees))
-        for row in campaigns
-        if not row.problem
-    }
-    labels = campaign_labels(tables["demographics"], settings.where(model_problem().isNull()), run_date)
+    if tuned is None:
+        tuned = tuned_settings(workspace.leaderboard.read(), trees)
+    recipes = {row.campaign: Recipe(row.metric, tuned.get(row.campaign, trees)) for row in campaigns if not row.problem}
+    if labels is None:
+        labels = campaign_labels(tables["demographics"], settings, run_date)
+    labels = labels.where(F.col("campaign").isin(*recipes))
     trained = train_binary(TrainingSet.build(training, labels, sorted(recipes)), recipes)
     saved, unsaved = try_each(
         spark, lambda name: workspace.models.save(name, run_date, trained.ensembles[name]), trained.ensembles
@@ -93,17 +101,21 @@ class TrainedModel(NamedTuple):
     examples: TrainingSet
 
     def out_of_fold_report(self) -> DataFrame:
-        """The classification report of the training users, each judged by the models that did not see them."""
-        classified = classify_held_out(self.examples, _ONLY_CAMPAIGN, self.ensemble)
-        return classification_report(class_confusion(classified, self.ensemble), [])
+        """The classification report of the training users, each judged by the models of their own fold.
+
+        Its `cut_off` is 'balanced' for the most probable class, and 'tuned' for a binary ensemble's threshold.
+        """
+
+        def report(cut_off: str, ensemble: Ensemble) -> DataFrame:
+            matrix = class_confusion(classify_held_out(self.examples, _ONLY_CAMPAIGN, ensemble), ensemble)
+            return classification_report(matrix.withColumn("cut_off", F.lit(cut_off)), ["cut_off"])
+
+        balanced = report("balanced", replace(self.ensemble, threshold=BALANCED_THRESHOLD))
+        return balanced.union(report("tuned", self.ensemble)) if self.ensemble.is_binary else balanced
 
 
 def train_on_labels(
-    snapshot: DataFrame,
-    labels: DataFrame,
-    recipe: Recipe = Recipe(),
-    class_count: int | None = None,
-    multiclass_folds: int = FOLD_COUNT,
+    snapshot: DataFrame, labels: DataFrame, recipe: Recipe = Recipe(), class_count: int | None = None
 ) -> TrainedModel:
     """Train one ensemble on `(user_id, label)`: binary with a tuned threshold, or multiclass.
 
@@ -115,10 +127,10 @@ def train_on_labels(
     if strays := [label for label in examples.class_sizes[name] if not 0 <= label < class_count]:
         raise SchemaMismatch(f"labels must lie between 0 and {class_count - 1}, but some are {strays[0]}")
     if class_count > 2:
-        return TrainedModel(train_multiclass(examples, name, class_count, recipe.trees, multiclass_folds), examples)
-    trained = train_binary(examples, {name: recipe})
+        return TrainedModel(train_multiclass(examples, name, class_count, recipe.trees), examples)
+    trained = train_binary(examples, {name: recipe}, isolate=False)
     if name in trained.errors:
-        raise ModelUnavailable(f"training failed: {trained.errors[name]}")
+        raise NothingToTrain(trained.errors[name])
     return TrainedModel(trained.ensembles[name], examples)
 
 
@@ -127,16 +139,19 @@ def train_gender(
 ) -> tuple[Ensemble, DataFrame]:
     """Learn `gender` from normalised features, on the train side of the id split weighted to the population.
 
-    Returns the model and the classified users of the test side.
+    Returns the ensemble of five fold models and the classified users of the test side.
     """
     features = FeatureSpec(feature_columns(snapshot), normalized=True)
     known = labels.where(F.col("gender").isin(0, 1)).select("user_id", "gender")
     users = checkpoint(never_broadcast(complete_users(snapshot, features)).join(known, "user_id"))
     on_train_side = split_side(split_bucket(F.col("user_id"))) == "train"
-    train = users.where(on_train_side).withColumnRenamed("gender", "label")
-    user_count = train.count()
-    if user_count == 0:
-        raise ModelUnavailable("no user with complete features has a known gender")
-    weighted = reweight(train, [], "label", F.lit(list(POPULATION_SHARES["gender"])))
-    ensemble = Ensemble(features, {1: [fit_trees(lay_out(weighted, user_count), trees)]})
+    name, female_share = _ONLY_CAMPAIGN, POPULATION_SHARES["gender"][1]
+    own_label = F.array(F.struct(F.lit(name).alias("campaign"), F.col("gender").alias("label")))
+    examples = TrainingSet.of_vectors(features, users.where(on_train_side).withColumn("labels", own_label), [name])
+    if not examples.class_sizes[name]:
+        raise NothingToTrain("no user with complete features has a known gender")
+    fits = run_each(
+        users.sparkSession, lambda fold: examples.fit(name, fold, trees, target_share=female_share), range(FOLD_COUNT)
+    )
+    ensemble = Ensemble(features, {1: [fit.model for fit in fits.values()]})
     return ensemble, classify(users.where(~on_train_side), ensemble)

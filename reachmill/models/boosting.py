@@ -1,41 +1,62 @@
-"""One gradient-boosted binary classifier and its settings."""
+"""One gradient-boosted binary classifier, its settings, and early stopping with patience."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reachmill.defaults import SEED
 
+# MLlib cannot continue a fit. One that runs out of trees before its patience does is repeated with more.
+FIRST_ATTEMPT_TREES = 16
+ATTEMPT_GROWTH = 3
+
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """How trees are grown. Boosting as a rule stops on the held-out loss, well before `max_trees`."""
+    """How trees are grown. Boosting ends once `patience` rounds lower the best held-out loss by `min_gain` or less.
+
+    Every level of every tree is a pass over the training rows, so the defaults take large steps.
+    """
 
-    learning_rate: float = 0.1
+    learning_rate: float = 0.3
     num_leaves: int = 8
     min_data_in_leaf: int = 20
-    max_trees: int = 500
+    patience: int = 5
+    min_gain: float = 0.003
+    max_trees: int = 200_000
     feature_fraction: float = 0.3
     row_fraction: float = 1.0
-    max_bins: int = 32
+    max_bins: int = 16
 
     @property
     def max_depth(self) -> int:
         """The greatest depth at which a full tree has no more than `num_leaves` leaves."""
         return self.num_leaves.bit_length() - 1
 
+    def last_round(self, losses: Sequence[float]) -> int | None:
+        """The round, counted from 1, with which a fit with these held-out losses ends; None if it goes on."""
+        best = list(accumulate(losses, min))
+        for number, (before, now) in enumerate(zip(best, best[self.patience :]), start=self.patience + 1):
+            if before - now <= self.min_gain:
+                return number
+        return self.max_trees if len(losses) >= self.max_trees else None
+
 
-# Every level of every tree is a pass over the training rows. A few strong trees need a fraction of
-# the default settings' passes, and give up little AUC once five fold models are averaged.
-COMPACT_TREES = TreeSettings(learning_rate=0.3, num_leaves=16, max_trees=8, max_bins=16)
+class Fit(NamedTuple):
+    """A model as of its best round, and the held-out log loss after each round up to the end of its fit."""
 
+    model: GBTClassificationModel
+    losses: list[float]
 
-def fit_trees(examples: DataFrame, settings: TreeSettings, seed: int = SEED) -> GBTClassificationModel:
-    """Minimise the log loss of rows with `features`, a 0/1 `label` and a `weight`.
 
-    Rows flagged in an optional `held_out` column are not learned from; boosting stops as soon as
-    another tree makes their loss worse. The model outputs a `probability` column only.
+def fit_trees(learning: DataFrame, held_out: DataFrame, settings: TreeSettings, seed: int = SEED) -> Fit:
+    """Minimise the log loss of rows with `features`, a 0/1 `label` and a `weight`, judged on the held-out rows.
+
+    The best round is the earliest with the lowest loss. The model outputs a `probability` column only.
     """
     classifier = GBTClassifier(
         weightCol="weight",
@@ -43,13 +64,24 @@ def fit_trees(examples: DataFrame, settings: TreeSettings, seed: int = SEED) ->
         stepSize=settings.learning_rate,
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_data_in_leaf,
-        maxIter=settings.max_trees,
         featureSubsetStrategy=str(float(settings.feature_fraction)),
         subsamplingRate=settings.row_fraction,
         maxBins=settings.max_bins,
-        validationTol=0.0,
         seed=seed,
     ).setRawPredictionCol("")
-    if "held_out" in examples.columns:
-        classifier.setValidationIndicatorCol("held_out")
-    return classifier.fit(examples)
+    trees = max(FIRST_ATTEMPT_TREES, settings.patience * 5 // 4, round(0.5 / settings.learning_rate))
+    while True:
+        model = classifier.setMaxIter(min(trees, settings.max_trees)).fit(learning)
+        losses = [deviance / 2 for deviance in model.evaluateEachIteration(held_out)]
+        if end := settings.last_round(losses):
+            return Fit(_first_trees(model, losses.index(min(losses[:end])) + 1), losses[:end])
+        trees *= ATTEMPT_GROWTH
+
+
+def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
+    """The model as it was after `count` rounds. PySpark does not expose the constructor that this needs."""
+    whole = model._java_obj
+    copy_of = getattr(SparkSession.active()._jvm, "java.util.Arrays").copyOf
+    trees, weights = copy_of(whole.trees(), count), copy_of(whole.treeWeights(), count)
+    first = model._new_java_obj(whole.getClass().getName(), model.uid, trees, weights, model.numFeatures, 2)
+    return model._copyValues(GBTClassificationModel(whole.copyValues(first, model._empty_java_param_map())))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from reachmill.concurrency import run_each, try_each
 from reachmill.defaults import FOLD_COUNT, SEED
-from reachmill.errors import ModelUnavailable
-from reachmill.models.boosting import TreeSettings, fit_trees
+from reachmill.errors import NothingToTrain
+from reachmill.models.boosting import Fit, TreeSettings, fit_trees
 from reachmill.models.ensemble import Ensemble, FeatureSpec, Scorer, classify, scan_groups
 from reachmill.operators.ordered import stratified_folds
 from reachmill.operators.scaling import bounded_rows, local_table, never_broadcast
@@ -62,10 +62,16 @@ class TrainingSet:
     def build(cls, snapshot: DataFrame, labels: DataFrame, campaigns: Sequence[str]) -> "TrainingSet":
         """Join a snapshot's complete users to `(campaign, user_id, label)` and deal them into folds."""
         features = FeatureSpec(feature_columns(snapshot))
-        vectors = checkpoint(complete_users(snapshot, features))
-        labelled = labels.join(never_broadcast(vectors), "user_id", "left_semi")
-        targets = _by_user(stratified_folds(labelled, ["campaign", "label"]), campaigns)
-        users = lay_out(never_broadcast(vectors).join(targets, "user_id"), vectors.count())
+        by_user = labels.groupBy("user_id").agg(F.collect_list(F.struct("campaign", "label")).alias("labels"))
+        labelled = never_broadcast(complete_users(snapshot, features)).join(by_user, "user_id")
+        return cls.of_vectors(features, checkpoint(labelled), campaigns)
+
+    @classmethod
+    def of_vectors(cls, features: FeatureSpec, labelled: DataFrame, campaigns: Sequence[str]) -> "TrainingSet":
+        """`build` from stored rows of `user_id`, `features` and `labels`, a list of `(campaign, label)`."""
+        folds = stratified_folds(labelled.select("user_id", F.inline("labels")), ["campaign", "label"])
+        vectors = never_broadcast(labelled.select("user_id", "features"))
+        users = lay_out(vectors.join(_by_user(folds, campaigns), "user_id"), labelled.count())
         counts = users.select(F.posexplode("labels")).dropna().groupBy("pos", "col").count()
         class_sizes: dict[str, dict[int, int]] = {campaign: {} for campaign in campaigns}
         for position, label, user_count in bounded_rows(counts):
@@ -91,25 +97,35 @@ class TrainingSet:
         return min(sizes.get(0, 0), sizes.get(1, 0)) >= FOLD_COUNT
 
     def fit(
-        self, campaign: str, fold: int, settings: TreeSettings, target: int = 1, balanced: bool = True
-    ) -> GBTClassificationModel:
-        """Fit `target` against the other labels with one fold held out. `balanced` gives both equal weight.
-
-        Nothing is held out if the campaign has too few users to fill the folds.
+        self,
+        campaign: str,
+        fold: int,
+        settings: TreeSettings,
+        target: int = 1,
+        target_share: float | None = 0.5,
+        weigh_held_out: bool = True,
+    ) -> Fit:
+        """Fit `target` against the other labels with one fold held out.
+
+        Weights give the target `target_share` of the whole, or with None leave the labels as they are. A label
+        with fewer users than there are folds is never held out, so every fit learns from every label. If all
+        labels are that rare, the fit is judged on the users it learned from.
         """
         sizes = self.class_sizes[campaign]
-        share = sizes[target] / sum(sizes.values())
-        is_target = F.col("label") == target
-        weight = F.when(is_target, 0.5 / share).otherwise(0.5 / (1 - share)) if balanced else F.lit(1.0)
-        examples = self.rows(campaign).select(
-            "features",
-            is_target.cast("double").alias("label"),
-            weight.alias("weight"),
-            (F.col("fold") == fold).alias("held_out"),
-        )
-        if max(sizes.values()) < FOLD_COUNT:
-            examples = examples.drop("held_out")
-        return fit_trees(examples, settings, SEED + fold)
+        share = sizes.get(target, 0) / sum(sizes.values())
+        is_target, weight = F.col("label") == target, F.lit(1.0)
+        if target_share is not None and 0 < share < 1:
+            weight = F.when(is_target, target_share / share).otherwise((1 - target_share) / (1 - share))
+
+        def examples(condition: Column, weight: Column) -> DataFrame:
+            rows = self.rows(campaign).where(condition)
+            return rows.select("features", is_target.cast("double").alias("label"), weight.alias("weight"))
+
+        plentiful = [label for label, users in sizes.items() if users >= FOLD_COUNT]
+        is_held_out = (F.col("fold") == fold) & F.col("label").isin(plentiful)
+        learning = examples(~is_held_out, weight)
+        held_out = examples(is_held_out, weight if weigh_held_out else F.lit(1.0))
+        return fit_trees(learning, held_out if plentiful else learning, settings, SEED + fold)
 
     def out_of_fold(self, fold_models: Mapping[str, Sequence[GBTClassificationModel]]) -> DataFrame:
         """The campaigns' users, each with `p` from the one model that was not fitted on them."""
@@ -157,13 +173,19 @@ class TrainingResult:
     out_of_fold: DataFrame
 
 
-def train_binary(examples: TrainingSet, recipes: Mapping[str, Recipe]) -> TrainingResult:
-    """Fit each campaign's fold models and choose its threshold from their out-of-fold scores."""
+def train_binary(examples: TrainingSet, recipes: Mapping[str, Recipe], isolate: bool = True) -> TrainingResult:
+    """Fit each campaign's fold models and choose its threshold from their out-of-fold scores.
+
+    With `isolate`, a fit that breaks off is listed among the errors and stops no other; without, it raises.
+    """
+
+    def fit(key: tuple[str, int]) -> GBTClassificationModel:
+        return examples.fit(*key, recipes[key[0]].trees).model
+
+    spark = examples.users.sparkSession
     errors = {campaign: TOO_FEW_USERS for campaign in recipes if not examples.can_fill_folds(campaign)}
     fits = [(campaign, fold) for campaign in recipes if campaign not in errors for fold in range(FOLD_COUNT)]
-    models, failed_fits = try_each(
-        examples.users.sparkSession, lambda fit: examples.fit(*fit, recipes[fit[0]].trees), fits
-    )
+    models, failed_fits = try_each(spark, fit, fits) if isolate else (run_each(spark, fit, fits), {})
     errors |= {campaign: error for (campaign, _), error in failed_fits.items()}
     fold_models = {
         campaign: [models[campaign, fold] for fold in range(FOLD_COUNT)]
@@ -181,22 +203,20 @@ def train_binary(examples: TrainingSet, recipes: Mapping[str, Recipe]) -> Traini
     return TrainingResult(ensembles, errors, scores)
 
 
-def train_multiclass(
-    examples: TrainingSet, campaign: str, class_count: int, settings: TreeSettings, folds: int = FOLD_COUNT
-) -> Ensemble:
-    """Fit every class that occurs against the rest, once for each of the first `folds` held-out folds.
+def train_multiclass(examples: TrainingSet, campaign: str, class_count: int, settings: TreeSettings) -> Ensemble:
+    """Fit every class that occurs against the rest, once for each held-out fold.
 
     The classes keep their natural weights, so that their probabilities can be compared with each other.
     """
-    classes = sorted(examples.class_sizes[campaign])
+    classes, folds = sorted(examples.class_sizes[campaign]), range(FOLD_COUNT)
     if not classes:
-        raise ModelUnavailable(f"{campaign} has no labelled training users")
+        raise NothingToTrain(f"{campaign} has no labelled training users")
     models = run_each(
         examples.users.sparkSession,
-        lambda fit: examples.fit(campaign, fit[1], settings, target=fit[0], balanced=False),
-        [(cls, fold) for cls in classes for fold in range(folds)],
+        lambda key: examples.fit(campaign, key[1], settings, target=key[0], target_share=None).model,
+        [(cls, fold) for cls in classes for fold in folds],
     )
-    members = {cls: [models[cls, fold] for fold in range(folds)] for cls in classes}
+    members = {cls: [models[cls, fold] for fold in folds] for cls in classes}
     return Ensemble(examples.features, members, class_count)
 
 

@@ -3,13 +3,14 @@
 import json
 import random
 from dataclasses import asdict, dataclass, replace
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.concurrency import MAX_CONCURRENT_JOBS, run_each
 from reachmill.defaults import FOLD_COUNT, SEED
-from reachmill.errors import ModelUnavailable
+from reachmill.errors import NothingToTrain
 from reachmill.models.boosting import TreeSettings
 from reachmill.models.training import TOO_FEW_USERS, TrainingSet
 from reachmill.operators.campaigns import UNTUNED_PARAMS, best_trials
@@ -23,23 +24,22 @@ DEFAULT_TRIALS = 200
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """Inclusive ranges of the learning rate and the leaves per tree, and the choices of leaf size."""
+    """The range of the learning rate, and the choices of leaves per tree and of leaf size.
+
+    Trees grow level by level, so only leaf limits that are different powers of two give different trees.
+    """
 
     learning_rate: tuple[float, float] = (0.005, 0.01)
-    num_leaves: tuple[int, int] = (8, 20)
+    num_leaves: tuple[int, ...] = (8, 16)
     min_data_in_leaf: tuple[int, ...] = (42, 52, 62, 72, 82)
 
     def propose(self, base: TreeSettings, trials: int, seed: int = SEED) -> list[TreeSettings]:
-        """Seeded candidates. Asking for more extends the list and leaves its start as it was."""
+        """Candidates that take each list of choices in turn, at seeded rates. More extend the same list."""
         draw = random.Random(seed)
+        shapes = zip(range(trials), cycle(self.num_leaves), cycle(self.min_data_in_leaf))
         return [
-            replace(
-                base,
-                learning_rate=draw.uniform(*self.learning_rate),
-                num_leaves=draw.randint(*self.num_leaves),
-                min_data_in_leaf=draw.choice(self.min_data_in_leaf),
-            )
-            for _ in range(trials)
+            replace(base, learning_rate=draw.uniform(*self.learning_rate), num_leaves=leaves, min_data_in_leaf=size)
+            for _, leaves, size in shapes
         ]
 
 
@@ -50,7 +50,8 @@ class Leaderboard:
         self.table = StoredTable(spark, root, SCHEMAS["tuning_trials"], part_column="campaign")
 
     def add(self, experiment_id: str, campaign: str, settings: TreeSettings, cv_auc: float) -> None:
-        description = json.dumps({"hyperparameters": {"model_init_params": asdict(settings)}})
+        parameters = asdict(settings) | {"max_depth": settings.max_depth}
+        description = json.dumps({"hyperparameters": {"model_init_params": parameters}})
         trial = (experiment_id, campaign, cv_auc, description)
         self.table.write(local_table(self.table.spark, [trial], self.table.schema))
 
@@ -72,7 +73,7 @@ def tuned_settings(trials: DataFrame, base: TreeSettings) -> dict[str, TreeSetti
 def cross_validate(examples: TrainingSet, campaign: str, settings: TreeSettings) -> float:
     """The mean ROC AUC of the held-out folds."""
     spark = examples.users.sparkSession
-    models = run_each(spark, lambda fold: examples.fit(campaign, fold, settings), range(FOLD_COUNT))
+    models = run_each(spark, lambda fold: examples.fit(campaign, fold, settings).model, range(FOLD_COUNT))
     scores = examples.out_of_fold({campaign: list(models.values())})
     return roc_auc(scores, ["fold"]).agg(F.avg("auc")).first()[0]
 
@@ -86,7 +87,7 @@ def search(
     the finished trials from there and runs only the rest.
     """
     if not examples.can_fill_folds(campaign):
-        raise ModelUnavailable(f"cannot tune {campaign}: {TOO_FEW_USERS}")
+        raise NothingToTrain(f"cannot tune {campaign}: {TOO_FEW_USERS}")
     trials = {f"{campaign}/{name}/{number:04d}": settings for number, settings in enumerate(candidates, start=1)}
     scores = leaderboard.scores(campaign)
 

@@ -96,12 +96,16 @@ def best_trials(trials: DataFrame) -> DataFrame:
     ranking = F.struct((-F.col("cv_auc")).alias("loss"), "experiment_id", "description")
     best = scored.groupBy("campaign").agg(F.min(ranking).alias("trial")).select("campaign", "trial.*")
 
-    # The JSON parser ignores text after a value, but not between the items of a list.
-    document = F.try_parse_json(F.concat(F.lit("["), "description", F.lit(",true]")))
-    parsed = best.withColumn("document", document).where(F.try_variant_get("document", "$[1]", "boolean"))
+    # The JSON parser ignores text after a value. A description is whole if the list item after it is its own digest.
+    seal = F.md5("description")
+    sealed = F.concat(F.lit("["), "description", F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    parameters = ", ".join(f"{name}: variant" for name in UNTUNED_PARAMS)
+    schema = f"array<struct<hyperparameters: struct<model_init_params: struct<{parameters}>>, seal: string>>"
+    items = F.from_json(sealed, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    parsed = best.withColumn("items", items).where(F.get("items", 1)["seal"] == seal)
 
     def number(name: str, json_types: str, data_type: str) -> Column:
-        value = F.try_variant_get("document", f"$[0].hyperparameters.model_init_params.{name}", "variant")
+        value = F.get("items", 0)["hyperparameters"]["model_init_params"][name]
         is_number = F.schema_of_variant(value).rlike(f"^({json_types})")
         return F.when(is_number, F.try_variant_get(value, "$", data_type)).alias(name)
 

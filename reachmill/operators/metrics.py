@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reachmill.defaults import BALANCED_THRESHOLD
 from reachmill.functions import measures
+from reachmill.functions.probabilities import decide
 
 OUTCOMES = ("tp", "fp", "fn", "tn")
+CUT_OFF_KEY = ("cut_off", "threshold")
 _REPORTED = {"precision": measures.precision, "recall": measures.recall, "f1": measures.f1_score}
 
 
@@ -75,3 +78,14 @@ def classification_report(matrix: DataFrame, groups: Sequence[str]) -> DataFrame
     )
     lines = F.concat(F.collect_list(line(F.col("cls").cast("string"), own, support)), averages)
     return classes.groupBy(*groups).agg(lines.alias("lines")).select(*groups, F.inline("lines"))
+
+
+def cut_off_matrices(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Two confusion matrices for each group of rows with a `label`, a `p` and a `threshold`.
+
+    Their `cut_off` is 'tuned' for that threshold and 'balanced' for one half.
+    """
+    cut_offs = F.create_map(F.lit("tuned"), "threshold", F.lit("balanced"), F.lit(BALANCED_THRESHOLD))
+    both = scores.select(*groups, "p", F.col("label").alias("true_class"), F.explode(cut_offs).alias(*CUT_OFF_KEY))
+    decided = both.withColumns({"class_count": F.lit(2), "predicted": decide(F.col("p"), F.col("threshold"))})
+    return confusion_matrix(decided, [*groups, *CUT_OFF_KEY])

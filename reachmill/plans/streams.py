@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from reachmill.defaults import RUN_DATE
-from reachmill.errors import ModelUnavailable
+from reachmill.errors import NothingToTrain
 from reachmill.jobs.workspace import Workspace
 from reachmill.operators.scaling import spread
 from reachmill.plans.models import TRAINING_INTERVAL, AgeTarget
@@ -53,7 +53,7 @@ def stream_build_audience(spark: SparkSession, data_dir: str, *, run_date: date
     return _fill(job, tables["fold_scores"])
 
 
-@no_rows_on(ModelUnavailable, "snapshot_date date, user_id string, p double, threshold double, decision int")
+@no_rows_on(NothingToTrain, "snapshot_date date, user_id string, p double, threshold double, decision int")
 def stream_score_population(
     spark: SparkSession, data_dir: str, *, target: AgeTarget = AgeTarget(), run_date: date = RUN_DATE
 ) -> DataFrame:
