@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.functions.features import FEATURES, LABEL_COLUMNS, SNAPSHOT_KEY, quoted
-from reachmill.operators.scaling import has_few_splits, spread
+from reachmill.operators.scaling import spread
 from reachmill.operators.snapshots import feature_columns, with_user_id
-from reachmill.scratch import checkpoint
 from reachmill.sources.delimited import QUOTING, csv_reader, csv_writer
 
 PARQUET_ENDINGS = ("parquet", "parq")
@@ -67,33 +66,37 @@ def write_snapshots(snapshots: DataFrame, path: str) -> None:
         writer.partitionBy(*keys).csv(path, header=True, compression="gzip")
 
 
+def _first_line(spark: SparkSession, path: str) -> tuple[str, list[str]]:
+    """A shard's header with any carriage return that ends it, and the columns that the subfolders carry."""
+    lines = spark.read.text(path, lineSep="\n")
+    first = lines.first()
+    return first.value if first else "", lines.columns[1:]
+
+
+def _parse_shards(spark: SparkSession, path: str, columns: Sequence[str], header: str) -> DataFrame:
+    """The one parser of snapshot text. It counts the fields of every record, whichever columns are used."""
+    reader = csv_reader(spark, _schema(columns)).options(multiLine=True, columnPruning=False)
+    return reader.csv(path, header=True, mode="FAILFAST", lineSep="\r\n" if header.endswith("\r") else "\n")
+
+
 def read_shards(
     spark: SparkSession, path: str, columns: Sequence[str] = SHARD_COLUMNS, row_limit: int | None = None
 ) -> DataFrame:
     """Read a CSV file, a pattern of shards or a folder, with `columns` as the declared schema.
 
-    A shard whose header differs, or that holds a value of the wrong type, fails the read. The columns
-    may include the snapshot key if the subfolders carry it.
+    A header that differs, a record with too few or too many fields, or a used value of the wrong type fails
+    the read. Quoted fields may hold line breaks, so each shard is parsed by one task. The columns may include
+    the snapshot key if the subfolders carry it.
     """
-    rows = csv_reader(spark, _schema(columns)).csv(path, header=True, mode="FAILFAST")
+    rows = _parse_shards(spark, path, columns, _first_line(spark, path)[0])
     return rows if row_limit is None else rows.limit(row_limit)
 
 
-def _read_csv(lines: DataFrame, path: str, row_limit: int | None) -> DataFrame:
-    """CSV whose columns are declared by its own header and subfolders.
-
-    A gzip file cannot be split. If there are too few of them, they are only decompressed where they are
-    read; all cores parse the lines, and the result is kept so that this happens once.
-    """
-    header = lines.first()
-    if header is None:
-        return read_shards(lines.sparkSession, path)
-    columns, folder_columns = next(csv.reader([header.value])), lines.columns[1:]
-    if row_limit is not None or not has_few_splits(lines):
-        return read_shards(lines.sparkSession, path, [*columns, *folder_columns])
-    parsed = F.from_csv("value", _schema(columns), {**QUOTING, "mode": "FAILFAST"}).alias("row")
-    rows = spread(lines.where(~F.col("value").isin(header.value, ""))).select(parsed, *folder_columns)
-    return checkpoint(rows.select("row.*", *folder_columns))
+def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """`read_shards` with the columns that the header and subfolders declare, dealt to all cores."""
+    header, folder_columns = _first_line(spark, path)
+    columns = next(csv.reader([header])) or SHARD_COLUMNS
+    return spread(_parse_shards(spark, path, [*columns, *folder_columns], header))
 
 
 def read_snapshot(spark: SparkSession, path: str, keys: Sequence[str] = (), row_limit: int | None = None) -> DataFrame:
@@ -102,9 +105,8 @@ def read_snapshot(spark: SparkSession, path: str, keys: Sequence[str] = (), row_
     The columns are `user_id`, those of the snapshot key named in `keys`, the labels and the features.
     Labels that the files lack are null.
     """
-    files = spark.read.text(path)
-    stored = spark.read.parquet(path) if _is_parquet(path) and files.inputFiles() else _read_csv(files, path, row_limit)
-    rows = with_user_id(stored)
+    is_parquet = _is_parquet(path) and spark.read.text(path).inputFiles()
+    rows = with_user_id(spark.read.parquet(path) if is_parquet else _read_csv(spark, path))
     present = set(rows.columns)
     conformed = rows.selectExpr(
         "coalesce(string(user_id), '') as user_id",
