@@ -1,22 +1,21 @@
 """Audience files: gzip text with one `browser_id category_id` line per entry and no header."""
 
 import logging
-import re
 from collections.abc import Collection, Sequence
 from datetime import date, datetime
+from functools import reduce
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reachmill.functions.text import strip_extension
+from reachmill.functions.text import matches, strip_extension
 from reachmill.operators.scaling import broadcast_if_small, local_table, spread
+from reachmill.operators.staged_files import line_fields
 from reachmill.scratch import checkpoint
 from reachmill.sources import storage
-from reachmill.sources.delimited import csv_reader, csv_writer
-from reachmill.sources.subfolders import list_subfolders, restore_names
+from reachmill.sources.subfolders import list_subfolders, restore_names, writer_by
 from reachmill.sources.versioned import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -24,46 +23,60 @@ log = logging.getLogger(__name__)
 # The only line of a file that cannot be decompressed. It is not a valid line, so the file is rejected.
 UNREADABLE = "<unreadable>"
 
+# Where an audience's folder keeps the rows that no line can hold. Readers of the shards skip such names.
+SET_ASIDE = "_set_aside/rows"
+
 
 def write_audience(audience: DataFrame, path: str, by: Sequence[str] = (), single_file: bool = False) -> None:
     """Write gzip shards to a new folder, in one subfolder per value of the `by` columns.
 
-    `single_file` is for consumers that cannot read shards; it passes every line through one task.
+    Ids are written verbatim, as the format has no quoting. One that is empty or holds a space or line break would
+    spoil its file, so such rows are logged and kept as Parquet in `SET_ASIDE`. `single_file` is for consumers
+    that cannot read shards; it passes every line through one task.
     """
     rows = audience.select(*by, "browser_id", "category_id")
-    csv_writer(rows.repartition(1) if single_file else rows, by).csv(path, sep=" ", compression="gzip")
+    if single_file:
+        rows = rows.repartition(1)
+    fits, misfits = matches(F.col("browser_id"), r"[^ \r\n]+").eqNullSafe(True), Observation()
+    lines = rows.observe(misfits, F.count_if(~fits).alias("rows")).where(fits)
+    writer_by(lines.select(*by, F.concat_ws(" ", "browser_id", "category_id")), by).text(path, compression="gzip")
+    if count := misfits.get["rows"]:
+        log.warning("%d rows of %s have an id that cannot be published; see %s", count, path, SET_ASIDE)
+        rows.where(~fits).write.parquet(f"{path}/{SET_ASIDE}")
 
 
 def read_audience(spark: SparkSession, path: str, **by: str) -> DataFrame:
-    """Read a folder from `write_audience`; the keywords give the type of each of its `by` columns."""
-    schema = ", ".join([*(f"{name} {kind}" for name, kind in by.items()), "browser_id string, category_id int"])
-    rows = csv_reader(spark, schema, own_output=True).csv(path, sep=" ")
-    return restore_names(rows, list(by)).select(*by, "browser_id", "category_id")
+    """All rows given to `write_audience`, those set aside too; the keywords give the types of its `by` columns."""
+    schema = ", ".join(["line_text string", *(f"{name} {kind}" for name, kind in by.items())])
+    rows = restore_names(spark.read.schema(schema).text(path), list(by)).select(*by, *line_fields())
+    if storage.exists(spark, f"{path}/{SET_ASIDE}"):
+        return rows.unionByName(spark.read.parquet(f"{path}/{SET_ASIDE}"))
+    return rows
 
 
-def _decompress(spark: SparkSession, uris: dict[str, str]) -> tuple[DataFrame, set[str]]:
-    """The `(uri, position, line_text)` of the files that can be read to their end, and the other files' URIs.
+def _decompress(spark: SparkSession, paths: Sequence[str]) -> tuple[list[DataFrame], list[str]]:
+    """Stored `(uri, position, line_text)` of the files that can be read to their end, and the other files' paths.
 
-    Spark's own tolerance of corrupt files would keep the lines before the damage, so each damaged file
-    is identified from the failure it causes and left out of the next attempt.
+    Spark's own tolerance of corrupt files would keep the lines before the damage. A set of files that fails is
+    halved instead, and each half that can be read is kept and not read again.
     """
-    damaged: set[str] = set()
-    while paths := [storage.escape_glob(path) for uri, path in uris.items() if uri not in damaged]:
-        lines = spark.read.text(paths).select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
-        try:
-            return checkpoint(spread(lines)), damaged
-        except Py4JJavaError as failure:
-            named = re.search(r"\[FAILED_READ_FILE\S*\] Encountered error while reading file (\S+)\.", str(failure))
-            uri = named and storage.qualified_uri(spark, unquote(named[1]))
-            if uri not in uris or uri in damaged:
-                raise
-            log.warning("cannot read audience file %s", uris[uri])
-            damaged.add(uri)
-    return local_table(spark, [], "uri string, position bigint, line_text string"), damaged
+    if not paths:
+        return [], []
+    lines = spark.read.text(list(map(storage.escape_glob, paths))).select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
+    )
+    try:
+        return [checkpoint(spread(lines))], []
+    except Py4JJavaError as failure:
+        if "FAILED_READ_FILE" not in str(failure):
+            raise
+    if len(paths) == 1:
+        log.warning("cannot read audience file %s", paths[0])
+        return [], list(paths)
+    (first, first_damaged), (second, second_damaged) = _decompress(spark, paths[::2]), _decompress(spark, paths[1::2])
+    return first + second, first_damaged + second_damaged
 
 
 def read_file_lines(spark: SparkSession, paths: Collection[str]) -> DataFrame:
@@ -73,12 +86,13 @@ def read_file_lines(spark: SparkSession, paths: Collection[str]) -> DataFrame:
     and a missing one no rows.
     """
     uris = {storage.qualified_uri(spark, path): path for path in paths if storage.exists(spark, path)}
-    lines, damaged = _decompress(spark, uris)
+    parts, damaged = _decompress(spark, list(uris.values()))
+    lines = reduce(DataFrame.union, parts, local_table(spark, [], "uri string, position bigint, line_text string"))
     files = local_table(spark, uris.items(), "uri string, path string")
     starts = files.join(lines.groupBy("uri").agg(F.min("position").alias("start")), "uri", "left")
     starts = broadcast_if_small(starts)
     line_no = (F.col("position") - F.col("start") + 1).alias("line_no")
-    placeholder = F.when(F.col("uri").isin(*damaged), UNREADABLE).alias("line_text")
+    placeholder = F.when(F.col("path").isin(*damaged), UNREADABLE).alias("line_text")
     without_lines = starts.where(F.col("start").isNull()).select("path", F.lit(1).alias("line_no"), placeholder)
     return lines.join(starts, "uri").select("path", line_no, "line_text").unionByName(without_lines)
 
