@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.functions.text import CATEGORY_PATTERN, is_filled, matches, strip_extension
-from reachmill.operators.scaling import broadcast_if_small, pin_if_small
+from reachmill.operators.scaling import bounded_rows, broadcast_if_small, pin_if_small
 
 FILE_KEY = ("campaign", "file_date")
 
@@ -97,8 +97,11 @@ def newest_files(settings: DataFrame, lines: DataFrame, run_date: date) -> DataF
 
 
 def _lines_of(files: DataFrame, lines: DataFrame, how: str) -> DataFrame:
-    by_folder = lines.withColumnRenamed("campaign", "folder")
-    return by_folder.join(broadcast_if_small(files), ["folder", "file_date"], how)
+    """The lines of the chosen files. Naming their folders and dates outright lets the scan skip all others."""
+    chosen = [file for file in bounded_rows(files) if file.file_date]
+    folders, dates = sorted({file.folder for file in chosen}), sorted({file.file_date for file in chosen})
+    pruned = lines.where(F.col("campaign").isin(folders) & F.col("file_date").isin(dates))
+    return pruned.withColumnRenamed("campaign", "folder").join(broadcast_if_small(files), ["folder", "file_date"], how)
 
 
 def current_files(settings: DataFrame, lines: DataFrame, run_date: date) -> DataFrame:
@@ -117,7 +120,7 @@ def current_files(settings: DataFrame, lines: DataFrame, run_date: date) -> Data
 
 def file_audiences(files: DataFrame, lines: DataFrame) -> DataFrame:
     """`(campaign, audience_date, browser_id, category_id)` from the usable ones among `current_files`."""
-    usable = files.where(F.col("verdict") == "ok").select("campaign", "folder", "file_date")
+    usable = pin_if_small(files.where(F.col("verdict") == "ok").select("campaign", "folder", "file_date"))
     rows = _lines_of(usable, lines, "inner").where(has_browser_id())
     return rows.select("campaign", F.col("file_date").alias("audience_date"), *line_fields())
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reachmill.functions.text import is_filled, site_of
 from reachmill.operators.scaling import lookup
+from reachmill.scratch import checkpoint
 
 
 def site_traffic(clicks: DataFrame) -> DataFrame:
@@ -50,13 +51,13 @@ def top_sites(audience: DataFrame, clicks: DataFrame, places: int) -> DataFrame:
 
     Spark applies the limit in every task before it gathers a category, so only `places` rows per task move.
     """
-    visits = (
-        clicks.where(is_filled(F.col("hostname")))
+    visits = checkpoint(
+        clicks.where(is_filled(F.col("hostname")) & F.col("browser_id").isNotNull())
         .groupBy("browser_id", site_of(F.col("hostname")).alias("site"))
         .agg(F.count("*").alias("clicks"))
     )
     sites = (
-        lookup(visits, _members(audience), "browser_id", source=clicks)
+        lookup(visits, _members(audience), "browser_id", salt_by=["site"])
         .groupBy("category_id", "site")
         .agg(F.count("*").alias("browser_count"), F.sum("clicks").alias("click_count"))
     )
