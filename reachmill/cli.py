@@ -323,14 +323,22 @@ def run_export_ids(spark: SparkSession, args: Namespace) -> None:
     print(workspace.output("listed_users").path())
 
 
-@command("hash-ids", *INPUTS, OUTPUT, day_option("--since", "take only the clicks logged from this date on"))
+@command(
+    "hash-ids",
+    *INPUTS,
+    OUTPUT,
+    day_option("--since", "take only the clicks logged from this date on"),
+    option("--save", "also write the whole table, one row per browser, to this new Parquet folder"),
+)
 def run_hash_ids(spark: SparkSession, args: Namespace) -> None:
     """Create or update the table from raw to hashed id."""
     workspace, clicks = Workspace(spark, args.output), _inputs(spark, args)["click_log"]
     if args.since:
         clicks = clicks.where(F.col("logged_at") >= F.lit(args.since).cast("timestamp_ntz"))
-    identity.update_hashed_ids(clicks, workspace)
-    print(workspace.output("hashed_ids").path())
+    table = identity.update_hashed_ids(clicks, workspace)
+    if args.save:
+        table.write.parquet(args.save)
+    print(*workspace.output("hashed_ids").paths(), sep="\n")
 
 
 @command(

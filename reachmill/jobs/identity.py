@@ -23,13 +23,12 @@ def export_listed_users(
 
 
 def hashed_id_table(workspace: Workspace) -> KeyedTable:
-    """The stored table of all browsers seen. Each load rewrites it, so it is always one plain folder."""
+    """The stored table of all browsers seen. A load writes only the browsers of its own clicks."""
     return KeyedTable(
         workspace.spark,
         workspace.path("hashed_ids"),
         "browser_id string, user_id string, first_seen date, last_seen date",
         combine=lambda rows: combine_sightings(rows, ["browser_id", "user_id"]),
-        max_pending=0,
     )
 
 

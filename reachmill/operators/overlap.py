@@ -1,20 +1,22 @@
 """Exact comparisons between audiences."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.functions.measures import percent
 from reachmill.operators.identity import user_browsers
 from reachmill.operators.labels import attach_labels
-from reachmill.operators.scaling import pin_if_small
+from reachmill.operators.scaling import bounded_rows, pin_if_small
 from reachmill.operators.scores import class_probabilities, with_predicted_class
 
 
 def category_pairs(categories: DataFrame) -> DataFrame:
-    """The cells of a category-by-category report, from a table with one row per `category_id`."""
-    others = categories.select(F.collect_list("category_id")).scalar()
-    rows = categories.select(F.col("category_id").alias("first_category"), others.alias("others"))
-    pairs = rows.select("first_category", F.explode("others").alias("second_category"))
+    """The cells of a category-by-category report, from a control table with one row per `category_id`."""
+    ids = json.dumps([row.category_id for row in bounded_rows(categories)])
+    others = F.explode(F.from_json(F.lit(ids), "array<int>")).alias("second_category")
+    pairs = categories.select(F.col("category_id").alias("first_category"), others)
     return pairs.where(F.col("first_category") != F.col("second_category"))
 
 

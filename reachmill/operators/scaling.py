@@ -41,13 +41,10 @@ def bounded_rows(control: DataFrame, max_rows: int = MAX_CONTROL_ROWS) -> list[R
 
 def pin_if_small(control: DataFrame, max_rows: int = MAX_CONTROL_ROWS) -> DataFrame:
     """Evaluate a control table once and keep it as a literal; an oversized one is returned as it is."""
-    head = control.limit(max_rows + 1).collect()
-    if len(head) > max_rows:
+    head = control.limit(max_rows + 1).toArrow()
+    if len(head) > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
         return control
-    table = pa.Table.from_pylist([row.asDict(recursive=True) for row in head], to_arrow_schema(control.schema))
-    if table.nbytes > MAX_BROADCAST_BYTES:
-        return control
-    return control.sparkSession.createDataFrame(table, control.schema)
+    return control.sparkSession.createDataFrame(head, control.schema)
 
 
 def broadcast_if_small(control: DataFrame, max_rows: int = MAX_CONTROL_ROWS) -> DataFrame:
@@ -56,6 +53,16 @@ def broadcast_if_small(control: DataFrame, max_rows: int = MAX_CONTROL_ROWS) ->
     return control if pinned is control else F.broadcast(pinned)
 
 
+def narrow(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The part of a large table that a batch can join on a key, so that the rest is never shuffled.
+
+    A batch with too many keys to broadcast gets the whole table.
+    """
+    keys = batch.select(key).distinct()
+    pinned = pin_if_small(keys)
+    return table if pinned is keys else table.join(F.broadcast(pinned), key, "left_semi")
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Keep a few columns made from a wide snapshot out of broadcasts.
 

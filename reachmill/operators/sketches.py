@@ -4,16 +4,17 @@ A sketch with `2 ** size_bits` entries takes 8 bytes per entry whatever the audi
 up to that many browsers, and has a relative standard error of `2 ** (-size_bits / 2)` beyond.
 """
 
+import math
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachmill.operators.overlap import category_pairs
 from reachmill.operators.staged_files import FILE_KEY, has_browser_id, is_bad_line, line_fields
 
 SKETCH_SCHEMA = "category_id int, line_count bigint, sketch binary"
 SIZE_BITS = 14
+CATEGORIES_PER_BLOCK = 64
 
 # The `category_id` of a row that stands for several categories together.
 COMBINED = -1
@@ -54,11 +55,24 @@ def estimate_reach(sketches: DataFrame) -> DataFrame:
 
 
 def estimate_overlaps(sketches: DataFrame, size_bits: int = SIZE_BITS) -> DataFrame:
-    """The estimated `union_size` and `shared_size` of every two categories, the lower id first."""
-    cells = category_pairs(sketches).where(F.col("first_category") < F.col("second_category"))
-    for side in ("first", "second"):
-        named = sketches.select(F.col("category_id").alias(f"{side}_category"), F.col("sketch").alias(side))
-        cells = cells.join(named, f"{side}_category")
+    """The estimated `union_size` and `shared_size` of every two categories, the lower id first.
+
+    Categories are dealt into blocks and a task compares two blocks, so a sketch moves once per block.
+    """
+    blocks = math.ceil(max(sketches.count(), 1) / CATEGORIES_PER_BLOCK)
+    block, other = F.pmod(F.hash("category_id"), F.lit(blocks)), F.col("other")
+    member = F.struct("category_id", block.alias("block"), "sketch")
+    tiles = (
+        sketches.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        .groupBy(F.least(block, other).alias("low"), F.greatest(block, other).alias("high"))
+        .agg(F.collect_list(member).alias("members"))
+    )
+    cells = (
+        tiles.select("*", F.inline("members").alias("first_category", "first_block", "first"))
+        .select("*", F.inline("members").alias("second_category", "second_block", "second"))
+        .where(F.col("first_category") < F.col("second_category"))
+        .where((F.col("low") == F.col("high")) | (F.col("first_block") != F.col("second_block")))
+    )
     union_size = F.theta_sketch_estimate(F.theta_union("first", "second", size_bits))
     shared_size = F.theta_sketch_estimate(F.theta_intersection("first", "second"))
     return cells.select(

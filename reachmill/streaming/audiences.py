@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reachmill.functions.probabilities import decide
 from reachmill.models.ensemble import Ensemble, score_binary
 from reachmill.operators.audiences import build_audiences
-from reachmill.operators.scaling import bounded_rows, broadcast_if_small, pin_if_small
+from reachmill.operators.scaling import bounded_rows, broadcast_if_small, narrow, pin_if_small
 from reachmill.operators.scores import with_fold_mean
 from reachmill.operators.snapshots import POPULATION, select_snapshot
 from reachmill.operators.staged_files import (
@@ -46,7 +46,8 @@ class PopulationScores(IncrementalJob):
         return scores.withColumns({"threshold": threshold, "decision": decide(F.col("p"), threshold)})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append_new(batch, self.key, self.table.read(self.table.parts_of(batch)))
+        scored = narrow(self.table.read(self.table.parts_of(batch)), batch, "user_id")
+        self.table.append_new(batch, self.key, scored)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -72,7 +73,8 @@ class GrowingAudiences(IncrementalJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self.table.has_batch(batch_id):
-            self.table.write(build_audiences(batch, self.cutoffs, self.identity_map), batch_id=batch_id)
+            identities = narrow(self.identity_map, batch, "user_id")
+            self.table.write(build_audiences(batch, self.cutoffs, identities), batch_id=batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()

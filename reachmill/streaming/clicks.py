@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reachmill.defaults import SNAPSHOT_LAG_DAYS
 from reachmill.functions.text import is_filled
 from reachmill.operators.identity import combine_sightings, listed_sightings
-from reachmill.operators.scaling import bounded_rows
+from reachmill.operators.scaling import bounded_rows, narrow
 from reachmill.sources.stored_tables import KeyedTable, StoredTable
 from reachmill.sources.versioned import WHOLE
 from reachmill.streaming.feeds import IncrementalJob
@@ -15,6 +15,8 @@ from reachmill.streaming.feeds import IncrementalJob
 class ListedUserActivity(IncrementalJob):
     """When and how often each browser on the id lists was seen."""
 
+    rereads_batch = True
+
     def __init__(self, spark: SparkSession, root: str, uid_lists: DataFrame) -> None:
         super().__init__(spark, root)
         self.uid_lists = uid_lists
@@ -29,7 +31,7 @@ class ListedUserActivity(IncrementalJob):
         return stream.select("browser_id", "event_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(listed_sightings(self.uid_lists, batch), batch_id)
+        self.table.upsert(listed_sightings(narrow(self.uid_lists, batch, "browser_id"), batch), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -38,8 +40,8 @@ class ListedUserActivity(IncrementalJob):
 class DailyActiveBrowsers(IncrementalJob):
     """Each day's distinct clicks and browsers, and the clicks that came too late for the daily run.
 
-    Two tables remember, by day, the clicks and the browsers already counted. A batch adds what they lack
-    and corrects the totals of the days it touches; other days are not read.
+    Two tables remember, by day, the clicks and the browsers already counted, and by which batch. A batch adds
+    what they lack, and then adds the counts of just those rows to the totals. Other days are not read.
     """
 
     rereads_batch = True
@@ -48,8 +50,9 @@ class DailyActiveBrowsers(IncrementalJob):
         super().__init__(spark, root)
         fingerprint = "logged_at timestamp_ntz, event_date date, hash_1 bigint, hash_2 bigint"
         totals = "event_date date, click_count bigint, browser_count bigint, late_count bigint"
-        self.clicks = StoredTable(spark, f"{self.root}/clicks", fingerprint, "event_date")
-        self.browsers = StoredTable(spark, f"{self.root}/browsers", "browser_id string, event_date date", "event_date")
+        visit = "browser_id string, event_date date"
+        self.clicks = StoredTable(spark, f"{self.root}/clicks", f"{fingerprint}, batch_id bigint", "event_date")
+        self.browsers = StoredTable(spark, f"{self.root}/browsers", f"{visit}, batch_id bigint", "event_date")
         self.days = StoredTable(spark, f"{self.root}/days", totals)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -61,24 +64,28 @@ class DailyActiveBrowsers(IncrementalJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spans = bounded_rows(batch.groupBy("event_date").agg(F.min("logged_at"), F.max("logged_at")))
-        if not spans:
+        if not spans or self.days.has_batch(batch_id):
             return
         days = [day.isoformat() for day, _, _ in spans]
 
         # A repeat has the same arrival time as its original, so only this stretch of the past can hold one.
         edges = min(first for _, first, _ in spans), max(last for _, _, last in spans)
         overlaps = F.col("logged_at").between(*(F.lit(str(edge)).cast("timestamp_ntz") for edge in edges))
-        self.clicks.append_new(batch, self.clicks.schema.names, self.clicks.read(days).where(overlaps))
-        self.browsers.append_new(batch, self.browsers.schema.names, self.browsers.read(days))
+        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self.clicks.append_new(stamped, self.clicks.schema.names[:-1], self.clicks.read(days).where(overlaps))
+        seen = narrow(self.browsers.read(days), batch, "browser_id")
+        self.browsers.append_new(stamped, self.browsers.schema.names[:-1], seen)
 
-        untouched = self.days.read().where(~F.col("event_date").isin([day for day, _, _ in spans]))
-        self.days.write(untouched.unionByName(self._totals(days)), replacing=[WHOLE])
+        counts = self.days.read().unionByName(self._counts_of(batch_id, days))
+        totals = counts.groupBy("event_date").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+        self.days.write(totals, replacing=[WHOLE], batch_id=batch_id)
 
-    def _totals(self, days: list[str]) -> DataFrame:
+    def _counts_of(self, batch_id: int, days: list[str]) -> DataFrame:
+        """A row for each click and browser that a batch added. Parquet statistics skip the other batches' files."""
         is_late = F.datediff(F.col("logged_at").cast("date"), "event_date") >= SNAPSHOT_LAG_DAYS
-        counts = F.count("*").alias("click_count"), F.count_if(is_late).alias("late_count")
-        browsers = self.browsers.read(days).groupBy("event_date").agg(F.count("*").alias("browser_count"))
-        return self.clicks.read(days).groupBy("event_date").agg(*counts).join(browsers, "event_date")
+        clicks, browsers = (one.read(days).where(F.col("batch_id") == batch_id) for one in (self.clicks, self.browsers))
+        added = clicks.select("event_date", F.lit(1), F.lit(0), is_late.cast("int"))
+        return added.union(browsers.select("event_date", F.lit(0), F.lit(1), F.lit(0))).toDF(*self.days.schema.names)
 
     def result(self) -> DataFrame:
         return self.days.read()
