@@ -1,13 +1,14 @@
 """The command line: one subcommand per job. `python -m reachmill --help` lists them."""
 
 import argparse
+import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.defaults import BALANCED_THRESHOLD
@@ -21,8 +22,8 @@ from reachmill.models.boosting import TreeSettings
 from reachmill.models.ensemble import Ensemble
 from reachmill.models.registry import ModelRegistry
 from reachmill.models.training import Recipe, TrainingSet
-from reachmill.operators.scaling import MAX_CONTROL_ROWS
 from reachmill.plans.catalog import all_plans
+from reachmill.scratch import temporary_checkpoints
 from reachmill.session import build_session
 from reachmill.sources.inputs import Inputs
 from reachmill.sources.label_files import read_supplied_labels
@@ -131,6 +132,13 @@ def _run_day(run: daily.DailyRun, args: Namespace) -> Publication:
     return run.from_scores() if args.from_scores else run.from_features(_trees(args), _tuned(run.workspace, args))
 
 
+def _print_all(rows: DataFrame) -> None:
+    """Every row as a tab-separated line, fetched one partition at a time."""
+    print(*rows.columns, sep="\t")
+    for row in rows.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def _announce(publication: Publication) -> None:
     if publication.path is None:
         raise NoUsableAudience(f"nothing to publish on {publication.run_date}; the previous publication stays")
@@ -382,8 +390,7 @@ def run_status(spark: SparkSession, args: Namespace) -> None:
     if args.clear:
         status_log.clear()
     else:
-        records = status_log.read(args.date).drop("config").orderBy(F.desc("run_date"), "campaign")
-        records.show(MAX_CONTROL_ROWS, truncate=False)
+        _print_all(status_log.read(args.date).drop("config").orderBy(F.desc("run_date"), "campaign"))
 
 
 @command("report", OUTPUT, option("name", "the report to show (default: list the names)", nargs="?"))
@@ -391,7 +398,7 @@ def run_report(spark: SparkSession, args: Namespace) -> None:
     """List the reports that the jobs wrote, or show one."""
     reports = Workspace(spark, args.output).reports
     if args.name:
-        reports.read(args.name).show(MAX_CONTROL_ROWS, truncate=False)
+        _print_all(reports.read(args.name))
     else:
         print(*reports.names(), sep="\n")
 
@@ -413,11 +420,17 @@ def run_paths(spark: SparkSession, args: Namespace) -> None:
     "plan",
     option("name", "one of: %(choices)s", choices=list(all_plans()), metavar="NAME"),
     INPUTS[0],
+    day_option("--date", "run date, for a query that has one"),
+    option("--output", "output folder, for a query that writes (default: a new folder in the shared one)"),
     option("--save", "write the result to this new Parquet folder (default: show its first rows)"),
 )
 def run_plan(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query with its default parameters."""
-    result = all_plans()[args.name](spark, args.input)
+    """Run a named query."""
+    plan = all_plans()[args.name]
+    given = {name: value for name, value in (("run_date", args.date), ("output_dir", args.output)) if value}
+    if unknown := sorted(set(given) - set(inspect.signature(plan).parameters)):
+        raise ReachmillError(f"{args.name} takes no {' and no '.join(unknown)}")
+    result = plan(spark, args.input, **given)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -441,8 +454,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("reachmill").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        args.handler(SparkSession.getActiveSession() or build_session(), args)
+        with temporary_checkpoints(spark):
+            args.handler(spark, args)
     except ReachmillError as failure:
         log.error("%s", failure)
         return 1

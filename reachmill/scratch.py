@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _setup_lock = threading.RLock()
 
+# For each open `temporary_checkpoints` block, the folders that `checkpoint` has made during it.
+_open_blocks: list[list[str]] = []
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -42,4 +47,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     with _setup_lock:
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    if _open_blocks:
+        _open_blocks[-1].append(stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return stored
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove the checkpoints made during the block when it ends. Wrap a whole job: its DataFrames end with it."""
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), _open_blocks.pop()):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
