@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -11,10 +12,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reachmill.defaults import BALANCED_THRESHOLD
+from reachmill.defaults import BALANCED_THRESHOLD, POPULATION_SHARES
 from reachmill.errors import NoUsableAudience, ReachmillError
 from reachmill.functions.measures import METRICS
-from reachmill.jobs import daily, evaluation, files, identity, labelling, prediction, training
+from reachmill.jobs import daily, evaluation, files, identity, labelling, prediction, segments, training
 from reachmill.jobs.publishing import Publication
 from reachmill.jobs.workspace import Workspace
 from reachmill.models import tuning
@@ -287,6 +288,20 @@ def run_predict(spark: SparkSession, args: Namespace) -> None:
     print(output.path(str(args.category)))
 
 
+@command(
+    "release",
+    *INPUTS,
+    OUTPUT,
+    option("--shares", "JSON of each task's population shares by class", type=json.loads, default=POPULATION_SHARES),
+    option("--conversion", "factor on precision in the business value", type=float, default=1.0),
+)
+def run_release(spark: SparkSession, args: Namespace) -> None:
+    """Give every scored user their most valuable gender and age segment, and write each segment's browsers."""
+    inputs, workspace = _inputs(spark, args), Workspace(spark, args.output)
+    segments.release_segments(inputs["class_scores"], inputs["identity_map"], workspace, args.shares, args.conversion)
+    print(workspace.output("segments").path())
+
+
 @command(
     "merge",
     option("paths", "gzip audience files, or folders of them", nargs="+"),

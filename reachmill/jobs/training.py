@@ -41,6 +41,9 @@ log = logging.getLogger(__name__)
 
 _ONLY_CAMPAIGN = "the model"
 
+# A learning curve goes on for this many rounds after its best one.
+CURVE_PATIENCE = 300
+
 
 def has_labelled_snapshots(tables: Tables, snapshot_date: date) -> bool:
     """Whether a date has both the training and the testing snapshot, without which nothing is trained."""
@@ -66,7 +69,7 @@ def train_campaigns(
     training, testing = tables.snapshot(run_date, TRAINING), tables.snapshot(run_date, TESTING)
     if not has_labelled_snapshots(tables, run_date):
         log.info("no training on %s: a labelled snapshot is missing", run_date)
-        return TrainingResult({}, {}, local_table(spark, [], OUT_OF_FOLD_SCHEMA))
+        return TrainingResult({}, {}, local_table(spark, [], OUT_OF_FOLD_SCHEMA), {})
 
     campaigns = bounded_rows(active_models(settings).select("campaign", "metric", model_problem().alias("problem")))
     errors = {row.campaign: f"unusable setting: {row.problem}" for row in campaigns if row.problem}
@@ -91,7 +94,41 @@ def train_campaigns(
         holdout = holdout_scores(testing, labels, ensembles).withColumn("sample", F.lit(TESTING))
         report = decision_report(out_of_fold.unionByName(holdout), ensembles)
         workspace.reports.write(f"training_quality/{run_date}", report)
-    return TrainingResult(ensembles, errors, trained.out_of_fold.where(F.col("campaign").isin(*ensembles)))
+    return TrainingResult(ensembles, errors, trained.out_of_fold.where(F.col("campaign").isin(*saved)), trained.fits)
+
+
+def learning_curves(
+    snapshot: DataFrame,
+    labels: DataFrame,
+    workspace: Workspace,
+    campaign: str,
+    version_date: date,
+    trees: TreeSettings = TreeSettings(),
+    patience: int = CURVE_PATIENCE,
+) -> DataFrame:
+    """Train and save a binary ensemble with long patience, and return each fold's unweighted loss by round.
+
+    The campaign's best trial on the leaderboard, if it has one, sets the trees. `saved_loss` is measured
+    afresh with the models as they were loaded back, and so shows that each was saved as of its best round.
+    """
+    trees = tuned_settings(workspace.leaderboard.read(), trees).get(campaign, trees)
+    recipe = Recipe(trees=replace(trees, patience=patience, min_gain=0.0), weigh_held_out=False)
+    examples = TrainingSet.for_campaign(snapshot, labels, campaign)
+    trained = train_binary(examples, {campaign: recipe}, isolate=False)
+    if trained.errors:
+        raise NothingToTrain(trained.errors[campaign])
+    workspace.models.save(campaign, version_date, trained.ensembles[campaign])
+
+    scores = examples.out_of_fold({campaign: workspace.models.load(campaign, version_date).members[1]})
+    loss = -F.log(F.when(F.col("label") == 1, F.col("p")).otherwise(1 - F.col("p")))
+    saved = scores.groupBy("fold").agg(F.count("*").alias("held_out_users"), F.avg(loss).alias("saved_loss"))
+    rounds = [
+        (fold, number, loss, number == fit.best_round)
+        for (_, fold), fit in trained.fits.items()
+        for number, loss in enumerate(fit.losses, start=1)
+    ]
+    schema = "fold int, round_no int, log_loss double, is_best boolean"
+    return local_table(workspace.spark, rounds, schema).join(saved, "fold")
 
 
 class TrainedModel(NamedTuple):

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reachmill.defaults import SEED
 
-# MLlib cannot continue a fit. One that runs out of trees before its patience does is repeated with more.
+# MLlib cannot continue a fit. One that runs out of trees before its patience does is repeated with twice as many.
 FIRST_ATTEMPT_TREES = 16
-ATTEMPT_GROWTH = 3
 
 
 @dataclass(frozen=True)
@@ -25,8 +24,8 @@ class TreeSettings:
     learning_rate: float = 0.3
     num_leaves: int = 8
     min_data_in_leaf: int = 20
-    patience: int = 5
-    min_gain: float = 0.003
+    patience: int = 4
+    min_gain: float = 0.005
     max_trees: int = 200_000
     feature_fraction: float = 0.3
     row_fraction: float = 1.0
@@ -50,6 +49,7 @@ class Fit(NamedTuple):
     """A model as of its best round, and the held-out log loss after each round up to the end of its fit."""
 
     model: GBTClassificationModel
+    best_round: int
     losses: list[float]
 
 
@@ -69,19 +69,21 @@ def fit_trees(learning: DataFrame, held_out: DataFrame, settings: TreeSettings,
         maxBins=settings.max_bins,
         seed=seed,
     ).setRawPredictionCol("")
-    trees = max(FIRST_ATTEMPT_TREES, settings.patience * 5 // 4, round(0.5 / settings.learning_rate))
+    trees = settings.patience * 6 // 5 + max(FIRST_ATTEMPT_TREES, round(0.4 / settings.learning_rate))
     while True:
         model = classifier.setMaxIter(min(trees, settings.max_trees)).fit(learning)
         losses = [deviance / 2 for deviance in model.evaluateEachIteration(held_out)]
         if end := settings.last_round(losses):
-            return Fit(_first_trees(model, losses.index(min(losses[:end])) + 1), losses[:end])
-        trees *= ATTEMPT_GROWTH
+            best_round = losses.index(min(losses[:end])) + 1
+            return Fit(_first_trees(model, best_round), best_round, losses[:end])
+        trees *= 2
 
 
 def _first_trees(model: GBTClassificationModel, count: int) -> GBTClassificationModel:
     """The model as it was after `count` rounds. PySpark does not expose the constructor that this needs."""
-    whole = model._java_obj
-    copy_of = getattr(SparkSession.active()._jvm, "java.util.Arrays").copyOf
-    trees, weights = copy_of(whole.trees(), count), copy_of(whole.treeWeights(), count)
+    whole, jvm = model._java_obj, SparkSession.active()._jvm
+    tree_class = getattr(jvm, "org.apache.spark.ml.regression.DecisionTreeRegressionModel")
+    trees = model._new_java_array(list(islice(whole.trees(), count)), tree_class)
+    weights = model._new_java_array(model.treeWeights[:count], jvm.double)
     first = model._new_java_obj(whole.getClass().getName(), model.uid, trees, weights, model.numFeatures, 2)
     return model._copyValues(GBTClassificationModel(whole.copyValues(first, model._empty_java_param_map())))

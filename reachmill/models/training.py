@@ -158,19 +158,21 @@ def _by_user(folds: DataFrame, campaigns: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Recipe:
-    """How one campaign is trained: the metric that picks its threshold, and its trees."""
+    """How a campaign is trained: the metric that picks its threshold, its trees, and how held-out users count."""
 
     metric: str = "f1_score"
     trees: TreeSettings = TreeSettings()
+    weigh_held_out: bool = True
 
 
 @dataclass(frozen=True)
 class TrainingResult:
-    """The trained campaigns' ensembles and out-of-fold scores, and why each of the others failed."""
+    """The trained campaigns' ensembles, out-of-fold scores and fits by fold, and why each of the others failed."""
 
     ensembles: Mapping[str, Ensemble]
     errors: Mapping[str, str]
     out_of_fold: DataFrame
+    fits: Mapping[tuple[str, int], Fit]
 
 
 def train_binary(examples: TrainingSet, recipes: Mapping[str, Recipe], isolate: bool = True) -> TrainingResult:
@@ -179,16 +181,17 @@ def train_binary(examples: TrainingSet, recipes: Mapping[str, Recipe], isolate:
     With `isolate`, a fit that breaks off is listed among the errors and stops no other; without, it raises.
     """
 
-    def fit(key: tuple[str, int]) -> GBTClassificationModel:
-        return examples.fit(*key, recipes[key[0]].trees).model
+    def fit(key: tuple[str, int]) -> Fit:
+        recipe = recipes[key[0]]
+        return examples.fit(*key, recipe.trees, weigh_held_out=recipe.weigh_held_out)
 
     spark = examples.users.sparkSession
     errors = {campaign: TOO_FEW_USERS for campaign in recipes if not examples.can_fill_folds(campaign)}
-    fits = [(campaign, fold) for campaign in recipes if campaign not in errors for fold in range(FOLD_COUNT)]
-    models, failed_fits = try_each(spark, fit, fits) if isolate else (run_each(spark, fit, fits), {})
+    keys = [(campaign, fold) for campaign in recipes if campaign not in errors for fold in range(FOLD_COUNT)]
+    fits, failed_fits = try_each(spark, fit, keys) if isolate else (run_each(spark, fit, keys), {})
     errors |= {campaign: error for (campaign, _), error in failed_fits.items()}
     fold_models = {
-        campaign: [models[campaign, fold] for fold in range(FOLD_COUNT)]
+        campaign: [fits[campaign, fold].model for fold in range(FOLD_COUNT)]
         for campaign in recipes
         if campaign not in errors
     }
@@ -200,7 +203,7 @@ def train_binary(examples: TrainingSet, recipes: Mapping[str, Recipe], isolate:
                 log.warning("no threshold gives %s any %s; it will select everyone", choice.campaign, choice.metric)
             members = {1: fold_models[choice.campaign]}
             ensembles[choice.campaign] = Ensemble(examples.features, members, threshold=choice.threshold)
-    return TrainingResult(ensembles, errors, scores)
+    return TrainingResult(ensembles, errors, scores, fits)
 
 
 def train_multiclass(examples: TrainingSet, campaign: str, class_count: int, settings: TreeSettings) -> Ensemble:

@@ -26,16 +26,18 @@ DEFAULT_TRIALS = 200
 class SearchSpace:
     """The range of the learning rate, and the choices of leaves per tree and of leaf size.
 
-    Trees grow level by level, so only leaf limits that are different powers of two give different trees.
+    Trees grow level by level, so only leaf limits that are different powers of two give different trees. Rates
+    this small need more patience than the default to show a gain.
     """
 
     learning_rate: tuple[float, float] = (0.005, 0.01)
     num_leaves: tuple[int, ...] = (8, 16)
     min_data_in_leaf: tuple[int, ...] = (42, 52, 62, 72, 82)
+    patience: int = 7
 
     def propose(self, base: TreeSettings, trials: int, seed: int = SEED) -> list[TreeSettings]:
         """Candidates that take each list of choices in turn, at seeded rates. More extend the same list."""
-        draw = random.Random(seed)
+        draw, base = random.Random(seed), replace(base, patience=max(base.patience, self.patience))
         shapes = zip(range(trials), cycle(self.num_leaves), cycle(self.min_data_in_leaf))
         return [
             replace(base, learning_rate=draw.uniform(*self.learning_rate), num_leaves=leaves, min_data_in_leaf=size)
@@ -63,7 +65,8 @@ class Leaderboard:
 
 
 def tuned_settings(trials: DataFrame, base: TreeSettings) -> dict[str, TreeSettings]:
-    """For each campaign with a readable best trial, `base` with that trial's parameters."""
+    """For each campaign with a readable best trial, `base` with that trial's parameters and the search's patience."""
+    base = replace(base, patience=max(base.patience, SearchSpace.patience))
     return {
         row.campaign: replace(base, **{name: row[name] for name in UNTUNED_PARAMS})
         for row in bounded_rows(best_trials(trials))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reachmill.defaults import POPULATION_SHARES
 from reachmill.operators.grids import CLASS_GRID
-from reachmill.operators.scaling import bounded_rows, local_table
+from reachmill.operators.scaling import bounded_rows, broadcast_if_small, local_table
 from reachmill.operators.thresholds import class_curves
 from reachmill.scratch import checkpoint
 
@@ -25,7 +25,10 @@ MAX_ITERATIONS = 101
 SMOOTHING = 1e-6
 
 _THRESHOLDS = [pct / 100 for pct in CLASS_GRID.points]
-_RESULT_SCHEMA = "task string, cls int, threshold double, global_threshold double, total_value double, rounds int"
+_RESULT_SCHEMA = (
+    "task string, cls int, threshold double, global_threshold double, total_value double, rounds int, "
+    "value_curve array<double>"
+)
 
 
 @dataclass
@@ -51,7 +54,7 @@ class _Market:
         floor, point = 1 / len(self.values), self.global_point()
         total = float(self.values.sum(axis=0)[point])
         return [
-            (task, cls, max(floor, _THRESHOLDS[own]), _THRESHOLDS[point], total, iterations)
+            (task, cls, max(floor, _THRESHOLDS[own]), _THRESHOLDS[point], total, iterations, self.values[cls].tolist())
             for cls, own in enumerate(self.class_points())
         ]
 
@@ -111,9 +114,13 @@ def competing_thresholds(
     answered: DataFrame,
     shares: Mapping[str, Sequence[float]] = POPULATION_SHARES,
     max_iterations: int = MAX_ITERATIONS,
+    conversion: float = 1.0,
 ) -> DataFrame:
-    """Each class's settled threshold, with its task's global threshold, total value and iteration count."""
-    markets = _opening_markets(class_curves(answered, shares))
+    """Each class's settled threshold, with its task's global threshold, total value and iteration count.
+
+    `value_curve` holds the discounted values that it was chosen from. `conversion` multiplies precision in them.
+    """
+    markets = _opening_markets(class_curves(answered, shares, conversion))
     profiles = checkpoint(_profiles(answered))
     previous: dict[str, tuple] = {}
     results: list[tuple] = []
@@ -132,3 +139,20 @@ def competing_thresholds(
         for task, market in markets.items():
             market.discount(*tallies[task])
     return local_table(answered.sparkSession, results, _RESULT_SCHEMA)
+
+
+def assign_segments(predictions: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """Add the `segment` of each row whose task has `competing_thresholds`, or null if it clears none of them.
+
+    Of the classes strictly above their threshold, that worth most at its probability wins, then the more
+    probable, then the lowest.
+    """
+    terms = F.sort_array(F.collect_list(F.struct("cls", "threshold", "value_curve"))).alias("classes")
+
+    def offer(p: Column, own: Column) -> Column:
+        point = F.least((CLASS_GRID.highest_passed(p) / CLASS_GRID.step).cast("int") + 1, F.lit(len(_THRESHOLDS) - 1))
+        ranking = F.struct(own["value_curve"][point].alias("worth"), p.alias("p"), (-own["cls"]).alias("lead"))
+        return F.when(p > own["threshold"], ranking)
+
+    compared = predictions.join(broadcast_if_small(thresholds.groupBy("task").agg(terms)), "task")
+    return compared.withColumn("segment", -F.array_max(F.zip_with("probs", "classes", offer))["lead"]).drop("classes")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reachmill.defaults import POPULATION_SHARES
 from reachmill.functions.measures import METRICS, Metric, business_value, ratio, wilson_bounds
 from reachmill.operators.grids import CAMPAIGN_GRID, CLASS_GRID, confusion_sweep, sweep
-from reachmill.operators.metrics import OUTCOMES
-from reachmill.operators.scaling import broadcast_if_small
+from reachmill.operators.metrics import CUT_OFF_KEY, OUTCOMES, classification_report, cut_off_matrices
+from reachmill.operators.scaling import broadcast_if_small, pin_if_small
 from reachmill.operators.scores import class_probabilities, one_vs_rest, task_shares
 
 CLASS_KEY = ("task", "cls")
@@ -44,6 +44,21 @@ def best_binary_thresholds(
     )
 
 
+def threshold_gains(scores: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """The classification report of labelled scores at each campaign's best threshold and at one half.
+
+    `metric_score` is the campaign's own `metric` there. A campaign without a known metric is left out.
+    """
+    tuned = best_binary_thresholds(scores, ["campaign"]).join(campaigns, ["campaign", "metric"], "left_semi")
+    compared = scores.join(broadcast_if_small(tuned), "campaign")
+    matrices = pin_if_small(cut_off_matrices(compared, ["campaign", "metric"]))
+    groups, cell = ["campaign", *CUT_OFF_KEY], F.array("true_class", "predicted")
+    counts = [F.sum(F.when(cell == F.lit(pair), F.col("row_count"))) for pair in ([1, 1], [0, 1], [1, 0], [0, 0])]
+    own = F.coalesce(*(F.when(F.col("metric") == name, metric(*counts)) for name, metric in METRICS.items()))
+    own_scores = matrices.groupBy(*groups, "metric").agg(own.alias("metric_score")).drop("metric")
+    return classification_report(matrices, groups).join(own_scores, groups)
+
+
 def class_curves(
     answered: DataFrame, shares: Mapping[str, Sequence[float]] = POPULATION_SHARES, conversion: float = 1.0
 ) -> DataFrame:

@@ -13,7 +13,8 @@ from reachmill.operators.audiences import inventory_tradeoff
 from reachmill.operators.scaling import broadcast_if_small
 from reachmill.operators.scores import labelled_scores, scored, with_fold_mean
 from reachmill.operators.snapshots import POPULATION, TESTING, TRAINING
-from reachmill.operators.thresholds import best_binary_thresholds
+from reachmill.operators.thresholds import best_binary_thresholds, threshold_gains
+from reachmill.scratch import checkpoint
 from reachmill.sources.tables import Tables
 
 
@@ -56,6 +57,17 @@ def best_binary_threshold(spark: SparkSession, data_dir: str, *, run_date: date
     return best.join(configured, "campaign").select(*best.columns, is_configured)
 
 
+def threshold_gain_report(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """Each campaign's out-of-fold quality at its tuned threshold beside that at one half."""
+    tables = Tables(spark, data_dir)
+    scores = checkpoint(_labelled(tables, run_date, TRAINING).select("campaign", "label", "p"))
+    return threshold_gains(scores, tables["campaigns"]).select(
+        *("campaign", "cut_off", "row_name", "threshold", "precision", "recall", "f1"),
+        F.col("support").cast("bigint"),
+        "metric_score",
+    )
+
+
 def threshold_inventory_tradeoff(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """For every candidate threshold, a campaign's holdout quality and the browsers it would reach."""
     tables = Tables(spark, data_dir)

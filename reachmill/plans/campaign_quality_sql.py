@@ -94,3 +94,29 @@ WITH quality AS (
 SELECT campaign, threshold_pct, precision, recall, coalesce(browsers, 0) AS browser_count
 FROM quality LEFT JOIN inventory USING (campaign, threshold_pct)
 """
+
+THRESHOLD_GAIN_REPORT = f"""
+WITH cut_offs AS (
+    SELECT campaign, metric, unnest(['tuned', 'balanced']) AS cut_off, unnest([threshold, 0.5]) AS threshold
+    FROM ({BEST_BINARY_THRESHOLD}) WHERE is_configured
+), counted AS (
+    SELECT campaign, cut_off, threshold, {CONFUSION_COUNTS}, {MEASURES}, count(*) AS n,
+           CASE metric WHEN 'f1_score' THEN f1 WHEN 'precision' THEN precision WHEN 'recall' THEN recall
+                ELSE accuracy END AS metric_score
+    FROM ({LABELLED_SCORES}) JOIN cut_offs USING (campaign) WHERE snapshot_role = 'training'
+    GROUP BY campaign, cut_off, threshold, metric
+), classes AS (
+    SELECT campaign, cut_off, '1' AS row_name, precision, recall, f1, tp + fn AS support FROM counted
+    UNION ALL SELECT campaign, cut_off, '0', {ratio("tn", "tn + fn")}, {ratio("tn", "tn + fp")},
+                     {ratio("2 * tn", "2 * tn + fp + fn")}, tn + fp FROM counted
+), lines AS (
+    FROM classes
+    UNION ALL SELECT campaign, cut_off, 'micro', accuracy, accuracy, accuracy, n FROM counted
+    UNION ALL SELECT campaign, cut_off, 'macro', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT
+              FROM classes GROUP BY ALL
+    UNION ALL SELECT campaign, cut_off, 'weighted', weighted_avg(precision, support), weighted_avg(recall, support),
+                     weighted_avg(f1, support), sum(support)::BIGINT FROM classes GROUP BY campaign, cut_off
+)
+SELECT campaign, cut_off, row_name, threshold, lines.precision, lines.recall, lines.f1, support, metric_score
+FROM lines JOIN counted USING (campaign, cut_off)
+"""

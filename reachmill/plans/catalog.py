@@ -15,6 +15,7 @@ from reachmill.plans import (
     features,
     labels,
     models,
+    monitoring,
     reach,
     staged_files,
     streams,
@@ -30,6 +31,7 @@ MODULES = (
     campaign_quality,
     class_quality,
     models,
+    monitoring,
     reach,
     clicks,
     streams,

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachmill.jobs.segments import release_segments
 from reachmill.jobs.workspace import Workspace
 from reachmill.operators import competition, metrics, ranking, thresholds
 from reachmill.operators.grids import COARSE_GRID, confusion_sweep
@@ -88,9 +89,17 @@ def reweighted_value_thresholds(spark: SparkSession, data_dir: str) -> DataFrame
     return thresholds.best_value_thresholds(thresholds.class_curves(sample))
 
 
-def competing_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def competing_thresholds(spark: SparkSession, data_dir: str, *, conversion: float = 1.0) -> DataFrame:
     """The thresholds that remain once each class is discounted for the users it loses to a better one."""
-    return competition.competing_thresholds(_answered(spark, data_dir))
+    return competition.competing_thresholds(_answered(spark, data_dir), conversion=conversion).drop("value_curve")
+
+
+def release_demographic_segments(
+    spark: SparkSession, data_dir: str, *, conversion: float = 1.0, output_dir: str | None = None
+) -> DataFrame:
+    """The gender and age release: every scored user's most valuable segment, or none, and their browser."""
+    tables, workspace = Tables(spark, data_dir), Workspace(spark, output_dir)
+    return release_segments(tables["class_scores"], tables["identity_map"], workspace, conversion=conversion)
 
 
 def threshold_store(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

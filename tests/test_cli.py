@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from reachmill.cli import COMMANDS, main
+from reachmill.scratch import checkpoint, shared_folder
 from reachmill.streaming.labels import UserLabels
 from tests.support import assert_rows, text_lines, write_gzip, write_tables
 
@@ -67,13 +68,15 @@ def test_three_days_train_reuse_the_model_and_fall_back(run, raw, workspace):
     run("republish", *inputs, "--date", "2019-05-01", exit_code=1)
 
 
-def test_one_model_from_tuning_to_audience(run, raw):
+def test_one_model_from_tuning_to_audience(run, raw, workspace):
     model = ["--campaign", "young", "--snapshot", raw / "training_2019-04-15.gz"]
     labelled = [*model, "--labels", raw / "labels.csv"]
     predict = ["predict", *model, "--identity-map", raw / "tables" / "identity_map.parquet", "--category", 5]
     run(*predict, exit_code=1)
     assert "learning_rate" in run("tune", *labelled, "--trials", 1, *TREES)
     run("fit", *labelled, *TREES)
+    assert workspace.models.load("young").members[1][0].getMinInstancesPerNode() == 42
+    run("fit", *labelled, *TREES, "--untuned")
     assert "out_of_fold/young" in run("report")
     assert "weighted" in run("evaluate", *labelled)
     audience = run(*predict, "--wider-category", 6, "--balanced")
@@ -103,3 +106,17 @@ def test_following_a_landing_folder(spark, run, tmp_path, workspace):
 def test_saving_a_named_plan(spark, data_dir, tmp_path):
     assert main(["plan", "latest_model", "--input", data_dir, "--save", f"{tmp_path}/result"]) == 0
     assert list(Path(tmp_path, "result").glob("*.parquet"))
+
+
+def test_a_plan_takes_a_date_and_an_output_folder_if_it_has_them(run, data_root, workspace):
+    tables = ["--input", data_root / "sf0.001"]
+    run("plan", "build_audience", *tables, "--date", "2019-04-14")
+    assert list(workspace.staged.folder.head().parts) == ["2019-04-14"]
+    run("plan", "hash_split", *tables, exit_code=1)
+
+
+def test_a_command_leaves_none_of_its_checkpoints_behind(spark, run, data_root):
+    earlier = checkpoint(spark.range(3))
+    before = set(Path(shared_folder(spark)).glob("*/rdd-*"))
+    assert text_lines(run("release", "--input", data_root / "sf0.001", "--shares", '{"gender": [0.5, 0.5]}'))
+    assert set(Path(shared_folder(spark)).glob("*/rdd-*")) == before and earlier.count() == 3

@@ -32,6 +32,16 @@ def test_any_browser_id_survives_an_audience_file(spark, browser_ids):
     assert_rows(audience_files.read_audience(spark, path), rows)
 
 
+def test_ids_are_written_verbatim_and_those_that_no_line_can_hold_are_set_aside(spark, workspace, caplog):
+    lines, misfits = ['a"b 1', "#x 2", "é\t,\\ 3"], [("a b", 4), ("a\nb", 5), ("a\r", 6), ("", 7)]
+    rows = [(line[:-2], int(line[-1])) for line in lines]
+    path = scratch_folder(spark, "audience")
+    audience_files.write_audience(local_table(spark, rows + misfits, "browser_id string, category_id int"), path)
+    assert text_lines(path) == sorted(lines) and "4 rows" in caplog.text
+    assert_rows(spark.read.parquet(f"{path}/{audience_files.SET_ASIDE}"), misfits)
+    assert_rows(files.merge_files([path], workspace), rows)
+
+
 def test_any_campaign_name_gets_a_folder_name_in_ascii(spark, workspace):
     names = ["shoes#1", "crème + 50%*", "đồng", "a~41", "a+b", "007", ".", "a/b", ""]
     rows = [(name, "b", number) for number, name in enumerate(names)]
@@ -141,7 +151,7 @@ def test_label_jobs_write_files_and_reports(spark, workspace):
 
 
 def test_both_snapshot_formats_give_back_the_same_rows(spark, tmp_path):
-    rows = [("007", 0.0, 1e-300), ('#a,"b" ', 0.1 + 0.2, None), (" é", float("-inf"), NAN)]
+    rows = [("007", 0.0, 1e-300), ('#a,"b" ', 0.1 + 0.2, None), (" é", float("-inf"), NAN), ("a\nb\r\n", 1.0, 2.0)]
     snapshot = local_table(spark, rows, "uid string, x double, y double")
     for name in ("a.parquet", "a.parq", "a.csv"):
         snapshot_files.write_snapshots(snapshot, f"{tmp_path}/{name}")
@@ -157,3 +167,20 @@ def test_a_shard_that_differs_from_the_schema_fails_the_read(spark, tmp_path, se
     write_gzip(tmp_path / "2.gz", *second_shard)
     with pytest.raises(Exception, match="2.gz"):
         snapshot_files.read_shards(spark, f"{tmp_path}/*.gz", ["user_id", "x", "y"]).collect()
+
+
+@pytest.mark.parametrize("shards", [1, 16])
+@pytest.mark.parametrize("line", ["2,5", "2,5,6,7"])
+def test_a_record_of_the_wrong_length_fails_however_it_is_read(spark, tmp_path, shards, line):
+    for shard in range(shards):
+        write_gzip(tmp_path / f"{shard}.gz", "user_id,x,y", "1,1,1", *[line] * (shard == 0))
+    declared = snapshot_files.read_shards(spark, str(tmp_path), ["user_id", "x", "y"])
+    for rows in (snapshot_files.read_snapshot(spark, str(tmp_path)), declared):
+        for action in (rows.collect, rows.select("user_id").collect, rows.count):
+            with pytest.raises(Exception, match="0.gz"):
+                action()
+
+
+def test_snapshot_lines_may_end_in_carriage_returns(spark, tmp_path):
+    path = write_gzip(tmp_path / "windows.gz", "x,user_id\r", "1,a\r")
+    assert_rows(snapshot_files.read_snapshot(spark, path), [("a", None, None, 1.0)])

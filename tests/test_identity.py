@@ -35,6 +35,13 @@ def test_a_repeated_or_broken_merge_leaves_the_table_as_it_was(spark, data_dir,
     assert rows_of(hashed_id_table(workspace).read()) == loaded
 
 
+def test_a_small_load_writes_only_its_own_browsers(spark, data_dir, workspace):
+    click_log = Tables(spark, data_dir)["click_log"]
+    browsers = update_hashed_ids(click_log, workspace).count()
+    assert update_hashed_ids(click_log.withColumn("browser_id", F.lit("new")), workspace).count() == browsers + 1
+    assert spark.read.parquet(workspace.output("hashed_ids").path()).count() == 1
+
+
 def test_hash_split(spark, tables_dir):
     def bucket(user_id):
         is_number = re.fullmatch("-?[0-9]+", user_id) and -(2**63) <= int(user_id) < 2**63

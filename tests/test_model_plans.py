@@ -68,7 +68,9 @@ def test_campaign_training(spark, data_dir, workspace):
         versions.append((campaign, DAY, 5, float(rows.threshold.max())))
     assert_rows(workspace.models.versions(), versions)
     quality = workspace.reports.read(f"training_quality/{DAY}")
-    assert quality.count() == len(versions) * 2 * 5
+    assert quality.count() == len(versions) * 2 * 2 * 5
+    cut_offs = [(name, *cut) for name, _, _, threshold in versions for cut in [("tuned", threshold), ("balanced", 0.5)]]
+    assert_rows(quality.select("campaign", "cut_off", "threshold").distinct(), cut_offs)
     assert workspace.reports.read(f"training_errors/{DAY}").count() == 6
 
 
@@ -124,7 +126,7 @@ def test_prediction_scores_everyone_and_writes_both_tiers(spark, data_dir, works
     assert (rows.tier_two == (rows.p > rows.threshold - 0.05)).all()
     resolved = rows.dropna()
     tiers = [*(resolved.browser_id[resolved.tier_one] + " 42101"), *(resolved.browser_id[resolved.tier_two] + " 42901")]
-    assert set(text_lines(workspace.output("prediction").path("42101"))) == set(tiers)
+    assert text_lines(workspace.output("prediction").path("42101")) == sorted(tiers)
 
 
 def test_streamed_scores_cover_every_population_once(spark, data_dir):
@@ -155,6 +157,46 @@ def test_a_longer_search_runs_only_the_new_trials(spark, data_dir, tmp_path):
     assert list(trials[trials.is_best].index) == [trials.cv_auc.idxmax()] and trials.cv_auc.max() >= 0.75
 
 
+def test_learning_curves_run_past_the_best_round_at_which_models_are_saved(spark, data_dir):
+    curves = models.fold_learning_curves(spark, data_dir, patience=8).toPandas()
+    best = curves[curves.is_best].set_index("fold")
+    for fold, rounds in curves.sort_values("round_no").groupby("fold"):
+        assert list(rounds.round_no) == list(range(1, best.round_no[fold] + 9))
+        assert rounds.log_loss.min() == best.log_loss[fold] == pytest.approx(best.saved_loss[fold], abs=1e-9)
+    users = f"FROM ({snapshot_users('training')}) JOIN ({TARGET_LABELS}) USING (user_id)"
+    assert best.held_out_users.sum() == len(database(data_dir).sql(users)) and best.saved_loss.mean() < 0.6
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        models.evaluate_holdout,
+        models.predict_campaign_audience,
+        models.model_registry,
+        models.top_features,
+        models.fold_learning_curves,
+        streams.stream_score_population,
+    ],
+)
+def test_a_fit_that_breaks_off_is_an_error(spark, data_root, plan, monkeypatch):
+    def full_disk(*arguments):
+        raise OSError("no space left")
+
+    monkeypatch.setattr("reachmill.models.training.fit_trees", full_disk)
+    with pytest.raises(OSError, match="no space left"):
+        plan(spark, str(data_root / "sf0.001"))
+
+
+def test_nothing_trains_without_the_testing_snapshot(spark, tmp_path):
+    training = {"snapshot_date": DAY, "snapshot_role": "training"} | dict.fromkeys(FEATURES, 0.0)
+    folder = write_tables(
+        tmp_path,
+        demographics=[(user, str(user), 1, "1985" if user % 2 else "1950") for user in range(20)],
+        user_features=[training | {"user_id": str(user)} for user in range(20)],
+    )
+    assert models.top_features(spark, folder).isEmpty()
+
+
 def test_top_features_are_age_affinities(spark, data_dir):
     rows = models.top_features(spark, data_dir).toPandas()
     assert list(rows.place) == list(range(1, 31)) and rows.feature.is_unique and set(rows.feature) <= set(FEATURES)
@@ -212,10 +254,11 @@ def test_plans_hold_with_next_to_no_users(spark, tmp_path, user_count):
         models.predict_campaign_audience,
         models.model_registry,
         streams.stream_score_population,
+        models.top_features,
+        models.fold_learning_curves,
     )
     for plan in needing_both_labels[user_count::2]:
         assert plan(spark, folder).isEmpty()
-    assert_rows(models.top_features(spark, folder).select("importance"), [(0.0,)] * 30)
     assert_rows(models.tune_params(spark, folder).select("user_count", "cv_auc"), [(user_count, None)] * 4)
     ages = models.train_age_multiclass(spark, folder)
     assert_rows(ages, [(user, 2, 0.0, 0.0, 1.0, 0.0, 0.0, 0.0, 2) for user in users])

@@ -10,14 +10,15 @@ from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from reachmill.errors import ModelUnavailable, SchemaMismatch
+from reachmill.errors import ModelUnavailable, NothingToTrain, SchemaMismatch
 from reachmill.jobs.evaluation import holdout_scores
 from reachmill.jobs.prediction import predict_audiences, predict_class
 from reachmill.jobs.training import train_on_labels
 from reachmill.models.boosting import TreeSettings
 from reachmill.models.ensemble import FeatureSpec, classify, score_binary
 from reachmill.models.training import TOO_FEW_USERS, Recipe, TrainingSet, train_binary
-from reachmill.models.tuning import tuned_settings
+from reachmill.models.tuning import SearchSpace, tuned_settings
+from reachmill.operators.campaigns import best_trials
 from reachmill.operators.scaling import local_table
 from reachmill.streaming.audiences import PopulationScores
 from reachmill.streaming.feeds import replay
@@ -68,6 +69,43 @@ def test_boosting_stops_when_the_held_out_fold_gets_worse(trained):
     assert all(model.getNumTrees < 5 for model in trained.ensembles["random"].members[1])
 
 
+def test_a_fit_ends_by_patience_and_is_kept_at_its_best_round(trained):
+    for fold in range(5):
+        fit = trained.fits["random", fold]
+        assert fit.best_round < len(fit.losses) < OVERFITTING.max_trees
+        assert fit.model.getNumTrees == fit.best_round == np.argmin(fit.losses) + 1
+
+
+@pytest.mark.parametrize(
+    ("losses", "min_gain", "end"),
+    [
+        ([5, 6, 4, 6, 3, 6], 0, None),
+        ([5, 6, 4, 4, 4, 1], 0, 5),
+        ([5, 4.9, 4.8, 1], 0.5, 3),
+        ([9, 8, 7, 6, 5, 4, 3], 0, 7),
+    ],
+)
+def test_patience_outlasts_a_bad_tree(losses, min_gain, end):
+    assert TreeSettings(patience=2, min_gain=min_gain, max_trees=7).last_round(losses) == end
+
+
+def test_a_slow_fit_outgrows_its_first_attempt_and_learns_from_a_lone_user(snapshot, monkeypatch):
+    monkeypatch.setattr("reachmill.models.boosting.FIRST_ATTEMPT_TREES", 2)
+    labels = snapshot.selectExpr("user_id", "if(user_id = '1', 2, age_group) as label").distinct()
+    examples = TrainingSet.for_campaign(snapshot.withColumn("noise", F.expr("double(user_id = '1')")), labels, "c")
+    fit = examples.fit("c", 0, replace(STUMPS, patience=2, max_trees=100), target=2)
+    assert 2 < fit.best_round < 100 and fit.model.predictProbability(Vectors.dense(1, 1))[1] > 0.9
+
+
+def test_too_few_users_are_told_apart_from_a_fit_that_breaks_off(snapshot):
+    with pytest.raises(NothingToTrain):
+        train_on_labels(snapshot, snapshot.selectExpr("user_id", "int(user_id = '1') as label").distinct())
+    with pytest.raises(Exception, match="stepSize") as failure:
+        labels = snapshot.selectExpr("user_id", "age_group as label").distinct()
+        train_on_labels(snapshot, labels, Recipe(trees=replace(STUMPS, learning_rate=-1.0)))
+    assert not isinstance(failure.value, ModelUnavailable)
+
+
 def test_labels_are_never_features(trained):
     assert trained.ensembles["signal"].features.names == ("signal", "noise")
 
@@ -105,9 +143,9 @@ def test_registry_lists_finished_versions_only(trained, workspace, monkeypatch):
 
 def test_multiclass_training_with_an_absent_class(spark, snapshot, workspace):
     labels = snapshot.select("user_id", (F.col("age_group") * 2).alias("label")).distinct()
-    trained = train_on_labels(snapshot, labels, Recipe(trees=STUMPS), multiclass_folds=2)
+    trained = train_on_labels(snapshot, labels, Recipe(trees=STUMPS))
     ensemble, overall = trained.ensemble, trained.out_of_fold_report().where("row_name = 'micro'").first()
-    assert overall.support == 120 and overall.f1 > 0.85
+    assert overall.support == 300 and overall.f1 > 0.85
     rows = classify(ensemble.features.vectors(snapshot, ["age_group"]), ensemble).toPandas()
     probs = np.stack(rows.probs)
     assert (probs[:, 1] == 0).all() and np.allclose(probs.sum(axis=1), 1)
@@ -155,8 +193,25 @@ def test_streamed_scores_equal_batch_scores(spark, snapshot, trained, tmp_path):
 
 
 def test_the_best_trial_sets_the_trees(workspace):
-    best = replace(STUMPS, learning_rate=0.007, num_leaves=20, min_data_in_leaf=62)
+    best = replace(STUMPS, learning_rate=0.007, num_leaves=20, min_data_in_leaf=62, patience=SearchSpace.patience)
     workspace.leaderboard.add("1", "c#1", STUMPS, 0.7)
     workspace.leaderboard.add("2", "c#1", best, 0.8)
     assert tuned_settings(workspace.leaderboard.read(), STUMPS) == {"c#1": best}
     assert best.max_depth == 4
+
+
+def test_trials_differ_in_effect():
+    trials = SearchSpace().propose(TreeSettings(), 10)
+    assert len({(trial.max_depth, trial.min_data_in_leaf) for trial in trials}) == 10
+    assert SearchSpace().propose(TreeSettings(), 4) == trials[:4]
+
+
+def test_only_whole_json_descriptions_count(spark):
+    parameters = '{"learning_rate": 0.01, "num_leaves": 9, "min_data_in_leaf": 52}'
+    body = f'"hyperparameters": {{"model_init_params": {parameters}}}'
+    valid = [f"{{{body}}}", f' {{"note": 1, "note": 2, "seal": [], {body}}}\n']
+    broken = [f"{{{body}}}{rest}" for rest in (",1", ",true", ",true]", "]", " x")]
+    broken += [f"[{{{body}}}]", f"{{'note': 1, {body}}}", f'{{"note": NaN, {body}}}', f"{{{body}"]
+    trials = [(text, text, 0.5, text) for text in (*valid, *broken)]
+    found = best_trials(table(spark, "tuning_trials", trials)).drop("experiment_id")
+    assert_rows(found, [(text, 0.01, 9, 52) for text in valid])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachmill.errors import TooManyRows
-from reachmill.operators import audiences, scaling
+from reachmill.operators import audiences, scaling, sketches, staged_files
 from reachmill.operators.snapshots import POPULATION
 from reachmill.plans import decisions, features, reach
 from reachmill.sources.tables import Tables
@@ -16,8 +16,9 @@ from tests.support import final_plan, rows_of
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
-def test_a_key_with_a_third_of_the_rows_is_spread_and_loses_no_row(cluster, how):
-    facts = cluster.range(0, 60_000, 1, 16).selectExpr("string(if(id % 3 = 0, 0, id)) as user_id")
+@pytest.mark.parametrize(("splits", "is_hot"), [(16, "id % 3 = 0"), (3, "id < 20000")])
+def test_a_key_with_a_third_of_the_rows_is_spread_and_loses_no_row(cluster, how, splits, is_hot):
+    facts = cluster.range(0, 60_000, 1, splits).selectExpr(f"string(if({is_hot}, 0, id)) as user_id")
     ages = cluster.range(0, 60_000, 2).selectExpr("string(id) as user_id", "id % 80 as age")
     joined = scaling.lookup(facts, ages, "user_id", how)
     assert rows_of(joined) == rows_of(facts.join(ages, "user_id", how))
@@ -52,3 +53,25 @@ def test_narrow_questions_read_few_columns_of_the_wide_table(spark, data_dir):
 
 def test_top_sites_are_cut_before_a_category_is_gathered(cluster, data_dir):
     assert re.search("WindowGroupLimit .*Partial", final_plan(reach.audience_top_sites(cluster, data_dir)))
+
+
+def test_only_the_chosen_staged_files_are_read(spark, data_dir, tmp_path):
+    tables, day = Tables(spark, data_dir), date(2019, 4, 15)
+    tables["audience_lines"].write.partitionBy("file_date").parquet(f"{tmp_path}/lines")
+    lines = spark.read.parquet(f"{tmp_path}/lines")
+    files = staged_files.current_files(tables.settings(day), lines, day)
+    for rows in (files, staged_files.file_audiences(files, lines)):
+        assert re.search(r"PartitionFilters: \[[^\]]*file_date#\d+ IN", final_plan(rows))
+
+
+def test_a_batch_narrows_a_large_table_before_any_shuffle(cluster):
+    narrowed = scaling.narrow(cluster.range(1_000), cluster.range(3), "id")
+    assert "hashpartitioning" not in final_plan(narrowed) and narrowed.count() == 3
+
+
+def test_overlaps_of_several_blocks_of_sketches_need_one_shuffle(cluster, data_dir, monkeypatch):
+    stored = scaling.pin_if_small(sketches.category_sketches(Tables(cluster, data_dir)["audience_lines"]))
+    in_one_block = rows_of(sketches.estimate_overlaps(stored))
+    monkeypatch.setattr(sketches, "CATEGORIES_PER_BLOCK", 5)
+    overlaps = sketches.estimate_overlaps(stored)
+    assert rows_of(overlaps) == in_one_block and final_plan(overlaps).count("Exchange hashpartitioning") == 1
