@@ -57,7 +57,7 @@ TOKEN_CUES = _bits(
             "overlay pager pagination paywall popular popup promo rail recommended related search share sharing "
             "side sidebar signup skip social sponsor sponsored subscribe tags teaser toolbar trending widget"
         ),
-        Cue.COMMENT_TOKEN: "cmt comment commentlist comments discussion disqus feedback replies reply respond responses",
+        Cue.COMMENT_TOKEN: "cmt comment commentlist comments discussion disqus replies reply respond responses",
     }
 )
 NAMING_ATTRIBUTES = frozenset(["class", "id", "itemprop", "role"])
@@ -80,6 +80,8 @@ IMPLIED_ENDS = {
 # In a page for training, this attribute says `keep` or `drop` for an element and what is inside it.
 LABEL_ATTRIBUTE = "data-main-text"
 
+# A class such as `has-sidebar` or `tag-social` says what goes with an element, not what it is.
+_MODIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
 _TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SETS_APART = 1 << Cue.CHROME_TOKEN | 1 << Cue.COMMENT_TOKEN
@@ -87,10 +89,14 @@ _TEXT = 1 << Cue.TEXT
 
 
 class Node(NamedTuple):
-    """An element, or a run of text within one `block`. A page's nodes are listed parents first, in page order."""
+    """An element, or a run of text within one `block`. A page's nodes are listed parents first, in page order.
+
+    Elements of one class have the same `look`, as do the plain sections of one parent. All others have 0.
+    """
 
     parent: int
     cues: int
+    look: int = 0
     text: str = ""
     link_chars: int = 0
     block: int = 0
@@ -156,7 +162,8 @@ class _TreeBuilder(HTMLParser):
         unseen = unseen or hidden or tag in UNSEEN_TAGS
         if not unseen and (is_block or (cues & _SETS_APART and not self.levels["pre"] and not self.levels["code"])):
             self.end_run(is_block)
-            self.nodes.append(Node(node, cues | BLOCK_TAGS.get(tag, 0)))
+            look = hash(dict(attrs).get("class") or (tag == "section" and node))
+            self.nodes.append(Node(node, cues | BLOCK_TAGS.get(tag, 0), look))
             node = len(self.nodes) - 1
         if is_block or tag in UNSEEN_TAGS:
             block_level = len(self.stack)
@@ -186,7 +193,7 @@ class _TreeBuilder(HTMLParser):
             if text.isspace():
                 ends_block = True
             else:
-                self.nodes.append(Node(top.node, _TEXT, text, self.link_chars, self.block, top.label))
+                self.nodes.append(Node(top.node, _TEXT, 0, text, self.link_chars, self.block, top.label))
             self.run, self.link_chars = [], 0
         self.block += ends_block
 
@@ -196,7 +203,7 @@ def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[int, bool, bo
     cues, hidden, label = 0, False, None
     for name, value in attrs:
         if name in NAMING_ATTRIBUTES:
-            for token in _TOKEN.findall(value or ""):
+            for token in _TOKEN.findall(_MODIFIER.sub("", value or "")):
                 cues |= TOKEN_CUES.get(token.lower(), 0)
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
             hidden = True

@@ -65,7 +65,7 @@ class NodeClassifier(NamedTuple):
 
 
 def fit_node_model(
-    pages: DataFrame, sample_pages: int = 200, example_pages: int = 1_200, trees: int = 25, depth: int = 6
+    pages: DataFrame, sample_pages: int = 200, example_pages: int = 2_000, trees: int = 16, depth: int = 8
 ) -> GBTClassificationModel:
     """Fit boosted trees on the nodes of a bounded set of pages.
 
@@ -79,7 +79,7 @@ def fit_node_model(
     fixed_order = F.xxhash64("features", "label")
     laid_out = nodes.repartition(TRAINING_PARTITIONS, fixed_order).coalesce(TRAINING_PARTITIONS)
     rows = laid_out.sortWithinPartitions(fixed_order).withColumn("features", array_to_vector("features"))
-    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=20, seed=SEED)
+    booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, minInstancesPerNode=30, seed=SEED)
     return booster.fit(checkpoint(rows))
 
 

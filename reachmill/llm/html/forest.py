@@ -6,6 +6,13 @@ import numpy as np
 
 from reachmill.llm.html.dom import Cue, Node, append_page
 
+# In the search for a page's densest prose, that next to a headline counts this many times more, and an element
+# with nothing but text in it counts as this much of a paragraph.
+TITLE_BONUS = 9
+BARE_BLOCK_WEIGHT = 0.7
+
+CHROME_CUES = (Cue.CHROME, Cue.CHROME_TOKEN, Cue.COMMENT_TOKEN)
+
 
 class Forest:
     """All nodes of several pages. A node's subtree is the stretch from itself up to its `end`."""
@@ -14,8 +21,8 @@ class Forest:
         nodes: list[Node] = []
         for html in pages:
             append_page(html or "", nodes)
-        self.parents, cues, self.texts, link_chars, self.blocks, self.marks = zip(*nodes)
-        self.index, self.cues = np.arange(len(nodes)), np.array(cues)
+        self.parents, cues, looks, self.texts, link_chars, self.blocks, self.marks = zip(*nodes)
+        self.index, self.cues, self.looks = np.arange(len(nodes)), np.array(cues), np.array(looks)
         self.is_root = np.array(self.parents) < 0
         self.parent = np.where(self.is_root, self.index, self.parents)
         self.page = np.cumsum(self.is_root) - 1
@@ -23,6 +30,7 @@ class Forest:
         last_child = self.index.copy()
         np.maximum.at(last_child, self.parent, self.index)
         self.end = _follow(last_child) + 1
+        self.is_only_text = self.has(Cue.TEXT) & ((self.end - self.index == 2) & ~self.is_root)[self.parent]
         self.chars = self.subtree_sum(np.array([len(text.strip()) for text in self.texts]))
         self.link_chars = self.subtree_sum(np.array(link_chars))
 
@@ -47,47 +55,72 @@ class Forest:
 
     def features(self) -> np.ndarray:
         """A row per feature and a column per node. None of them depends on the language of the text."""
-        chrome = self.has(Cue.CHROME, Cue.CHROME_TOKEN, Cue.COMMENT_TOKEN)
-        columns = [*map(self.has, Cue), *self._density(), *self._siblings(), *self._surroundings(chrome)]
-        return np.array(columns, np.float32)
+        return np.array([*map(self.has, Cue), *self._density(), *self._siblings(), *self._surroundings()], np.float32)
 
     def _density(self) -> list[np.ndarray]:
-        prose, page_chars = self.chars - self.link_chars, np.maximum(self.chars[self.root], 1)
         runs = np.maximum(self.subtree_sum(self.has(Cue.TEXT)), 1)
         link_share = self.link_chars / np.maximum(self.chars, 1)
-        above = self.parent[self.parent]
-        return [
-            *(self.chars, self.chars / page_chars, prose / runs, self.path_sum(np.ones(len(runs)))),
-            *(link_share, link_share[self.parent], link_share[above], self.chars[above] / page_chars),
-        ]
+        page_share = self.chars / np.maximum(self.chars[self.root], 1)
+        depth = self.path_sum(np.ones(len(runs)))
+        return [self.chars, page_share, self.chars / runs, depth, link_share, link_share[self.parent]]
 
     def _siblings(self) -> list[np.ndarray]:
         children, paragraphs = self.child_sum(self.chars > 0), self.child_sum(self.has(Cue.PARAGRAPH))
         siblings, beside = np.maximum(children[self.parent], 1), np.maximum(self.chars[self.parent], 1)
-        return [paragraphs, siblings, paragraphs[self.parent] / siblings, self.chars / beside, beside / siblings]
+        return [paragraphs, siblings, paragraphs[self.parent] / siblings, self.chars / beside]
 
-    def _surroundings(self, chrome: np.ndarray) -> list[np.ndarray]:
-        """Where a node stands to chrome and to a page's landmarks: article, headline and densest prose.
+    def _surroundings(self) -> list[np.ndarray]:
+        """Where a node stands to chrome and to its page's landmarks.
 
-        Chrome that encloses a headline and most of the page's prose is a mere wrapper, such as a page-wide form.
+        Chrome that encloses a headline and much of the page's prose is a mere wrapper, such as a page-wide form.
         """
-        prose, headline = self.chars - self.link_chars, self.has(Cue.HEADLINE)
-        wraps = (self.subtree_sum(headline | self.has(Cue.MAIN)) > 0) & (3 * prose > prose[self.root])
+        chrome, prose = self.has(*CHROME_CUES), self.chars - self.link_chars
+        wraps = (self.subtree_sum(self.has(Cue.HEADLINE, Cue.MAIN)) > 0) & (3 * prose > prose[self.root])
         in_chrome = self.path_sum(chrome & ~wraps) > 0
-        own_prose = self.child_sum(prose * (self.has(Cue.PARAGRAPH, Cue.TEXT) & ~in_chrome)) * ~self.has(Cue.PARAGRAPH)
-        densest = (own_prose == np.maximum.reduceat(own_prose, self.index[self.is_root])[self.page]) & (own_prose > 0)
-        title = headline & ~in_chrome & (2 * self.link_chars < self.chars)
-        titled = np.zeros(len(title), bool)
-        titled[self.parent[title]] = True
+        plain = ~in_chrome & (prose > self.link_chars)
+        title = self.has(Cue.HEADLINE) & plain
+        densest, core = self._core(prose * ~in_chrome, title, plain)
+        in_core = self.path_sum(core) > 0
         titles_passed = np.cumsum(title)
-        columns = [in_chrome, self.path_sum(chrome), self.path_sum(self.has(Cue.HEADER))]
-        columns += [titles_passed[self.end - 1] - titles_passed[self.root], self.subtree_sum(chrome)]
-        for landmark in (self.has(Cue.ARTICLE), self.has(Cue.MAIN), self.has(Cue.CONTENT_TOKEN), titled, densest):
-            landmark = landmark & ~in_chrome
-            below = self.subtree_sum(landmark) > 0
-            columns += [self.path_sum(landmark) > 0, below, below[self.root]]
-        branch = self.nearest((self.subtree_sum(densest) > 0)[self.parent])
-        return [*columns, self.subtree_sum(title)[branch] > 0, (self.link_chars / np.maximum(self.chars, 1))[branch]]
+        columns = [in_chrome, self.path_sum(self.has(Cue.HEADER)), np.sign(self.index - densest)]
+        columns += [self.subtree_sum(in_core & plain & self.has(Cue.TEXT)) > 0, in_core, self.subtree_sum(title) > 0]
+        columns.append(titles_passed[self.end - 1] - titles_passed[self.root])
+        for landmark in (*map(self.has, (Cue.ARTICLE, Cue.MAIN, Cue.CONTENT_TOKEN)), self.child_sum(title) > 0):
+            below = self.subtree_sum(landmark & ~in_chrome) > 0
+            columns += [self.path_sum(landmark & ~in_chrome) > 0, below, below[self.root]]
+        # A node's branch is its highest ancestor that does not hold the densest prose.
+        holds_densest = self.subtree_sum(self.index == densest) > 0
+        branch = self.nearest(holds_densest[self.parent])
+        in_densest = self.path_sum(self._look_like(densest)) > 0
+        depth = self.path_sum(np.ones(len(prose)))
+        columns += [depth - depth[branch], depth[densest] - depth[branch], self.subtree_sum(title)[branch] > 0]
+        return [*columns, holds_densest | in_densest, (self.link_chars / np.maximum(self.chars, 1))[branch]]
+
+    def _core(self, prose: np.ndarray, title: np.ndarray, plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each page's element with the most prose in its own paragraphs, and a first guess at its article.
+
+        The guess is that element, those of its class, the nearest article around it, and its parent if a
+        heading stands there before it.
+        """
+        titled, is_bare = self.child_sum(title) > 0, self.end - self.index <= 3
+        as_paragraph = np.where(self.has(Cue.TEXT, Cue.PARAGRAPH), 1, BARE_BLOCK_WEIGHT * is_bare)
+        own_prose = self.child_sum(prose * as_paragraph) * ~self.has(Cue.PARAGRAPH, Cue.HEADLINE, Cue.HEADER)
+        densest = self._best_in_page(own_prose * (1 + TITLE_BONUS * (titled | titled[self.parent])))
+        is_item = is_bare & self.has(Cue.LIST, Cue.MAIN)[self.parent] & ~self.has(Cue.ARTICLE)
+        densest = np.where(is_item[densest], self.parent[densest], densest)
+        heading = self.has(Cue.HEADLINE, Cue.SUBHEADING) & plain & (self.index < densest)
+        headed = (self.index == self.parent[densest]) & (self.child_sum(heading) > 0)
+        article = (self.index == self.nearest(self.has(Cue.ARTICLE))[densest]) & ~self.is_root
+        return densest, self._look_like(densest) | headed | article
+
+    def _look_like(self, models: np.ndarray) -> np.ndarray:
+        return (self.index == models) | ((self.looks == self.looks[models]) & (self.looks != 0))
+
+    def _best_in_page(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the first node of its page with the greatest value."""
+        roots = self.index[self.is_root]
+        is_best = values == np.maximum.reduceat(values, roots)[self.page]
+        return np.minimum.reduceat(np.where(is_best, self.index, len(values)), roots)[self.page]
 
     def labels(self) -> tuple[np.ndarray, np.ndarray]:
         """Whether each node holds main text, and whether that is known.
@@ -96,19 +129,20 @@ class Forest:
         exactly one article: the main text is then what lies inside it and in no chrome.
         """
         marked = self.subtree_sum(np.array([mark is not None for mark in self.marks]))[self.root] > 0
-        clear = self.path_sum(self.has(Cue.CHROME, Cue.CHROME_TOKEN, Cue.COMMENT_TOKEN)) == 0
+        clear = self.path_sum(self.has(*CHROME_CUES)) == 0
         article = self.has(Cue.ARTICLE) & clear
         by_markup = self.has(Cue.TEXT) & clear & (self.path_sum(article) > 0)
         is_main = np.where(marked, np.array([mark is True for mark in self.marks]), by_markup)
         known = marked | (self.subtree_sum(article)[self.root] == 1)
-        return self.subtree_sum(is_main) > 0, known & (self.chars > 0) & ~self.is_root
+        return self.subtree_sum(is_main) > 0, known & (self.chars > 0) & ~self.is_root & ~self.is_only_text
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
         """The nodes to keep: those of the greatest total margin under the rule that a kept node's parent is kept.
 
         So a doubtful wrapper stays for the sake of sure content, and a plausible paragraph goes with sure chrome.
+        A run of text that is all its element holds takes that element's margin.
         """
-        worth = np.where(self.chars > 0, margins, 0.0).tolist()
+        worth = (np.where(self.is_only_text, margins[self.parent], margins) * (self.chars > 0)).tolist()
         for node in reversed(range(len(worth))):
             if worth[node] > 0 and self.parents[node] >= 0:
                 worth[self.parents[node]] += worth[node]

@@ -39,6 +39,7 @@ class _Composer:
     def __init__(self, seed: int) -> None:
         self.draw = random.Random(seed)
         self.style = self.draw.choice(["semantic", "semantic", "named", "named", "mixed", "anonymous", "anonymous"])
+        self.has_classes = self.chance(0.7)
 
     def page(self) -> str:
         before = self.some(self.header, self.menu, self.notice, self.advert)
@@ -48,13 +49,32 @@ class _Composer:
             column = self.block("main", column)
         columns = [column, self.some(self.sidebar)]
         self.draw.shuffle(columns)
-        if self.chance(0.1):
-            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
         body = self.wrapped(before + self.wrapped("".join(columns)) + self.some(self.footer, chance=0.9))
+        if self.chance(0.12):
+            body = self.layout_table()
         if self.chance(0.04):
             body = f"<form>{body}</form>"
+        if self.chance(0.04):
+            return self.flat_page()
         return f'<html {LABEL_ATTRIBUTE}="drop"><body>{body}{self.some(self.notice, chance=0.2)}</body></html>'
 
+    def flat_page(self) -> str:
+        """A page whose paragraphs stand directly in its body."""
+        menu = self.some(lambda: self.block("menu", self.links(), "drop"))
+        footer = self.some(lambda: self.block("footer", self.line(3, 40), "drop", recognisable=True))
+        return f'<html><body {LABEL_ATTRIBUTE}="keep">{menu}{self.headline()}{self.passage(self.shape())}{footer}'
+
+    def layout_table(self) -> str:
+        """A page of the older kind, whose blocks are the cells of a table."""
+
+        def cell() -> str:
+            return f"<td>{self.draw.choice([self.links(), self.line(3, 40), self.sidebar()])}</td>"
+
+        story = f'<td {LABEL_ATTRIBUTE}="keep">{self.headline()}{self.passage(self.shape())}</td>'
+        middle = self.some(cell, chance=0.8) + self.draw.choice([story, f"<td>{self.article()}</td>"]) + self.some(cell)
+        rows = "".join(f"<tr>{row}</tr>" for row in (self.some(cell), middle, self.some(cell)))
+        return f"{self.some(self.header)}<table>{rows}</table>{self.some(self.footer, chance=0.8)}"
+
     def chance(self, probability: float) -> bool:
         return self.draw.random() < probability
 
@@ -74,7 +94,7 @@ class _Composer:
         style = self.draw.choice(["semantic", "named", "anonymous"]) if self.style == "mixed" else self.style
         names = self.draw.choice(classes.split())
         if style == "anonymous" and not recognisable:
-            names = f"c{self.draw.randrange(100)}"
+            names = f"c{self.draw.randrange(1_000)}" if self.has_classes else ""
         elif style == "semantic" and tag not in ("div", "section", "p") and self.chance(0.6):
             names = ""
         tag = tag if style == "semantic" or name == "form" else "div"
@@ -96,7 +116,7 @@ class _Composer:
 
     def line(self, least: int, most: int, link_chance: float = 0.3) -> str:
         text = f"{self.words(least, most)} {self.link() if self.chance(link_chance) else ''}"
-        return self.draw.choice([text, f"<p>{text}</p>", f"<p>{text}</p>", f"<div>{text}</div>"])
+        return self.draw.choice([text, text, f"<p>{text}</p>", f"<p>{text}</p>", f"<div>{text}</div>"])
 
     def subheading(self) -> str:
         level = self.draw.randint(2, 4)
@@ -121,7 +141,11 @@ class _Composer:
         return self.block("form", self.line(2, 25) + "<input>", "drop")
 
     def related(self) -> str:
-        return self.block("related", self.some(self.subheading) + self.links(10), "drop")
+        def teaser() -> str:
+            return self.block("article", f"<h3>{self.link(10)}</h3>{self.some(lambda: self.line(5, 25, 0))}")
+
+        offers = self.several(teaser, 2, 4) if self.chance(0.2) else self.links(10)
+        return self.block("related", self.some(self.subheading) + offers, "drop")
 
     def sidebar(self) -> str:
         def widget() -> str:
@@ -130,7 +154,7 @@ class _Composer:
         return self.block("sidebar", self.several(lambda: self.wrapped(widget()), 1, 3))
 
     def footer(self) -> str:
-        return self.block("footer", self.some(self.links) + self.several(lambda: self.line(3, 40), 1, 2))
+        return self.block("footer", self.some(self.links, lambda: self.line(3, 40), chance=0.3) + self.line(3, 40))
 
     def comments(self, recognisable: bool = False) -> str:
         def comment() -> str:
@@ -138,18 +162,28 @@ class _Composer:
             text = self.several(lambda: f"<p>{self.words(3, 120)}</p>", 1, 2)
             return self.block("comment", author + (self.block("body", text) if self.chance(0.3) else text))
 
-        inner = self.some(self.subheading) + self.several(comment, 1, 7) + self.some(self.form, chance=0.3)
+        thread = self.several(comment, 1, 7)
+        if self.chance(0.2):
+            thread = f"<ol>{self.several(lambda: f'<li>{comment()}</li>', 1, 5)}</ol>"
+        inner = self.some(self.subheading) + thread + self.some(self.form, chance=0.3)
         return self.block("comments", inner, "drop", recognisable)
 
+    def headline(self) -> str:
+        level = self.draw.choice([1, 1, 1, 2])
+        return f'<h{level} {LABEL_ATTRIBUTE}="keep">{self.words(1, 14)}</h{level}>' if self.chance(0.8) else ""
+
+    def shape(self) -> str:
+        """How an article marks its paragraphs."""
+        return self.draw.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "<div><p>{}</p></div>", "{}<br>", "{}<br><br>"])
+
     def article(self) -> str:
-        shape = self.draw.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "{}<br><br>"])
-        body = self.passage(shape)
+        shape = self.shape()
+        body = f"<ul>{self.passage('<li>{}</li>')}</ul>" if self.chance(0.08) else self.passage(shape)
         if self.chance(0.15):
             body = self.several(lambda: f"<section>{self.some(self.subheading)}{self.passage(shape)}</section>", 2, 3)
         if self.chance(0.4):
             body = self.block("body", body)
-        level = self.draw.choice([1, 1, 1, 1, 1, 2])
-        top = f'<h{level} {LABEL_ATTRIBUTE}="keep">{self.words(1, 14)}</h{level}>' if self.chance(0.9) else ""
+        top = self.headline()
         top += self.some(lambda: self.block("byline", self.words(2, 8), "drop", recognisable=True), chance=0.25)
         if self.chance(0.25):
             top = self.block("article_header", top)
@@ -159,9 +193,13 @@ class _Composer:
             lambda: self.comments(recognisable=True),
             chance=0.15,
         )
+        if self.has_classes and self.chance(0.15):
+            part = self.block("body", "{}", "keep")
+            rest = self.several(lambda: self.some(self.advert, self.related) + part.format(self.passage(shape)), 1, 2)
+            return part.format(top + self.passage(shape)) + rest
         if self.chance(0.08):
             return top + self.block("article", body + ending, "keep")
-        return self.block("article", top + body + ending, "keep")
+        return self.block("main" if self.chance(0.15) else "article", top + body + ending, "keep")
 
     def passage(self, shape: str) -> str:
         """Paragraphs in the given shape, with other content and interruptions between them."""
@@ -186,4 +224,5 @@ class _Composer:
             interruption,
             interruption,
         )
-        return self.several(lambda: paragraph() + self.some(*extras, chance=0.05), 1, self.draw.choice([2, 6, 14]))
+        variety = self.draw.choice([0, 0.08])
+        return self.several(lambda: paragraph() + self.some(*extras, chance=variety), 1, self.draw.choice([2, 6, 14]))

@@ -20,6 +20,9 @@ BLOCK_BYTES = 6 * 1024 * 1024
 TEXT_OVERHEAD_BYTES = 32
 MAX_FAN_OUT = 1_000
 
+# How strongly a history leans on the shorter one; see `BackoffAutomaton`.
+PRIOR_STRENGTH = 30.0
+
 SCORES = "training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -27,7 +30,7 @@ def score_texts(
     docs: DataFrame,
     training: str = "training",
     order: int = 3,
-    prior_strength: float = 30.0,
+    prior_strength: float = PRIOR_STRENGTH,
     block_bytes: int = BLOCK_BYTES,
     max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
