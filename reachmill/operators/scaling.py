@@ -110,7 +110,8 @@ def lookup(
     if salt_by:
         turn = F.xxhash64(*salt_by)
     else:
-        facts = facts.sortWithinPartitions(F.when(is_hot, F.xxhash64("*")))
+        content = F.when(is_hot, F.xxhash64(F.struct("*").cast("string")))
+        facts = facts.withColumn("join_salt", content).sortWithinPartitions("join_salt")
         turn = F.monotonically_increasing_id() + F.spark_partition_id()
     salted = facts.withColumn("join_salt", F.when(is_hot, F.pmod(turn, F.lit(salts)).cast("int")).otherwise(0))
     copied = table.withColumn("join_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

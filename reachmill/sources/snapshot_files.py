@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reachmill.functions.features import FEATURES, LABEL_COLUMNS, SNAPSHOT_KEY, quoted
 from reachmill.operators.scaling import spread
 from reachmill.operators.snapshots import feature_columns, with_user_id
-from reachmill.sources.delimited import QUOTING, csv_reader, csv_writer
+from reachmill.sources.delimited import csv_reader, csv_writer
 
 PARQUET_ENDINGS = ("parquet", "parq")
 SHARD_COLUMNS = ("user_id", *LABEL_COLUMNS, *FEATURES)
@@ -27,9 +27,6 @@ _TYPES = {
     "age_group": "int",
 }
 
-# Writer options under which a finished line passes unchanged: its special characters never occur in one.
-_VERBATIM = {"sep": "\x1f", "comment": "\x1e", "quote": ""}
-
 
 def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(PARQUET_ENDINGS)
@@ -43,17 +40,13 @@ def _schema(columns: Sequence[str]) -> str:
     return ", ".join(f"{quoted(name)} {_type_of(name)}" for name in columns)
 
 
-def _csv_lines(snapshots: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each row as one finished CSV line, in a column that is named like the header.
-
-    Formatting hundreds of doubles one by one is what makes Spark's CSV writer slow on these rows. A
-    compiled expression with a shortcut for zero is about three times as fast.
-    """
-    features = feature_columns(snapshots)
-    leading = [name for name in snapshots.columns if name not in (*keys, *features)]
-    cells = ", ".join(f"if({name} = 0, '0', coalesce(string({name}), ''))" for name in map(quoted, features))
-    line = F.concat(F.to_csv(F.struct(*leading), QUOTING), F.expr(f"concat_ws(',', '', {cells})"))
-    return snapshots.select(*keys, line.alias(",".join([*leading, *features])))
+def _with_text_features(snapshots: DataFrame) -> DataFrame:
+    """The features as text. Formatting doubles is the slow part of writing them, and most are a plain zero."""
+    features = set(map(quoted, feature_columns(snapshots)))
+    names = map(quoted, snapshots.columns)
+    return snapshots.selectExpr(
+        *(f"if({name} = 0, '0', string({name})) as {name}" if name in features else name for name in names)
+    )
 
 
 def write_snapshots(snapshots: DataFrame, path: str) -> None:
@@ -62,7 +55,7 @@ def write_snapshots(snapshots: DataFrame, path: str) -> None:
     if _is_parquet(path):
         snapshots.write.partitionBy(*keys).parquet(path)
     else:
-        writer = csv_writer(_csv_lines(snapshots, keys)).options(**_VERBATIM, maxRecordsPerFile=ROWS_PER_SHARD)
+        writer = csv_writer(_with_text_features(snapshots)).options(maxRecordsPerFile=ROWS_PER_SHARD)
         writer.partitionBy(*keys).csv(path, header=True, compression="gzip")
 
 
