@@ -48,9 +48,8 @@ def write_audience(audience: DataFrame, path: str, by: Sequence[str] = (), singl
 def read_audience(spark: SparkSession, path: str, **by: str) -> DataFrame:
     """All rows given to `write_audience`, those set aside too; the keywords give the types of its `by` columns."""
     schema = ", ".join(["line_text string", *(f"{name} {kind}" for name, kind in by.items())])
-    lines = spark.read.schema(schema).text(path)
-    if not lines.inputFiles():
-        lines = local_table(spark, [], schema)
+    has_shards = spark.read.text(path).inputFiles()
+    lines = spark.read.schema(schema).text(path) if has_shards else local_table(spark, [], schema)
     rows = restore_names(lines, list(by)).select(*by, *line_fields())
     if storage.exists(spark, f"{path}/{SET_ASIDE}"):
         return rows.unionByName(spark.read.parquet(f"{path}/{SET_ASIDE}"))
