@@ -4,6 +4,8 @@ Every stage takes the session, the documents that the stage before it kept, and
 last return those documents' own columns, whatever they are called. No documents give no documents.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reachmill.llm.decontamination import drop_contaminated
@@ -12,8 +14,10 @@ from reachmill.llm.jaccard_join import drop_similar
 from reachmill.llm.language_id import keep_identified, learn_languages
 from reachmill.llm.mixing import mix_sources
 from reachmill.llm.queries import TEMPERED_MIXTURE, read_table
-from reachmill.operators.scaling import spread
-from reachmill.scratch import scratch_folder
+from reachmill.llm.rows import on_all_cores
+from reachmill.scratch import scratch_folder, temporary_checkpoints
+from reachmill.session import build_session
+from reachmill.sources.versioned import VersionedFolder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,7 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document with a null `lang` is judged like any other. If none has a label, no language is known.
     """
-    return keep_identified(spread(docs), learn_languages(docs))
+    return keep_identified(on_all_cores(docs), learn_languages(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +57,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read from there."""
-    folder = scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, writing each result to `output_dir` or a new shared folder.
+
+    A stage's folder counts only once it is complete, so a run that was stopped continues with the first
+    unfinished stage when it is given the same `output_dir`.
+    """
+    output = VersionedFolder(spark, output_dir or scratch_folder(spark, "corpus"))
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if output.path(name) is None:
+            with output.replacing(name) as path:
+                stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(output.path(name))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print the folder of the finished corpus."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="folder in which the stages keep their results")
+    args, spark = parser.parse_args(), build_session("corpus-pipeline")
+    with temporary_checkpoints(spark):
+        run(spark, args.input, args.output)
+    print(VersionedFolder(spark, args.output).path(STAGES[-1][0]))
+
+
+if __name__ == "__main__":
+    main()

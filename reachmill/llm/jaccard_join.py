@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from reachmill.llm.batches import chunks, compressed, decompressed, ranges, starts_of
 from reachmill.llm.components import component_roots
-from reachmill.llm.rows import keep_once, row_key, seniority
+from reachmill.llm.rows import keep_once, on_all_cores, row_key, seniority
 from reachmill.llm.shingles import Similarity, rarest_first, shingle_sets
-from reachmill.operators.scaling import lookup, spread
+from reachmill.operators.scaling import lookup
 from reachmill.scratch import checkpoint
 
 # The bound of the broadcast table of common shingles. It steers the order, and so the work, but never the result.
@@ -56,7 +56,7 @@ def link_similar(
     `kept` marks that document. A null or wordless text has no shingles and no links. A null id loses to every
     other. Rows that repeat both id and text share one verdict. Other columns are ignored, and no rows give none.
     """
-    texts = spread(docs.select("doc_id", "text")).withColumn("row_key", row_key())
+    texts = on_all_cores(docs.select("doc_id", "text")).withColumn("row_key", row_key())
     common = docs.sparkSession.sparkContext.broadcast(_common_shingles(texts, similarity))
     signatures = checkpoint(_signatures(texts, similarity, common))
     sets = checkpoint(

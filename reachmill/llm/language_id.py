@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.llm.batches import Words, chunks, encode_lists, extend, fingerprints, ranges, split_words, starts_of
-from reachmill.operators.scaling import bounded_rows, spread
+from reachmill.llm.rows import on_all_cores
+from reachmill.operators.scaling import bounded_rows
 from reachmill.scratch import checkpoint
 
 UNDETERMINED = "und"
@@ -60,7 +61,7 @@ def learn_languages(
                 for texts in chunks(batch["text"].filter(pc.equal(batch["lang"], language))):
                     yield from _feature_counts(language.as_py(), texts, longest_ngram)
 
-    partial = spread(sample).mapInArrow(count_features, "lang string, length long, feature long, n long")
+    partial = on_all_cores(sample).mapInArrow(count_features, "lang string, length long, feature long, n long")
     counts = checkpoint(partial.groupBy("lang", "length", "feature").agg(F.sum("n").alias("n")))
     totals = counts.groupBy("lang", "length").agg(F.sum("n").alias("total"))
     share = F.col("n") / F.col("total")

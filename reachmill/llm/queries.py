@@ -13,10 +13,10 @@ from reachmill.llm.language_id import identify_languages, learn_languages
 from reachmill.llm.lm_scoring import score_texts
 from reachmill.llm.mixing import Mixture, mix_sources
 from reachmill.llm.pii import replace_personal_data
+from reachmill.llm.rows import on_all_cores
 from reachmill.llm.shingles import Similarity
 from reachmill.llm.token_counts import count_tokens, tokenizer_path
 from reachmill.llm.url_filter import ALLOW, BLOCK, judge_urls
-from reachmill.operators.scaling import spread
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def _held_out(folds: int) -> Column:
     """One in so many documents, chosen by id, is kept out of training to measure a model on."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1)
@@ -53,15 +57,13 @@ def _held_out(folds: int) -> Column:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, learned from the labels of two thirds of them."""
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _held_out(3))
-    profiles = learn_languages(docs.where(~F.col("held_out")))
-    return identify_languages(spread(docs.select("doc_id", "held_out", "text")), profiles).drop("text")
+    profiles = learn_languages(read_table(spark, data_dir, "documents").where(~_held_out(3)))
+    return identify_languages(_texts(spark, data_dir).withColumn("held_out", _held_out(3)), profiles).drop("text")
 
 
 def token_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """The number of tokens in every document's best unigram segmentation into 32,000 SentencePiece pieces."""
-    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return count_tokens(docs, tokenizer_path(VOCABULARY_FILE, tokenizer_dir)).drop("text")
+    return count_tokens(_texts(spark, data_dir), tokenizer_path(VOCABULARY_FILE, tokenizer_dir)).drop("text")
 
 
 def mixed_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
-    extracted = extract_main_text(spread(pages), fit_node_model(pages))
+    extracted = extract_main_text(on_all_cores(pages), fit_node_model(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
@@ -102,7 +104,7 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     key = spark.conf.get(SURROGATE_KEY_SETTING, None)
     if not key:
         log.warning("%s is not set, so anyone can test guesses against the surrogates", SURROGATE_KEY_SETTING)
-    return replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), key or TRIAL_KEY)
+    return replace_personal_data(_texts(spark, data_dir), key or TRIAL_KEY)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +115,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of every document's words lie in ten-word windows of benchmark items, and of which items."""
-    docs, benchmark = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
-    return find_benchmark_passages(docs, benchmark).select(
+    return find_benchmark_passages(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "n_words",
         "n_hit",

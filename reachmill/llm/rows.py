@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from reachmill.operators.scaling import MAX_BROADCAST_BYTES, lookup
 from reachmill.scratch import checkpoint
 
+# By default, Spark cuts files into splits of no less than this.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def row_key() -> Column:
     """Sixteen bytes that identify a document by its id and text, so that null and reused ids stay apart."""
@@ -36,6 +39,13 @@ def keep_once(docs: DataFrame, keepers: DataFrame) -> DataFrame:
     return distinct.join(keepers.select(F.col("row_key").alias(key)), key, "left_semi").drop(key)
 
 
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out an input so small that Spark would read it in fewer tasks than there are cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size = scan._jdf.queryExecution().optimizedPlan().collectLeaves().head().stats().sizeInBytes()
+    return scan.repartition(cores) if int(str(size)) < cores * SMALLEST_SPLIT_BYTES else scan
+
+
 def ascii_lower(text: Column) -> Column:
     """The text with A-Z in lower case and every other character as it was."""
     alphabet = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

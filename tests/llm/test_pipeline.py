@@ -20,7 +20,7 @@ def input_folder(spark, folder, rows):
     return str(folder)
 
 
-def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path):
+def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path, monkeypatch):
     texts = {
         10: prose(0),
         11: prose(0).replace(" ", "\n"),
@@ -42,7 +42,9 @@ def test_each_stage_drops_what_was_planted_for_it(spark, tmp_path):
         assert sorted((row.doc_id for row in docs.collect()), key=lambda doc_id: doc_id or 0) == survivors[name]
         assert docs.columns == original.columns and set(rows_of(docs)) <= set(rows_of(original))
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
-    assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(mixed) != []
+    assert rows_of(corpus_pipeline.run(spark, folder, f"{tmp_path}/out")) == rows_of(mixed) != []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert rows_of(corpus_pipeline.run(spark, folder, f"{tmp_path}/out")) == rows_of(mixed)
 
 
 def test_no_documents_give_no_documents(spark, tmp_path):
