@@ -69,10 +69,11 @@ def fit_node_model(
 ) -> GBTClassificationModel:
     """Fit boosted trees on the nodes of a bounded set of pages.
 
-    These are `example_pages` composed layouts and the `sample_pages` given pages with the smallest hashes. A
+    These are `example_pages` composed layouts and at most `sample_pages` of the given pages, picked by hash. A
     given page teaches only if `Forest.labels` can label it, by label attributes or by its own markup.
     """
-    sample = pages.select("html").dropna().orderBy(F.xxhash64("html")).limit(sample_pages)
+    is_drawn = F.pmod(F.xxhash64("html"), F.lit(max(pages.count(), 1))) < sample_pages
+    sample = pages.select("html").dropna().where(is_drawn).distinct().orderBy("html").limit(sample_pages)
     compose = F.arrow_udf(lambda seeds: pa.array(map(example_page, seeds.to_pylist()), pa.string()), "string")
     examples = pages.sparkSession.range(example_pages, numPartitions=TRAINING_PARTITIONS).select(compose("id"))
     nodes = sample.union(examples).mapInArrow(_labelled_nodes, "label double, features array<float>")
