@@ -14,16 +14,24 @@ from reachmill.scratch import checkpoint
 def site_traffic(clicks: DataFrame) -> DataFrame:
     """Each site's clicks, distinct browsers and distinct spellings of its host name.
 
-    Two narrow aggregates do this with one large shuffle; two distinct counts in one would triple the rows.
+    The clicks are read once. Each is tallied under its browser and under its spelling, and the few spellings
+    collapse before the shuffle.
     """
-    hosted = clicks.where(F.col("hostname").isNotNull())
-    site = site_of(F.col("hostname")).alias("site")
-    spellings = hosted.groupBy("hostname").count().select(
-        site, F.col("count").alias("click_count"), F.lit(0).alias("browser_count"), F.lit(1).alias("variant_count")
+    tallies = F.stack(F.lit(2), F.lit(True), "hostname", F.lit(False), "browser_id").alias("is_spelling", "value")
+    is_spelling = F.col("is_spelling")
+    return (
+        clicks.where(F.col("hostname").isNotNull())
+        .withColumn("site", site_of(F.col("hostname")))
+        .select("site", tallies)
+        .groupBy("site", "is_spelling", "value")
+        .count()
+        .groupBy("site")
+        .agg(
+            F.sum(F.when(is_spelling, F.col("count"))).alias("click_count"),
+            F.count_if(~is_spelling & is_filled(F.col("value"))).alias("browser_count"),
+            F.count_if(is_spelling).alias("variant_count"),
+        )
     )
-    visitors = hosted.where(is_filled(F.col("browser_id"))).select(site, "browser_id").distinct()
-    parts = spellings.unionByName(visitors.select("site", F.lit(1).alias("browser_count")), allowMissingColumns=True)
-    return parts.groupBy("site").agg(*(F.sum(name).alias(name) for name in spellings.columns[1:]))
 
 
 def _members(audience: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ import csv
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reachmill.functions.features import FEATURES, LABEL_COLUMNS, SNAPSHOT_KEY, quoted
 from reachmill.operators.scaling import spread
