@@ -29,7 +29,8 @@ LAYOUTS = {
         <article>{REMARK * 9}</article></section></main><aside>{REMARK}</aside><footer>{LEGAL}</footer>""",
     "named": f"""<div id="cookieBanner">We use cookies to improve this site.</div><div class="top-menu">{LINKS}</div>
         <div class="wrap has-sidebar"><div class="post-content">{STORY}<div class="ad">Buy boats now</div></div>
-        <div class="sidebar">{REMARK}</div><div class="comments">{REMARK * 3}</div></div><div id=footer>{LEGAL}</div>""",
+        <div class="sidebar">{REMARK}</div><div class="comments">{REMARK * 3}</div></div>
+        <div id=footer>{LEGAL}</div>""",
     "anonymous": f"""<div class="x1"><ul>{LINKS}</ul></div><div class="x2"><div class="x3">{STORY}</div>
         <div class="x4"><h3>More</h3><ul>{LINKS}</ul></div><div class="x5"><h3>3 replies</h3>
         {f'<div><a href="/u">reader</a>{REMARK}</div>' * 3}</div></div><div class="x6">{LEGAL}</div>""",
@@ -39,7 +40,8 @@ LAYOUTS = {
         <form><label>Your address</label><input></form><p>{SECOND}<span class="share">Share this</span></p>
         <div class="comment-list">{REMARK * 4}</div></article>""",
     "split": f"""<nav>{LINKS}</nav><div><div class="a"><h1>{TITLE}</h1><p>{FIRST}</p></div>
-        <div class="promo">Buy boats</div><div class="a"><p>Yes.</p><p>{SECOND}</p></div></div><footer>{LEGAL}</footer>""",
+        <div class="promo">Buy boats</div><div class="a"><p>Yes.</p><p>{SECOND}</p></div></div>
+        <footer>{LEGAL}</footer>""",
     "line breaks": f"<div>{LINKS}</div><div><b>{TITLE}</b><br>{FIRST}<br><br>Yes.<br>{SECOND}</div><div>{LEGAL}</div>",
     "bare": STORY,
 }
@@ -68,7 +70,8 @@ def visible_text(page):
 
 def test_the_query_gives_the_article_of_pages_that_were_not_trained_on(spark, data_root, model, monkeypatch):
     def article(page):
-        return " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>(.*)</article>", page)[1])).split())
+        inside = re.search("(?s)<article>(.*)</article>", page)[1]
+        return " ".join(html.unescape(re.sub("<[^>]*>", " ", inside)).split())
 
     folder = str(data_root / "sf0.1")
     monkeypatch.setattr(queries, "fit_node_model", lambda pages: model)
