@@ -83,6 +83,7 @@ LABEL_ATTRIBUTE = "data-main-text"
 # A class such as `has-sidebar` or `tag-social` says what goes with an element, not what it is.
 _MODIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|with)[-_]\S*")
 _TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_OVERLONG_NUMBER = re.compile("&#[0-9]{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _SETS_APART = 1 << Cue.CHROME_TOKEN | 1 << Cue.COMMENT_TOKEN
 _TEXT = 1 << Cue.TEXT
@@ -117,7 +118,8 @@ class _Open(NamedTuple):
 def append_page(html: str, nodes: list[Node]) -> None:
     """Add a root, whose parent is -1, and the page's nodes to the list. Any text is taken as a page."""
     parser = _TreeBuilder(nodes)
-    parser.feed(html.replace("<![", "<! ["))
+    # Marked sections and character numbers of thousands of digits would make the parser raise.
+    parser.feed(_OVERLONG_NUMBER.sub("&#xFFFD", html.replace("<![", "<! [")))
     parser.close()
     parser.end_run()
 

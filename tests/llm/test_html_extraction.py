@@ -110,8 +110,9 @@ def test_decoding_never_keeps_a_node_without_its_ancestors():
         ('<p hidden>no<p>yes<p style="display: none">no</p></div></span><button>no</button>', "yes"),
         ("<![if odd]>a<![CDATA[b]]><svg><title>no</title></svg> c", "a c"),
         ("<div>" * 20_000 + "deep", "deep"),
+        (f"a&#{'9' * 5_000};b&#xD800;", "a\ufffdb\ufffd"),
     ],
-    ids=["references", "inline", "unseen", "hidden", "foreign", "deep"],
+    ids=["references", "inline", "unseen", "hidden", "foreign", "deep", "impossible"],
 )
 def test_markup_is_read_as_a_browser_shows_it(page, text):
     assert visible_text(page) == text
