@@ -7,7 +7,9 @@ import pytest
 
 from reachmill.functions.features import FEATURES
 from reachmill.jobs.workspace import Workspace
+from reachmill.models.boosting import TreeSettings
 from reachmill.models.ensemble import score_binary
+from reachmill.models.training import Recipe
 from reachmill.plans import audiences, models, streams
 from reachmill.plans.audiences_sql import BROWSERS, URGENT_REPUBLISH
 from reachmill.plans.features_sql import MATCH_LABELS, PACKED_ROWS
@@ -17,6 +19,10 @@ from tests.support import assert_matches_sql, assert_rows, auc, database, text_l
 
 DAY = date(2019, 4, 15)
 
+# For the tests that are about storing and resuming, not about the fits themselves.
+FEW_TREES = TreeSettings(max_trees=8)
+QUICK_TARGET = models.AgeTarget(recipe=Recipe(trees=FEW_TREES))
+
 
 def snapshot_users(role, day=DAY, condition="is_complete"):
     return f"""
@@ -101,6 +107,7 @@ def test_holdout_reports_agree_with_the_rows(spark, data_dir, workspace):
     assert_matches_sql(evaluated.select("user_id", "label"), HOLDOUT, data_dir)
     rows = evaluated.toPandas()
     assert auc(rows.label, rows.p) >= 0.8 and (rows.decision == (rows.p > rows.threshold)).all()
+    assert all(1 < model.getNumTrees < model.getMaxIter() for model in workspace.models.load("ages 30-44").members[1])
 
     def report(name):
         return workspace.reports.read(f"holdout/ages 30-44/{DAY}/{name}")
@@ -130,7 +137,7 @@ def test_prediction_scores_everyone_and_writes_both_tiers(spark, data_dir, works
 
 
 def test_streamed_scores_cover_every_population_once(spark, data_dir):
-    streamed = streams.stream_score_population(spark, data_dir)
+    streamed = streams.stream_score_population(spark, data_dir, target=QUICK_TARGET)
     expected = "SELECT DISTINCT snapshot_date, user_id FROM user_features WHERE snapshot_role = 'demographic'"
     assert_matches_sql(streamed.select("snapshot_date", "user_id"), expected, data_dir)
     rows = streamed.toPandas()
@@ -138,7 +145,7 @@ def test_streamed_scores_cover_every_population_once(spark, data_dir):
 
 
 def test_saved_versions_score_as_they_did_before_saving(spark, data_dir):
-    rows = models.model_registry(spark, data_dir).toPandas().sort_values("user_id")
+    rows = models.model_registry(spark, data_dir, target=QUICK_TARGET).toPandas().sort_values("user_id")
     (_, older), (_, newer) = rows.groupby("version_date")
     assert np.allclose(rows.p_loaded, rows.p_trained, rtol=0, atol=1e-12)
     assert not np.allclose(older.p_loaded, newer.p_loaded)
@@ -148,8 +155,8 @@ def test_saved_versions_score_as_they_did_before_saving(spark, data_dir):
 
 
 def test_a_longer_search_runs_only_the_new_trials(spark, data_dir, tmp_path):
-    first = models.tune_params(spark, data_dir, trials=1, output_dir=str(tmp_path)).first()
-    trials = models.tune_params(spark, data_dir, trials=3, output_dir=str(tmp_path)).toPandas()
+    first = models.tune_params(spark, data_dir, target=QUICK_TARGET, trials=1, output_dir=str(tmp_path)).first()
+    trials = models.tune_params(spark, data_dir, target=QUICK_TARGET, trials=3, output_dir=str(tmp_path)).toPandas()
     assert Workspace(spark, str(tmp_path)).leaderboard.read().count() == 3
     assert list(trials.trial) == [1, 2, 3] and trials.cv_auc[0] == first.cv_auc
     assert trials.learning_rate.between(0.005, 0.01).all() and trials.learning_rate.is_unique
