@@ -120,7 +120,8 @@ def append_page(html: str, nodes: list[Node]) -> None:
     parser = _TreeBuilder(nodes)
     # Marked sections and character numbers of thousands of digits would make the parser raise.
     parser.feed(_OVERLONG_NUMBER.sub("&#xFFFD", html.replace("<![", "<! [")))
-    parser.close()
+    # A final space releases the last text. A tag or comment that never ends stays unread, as in a browser.
+    parser.feed(" ")
     parser.end_run()
 
 

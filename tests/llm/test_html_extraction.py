@@ -111,8 +111,10 @@ def test_decoding_never_keeps_a_node_without_its_ancestors():
         ("<![if odd]>a<![CDATA[b]]><svg><title>no</title></svg> c", "a c"),
         ("<div>" * 20_000 + "deep", "deep"),
         (f"a&#{'9' * 5_000};b&#xD800;", "a\ufffdb\ufffd"),
+        ("a < b" + "<a " * 50_000, "a < b"),
+        ("R&D &amp", "R&D &"),
     ],
-    ids=["references", "inline", "unseen", "hidden", "foreign", "deep", "impossible"],
+    ids=["references", "inline", "unseen", "hidden", "foreign", "deep", "impossible", "cut tag", "cut reference"],
 )
 def test_markup_is_read_as_a_browser_shows_it(page, text):
     assert visible_text(page) == text
