@@ -21,7 +21,7 @@ def release_segments(
     shares: Mapping[str, Sequence[float]] = POPULATION_SHARES,
     conversion: float = 1.0,
 ) -> DataFrame:
-    """Choose thresholds from the survey, and return every scored row's `segment` and `browser_id`.
+    """Choose thresholds on the users of known class, and return every scored row's `segment` and `browser_id`.
 
     The thresholds are stored in `segment_thresholds` and applied as read back. Each segment's browsers go to
     `segments`. Shadows, who have no segment, and rows without a browser are counted in a report.

@@ -12,6 +12,7 @@ from reachmill.operators.scores import answered_predictions
 from reachmill.operators.thresholds import best_binary_thresholds
 from reachmill.plans import class_quality
 from reachmill.plans.class_quality_sql import ANSWERED
+from reachmill.plans.decisions_sql import VALID_PREDICTIONS
 from reachmill.sources.tables import Tables
 from tests.awkward_tables import write_awkward_tables
 from tests.support import assert_rows, database, write_tables
@@ -86,4 +87,22 @@ def test_competing_thresholds_on_awkward_and_empty_data(spark, tmp_path, write):
 
 def test_competition_ends_at_its_iteration_limit(spark, data_dir):
     answered = answered_predictions(Tables(spark, data_dir)["class_scores"])
-    assert_rows(competing_thresholds(answered, max_iterations=2), expected_settlement(data_dir, limit=2))
+    settled = competing_thresholds(answered, max_iterations=2)
+    assert_rows(settled.drop("value_curve"), expected_settlement(data_dir, limit=2))
+
+
+def test_the_release_gives_each_user_the_most_valuable_class_they_qualify_for(spark, data_dir, workspace):
+    released = class_quality.release_demographic_segments(spark, data_dir, output_dir=workspace.root)
+    stored = spark.read.parquet(workspace.output("segment_thresholds").path())
+    assert_rows(stored.drop("value_curve"), expected_settlement(data_dir))
+    terms = {(row.task, row.cls): row for row in stored.collect()}
+
+    def segment(task, probs):
+        def offer(cls):
+            above = next((point for point in range(51) if 2 * point / 100 > probs[cls]), 50)
+            return terms[task, cls].value_curve[above], probs[cls]
+
+        return max((cls for cls, p in enumerate(probs) if p > terms[task, cls].threshold), key=offer, default=None)
+
+    scored = database(data_dir).sql(f"SELECT user_id, task, probs FROM ({VALID_PREDICTIONS})").fetchall()
+    assert_rows(released.drop("browser_id"), [(user, task, segment(task, probs)) for user, task, probs in scored])
