@@ -1,5 +1,6 @@
 """Counting the tokens of a unigram tokenizer by a Viterbi search that never builds the tokens."""
 
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -15,6 +16,9 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 
+# No log probability of a piece is this low. A model with such scores was trained for BPE, and they are merge ranks.
+LOWEST_LOG_PROBABILITY = -100.0
+
 # A task remembers the counts of words up to this many characters in all, and then starts afresh.
 MAX_REMEMBERED_CHARACTERS = 5_000_000
 
@@ -24,22 +28,33 @@ def tokenizer_path(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def unigram_scores(tokenizer: SentencePieceProcessor) -> dict[str, float]:
+    """The log probability of each ordinary piece: a unigram model's own, or by Zipf's law from a BPE model's ranks.
+
+    In the second case the counts come close to those of the model's merges, but need not equal them.
+    """
+    special = (tokenizer.is_control, tokenizer.is_unknown, tokenizer.is_unused, tokenizer.is_byte)
+    ids = [i for i in range(tokenizer.get_piece_size()) if not any(test(i) for test in special)]
+    scores = {tokenizer.id_to_piece(i): tokenizer.get_score(i) for i in ids}
+    if min(scores.values()) >= LOWEST_LOG_PROBABILITY:
+        return scores
+    total = sum(1 / rank for rank in range(1, len(scores) + 1))
+    return {piece: -math.log(rank * total) for rank, piece in enumerate(scores, start=1)}
+
+
 class UnigramCounter:
-    """Counts the pieces of the best-scoring segmentation under a SentencePiece model's pieces and scores.
+    """Counts the pieces of the best-scoring segmentation under a SentencePiece model's `unigram_scores`.
 
     The rules are those of SentencePiece's unigram encoder. Of equally good paths to a position, the one with
     the longest last piece wins. A character that is no piece is unknown: it counts its UTF-8 bytes if the model
     has byte fallback, and else a run of them is one token. Scores are added in double precision, word by word.
-    A model that was trained for BPE is read as a unigram model too, and so gives other counts than its merges.
     """
 
     def __init__(self, model: bytes) -> None:
         tokenizer = SentencePieceProcessor(model_proto=model)
-        ids = range(tokenizer.get_piece_size())
-        special = (tokenizer.is_control, tokenizer.is_unknown, tokenizer.is_unused, tokenizer.is_byte)
-        scores = {tokenizer.id_to_piece(i): tokenizer.get_score(i) for i in ids if not any(test(i) for test in special)}
+        scores = unigram_scores(tokenizer)
         self._normalize = tokenizer.normalize
-        self._byte_fallback = any(map(tokenizer.is_byte, ids))
+        self._byte_fallback = any(map(tokenizer.is_byte, range(tokenizer.get_piece_size())))
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._characters = {piece for piece in scores if len(piece) == 1}
         self._pieces = ahocorasick.Automaton()

@@ -9,17 +9,31 @@ from tokenizers import Tokenizer
 from tokenizers.models import Unigram
 
 from reachmill.llm import queries
-from reachmill.llm.token_counts import SPACE, UnigramCounter, count_tokens, tokenizer_path
+from reachmill.llm.token_counts import SPACE, UnigramCounter, count_tokens, tokenizer_path, unigram_scores
 from tests.llm.corpus import ODD_ROWS, documents, odd_documents
 from tests.support import assert_rows, rows_of
 
 
 @pytest.fixture(scope="module")
-def expected_count():
-    model = tokenizer_path(queries.VOCABULARY_FILE).read_bytes()
-    pieces = [(entry.piece, entry.score) for entry in ModelProto.FromString(model).pieces]
-    encoder, normalize = Tokenizer(Unigram(pieces, 0, True)), SentencePieceProcessor(model_proto=model).normalize
-    return lambda text: len(encoder.encode(normalize(text or "")))
+def merges():
+    return SentencePieceProcessor(model_file=str(tokenizer_path(queries.VOCABULARY_FILE)))
+
+
+@pytest.fixture(scope="module")
+def expected_count(merges):
+    """The count on which SentencePiece's and another library's unigram encoder agree for the query's model."""
+    model, scores = ModelProto.FromString(merges.serialized_model_proto()), unigram_scores(merges)
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    for entry in model.pieces:
+        entry.score = scores.get(entry.piece, 0)
+    first = SentencePieceProcessor(model_proto=model.SerializeToString())
+    second = Tokenizer(Unigram([(entry.piece, entry.score) for entry in model.pieces], 0, True))
+
+    def count(text):
+        (agreed,) = {len(first.encode(text or "")), len(second.encode(first.normalize(text or "")))}
+        return agreed
+
+    return count
 
 
 def tied_model(draw, pieces_span_words):
@@ -41,9 +55,11 @@ def test_ties_and_unknown_characters_go_as_in_sentencepiece(seed):
     assert list(map(UnigramCounter(model).count, texts)) == list(map(len, encoded))
 
 
-def test_the_query_counts_every_document_exactly(spark, data_dir, expected_count):
+def test_the_query_counts_every_document_exactly(spark, data_dir, expected_count, merges):
     texts = rows_of(queries.read_table(spark, data_dir, "documents"), "doc_id", "text")
-    assert_rows(queries.token_counts(spark, data_dir), [(doc_id, expected_count(text)) for doc_id, text in texts])
+    expected = {doc_id: expected_count(text) for doc_id, text in texts}
+    assert_rows(queries.token_counts(spark, data_dir), expected.items())
+    assert sum(expected.values()) == pytest.approx(sum(len(merges.encode(text)) for _, text in texts), rel=0.02)
 
 
 def test_odd_rows_and_no_rows(spark, expected_count):
