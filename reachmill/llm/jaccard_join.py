@@ -33,7 +33,7 @@ MAX_COMMON_SHINGLES = 1_000_000
 
 # One side of a tile holds about this many shingles. A member counts for some more, to bound their number too.
 TILE_SHINGLES = 200_000
-MEMBER_OVERHEAD = 200
+MEMBER_OVERHEAD = 1_500
 
 SIGNATURE = pa.struct(
     {
