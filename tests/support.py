@@ -22,10 +22,8 @@ NAN = float("nan")
 def database(data_dir):
     """An in-memory DuckDB connection with a view of every table in the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.sql(f"CREATE VIEW {name} AS FROM '{path}{'/*.parquet' if path.is_dir() else ''}'")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path}{'/*.parquet' if path.is_dir() else ''}'")
     return connection
 
 
