@@ -9,7 +9,7 @@ shingle. Shingles are compared as text, not as hashes. The documents are read on
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachmill.llm.rows import ascii_lower, attach, row_key, sized, spare_name
+from reachmill.llm.rows import ascii_lower, attach, by_row_key, row_key
 from reachmill.operators.scaling import MAX_BROADCAST_BYTES
 from reachmill.scratch import checkpoint
 
@@ -69,10 +69,8 @@ def find_benchmark_passages(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
     """The rows, unchanged, in which `find_benchmark_passages` hits no word."""
-    key = spare_name(docs, "row_key")
     hit = find_benchmark_passages(docs, benchmark, window_words, min(window_words, 5)).where(F.col("n_hit") > 0)
-    hit, is_small = sized(hit.select(F.col("row_key").alias(key)).distinct())
-    return docs.withColumn(key, row_key()).join(F.broadcast(hit) if is_small else hit, key, "left_anti").drop(key)
+    return by_row_key(docs, hit.select("row_key").distinct(), "left_anti")
 
 
 def _phrase(words: Column, position: Column, width: Column) -> Column:

@@ -67,7 +67,7 @@ def find_copies(
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents that `find_copies` keeps, with all their columns. Of repeated rows, one stays."""
-    return keep_once(docs, find_copies(docs).where("kept"))
+    return keep_once(docs, find_copies(docs))
 
 
 def _frequent_digests(members: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def link_similar(
 
 def drop_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One document of each component of `link_similar`, that with the smallest id, with all its columns."""
-    return keep_once(docs, link_similar(docs, similarity).where("kept"))
+    return keep_once(docs, link_similar(docs, similarity))
 
 
 def _common_shingles(texts: DataFrame, similarity: Similarity) -> pd.DataFrame:

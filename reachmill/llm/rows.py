@@ -32,11 +32,21 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def keep_once(docs: DataFrame, keepers: DataFrame) -> DataFrame:
-    """One row for each document whose `row_key` is among the keepers, with all its columns."""
+def by_row_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join of documents with distinct `row_key`s. If those measure small, no text is shuffled."""
     key = spare_name(docs, "row_key")
-    distinct = docs.withColumn(key, row_key()).dropDuplicates([key])
-    return distinct.join(keepers.select(F.col("row_key").alias(key)), key, "left_semi").drop(key)
+    keys, is_small = sized(keys.select(F.col("row_key").alias(key)))
+    return docs.withColumn(key, row_key()).join(F.broadcast(keys) if is_small else keys, key, how).drop(key)
+
+
+def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row, with all its columns, of each document that is `kept`, given a verdict per row."""
+    tallies = verdicts.groupBy("row_key", "kept").count()
+    exceptions = checkpoint(tallies.where(~F.col("kept") | (F.col("count") > 1)))
+    unique, repeated = by_row_key(docs, exceptions, "left_anti"), exceptions.where("kept")
+    if repeated.isEmpty():
+        return unique
+    return unique.union(by_row_key(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
