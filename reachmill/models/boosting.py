@@ -69,7 +69,7 @@ def fit_trees(learning: DataFrame, held_out: DataFrame, settings: TreeSettings,
         maxBins=settings.max_bins,
         seed=seed,
     ).setRawPredictionCol("")
-    trees = settings.patience * 6 // 5 + max(FIRST_ATTEMPT_TREES, round(0.4 / settings.learning_rate))
+    trees = settings.patience * 6 // 5 + max(FIRST_ATTEMPT_TREES, round(0.3 / settings.learning_rate))
     while True:
         model = classifier.setMaxIter(min(trees, settings.max_trees)).fit(learning)
         losses = [deviance / 2 for deviance in model.evaluateEachIteration(held_out)]

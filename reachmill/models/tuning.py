@@ -33,7 +33,7 @@ class SearchSpace:
     learning_rate: tuple[float, float] = (0.005, 0.01)
     num_leaves: tuple[int, ...] = (8, 16)
     min_data_in_leaf: tuple[int, ...] = (42, 52, 62, 72, 82)
-    patience: int = 7
+    patience: int = 6
 
     def propose(self, base: TreeSettings, trials: int, seed: int = SEED) -> list[TreeSettings]:
         """Candidates that take each list of choices in turn, at seeded rates. More extend the same list."""
