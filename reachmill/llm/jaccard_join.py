@@ -18,23 +18,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reachmill.llm import tiles
 from reachmill.llm.batches import chunks, compressed, decompressed, ranges, starts_of
 from reachmill.llm.components import component_roots
-from reachmill.llm.rows import keep_once, on_all_cores, row_key, seniority
+from reachmill.llm.rows import attach, keep_once, on_all_cores, row_key, seniority
 from reachmill.llm.shingles import Similarity, rarest_first, shingle_sets
-from reachmill.operators.scaling import lookup
+from reachmill.operators.scaling import lookup, narrow
 from reachmill.scratch import checkpoint
 
 # The bound of the broadcast table of common shingles. It steers the order, and so the work, but never the result.
 MAX_COMMON_SHINGLES = 1_000_000
 
-# One side of a tile holds about this many shingles. A member counts for some more, to bound their number too.
-TILE_SHINGLES = 200_000
-MEMBER_OVERHEAD = 1_500
-
 SIGNATURE = pa.struct(
     {
         "size": pa.int64(),
@@ -47,7 +44,7 @@ SIGNATURE = pa.struct(
 
 
 def link_similar(
-    docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = TILE_SHINGLES
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = tiles.TILE_SHINGLES
 ) -> DataFrame:
     """One row per input row: `doc_id`, `n_shingles`, `component_id`, `n_links`, `kept` and `row_key`.
 
@@ -56,32 +53,91 @@ def link_similar(
     `kept` marks that document. A null or wordless text has no shingles and no links. A null id loses to every
     other. Rows that repeat both id and text share one verdict. Other columns are ignored, and no rows give none.
     """
-    texts = on_all_cores(docs.select("doc_id", "text")).withColumn("row_key", row_key())
-    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(texts, similarity))
-    signatures = checkpoint(_signatures(texts, similarity, common))
-    sets = checkpoint(
-        signatures.groupBy("set_key", "group", "size").agg(
-            F.min(seniority()).alias("first"), F.count("*").alias("copies")
-        )
-    )
-    seats = _seats(sets, _visits(signatures, similarity), tile_shingles)
-    links = checkpoint(_verify(seats, texts, similarity, common))
-
-    classes = _classes(sets, links)
-    members = signatures.select("doc_id", "row_key", "set_key", "size")
-    return lookup(members, classes, "set_key", salt_by=["row_key"]).select(
-        "doc_id",
-        F.col("size").alias("n_shingles"),
-        F.col("head.doc_id").alias("component_id"),
-        "n_links",
-        (F.col("row_key") == F.col("head.row_key")).alias("kept"),
-        "row_key",
-    )
+    join = _PrefixJoin(docs, similarity, tile_shingles)
+    links = join.verify(join.seats, tiles.all_parts(), join.texts)
+    totals = links.groupBy(F.col("node").alias("set_key")).agg(F.sum("links").alias("links"))
+    n_links = F.when(F.col("size") > 0, F.col("copies") - 1 + F.coalesce("links", F.lit(0))).otherwise(0)
+    counted = join.sets.join(totals, "set_key", "left").withColumn("n_links", n_links)
+    return join.verdicts(_with_roots(counted, component_roots(links)), "n_links")
+
+
+def group_similar(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_shingles: int = tiles.TILE_SHINGLES
+) -> DataFrame:
+    """The rows of `link_similar` without `n_links`, at a cost that is linear in a family of near copies.
+
+    A link between two sets that are already connected changes no component. So the parts of a crowded venue
+    first meet only a few neighbours, which is enough to connect a family. A second pass then compares every
+    pair there that is not within one large component, and so no link that matters is lost.
+    """
+    join = _PrefixJoin(docs, similarity, tile_shingles)
+    roots = component_roots(join.verify(join.seats, tiles.nearby_parts(), join.texts))
+    crowded = join.venues.where(tiles.is_crowded()).select("venue")
+    if not crowded.isEmpty():
+        crowds = attach(join.visitors, crowded, "venue", salt_by=["set_key"])
+        seats = checkpoint(tiles.seat_by_component(_with_roots(crowds, roots), tile_shingles))
+        links = join.verify(seats, tiles.unlinked_parts(), narrow(join.texts, seats, "row_key"))
+        roots = component_roots(links.select("node", "peer").union(roots))
+    return join.verdicts(_with_roots(join.sets, roots))
 
 
 def drop_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One document of each component of `link_similar`, that with the smallest id, with all its columns."""
-    return keep_once(docs, link_similar(docs, similarity))
+    """One document of each component of `group_similar`, that with the smallest id, with all its columns."""
+    return keep_once(docs, group_similar(docs, similarity))
+
+
+class _PrefixJoin:
+    """The filtering half of the join: the rows' `signatures`, their distinct `sets`, and where those must meet."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, tile_shingles: int) -> None:
+        self.similarity = similarity
+        self.texts = on_all_cores(docs.select("doc_id", "text")).withColumn("row_key", row_key())
+        self.common = docs.sparkSession.sparkContext.broadcast(_common_shingles(self.texts, similarity))
+        self.signatures = checkpoint(_signatures(self.texts, similarity, self.common))
+        self.sets = checkpoint(
+            self.signatures.groupBy("set_key", "group", "size").agg(
+                F.min(seniority()).alias("first"), F.count("*").alias("copies")
+            )
+        )
+        members = self.sets.select("first.row_key", "set_key", "group", "size", "copies")
+        self.visitors = checkpoint(lookup(members, _visits(self.signatures, similarity), "group", salt_by=["set_key"]))
+        self.venues = checkpoint(tiles.count_parts(self.visitors, tile_shingles))
+        self.seats = tiles.seat_by_hash(self.visitors, self.venues)
+
+    def verify(self, seats: DataFrame, parts_to_meet: Column, texts: DataFrame) -> DataFrame:
+        """For each linked set `node` of each tile: the documents it `links` to there, and a `peer` that it reaches."""
+        frames = texts.select("row_key", compressed(F.col("text")).alias("frame")).dropDuplicates(["row_key"])
+        members = (
+            seats.join(frames, "row_key")
+            .withColumn("other", F.explode(parts_to_meet))
+            .select(
+                *("set_key", "group", "copies", "positions", "venue", "part", "frame"),
+                F.least("part", "other").alias("low"),
+                F.greatest("part", "other").alias("high"),
+            )
+        )
+        return checkpoint(_settle_tiles(members, self.similarity, self.common))
+
+    def verdicts(self, sets: DataFrame, *measures: str) -> DataFrame:
+        """Each input row's result, given its set's `root` and the set's columns that are to be handed on."""
+        sets = checkpoint(sets.select("set_key", "first", "root", *measures))
+        heads = sets.groupBy("root").agg(F.min("first").alias("head"))
+        classes = lookup(sets, heads, "root", salt_by=["set_key"]).select("set_key", "head", *measures)
+        members = self.signatures.select("doc_id", "row_key", "set_key", "size")
+        return lookup(members, classes, "set_key", salt_by=["row_key"]).select(
+            "doc_id",
+            F.col("size").alias("n_shingles"),
+            F.col("head.doc_id").alias("component_id"),
+            *measures,
+            (F.col("row_key") == F.col("head.row_key")).alias("kept"),
+            "row_key",
+        )
+
+
+def _with_roots(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows with the `root` of their set's component. A set without links is its own."""
+    joined = sets.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left")
+    return joined.withColumn("root", F.coalesce("root", "set_key"))
 
 
 def _common_shingles(texts: DataFrame, similarity: Similarity) -> pd.DataFrame:
@@ -168,20 +224,8 @@ def _visits(signatures: DataFrame, similarity: Similarity) -> DataFrame:
     return rare.unionByName(common).groupBy("group", "venue").agg(positions.alias("positions"))
 
 
-def _seats(sets: DataFrame, visits: DataFrame, tile_shingles: int) -> DataFrame:
-    """The visiting groups' member sets, each dealt to one `part` of its venue's `parts`."""
-    visitors = checkpoint(lookup(sets, visits, "group", salt_by=["set_key"]))
-    parts = F.least(F.ceil(F.sum(F.col("size") + MEMBER_OVERHEAD) / tile_shingles), F.count("*"))
-    venues = visitors.groupBy("venue").agg(parts.alias("parts"), F.count("*").alias("n")).where(F.col("n") > 1)
-    return lookup(visitors, venues, "venue", salt_by=["set_key"]).select(
-        F.col("first.row_key").alias("row_key"),
-        *("set_key", "group", "copies", "positions", "venue", "parts"),
-        F.pmod(F.xxhash64("set_key"), F.col("parts")).alias("part"),
-    )
-
-
-def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity, common: Broadcast) -> DataFrame:
-    """For each linked set `node` of each tile: the documents it `links` to there, and a `peer` that it reaches."""
+def _settle_tiles(seated: DataFrame, similarity: Similarity, common: Broadcast) -> DataFrame:
+    """Verify the candidates of each tile on their whole sets, and sum up its links by member."""
 
     def settle(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         members = members.sort_by([("part", "ascending"), ("group", "ascending"), ("set_key", "ascending")])
@@ -196,14 +240,7 @@ def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity, common:
         keys = members["set_key"]
         return pa.table({"node": keys, "peer": keys.take(peers), "links": links}).filter(links > 0)
 
-    frames = texts.select("row_key", compressed(F.col("text")).alias("frame")).dropDuplicates(["row_key"])
-    tiles = (
-        seats.join(frames, "row_key")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .drop("row_key", "parts", "other")
-    )
-    return tiles.groupBy("venue", "low", "high").applyInArrow(settle, "node binary, peer binary, links long")
+    return seated.groupBy("venue", "low", "high").applyInArrow(settle, "node binary, peer binary, links long")
 
 
 def _similar_members(
@@ -251,17 +288,3 @@ def _similar_members(
                 first_shared = np.searchsorted(shared, offsets)
                 is_similar = similarity.holds(np.diff(first_shared, append=len(shared)), sizes[member], sizes[others])
                 yield member, others[is_similar & (shared[first_shared] == offsets + others_met_at)]
-
-
-def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """For each set, the `n_links` of one of its documents and the `head` document of its component."""
-    roots = component_roots(links).withColumnRenamed("node", "set_key")
-    totals = links.groupBy(F.col("node").alias("set_key")).agg(F.sum("links").alias("links"))
-    n_links = F.when(F.col("size") > 0, F.col("copies") - 1 + F.coalesce("links", F.lit(0))).otherwise(0)
-    labelled = checkpoint(
-        sets.join(roots, "set_key", "left")
-        .join(totals, "set_key", "left")
-        .select("set_key", "first", F.coalesce("root", "set_key").alias("root"), n_links.alias("n_links"))
-    )
-    heads = labelled.groupBy("root").agg(F.min("first").alias("head"))
-    return lookup(labelled, heads, "root", salt_by=["set_key"]).select("set_key", "head", "n_links")

@@ -1,12 +1,13 @@
 """The Jaccard join against SQL and brute force, and the components that it builds on."""
 
 import random
+from itertools import combinations
 
 import pytest
 
-from reachmill.llm import jaccard_join, queries, queries_sql
+from reachmill.llm import jaccard_join, queries, queries_sql, tiles
 from reachmill.llm.components import component_roots
-from reachmill.llm.jaccard_join import link_similar
+from reachmill.llm.jaccard_join import group_similar, link_similar
 from reachmill.llm.shingles import Similarity
 from reachmill.operators.scaling import local_table
 from tests.llm.corpus import LONG_TEXT, ODD_ROWS, assert_matches_sql, documents, odd_documents, spaced_words
@@ -58,6 +59,25 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch, similarity,
     assert_rows(linked.drop("row_key"), brute_force(texts, similarity))
 
 
+@pytest.mark.parametrize(("similarity", "tile_shingles"), [(Similarity(), 2_000), (Similarity(1, 90), 5_000)])
+def test_components_found_in_two_passes_equal_brute_force(spark, monkeypatch, similarity, tile_shingles):
+    monkeypatch.setattr(tiles, "MAX_UNCROWDED_PARTS", 2)
+    texts = edited_families(similarity.percent)
+    grouped = group_similar(documents(spark, texts), similarity, tile_shingles)
+    assert_rows(grouped.drop("row_key"), [(*row[:3], row[4]) for row in brute_force(texts, similarity)])
+
+
+def test_a_connected_family_meets_only_the_other_visitors_of_its_venue(spark):
+    roots = {1: [b"a"] * 300 + [b"b"] * 40 + [b"c", b"c", b"d"], 2: [b"a"] * 300}
+    rows = [(venue, str(at).encode(), 500, root) for venue, own in roots.items() for at, root in enumerate(own)]
+    visitors = local_table(spark, rows, "venue long, set_key binary, size long, root binary")
+    seats = tiles.seat_by_component(visitors, 20_000).withColumn("others", tiles.unlinked_parts()).collect()
+    assert [seat.venue for seat in seats] == [1] * len(roots[1])
+    assert {(seat.root, len(seat.others)) for seat in seats} == {(b"a", 5), (b"b", 31), (b"c", 35), (b"d", 35)}
+    strangers = [pair for pair in combinations(seats, 2) if pair[0].root != pair[1].root]
+    assert all(left.part in right.others and right.part in left.others for left, right in strangers)
+
+
 def test_odd_rows_and_a_similarity_right_on_the_threshold(spark):
     extra = [(6, f"{LONG_TEXT} more"), (7, "a b c d e f g h"), (8, "a b c d e f g h i"), (9, "a b c d e f g")]
     linked = link_similar(odd_documents(spark, ODD_ROWS + [(*row, None, None, None) for row in extra]))
