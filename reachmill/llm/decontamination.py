@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmill.llm.rows import ascii_lower, attach, by_row_key, row_key
-from reachmill.operators.scaling import MAX_BROADCAST_BYTES
+from reachmill.operators.scaling import MAX_BROADCAST_BYTES, lookup
 from reachmill.scratch import checkpoint
 
 # In a lower-cased text, words are made of anything but ASCII controls, spaces and punctuation.
@@ -58,7 +58,7 @@ def find_benchmark_passages(
         F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("n_hit"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
-    return found.where("opens").join(passages, "row_key", "left").select(
+    return lookup(found.where("opens").select("doc_id", "row_key", "n_words"), passages, "row_key", "left").select(
         "doc_id",
         F.col("n_words").cast("long"),
         F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),

@@ -55,7 +55,7 @@ def find_copies(
         groups = groups.withColumn("match", F.col("digest"))
     else:
         members, groups = _match_by_content(contents, groups, rivals)
-    return lookup(members, groups.select("match", "winner", "group_size"), "match", salt_by=["row_key"]).select(
+    return lookup(members, groups.select("match", "winner", "group_size"), "match").select(
         "doc_id",
         F.col("winner.doc_id").alias("keep_id"),
         "group_size",

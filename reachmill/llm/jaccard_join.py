@@ -124,7 +124,7 @@ class _PrefixJoin:
         heads = sets.groupBy("root").agg(F.min("first").alias("head"))
         classes = lookup(sets, heads, "root", salt_by=["set_key"]).select("set_key", "head", *measures)
         members = self.signatures.select("doc_id", "row_key", "set_key", "size")
-        return lookup(members, classes, "set_key", salt_by=["row_key"]).select(
+        return lookup(members, classes, "set_key").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             F.col("head.doc_id").alias("component_id"),

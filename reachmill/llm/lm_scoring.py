@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reachmill.llm.automaton import MARKER_KEYS, START, BackoffAutomaton, NgramStates
 from reachmill.llm.batches import compressed, decompressed
 from reachmill.llm.count_exchange import PARCEL, CountExchange, Inbox, parcel_table, totals_of
+from reachmill.llm.rows import with_lots
 
 # The automaton of a block needs about thirty times the size of its texts. Each text counts for some more bytes.
 BLOCK_BYTES = 6 * 1024 * 1024
@@ -78,8 +79,8 @@ def score_texts(
             }
         )
 
-    block_number = F.pmod(F.xxhash64("doc_id", "text"), F.lit(exchange.nodes)).cast("int").alias("block")
-    dealt = texts.select(block_number, "doc_id", "training", compressed(F.col("text")).alias("frame"))
+    block_number = F.pmod("lot", F.lit(exchange.nodes)).cast("int").alias("block")
+    dealt = with_lots(texts, "lot").select(block_number, "doc_id", "training", compressed(F.col("text")).alias("frame"))
     answers, key_ranges = exchange.settle(exchange.at_nodes(dealt, "block").applyInArrow(report, PARCEL))
     corpus = key_ranges.applyInArrow(_word_totals, "tokens long, kinds long").agg(
         F.struct(F.sum("tokens").alias("tokens"), F.sum("kinds").alias("kinds"))

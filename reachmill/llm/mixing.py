@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachmill.defaults import SEED
-from reachmill.llm.rows import attach
+from reachmill.llm.rows import attach, spare_name, with_lots
 from reachmill.operators.scaling import shuffle_width
 from reachmill.scratch import checkpoint
 
@@ -80,30 +80,33 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), seed: int = SEED)
 
     The result has the documents' columns and `target_share`, `rate`, `n_copies`, `copy` (from 0) and
     `shuffle_key`, which replace columns of those names. Its partitions and their rows are in `shuffle_key`
-    order. Counts and order depend only on the seed and the documents, so a retried task repeats them, and
-    the copies of a hot source spread evenly.
+    order. Counts and order depend only on the seed and the documents' lots (see `with_lots`), so a retried task
+    repeats them, and the copies of a hot source or id spread evenly.
 
     A null source is a source like any other, with the default weight. Null and empty texts have size 0 and
     are drawn at their source's rate, and a source without any text is left out. A document with a null id is
-    drawn by its text. Rows with one id get the same draw. No rows give no rows.
+    drawn by its text. A few rows that repeat both id and text get the same draw. No rows give no rows.
     """
-    identity = F.coalesce(F.col("doc.doc_id").cast("string"), F.col("doc.text"))
 
     def draw(*salt: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity, *salt), 64 - DRAW_BITS)
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "lot", *salt), 64 - DRAW_BITS)
 
     source_key = F.to_json(F.array("source")).alias("source_key")
     rates = source_rates(docs, mixture).select(
         source_key, "target_share", "rate", poisson_table(F.col("rate")).alias("table")
     )
     added = ("target_share", "rate", "n_copies", "copy", "shuffle_key")
-    wrapped = docs.drop(*added).select(source_key, F.struct("*").alias("doc"))
+    lot = spare_name(docs, "lot")
+    wrapped = with_lots(docs.drop(*added), lot).select(
+        source_key, F.col(lot).alias("lot"), F.struct("*").alias("doc")
+    )
     copies = (
         attach(wrapped.withColumn("uniform", draw() / 2**DRAW_BITS), rates, "source_key", salt_by=["uniform"])
         .withColumn("n_copies", poisson_count(F.col("table"), F.col("uniform")))
         .withColumn("copy", F.explode(F.when(F.col("n_copies") > 0, F.sequence(F.lit(0), F.col("n_copies") - 1))))
         .withColumn("shuffle_key", draw(F.col("copy")))
         .select("doc.*", *added)
+        .drop(lot)
     )
     # The keys are uniform, so equal ranges of them sort the copies without the scan that `orderBy` samples.
     shards = shuffle_width(docs.sparkSession)

@@ -42,7 +42,7 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     gaps = F.split(text, _mention_pattern(F.col("names")))
     rewritten = F.array_join(F.zip_with(gaps, "replacements", lambda gap, new: F.concat_ws("", gap, new)), "")
     return (
-        attach(wrapped, edits, "row_key", "left", salt_by=[])
+        attach(wrapped, edits, "row_key", "left")
         .withColumn("doc", F.col("doc").withField("text", F.when(F.col("kinds").isNull(), text).otherwise(rewritten)))
         .select(
             "doc.*",

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachmill.operators.scaling import MAX_BROADCAST_BYTES, lookup
+from reachmill.operators.scaling import MAX_BROADCAST_BYTES, hot_keys, lookup
 from reachmill.scratch import checkpoint
 
 # By default, Spark cuts files into splits of no less than this.
@@ -24,6 +24,20 @@ def seniority() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
 
 
+def with_lots(docs: DataFrame, column: str) -> DataFrame:
+    """The documents with a 64-bit lot each, by which they can be dealt evenly and which a retried task draws again.
+
+    A lot is a hash of id and text. Thousands of rows under one id, or under none, may be copies that no hash of
+    their content could part. Their lots come from their positions instead, and are stored so that they last.
+    """
+    id_hash, content_hash = F.xxhash64("doc_id"), F.xxhash64("doc_id", "text")
+    hot = hot_keys(docs.select(id_hash.alias("id_hash")), "id_hash")
+    if not hot:
+        return docs.withColumn(column, content_hash)
+    by_position = F.xxhash64(F.monotonically_increasing_id())
+    return checkpoint(docs.withColumn(column, F.when(id_hash.isin(hot), by_position).otherwise(content_hash)))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A column name like the given one that the rows do not use yet."""
     taken = {column.lower() for column in rows.columns}
@@ -35,8 +49,7 @@ def spare_name(rows: DataFrame, name: str) -> str:
 def by_row_key(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join of documents with distinct `row_key`s. If those measure small, no text is shuffled."""
     key = spare_name(docs, "row_key")
-    keys, is_small = sized(keys.select(F.col("row_key").alias(key)))
-    return docs.withColumn(key, row_key()).join(F.broadcast(keys) if is_small else keys, key, how).drop(key)
+    return attach(docs.withColumn(key, row_key()), keys.select(F.col("row_key").alias(key)), key, how).drop(key)
 
 
 def keep_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -76,7 +89,7 @@ def attach(
     key: str,
     how: str = "inner",
     *,
-    salt_by: Sequence[str],
+    salt_by: Sequence[str] = (),
     max_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join a table that is usually small: by broadcast if it measures so, and else by a salted shuffle."""

@@ -15,7 +15,7 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 LONG_TEXT = " ".join(f"w{number % 50_021}" for number in range(120_000))
 
 # Names that the operators use for their own columns.
-CLASHING_NAMES = ("row_key", "doc", "digest", "size", "score", "kept", "words", "count", "join_salt", "a.b")
+CLASHING_NAMES = ("row_key", "doc", "digest", "size", "score", "kept", "words", "count", "lot", "join_salt", "a.b")
 
 ODD_ROWS = [
     (1, None, "en", "web", None),

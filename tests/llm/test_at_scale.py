@@ -1,15 +1,20 @@
-"""What must hold for the corpus operators on a cluster: no Python where none is meant, and recovery from loss."""
+"""What must hold for the corpus operators on a cluster: no Python where none is meant, even work, and recovery."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from reachmill.llm import queries
-from tests.support import final_plan
+from reachmill.llm.exact_dedup import find_copies
+from reachmill.llm.lm_scoring import score_texts
+from reachmill.llm.mixing import mix_sources
+from tests.support import final_plan, rows_of
 from tests.test_executor_loss import lose_half_of_every_shuffle
 
 BUILT_IN_ONLY = (queries.exact_copies, queries.benchmark_overlap, queries.mixed_corpus)
+SCORE_IN_SMALL_BLOCKS = partial(score_texts, block_bytes=250_000)
 
 
 @pytest.mark.parametrize("query", [*BUILT_IN_ONLY, queries.language_model_scores])
@@ -21,3 +26,21 @@ def test_partial_recomputation_gives_the_same_rows(cluster, data_root, query):
     assert checksum.collect() == undisturbed
     unwanted = "Cartesian|NestedLoop|Python|Arrow" if query in BUILT_IN_ONLY else "Cartesian|NestedLoop"
     assert not re.search(unwanted, final_plan(checksum))
+
+
+@pytest.mark.parametrize(
+    ("operator", "hot_id", "most_rows"),
+    [(mix_sources, "7", 2_500), (SCORE_IN_SMALL_BLOCKS, "null", 7_500), (find_copies, "null", 5_000)],
+)
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_the_tasks(cluster, operator, hot_id, most_rows):
+    """Mixing deals evenly to 32 tasks and scoring to its blocks. A join hashes its salts, so a few share a task."""
+    docs = cluster.range(0, 60_000, 1, 3).selectExpr(
+        f"if(id < 20000, {hot_id}, id) as doc_id",
+        "if(id < 20000, 'the same text', concat('text ', id)) as text",
+        "'web' as source",
+        "true as training",
+    )
+    tasks = operator(docs).select(F.spark_partition_id().alias("task"), F.hash("*").alias("content"))
+    sizes = [size for _, size, _ in rows_of(tasks.groupBy("task").agg(F.count("*"), F.max("content")))]
+    assert sum(sizes) == pytest.approx(60_000, rel=0.02)
+    assert max(sizes) < most_rows
