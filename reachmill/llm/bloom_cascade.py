@@ -36,6 +36,13 @@ class BloomFilter:
         filled = dict(bits.groupBy(F.shiftright("bit", 6)).agg(F.bit_or(mask)).collect())
         return cls(seed, probes, [filled.get(index, 0) for index in range(size)])
 
+    @classmethod
+    def within(cls, keys: DataFrame, max_bytes: int, bits_per_key: int = 16) -> "BloomFilter":
+        """A filter of bounded size over the column `key`. The more keys share it, the more strangers it admits."""
+        count = max(keys.count(), 1)
+        size = min(math.ceil(count * bits_per_key / 64), max_bytes // 8)
+        return cls.of(keys, 0, max(int(math.log(2) * min(64 * size / count, bits_per_key)), 1), size)
+
     def admits(self, key: Column) -> Column:
         """True for every key that was added, and for a few others."""
         words = F.from_json(F.lit(json.dumps(self.words)), "array<long>")

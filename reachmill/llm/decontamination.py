@@ -9,13 +9,18 @@ shingle. Shingles are compared as text, not as hashes. The documents are read on
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachmill.llm.rows import ascii_lower, attach, by_row_key, row_key
+from reachmill.llm.bloom_cascade import BloomFilter
+from reachmill.llm.rows import ascii_lower, attach, by_row_key, row_key, sized
 from reachmill.operators.scaling import MAX_BROADCAST_BYTES, lookup
 from reachmill.scratch import checkpoint
 
 # In a lower-cased text, words are made of anything but ASCII controls, spaces and punctuation.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+# The bound of the filter that stands in for a benchmark too large to broadcast. With four million shingles it
+# lets through one stranger in two thousand, and with ten million one in twenty-five.
+MAX_SIEVE_BYTES = 8 * 1024 * 1024
+
 
 def words_of(text: Column) -> Column:
     """The words of a text, with A-Z in lower case. A null text has none."""
@@ -41,19 +46,17 @@ def find_benchmark_passages(
     """
     if not 1 <= shingle_words <= window_words:
         raise ValueError("a shingle must have from one word to as many as a window")
-    joining = {"salt_by": ["row_key", "position"], "max_bytes": max_broadcast_bytes}
     windows = checkpoint(_windows(benchmark, window_words, shingle_words))
     widths = [row[0] for row in windows.select(F.least("length", F.lit(shingle_words))).distinct().collect()]
-    listed = windows.select(F.explode("shingles").alias("shingle"), F.lit(True).alias("listed")).distinct()
-
     shingles = _document_shingles(docs, sorted(widths) or [shingle_words])
-    found = checkpoint(attach(shingles, listed, "shingle", "left", **joining).where(F.col("listed") | F.col("opens")))
+    found = checkpoint(_listed_or_opening(shingles, windows, max_broadcast_bytes))
     occurrences = found.where("listed").select("row_key", "n_words", "position", "shingle")
 
     in_order = Window.partitionBy("row_key").orderBy("position")
     around = in_order.rangeBetween(shingle_words - window_words, window_words - shingle_words)
     probes = occurrences.distinct().withColumn("nearby", F.collect_list(F.struct("position", "shingle")).over(around))
-    candidates = attach(probes, _prefixes(windows, occurrences), "shingle", **joining)
+    prefixes = _prefixes(windows, occurrences)
+    candidates = attach(probes, prefixes, "shingle", salt_by=["row_key", "position"], max_bytes=max_broadcast_bytes)
     passages = _verified(candidates).groupBy("row_key").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set("covered")))).alias("n_hit"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -68,8 +71,12 @@ def find_benchmark_passages(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """The rows, unchanged, in which `find_benchmark_passages` hits no word."""
-    hit = find_benchmark_passages(docs, benchmark, window_words, min(window_words, 5)).where(F.col("n_hit") > 0)
+    """The rows, unchanged, in which `find_benchmark_passages` hits no word.
+
+    The items' ids are left out, so a window that many items share, such as an instruction, is searched once.
+    """
+    unnamed = benchmark.select(F.lit(None).alias("item_id"), "text")
+    hit = find_benchmark_passages(docs, unnamed, window_words, min(window_words, 5)).where(F.col("n_hit") > 0)
     return by_row_key(docs, hit.select("row_key").distinct(), "left_anti")
 
 
@@ -110,6 +117,23 @@ def _document_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
+def _listed_or_opening(shingles: DataFrame, windows: DataFrame, max_broadcast_bytes: int) -> DataFrame:
+    """The documents' shingles that are `listed` in some window, and the row that opens each document.
+
+    If the windows have too many shingles to broadcast, a Bloom filter of them keeps most of the corpus out of
+    the shuffle. It never rejects a listed shingle, and the join then sorts out the strangers that it admits.
+    """
+    listed = windows.select(F.explode("shingles").alias("shingle"), F.lit(True).alias("listed")).distinct()
+    listed, is_small = sized(listed, max_broadcast_bytes)
+    if is_small:
+        marked = shingles.join(F.broadcast(listed), "shingle", "left")
+    else:
+        sieve = BloomFilter.within(listed.select(F.col("shingle").alias("key")), MAX_SIEVE_BYTES)
+        likely = checkpoint(shingles.where(F.col("opens") | sieve.admits(F.col("shingle"))))
+        marked = lookup(likely, listed, "shingle", "left", salt_by=["row_key", "position"])
+    return marked.where(F.col("listed") | F.col("opens"))
+
+
 def _prefixes(windows: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Each window with its rarest `shingle` and that one's `offset`, unless the corpus lacks it altogether."""
     counts = occurrences.groupBy("shingle").count()

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reachmill.llm import queries, queries_sql
+from reachmill.llm.bloom_cascade import BloomFilter
 from reachmill.llm.decontamination import drop_contaminated, find_benchmark_passages
 from reachmill.operators.scaling import local_table
 from tests.llm.corpus import assert_matches_sql, documents, odd_documents, random_texts, spaced_words
@@ -44,6 +46,15 @@ def test_hits_equal_brute_force(spark, settings):
     assert_rows(found.drop("row_key"), [(row, *brute_force(text, items)) for row, text in enumerate(texts)])
 
 
+@pytest.mark.parametrize(("max_bytes", "most_strangers"), [(1_000_000, 100), (4_096, 12_000)])
+def test_the_sieve_keeps_its_bound_and_every_listed_key(spark, max_bytes, most_strangers):
+    keys = spark.range(60_000).select((F.col("id") < 10_000).alias("listed"), F.col("id").cast("string").alias("key"))
+    sieve = BloomFilter.within(keys.where("listed"), max_bytes)
+    admitted = dict(keys.where(sieve.admits(F.col("key"))).groupBy("listed").count().collect())
+    assert 8 * len(sieve.words) <= max_bytes
+    assert admitted[True] == 10_000 and admitted.get(False, 0) < most_strangers
+
+
 def test_odd_rows(spark):
     passage = " ".join(f"w{number}" for number in range(40_000, 40_012))
     docs, items = odd_documents(spark), benchmark(spark, [(1, passage), (1, passage), (None, "Row twice"), (2, None)])
