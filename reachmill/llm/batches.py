@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The working arrays of a chunk are some thirty times the size of its texts.
-CHUNK_BYTES = 4 * 1024 * 1024
+CHUNK_BYTES = 1024 * 1024
 
 
 class Words(NamedTuple):
@@ -29,11 +29,16 @@ class Words(NamedTuple):
 
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts. A run is at most `max_bytes` long, not counting its last text."""
+    """Consecutive runs of whole texts. A run is at most `max_bytes` long, not counting its last text.
+
+    Python workers outlive their tasks, so what the runs have freed is handed back to the system after the last.
+    """
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
     cuts = np.flatnonzero(np.diff(starts_of(sizes) // max_bytes)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield texts[start:stop]
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:

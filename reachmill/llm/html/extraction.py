@@ -17,8 +17,6 @@ from reachmill.llm.html.forest import Forest
 from reachmill.llm.html.layouts import example_page
 from reachmill.scratch import checkpoint
 
-# Markup can have a node every few bytes, and a node takes about a kilobyte while it is judged.
-CHUNK_BYTES = 1024 * 1024
 TRAINING_PARTITIONS = 4
 
 
@@ -96,7 +94,7 @@ def extract_main_text(pages: DataFrame, model: GBTClassificationModel) -> DataFr
 
     def extract(batch: pa.Array) -> pa.Array:
         texts = []
-        for chunk in chunks(batch, CHUNK_BYTES):
+        for chunk in chunks(batch):
             forest = Forest(chunk.to_pylist())
             texts += forest.page_texts(forest.decode(classifier.margins(forest.features())))
         return pa.array(texts, pa.string())
@@ -105,7 +103,7 @@ def extract_main_text(pages: DataFrame, model: GBTClassificationModel) -> DataFr
 
 
 def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in (chunk for batch in batches if len(batch) for chunk in chunks(batch["html"], CHUNK_BYTES)):
+    for chunk in (chunk for batch in batches if len(batch) for chunk in chunks(batch["html"])):
         forest = Forest(chunk.to_pylist())
         labels, known = forest.labels()
         features = forest.features().T[known]

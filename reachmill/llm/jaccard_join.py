@@ -32,6 +32,9 @@ from reachmill.scratch import checkpoint
 # The bound of the broadcast table of common shingles. It steers the order, and so the work, but never the result.
 MAX_COMMON_SHINGLES = 1_000_000
 
+# A shingle counts towards the common ones where it recurs within a stretch of this much text.
+STRETCH_BYTES = 4 * 1024 * 1024
+
 SIGNATURE = pa.struct(
     {
         "size": pa.int64(),
@@ -143,13 +146,13 @@ def _with_roots(sets: DataFrame, roots: DataFrame) -> DataFrame:
 def _common_shingles(texts: DataFrame, similarity: Similarity) -> pd.DataFrame:
     """The `venue` of the shingles that recur most, indexed by shingle and sorted by rising frequency.
 
-    All texts are read, but a chunk reports only what recurs within it. That finds every shingle frequent enough
-    to be a hot key without shuffling the many that occur once.
+    All texts are read, but a stretch reports only what recurs within it. That finds every shingle frequent
+    enough to be a hot key without shuffling the many that occur once.
     """
 
     def recurring(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (chunk for batch in batches if len(batch) for chunk in chunks(batch["text"])):
-            sets = {_signed_hash(shingles): shingles for shingles in shingle_sets(chunk, similarity.words)}
+        for stretch in (stretch for batch in batches if len(batch) for stretch in chunks(batch["text"], STRETCH_BYTES)):
+            sets = {_signed_hash(own): own for run in chunks(stretch) for own in shingle_sets(run, similarity.words)}
             shingles = np.concatenate(list(sets.values()))
             holders = np.repeat(list(sets), [len(own) for own in sets.values()])
             ordered = np.sort(shingles)
