@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 from reachmill.llm import tiles
 from reachmill.llm.batches import chunks, compressed, decompressed, ranges, starts_of
 from reachmill.llm.components import component_roots
-from reachmill.llm.rows import attach, keep_once, on_all_cores, row_key, seniority
+from reachmill.llm.rows import attach, keep_once, on_all_cores, row_key, seniority, sized
 from reachmill.llm.shingles import Similarity, rarest_first, shingle_sets
-from reachmill.operators.scaling import lookup, narrow
+from reachmill.operators.scaling import lookup
 from reachmill.scratch import checkpoint
 
 # The bound of the broadcast table of common shingles. It steers the order, and so the work, but never the result.
@@ -57,7 +57,7 @@ def link_similar(
     other. Rows that repeat both id and text share one verdict. Other columns are ignored, and no rows give none.
     """
     join = _PrefixJoin(docs, similarity, tile_shingles)
-    links = join.verify(join.seats, tiles.all_parts(), join.texts)
+    links = join.verify(join.seats, tiles.all_parts())
     totals = links.groupBy(F.col("node").alias("set_key")).agg(F.sum("links").alias("links"))
     n_links = F.when(F.col("size") > 0, F.col("copies") - 1 + F.coalesce("links", F.lit(0))).otherwise(0)
     counted = join.sets.join(totals, "set_key", "left").withColumn("n_links", n_links)
@@ -74,12 +74,12 @@ def group_similar(
     pair there that is not within one large component, and so no link that matters is lost.
     """
     join = _PrefixJoin(docs, similarity, tile_shingles)
-    roots = component_roots(join.verify(join.seats, tiles.nearby_parts(), join.texts))
+    roots = component_roots(join.verify(join.seats, tiles.nearby_parts()))
     crowded = join.venues.where(tiles.is_crowded()).select("venue")
     if not crowded.isEmpty():
         crowds = attach(join.visitors, crowded, "venue", salt_by=["set_key"])
         seats = checkpoint(tiles.seat_by_component(_with_roots(crowds, roots), tile_shingles))
-        links = join.verify(seats, tiles.unlinked_parts(), narrow(join.texts, seats, "row_key"))
+        links = join.verify(seats, tiles.unlinked_parts())
         roots = component_roots(links.select("node", "peer").union(roots))
     return join.verdicts(_with_roots(join.sets, roots))
 
@@ -107,8 +107,10 @@ class _PrefixJoin:
         self.venues = checkpoint(tiles.count_parts(self.visitors, tile_shingles))
         self.seats = tiles.seat_by_hash(self.visitors, self.venues)
 
-    def verify(self, seats: DataFrame, parts_to_meet: Column, texts: DataFrame) -> DataFrame:
+    def verify(self, seats: DataFrame, parts_to_meet: Column) -> DataFrame:
         """For each linked set `node` of each tile: the documents it `links` to there, and a `peer` that it reaches."""
+        seated, are_few = sized(seats.select("row_key").distinct())
+        texts = self.texts.join(F.broadcast(seated), "row_key", "left_semi") if are_few else self.texts
         frames = texts.select("row_key", compressed(F.col("text")).alias("frame")).dropDuplicates(["row_key"])
         members = (
             seats.join(frames, "row_key")

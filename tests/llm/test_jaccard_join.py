@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from reachmill.llm import jaccard_join, queries, queries_sql, tiles
 from reachmill.llm.components import component_roots
@@ -67,6 +68,19 @@ def test_components_found_in_two_passes_equal_brute_force(spark, monkeypatch, si
     assert_rows(grouped.drop("row_key"), [(*row[:3], row[4]) for row in brute_force(texts, similarity)])
 
 
+def test_dropping_near_copies_shuffles_only_the_texts_that_may_link(spark, monkeypatch):
+    family = [" ".join(f"w{word}" for word in range(length)) for length in (500, 520)]
+    others = [" ".join(f"t{text}w{word}" for word in range(30)) for text in range(20)]
+    compress = jaccard_join.compressed
+
+    def compress_the_family(text):
+        return compress(F.when(text.isin(family), text).otherwise(F.raise_error("an unrelated text was sent")))
+
+    monkeypatch.setattr(jaccard_join, "compressed", compress_the_family)
+    kept = jaccard_join.drop_similar(documents(spark, family + others))
+    assert_rows(kept.select("doc_id"), [(doc_id,) for doc_id in range(22) if doc_id != 1])
+
+
 def test_a_connected_family_meets_only_the_other_visitors_of_its_venue(spark):
     roots = {1: [b"a"] * 300 + [b"b"] * 40 + [b"c", b"c", b"d"], 2: [b"a"] * 300}
     rows = [(venue, str(at).encode(), 500, root) for venue, own in roots.items() for at, root in enumerate(own)]
