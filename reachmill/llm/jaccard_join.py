@@ -8,6 +8,7 @@ Pairs never become rows. Each prefix shingle is assigned a *venue*, named after
 so the many shingles that near copies share lead to the same few venues. A group visits the venues of its
 prefix, and a pair is settled at the venue of its first common shingle. A crowded venue is cut into tiles of
 bounded size, and a tile returns one row per member: its number of links and one edge of a spanning forest.
+Visits are screened first, so a text travels only to the venues where it may have a link.
 """
 
 from collections.abc import Iterator
@@ -25,6 +26,7 @@ from reachmill.llm import tiles
 from reachmill.llm.batches import chunks, compressed, decompressed, ranges, starts_of
 from reachmill.llm.components import component_roots
 from reachmill.llm.rows import attach, keep_once, on_all_cores, row_key, seniority, sized
+from reachmill.llm.screening import promising_visits, sketch
 from reachmill.llm.shingles import Similarity, rarest_first, shingle_sets
 from reachmill.operators.scaling import lookup
 from reachmill.scratch import checkpoint
@@ -42,6 +44,7 @@ SIGNATURE = pa.struct(
         "group": pa.int64(),
         "rare": pa.list_(pa.int64()),
         "venues": pa.list_(pa.int64()),
+        "sketch": pa.list_(pa.int64()),
     }
 )
 
@@ -99,11 +102,12 @@ class _PrefixJoin:
         self.signatures = checkpoint(_signatures(self.texts, similarity, self.common))
         self.sets = checkpoint(
             self.signatures.groupBy("set_key", "group", "size").agg(
-                F.min(seniority()).alias("first"), F.count("*").alias("copies")
+                F.min(seniority()).alias("first"), F.count("*").alias("copies"), F.first("sketch").alias("sketch")
             )
         )
         members = self.sets.select("first.row_key", "set_key", "group", "size", "copies")
-        self.visitors = checkpoint(lookup(members, _visits(self.signatures, similarity), "group", salt_by=["set_key"]))
+        visitors = checkpoint(lookup(members, _visits(self.signatures, similarity), "group", salt_by=["set_key"]))
+        self.visitors = checkpoint(promising_visits(visitors, self.sets, similarity, tile_shingles))
         self.venues = checkpoint(tiles.count_parts(self.visitors, tile_shingles))
         self.seats = tiles.seat_by_hash(self.visitors, self.venues)
 
@@ -177,7 +181,7 @@ def _signed_hash(values: np.ndarray, seed: int = 0) -> int:
 
 
 def _signatures(texts: DataFrame, similarity: Similarity, common: Broadcast) -> DataFrame:
-    """Each row's set `size`, the keys of its set and group, and its prefix: `rare` shingles, then `venues`."""
+    """Each row's set `size` and `sketch`, the keys of its set and group, and its prefix: `rare`, then `venues`."""
 
     def sign(batch: pa.Array) -> pa.Array:
         venues, signatures = common.value["venue"].to_numpy(), []
@@ -187,10 +191,11 @@ def _signatures(texts: DataFrame, similarity: Similarity, common: Broadcast) ->
                 prefix, rows = shingles[:length], rows[:length]
                 set_key = xxhash.xxh3_128_digest(shingles.tobytes()) if length else None
                 group = _signed_hash(prefix, len(shingles))
-                signatures.append((len(shingles), set_key, group, prefix[rows < 0], venues[rows[rows >= 0]]))
+                rare, own_venues = prefix[rows < 0], venues[rows[rows >= 0]]
+                signatures.append((len(shingles), set_key, group, rare, own_venues, sketch(shingles)))
         return pa.array(signatures, SIGNATURE)
 
-    schema = "size long, set_key binary, group long, rare array<long>, venues array<long>"
+    schema = "size long, set_key binary, group long, rare array<long>, venues array<long>, sketch array<long>"
     signed = texts.select("doc_id", "row_key", F.arrow_udf(sign, schema)("text").alias("signature"))
     return signed.select("doc_id", "row_key", "signature.*").withColumn("set_key", F.coalesce("set_key", "row_key"))
 

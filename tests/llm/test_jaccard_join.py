@@ -68,6 +68,15 @@ def test_components_found_in_two_passes_equal_brute_force(spark, monkeypatch, si
     assert_rows(grouped.drop("row_key"), [(*row[:3], row[4]) for row in brute_force(texts, similarity)])
 
 
+@pytest.mark.parametrize("tile_shingles", [200_000, 500])
+def test_texts_that_share_passages_by_chance_are_sent_to_no_venue(spark, tile_shingles):
+    draw = random.Random(0)
+    passages = [" ".join(f"p{passage}w{word}" for word in range(40)) for passage in range(100)]
+    texts = [" ".join(draw.sample(passages, draw.choice([10, 60]))) for _ in range(200)]
+    join = jaccard_join._PrefixJoin(documents(spark, [*texts, f"{texts[0]} more"]), Similarity(), tile_shingles)
+    assert_rows(join.seats.join(join.signatures, "row_key").select("doc_id").distinct(), [(0,), (200,)])
+
+
 def test_dropping_near_copies_shuffles_only_the_texts_that_may_link(spark, monkeypatch):
     family = [" ".join(f"w{word}" for word in range(length)) for length in (500, 520)]
     others = [" ".join(f"t{text}w{word}" for word in range(30)) for text in range(20)]
