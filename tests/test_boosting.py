@@ -69,3 +69,8 @@ def test_a_fit_that_samples_its_rows_is_kept_at_its_best_round(examples, monkeyp
     monkeypatch.setattr(boosting, "FIRST_ATTEMPT_TREES", 1)
     fit = examples.fit("one", 0, replace(THREE_STUMPS, row_fraction=0.5, patience=2, min_gain=0.0, max_trees=100))
     assert fit.model.getNumTrees == fit.best_round == np.argmin(fit.losses) + 1 == len(fit.losses) - 2
+
+
+def test_trials_and_folds_share_their_passes(examples, passes):
+    scores = cross_validate(examples, "one", {"fast": THREE_STUMPS, "slow": replace(THREE_STUMPS, learning_rate=0.01)})
+    assert min(scores.values()) > 0.5 and passes == [10] * 4
