@@ -74,3 +74,8 @@ def test_a_fit_that_samples_its_rows_is_kept_at_its_best_round(examples, monkeyp
 def test_trials_and_folds_share_their_passes(examples, passes):
     scores = cross_validate(examples, "one", {"fast": THREE_STUMPS, "slow": replace(THREE_STUMPS, learning_rate=0.01)})
     assert min(scores.values()) > 0.5 and passes == [10] * 4
+
+
+def test_all_classes_share_their_passes(examples, passes):
+    assert sorted(train_multiclass(examples, "classes", 3, THREE_STUMPS).members) == [0, 1, 2]
+    assert passes == [15] * 4
