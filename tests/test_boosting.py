@@ -79,3 +79,8 @@ def test_trials_and_folds_share_their_passes(examples, passes):
 def test_all_classes_share_their_passes(examples, passes):
     assert sorted(train_multiclass(examples, "classes", 3, THREE_STUMPS).members) == [0, 1, 2]
     assert passes == [15] * 4
+
+
+def test_all_campaigns_share_their_passes(examples, passes):
+    trained = train_binary(examples, dict.fromkeys(("one", "other"), Recipe(trees=THREE_STUMPS)))
+    assert set(trained.ensembles) == {"one", "other"} and passes == [10] * 4
