@@ -13,7 +13,7 @@ from reachmill.models.ensemble import (
     classify,
     scan_groups,
     score_binary,
-    score_campaigns,
+    score_snapshot,
     with_thresholds,
 )
 from reachmill.operators.audiences import class_audience, expand_tiers, in_first_tier, in_second_tier, select_users
@@ -28,8 +28,7 @@ from reachmill.sources.versioned import VersionedFolder
 def _group_audiences(
     population: DataFrame, group: Mapping[str, Ensemble], settings: DataFrame, identity_map: DataFrame
 ) -> DataFrame:
-    features = next(iter(group.values())).features
-    scored = never_broadcast(score_campaigns(features.vectors(spread(population)), group))
+    scored = never_broadcast(score_snapshot(spread(population), group))
     resolved = resolve_browsers(scored, identity_map, source=population)
     scores = resolved.select("browser_id", F.posexplode_outer("scores").alias("position", "p"))
     cutoffs = with_thresholds(settings.select("campaign", "category_id", "wider_category_id"), group)

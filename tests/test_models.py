@@ -15,14 +15,14 @@ from reachmill.jobs.evaluation import holdout_scores
 from reachmill.jobs.prediction import predict_audiences, predict_class
 from reachmill.jobs.training import train_on_labels
 from reachmill.models.boosting import TreeSettings
-from reachmill.models.ensemble import FeatureSpec, classify, score_binary
+from reachmill.models.ensemble import FeatureSpec, classify, score_binary, score_campaigns, score_snapshot
 from reachmill.models.training import TOO_FEW_USERS, Recipe, TrainingSet, train_binary
 from reachmill.models.tuning import SearchSpace, tuned_settings
 from reachmill.operators.campaigns import best_trials
 from reachmill.operators.scaling import local_table
 from reachmill.streaming.audiences import PopulationScores
 from reachmill.streaming.feeds import replay
-from tests.support import NAN, assert_rows, auc, rows_of, table, text_lines
+from tests.support import NAN, assert_rows, auc, final_plan, rows_of, table, text_lines
 
 DAY = date(2019, 4, 15)
 SCHEMA = "user_id string, age_group int, signal double, noise double"
@@ -182,6 +182,14 @@ def test_campaigns_beyond_one_scan_are_scored_alike(snapshot, trained, monkeypat
     assert rows_of(holdout_scores(snapshot, labels, trained.ensembles)) == together and len(together) == 599
 
 
+def test_a_population_is_scored_without_vectors_as_its_models_would(snapshot, trained):
+    vectors = trained.ensembles["signal"].features.vectors(snapshot)
+    expected = score_campaigns(vectors, trained.ensembles).select("user_id", F.posexplode("scores"))
+    scores = score_snapshot(snapshot, trained.ensembles).select("user_id", F.posexplode("scores"))
+    assert_rows(scores, rows_of(expected))
+    assert "UDF" not in final_plan(scores)
+
+
 def test_streamed_scores_equal_batch_scores(spark, snapshot, trained, tmp_path):
     ensemble = trained.ensembles["signal"]
     shards = snapshot.withColumns({"snapshot_date": F.lit(DAY), "snapshot_role": F.lit("demographic")})
