@@ -161,6 +161,18 @@ def test_both_snapshot_formats_give_back_the_same_rows(spark, tmp_path):
     assert snapshot_files.read_snapshot(spark, f"{tmp_path}/a.csv/part-*.gz", row_limit=2).count() == 2
 
 
+def test_shards_of_mixed_snapshots_are_written_without_a_sort(spark, tmp_path):
+    rows = [(str(user), DAY, ("training", "testing")[user % 2], user / 2) for user in range(40)]
+    snapshots = local_table(spark, rows, "user_id string, snapshot_date date, snapshot_role string, x double")
+    snapshot_files.write_snapshots(snapshots, f"{tmp_path}/shards")
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    loaded = snapshot_files.read_shards(spark, f"{tmp_path}/shards", snapshots.columns)
+    assert_rows(loaded.select(snapshots.columns), rows)
+
+
 @pytest.mark.parametrize("second_shard", [("user_id,y,x", "2,1,1"), ("user_id,x,y", "2,one,1")])
 def test_a_shard_that_differs_from_the_schema_fails_the_read(spark, tmp_path, second_shard):
     write_gzip(tmp_path / "1.gz", "user_id,x,y", "1,1,1")
