@@ -1,5 +1,6 @@
 """Checks on whether the inputs and scores of the models can still be trusted."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,12 +10,16 @@ from reachmill.functions.ages import age_group
 from reachmill.functions.features import LABEL_COLUMNS, SNAPSHOT_KEY, feature_array, feature_name
 from reachmill.operators.grids import Grid
 from reachmill.operators.ordered import totals_from_the_top
-from reachmill.operators.scaling import bounded_rows, broadcast_if_small, local_table
+from reachmill.operators.scaling import bounded_rows, broadcast_if_small, local_table, shuffle_width
 from reachmill.operators.snapshots import POPULATION, ROW_KEY, TRAINING, feature_columns
 from reachmill.scratch import checkpoint
 
 SCORE_BANDS = Grid(first=0, last=90, step=10, strict=False)
 
+# A task sorts about this many feature values to find repeated rows. Rows that are mostly zeros are some fifty
+# times larger in memory than in a file, so partitions sized by their stored bytes would be far too large.
+CELLS_PER_TASK = 16_000_000
+
 _SIDES = {"training": TRAINING, "population": POPULATION}
 _DRIFT_KEY = ["population_date", "training_date", "position"]
 
@@ -94,18 +99,21 @@ def feature_drift(snapshots: DataFrame) -> DataFrame:
 
 def _value_tallies(snapshots: DataFrame, features: Sequence[str]) -> DataFrame:
     """For each pair of snapshots, feature `position` and value `p`, the distinct users on either side."""
-    known = bounded_rows(snapshots.select(*SNAPSHOT_KEY).distinct())
+    known = {(day, role): rows for day, role, rows in bounded_rows(snapshots.groupBy(*SNAPSHOT_KEY).count())}
     pairs = []
     for scored_on in (day for day, role in known if role == POPULATION):
         if trained_on := max((day for day, role in known if role == TRAINING and day <= scored_on), default=None):
             pairs += [(scored_on, trained_on, trained_on, TRAINING), (scored_on, trained_on, scored_on, POPULATION)]
     schema = "population_date date, training_date date, snapshot_date date, snapshot_role string"
     sides = broadcast_if_small(local_table(snapshots.sparkSession, pairs, schema))
+    cells = len(features) * sum(known[snapshot] for snapshot in {pair[2:] for pair in pairs})
+    tasks = max(shuffle_width(snapshots.sparkSession), math.ceil(cells / CELLS_PER_TASK))
 
     role, value = F.col("snapshot_role"), F.col("value")
     return (
         snapshots.where(role.isin(*_SIDES.values()) & F.col("snapshot_date").isin([pair[2] for pair in pairs]))
         .select(*ROW_KEY, feature_array(features).alias("cells"))
+        .repartition(tasks, *ROW_KEY)
         .dropDuplicates(list(ROW_KEY))
         .select(*SNAPSHOT_KEY, F.posexplode_outer("cells").alias("position", "value"))
         .groupBy(*SNAPSHOT_KEY, "position", F.when(F.abs(value) < float("inf"), value).alias("p"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reachmill.errors import TooManyRows
-from reachmill.operators import audiences, scaling, sketches, staged_files
+from reachmill.operators import audiences, monitoring, scaling, sketches, staged_files
 from reachmill.operators.snapshots import POPULATION
 from reachmill.plans import decisions, features, reach
 from reachmill.sources.tables import Tables
@@ -75,3 +75,20 @@ def test_overlaps_of_several_blocks_of_sketches_need_one_shuffle(cluster, data_d
     monkeypatch.setattr(sketches, "CATEGORIES_PER_BLOCK", 5)
     overlaps = sketches.estimate_overlaps(stored)
     assert rows_of(overlaps) == in_one_block and final_plan(overlaps).count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize(("row_count", "tasks"), [(2_000, 40), (4_000, 80)])
+def test_drift_sorts_wide_rows_only_in_tasks_of_bounded_size(spark, monkeypatch, row_count, tasks):
+    monkeypatch.setattr(monitoring, "CELLS_PER_TASK", 100)
+    snapshots = spark.range(row_count).selectExpr(
+        "string(id div 4) as user_id",
+        "date '2019-04-15' as snapshot_date",
+        "if(id % 2 = 0, 'training', 'demographic') as snapshot_role",
+        "double(id % 2) as moved",
+        "double(id div 4) as stable",
+    )
+    plan = final_plan(monitoring._value_tallies(snapshots, ("moved", "stable")))
+    dealt = re.search(r"hashpartitioning\(user_id.*, (\d+)\), REPARTITION_BY_NUM", plan)
+    assert int(dealt[1]) == max(tasks, scaling.shuffle_width(spark)) and "Sort" not in plan[dealt.end() :]
+    drift = rows_of(monitoring.feature_drift(snapshots), "feature", "training_users", "ks_distance")
+    assert drift == [("moved", row_count // 4, 1.0), ("stable", row_count // 4, 0.0)]
