scan_feature_shards: write zeros without making texts of them

Symptom: Exporting snapshots as gzip CSV took almost three quarters of the query's CPU.
Evidence: On 600,084 rows the write stage used 79 of 108 JVM CPU seconds; its hottest code copied and decoded a text for every cell, though most cells are 0.
Fix: A zero goes to the CSV writer as a null, which the writer spells 0, and a missing value as an empty text. An empty id is now written without quotes and reads back as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1210 -> 726 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 68 -> 43 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5715 -> 2976 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 164 -> 87 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1060 -> 764 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 61 -> 46 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -24,6 +24,9 @@ MAX_OPEN_SHARDS = 64
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _open_files_lock = threading.Lock()
 
+# How the CSV writer spells the nulls and the empty texts of `_with_text_features`.
+_SPARSE_TEXT = {"nullValue": "0", "emptyValue": ""}
+
 # The types of the columns that are not features; all features are doubles.
 _TYPES = {
     "user_id": "string",
@@ -48,12 +51,19 @@ def _schema(columns: Sequence[str]) -> str:
 
 
 def _with_text_features(snapshots: DataFrame) -> DataFrame:
-    """The features as text. Formatting doubles is the slow part of writing them, and most are a plain zero."""
-    features = set(map(quoted, feature_columns(snapshots)))
-    names = map(quoted, snapshots.columns)
-    return snapshots.selectExpr(
-        *(f"if({name} = 0, '0', string({name})) as {name}" if name in features else name for name in names)
-    )
+    """The fields as text for a writer with `_SPARSE_TEXT`: null stands for a feature of 0, empty for a missing value.
+
+    Most features are 0. A text is copied several times on its way to the file, whereas a null is one bit.
+    """
+    features = set(feature_columns(snapshots))
+
+    def field(name: str) -> str:
+        if name in SNAPSHOT_KEY:
+            return quoted(name)
+        text = f"coalesce(string({quoted(name)}), '')"
+        return f"if({quoted(name)} = 0, null, {text})" if name in features else text
+
+    return snapshots.selectExpr(*(f"{field(name)} as {quoted(name)}" for name in snapshots.columns))
 
 
 @contextmanager
@@ -77,7 +87,7 @@ def write_snapshots(snapshots: DataFrame, path: str) -> None:
     if _is_parquet(path):
         snapshots.write.partitionBy(*keys).parquet(path)
     else:
-        writer = csv_writer(_with_text_features(snapshots)).options(maxRecordsPerFile=ROWS_PER_SHARD)
+        writer = csv_writer(_with_text_features(snapshots)).options(**_SPARSE_TEXT, maxRecordsPerFile=ROWS_PER_SHARD)
         with _without_sorting(snapshots.sparkSession):
             writer.partitionBy(*keys).csv(path, header=True, compression="gzip")
 

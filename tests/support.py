@@ -101,3 +101,9 @@ def final_plan(frame):
     """The physical plan as it stands after running the query."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def last_plan(spark):
+    """The physical plan of the query that ran last, such as a write."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()

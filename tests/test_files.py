@@ -17,7 +17,7 @@ from reachmill.operators.staged_files import audit_files
 from reachmill.scratch import scratch_folder
 from reachmill.sources import audience_files, label_files, snapshot_files
 from reachmill.sources.campaign_files import read_campaign_files
-from tests.support import NAN, assert_rows, rows_of, table, text_lines, write_gzip
+from tests.support import NAN, assert_rows, last_plan, rows_of, table, text_lines, write_gzip
 
 DAY = date(2019, 4, 15)
 
@@ -173,6 +173,23 @@ def test_shards_of_mixed_snapshots_are_written_without_a_sort(spark, tmp_path):
     assert_rows(loaded.select(snapshots.columns), rows)
 
 
+def test_zeros_reach_a_shard_without_becoming_texts(spark, tmp_path):
+    snapshot = spark.range(2, numPartitions=1).selectExpr("string(id) as user_id", "double(id) as x")
+    snapshot_files.write_snapshots(snapshot, f"{tmp_path}/shards")
+    assert "= 0.0)) null else" in last_plan(spark)
+    assert text_lines(tmp_path) == ["0,0", "1,1.0", "user_id,x"]
+
+
+def test_a_shard_keeps_missing_ids_labels_and_features_apart_from_zeros(spark, tmp_path):
+    rows = [(None, None, None, None), ("", 0, 0.0, NAN), ("0", None, -1.5, 0.0), ("0", None, -1.5, 0.0)]
+    snapshot = local_table(spark, rows, "user_id string, gender int, x double, y double")
+    snapshot_files.write_snapshots(snapshot, f"{tmp_path}/shards")
+    assert {",,,", "0,,-1.5,0"} <= set(text_lines(tmp_path))
+    loaded = snapshot_files.read_shards(spark, f"{tmp_path}/shards", snapshot.columns)
+    expected = [(user_id or None, *values) for user_id, *values in rows]
+    assert sorted(map(repr, rows_of(loaded))) == sorted(map(repr, expected))
+
+
 @pytest.mark.parametrize("second_shard", [("user_id,y,x", "2,1,1"), ("user_id,x,y", "2,one,1")])
 def test_a_shard_that_differs_from_the_schema_fails_the_read(spark, tmp_path, second_shard):
     write_gzip(tmp_path / "1.gz", "user_id,x,y", "1,1,1")
