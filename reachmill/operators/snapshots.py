scan_feature_shards: leave zeros out of the profile's aggregate

Symptom: Profiling the shards cost about as much CPU as parsing them.
Evidence: All 337 cells of each of 600,084 rows went through a hash aggregate, though most are 0; the stage used 31 JVM CPU seconds.
Fix: Drop zero cells before the aggregate and derive them from each snapshot's row count, with a window over at most one tally per feature. The shards are still parsed once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1210 -> 726 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 68 -> 43 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5715 -> 2976 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 164 -> 87 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1060 -> 764 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 61 -> 46 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachmill.defaults import SNAPSHOT_LAG_DAYS
@@ -84,22 +84,52 @@ def feature_cells(snapshot: DataFrame, features: Sequence[str], keep: Sequence[s
     return packed.select(*keep, F.posexplode_outer("cells").alias("position", "value"))
 
 
-def profile_features(snapshots: DataFrame) -> DataFrame:
-    """Row, missing and non-zero counts, sum and maximum of every feature in every snapshot."""
-    features = feature_columns(snapshots)
+def _tally_cells(snapshots: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Totals by snapshot and position of the cells that are not 0. Position 0 keeps its zeros, and so counts rows."""
     value = F.expr(nan_as_null("value"))
-    profile = (
+    return (
         feature_cells(snapshots, features, SNAPSHOT_KEY)
-        .groupBy(*SNAPSHOT_KEY, F.col("position").alias("feature"))
+        .where((F.col("position") == 0) | ~F.col("value").eqNullSafe(0))
+        .groupBy(*SNAPSHOT_KEY, "position")
         .agg(
-            F.count("*").alias("row_count"),
+            F.count("*").alias("cell_count"),
             F.count_if(value.isNull()).alias("missing_count"),
             F.count_if(value != 0).alias("nonzero_count"),
             F.sum(value).alias("value_sum"),
             F.max(value).alias("value_max"),
         )
     )
-    return profile.withColumn("feature", feature_name(F.col("feature"), features))
+
+
+def profile_features(snapshots: DataFrame) -> DataFrame:
+    """Row, missing and non-zero counts, sum and maximum of every feature in every snapshot.
+
+    Most cells are 0, so only the others are aggregated. A feature's zeros are the rest of the snapshot's rows.
+    """
+    features = feature_columns(snapshots)
+    in_order = Window.partitionBy(*SNAPSHOT_KEY).orderBy("position")
+    # A feature that is 0 throughout has no tally, so each tally is followed by a row for every feature up to the next.
+    rows = (
+        _tally_cells(snapshots, features)
+        .withColumn("row_count", F.first("cell_count").over(in_order))
+        .withColumn("next_position", F.lead("position", default=len(features)).over(in_order))
+        .withColumn("feature", F.explode(F.sequence("position", F.col("next_position") - 1)))
+    )
+
+    def tallied(name: str) -> Column:
+        return F.when(F.col("feature") == F.col("position"), F.col(name))
+
+    missing, nonzero = tallied("missing_count").otherwise(0), tallied("nonzero_count").otherwise(0)
+    zero_if_any = F.when(missing + nonzero < F.col("row_count"), 0.0)
+    return rows.select(
+        *SNAPSHOT_KEY,
+        feature_name(F.col("feature"), features).alias("feature"),
+        "row_count",
+        missing.alias("missing_count"),
+        nonzero.alias("nonzero_count"),
+        F.coalesce(tallied("value_sum"), zero_if_any).alias("value_sum"),
+        F.greatest(tallied("value_max"), zero_if_any).alias("value_max"),
+    )
 
 
 def match_labels(snapshot: DataFrame, labels: DataFrame) -> DataFrame:
