scan_features_auto: write Parquet snapshots without sorting the wide rows

Symptom: A task that stored Parquet snapshots held all of its rows in memory, so larger splits spill to disk.
Evidence: Both Parquet writes sorted the 342-column rows by date and role. On 600,084 rows a task with a 4 MB input file peaked at 220 MB.
Fix: Keep a file open per snapshot, up to 8 in a task, with smaller row groups and pages so that together they buffer about as much as one did. A task that meets 8 or more snapshots still sorts the rest.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1159 -> 932 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.94 GB, longest task 59 -> 32 s, peak JVM execution memory of a task 1325 -> 0 MB; at 6 GB of input CPU 4336 -> 3389 s, shuffle 0.00 -> 0.00 GB, spill 1.00 -> 0.00 GB, read 5.38 -> 5.49 GB, longest task 108 -> 78 s, peak JVM execution memory of a task 914 -> 0 MB; with hot keys, at 1 GB of input CPU 1123 -> 986 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.94 GB, longest task 56 -> 35 s, peak JVM execution memory of a task 1325 -> 0 MB.

@@ -20,6 +20,11 @@ ROWS_PER_SHARD = 50_000
 
 # A task writes to this many snapshots' files at once. Only if it meets more does it sort the rest of its rows.
 MAX_OPEN_SHARDS = 64
+MAX_OPEN_PARQUET_FILES = 8
+
+# An open Parquet file buffers a row group, and a page of every column. At these sizes all of a task's files together
+# hold about as much as one file does with the defaults of 128 MB and 20,000 rows.
+_PARQUET_BUFFERS = {"parquet.block.size": 16 * 1024 * 1024, "parquet.page.row.count.limit": 4_000}
 
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _open_files_lock = threading.Lock()
@@ -67,14 +72,14 @@ def _with_text_features(snapshots: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _without_sorting(spark: SparkSession) -> Iterator[None]:
-    """Let tasks keep a file open per subfolder. Sorting wide rows of text spills several times the output.
+def _without_sorting(spark: SparkSession, open_files: int) -> Iterator[None]:
+    """Let tasks keep a file open per subfolder. Sorting the wide rows instead spills more than the output.
 
     Spark offers this only as a setting of the session, so such writes take turns and put it back.
     """
     with _open_files_lock:
         before = spark.conf.get(_OPEN_FILES_SETTING)
-        spark.conf.set(_OPEN_FILES_SETTING, max(int(before), MAX_OPEN_SHARDS))
+        spark.conf.set(_OPEN_FILES_SETTING, max(int(before), open_files))
         try:
             yield
         finally:
@@ -85,10 +90,11 @@ def write_snapshots(snapshots: DataFrame, path: str) -> None:
     """Write shards to a new folder, one subfolder per date and role, in the format that its name asks for."""
     keys = [name for name in SNAPSHOT_KEY if name in snapshots.columns]
     if _is_parquet(path):
-        snapshots.write.partitionBy(*keys).parquet(path)
+        with _without_sorting(snapshots.sparkSession, MAX_OPEN_PARQUET_FILES):
+            snapshots.write.options(**_PARQUET_BUFFERS).partitionBy(*keys).parquet(path)
     else:
         writer = csv_writer(_with_text_features(snapshots)).options(**_SPARSE_TEXT, maxRecordsPerFile=ROWS_PER_SHARD)
-        with _without_sorting(snapshots.sparkSession):
+        with _without_sorting(snapshots.sparkSession, MAX_OPEN_SHARDS):
             writer.partitionBy(*keys).csv(path, header=True, compression="gzip")
 
 

@@ -2,7 +2,7 @@
 
 import json
 import os
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
@@ -173,6 +173,25 @@ def test_shards_of_mixed_snapshots_are_written_without_a_sort(spark, tmp_path):
     assert_rows(loaded.select(snapshots.columns), rows)
 
 
+def test_parquet_snapshots_are_written_without_a_sort(spark, tmp_path):
+    rows = [(str(user), DAY, ("training", "testing")[user % 2], user / 2) for user in range(40)]
+    snapshots = local_table(spark, rows, "user_id string, snapshot_date date, snapshot_role string, x double")
+    snapshot_files.write_snapshots(snapshots, f"{tmp_path}/a.parquet")
+    plan = last_plan(spark)
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("dates", [2, 20])
+def test_parquet_keeps_every_row_however_many_snapshots_a_task_meets(spark, tmp_path, dates):
+    rows = [(str(user), DAY - timedelta(days=user % dates), "training", user / 2) for user in range(60)]
+    rows += [rows[0], ("", DAY, "training", None), (None, None, None, 0.0)]
+    snapshots = local_table(spark, rows, "user_id string, snapshot_date date, snapshot_role string, x double")
+    snapshot_files.write_snapshots(snapshots.coalesce(1), f"{tmp_path}/a.parquet")
+    loaded = snapshot_files.read_snapshot(spark, f"{tmp_path}/a.parquet", keys=["snapshot_date", "snapshot_role"])
+    assert_rows(loaded.select(snapshots.columns), [(user_id or "", *rest) for user_id, *rest in rows])
+
+
 def test_zeros_reach_a_shard_without_becoming_texts(spark, tmp_path):
     snapshot = spark.range(2, numPartitions=1).selectExpr("string(id) as user_id", "double(id) as x")
     snapshot_files.write_snapshots(snapshot, f"{tmp_path}/shards")
