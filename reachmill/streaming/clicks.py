@@ -1,16 +1,21 @@
 """Jobs that follow the click stream."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.defaults import SNAPSHOT_LAG_DAYS
 from reachmill.functions.text import is_filled
 from reachmill.operators.identity import combine_sightings, listed_sightings
-from reachmill.operators.scaling import bounded_rows, narrow
+from reachmill.operators.scaling import bounded_rows, local_table, narrow
 from reachmill.sources.stored_tables import KeyedTable, StoredTable
 from reachmill.sources.versioned import WHOLE
 from reachmill.streaming.feeds import IncrementalJob
 
+# Expressions that name each day of a batch cost every row a test per day, so they are used for up to a month.
+MAX_NAMED_DAYS = 31
+
 
 class ListedUserActivity(IncrementalJob):
     """When and how often each browser on the id lists was seen."""
@@ -41,7 +46,7 @@ class DailyActiveBrowsers(IncrementalJob):
     """Each day's distinct clicks and browsers, and the clicks that came too late for the daily run.
 
     Two tables remember, by day, the clicks and the browsers already counted, and by which batch. A batch adds
-    what they lack, and then adds the counts of just those rows to the totals. Other days are not read.
+    what they lack, counts those rows as it writes them, and adds the counts to the totals. Other days are not read.
     """
 
     rereads_batch = True
@@ -71,21 +76,35 @@ class DailyActiveBrowsers(IncrementalJob):
         # A repeat has the same arrival time as its original, so only this stretch of the past can hold one.
         edges = min(first for _, first, _ in spans), max(last for _, _, last in spans)
         overlaps = F.col("logged_at").between(*(F.lit(str(edge)).cast("timestamp_ntz") for edge in edges))
-        stamped = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self.clicks.append_new(stamped, self.clicks.schema.names[:-1], self.clicks.read(days).where(overlaps))
+        known = self.clicks.read(days).where(overlaps)
+        is_late = f"datediff(date(logged_at), event_date) >= {SNAPSHOT_LAG_DAYS}"
+        clicks = self._add(self.clicks, known, batch, batch_id, days, click_count="true", late_count=is_late)
         seen = narrow(self.browsers.read(days), batch, "browser_id")
-        self.browsers.append_new(stamped, self.browsers.schema.names[:-1], seen)
+        browsers = self._add(self.browsers, seen, batch, batch_id, days, browser_count="true")
 
-        counts = self.days.read().unionByName(self._counts_of(batch_id, days))
+        counts = self.days.read().unionByName(clicks.unionByName(browsers, allowMissingColumns=True))
         totals = counts.groupBy("event_date").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
         self.days.write(totals, replacing=[WHOLE], batch_id=batch_id)
 
-    def _counts_of(self, batch_id: int, days: list[str]) -> DataFrame:
-        """A row for each click and browser that a batch added. Parquet statistics skip the other batches' files."""
-        is_late = F.datediff(F.col("logged_at").cast("date"), "event_date") >= SNAPSHOT_LAG_DAYS
-        clicks, browsers = (one.read(days).where(F.col("batch_id") == batch_id) for one in (self.clicks, self.browsers))
-        added = clicks.select("event_date", F.lit(1), F.lit(0), is_late.cast("int"))
-        return added.union(browsers.select("event_date", F.lit(0), F.lit(1), F.lit(0))).toDF(*self.days.schema.names)
+    def _add(
+        self, table: StoredTable, stored: DataFrame, batch: DataFrame, batch_id: int, days: list[str], **counts: str
+    ) -> DataFrame:
+        """Add the batch's rows that `stored` lacks to a table, and count by day those that meet each SQL condition."""
+        stamped, keys = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), table.schema.names[:-1]
+        if len(days) > MAX_NAMED_DAYS:
+            table.append_new(stamped, keys, stored)
+            added = table.read(days).where(F.col("batch_id") == batch_id).groupBy("event_date")
+            return added.agg(*(F.count_if(F.expr(condition)).alias(name) for name, condition in counts.items()))
+
+        metrics = [
+            F.expr(f"count(if(event_date = date'{day}' and {condition}, 1, null)) as `{name} {day}`")
+            for day in days
+            for name, condition in counts.items()
+        ]
+        # Rows that this batch stored before a stop never reached the totals, so they must be found new again.
+        observed = table.append_new(stamped, keys, stored.where(F.col("batch_id") != batch_id), metrics)
+        rows = [(date.fromisoformat(day), *(observed[f"{name} {day}"] for name in counts)) for day in days]
+        return local_table(self.spark, rows, ", ".join(["event_date date", *(f"{name} bigint" for name in counts)]))
 
     def result(self) -> DataFrame:
         return self.days.read()

@@ -1,6 +1,6 @@
 """The incremental jobs under late rows, any arrival order, and a stop before a batch is acknowledged."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +11,7 @@ from reachmill.operators.scaling import local_table
 from reachmill.sources.stored_tables import StoredTable
 from reachmill.sources.tables import SCHEMAS
 from reachmill.streaming.audiences import CurrentUploads, GrowingAudiences
-from reachmill.streaming.clicks import DailyActiveBrowsers, ListedUserActivity
+from reachmill.streaming.clicks import MAX_NAMED_DAYS, DailyActiveBrowsers, ListedUserActivity
 from reachmill.streaming.feeds import read_feed, replay
 from reachmill.streaming.labels import UserLabels
 from tests.support import assert_rows, table
@@ -59,6 +59,49 @@ def test_a_late_click_corrects_its_day_and_a_repeat_does_not(spark, tmp_path, de
     assert_rows(result, [(DAY, 2, 1, 0), (OLD, 2, 2, 2)])
 
 
+def apply_clicks(job, rows, batch_id):
+    job.apply(job.prepare(table(job.spark, "click_log", rows)), batch_id)
+
+
+def test_a_batch_does_not_read_back_the_clicks_and_browsers_it_stored(spark, tmp_path, monkeypatch):
+    job, read_folders, opened = DailyActiveBrowsers(spark, f"{tmp_path}/job"), StoredTable.read_folders, []
+
+    def note_and_read(self, paths):
+        opened.extend(paths)
+        return read_folders(self, paths)
+
+    monkeypatch.setattr(StoredTable, "read_folders", note_and_read)
+    apply_clicks(job, [click("a", DAY), click("a", OLD)], batch_id=0)
+    assert not opened
+    assert_rows(job.result(), [(DAY, 1, 1, 0), (OLD, 1, 1, 1)])
+
+
+def test_batches_of_only_repeats_or_missing_ids_change_no_count(spark, tmp_path, deliver):
+    job = DailyActiveBrowsers(spark, f"{tmp_path}/job")
+    clicks = [click("a", DAY, None, None), click("a", DAY, "", ""), click("a", OLD)]
+    assert_rows(deliver(job, "click_log", [click(None, DAY), click("", DAY)]), [])
+    for rows in (clicks * 2, clicks):
+        assert_rows(deliver(job, "click_log", rows), [(DAY, 2, 1, 0), (OLD, 1, 1, 1)])
+
+
+@pytest.mark.parametrize("day_count", [2, MAX_NAMED_DAYS + 1])
+def test_a_stop_just_before_the_totals_neither_loses_nor_doubles_clicks(spark, tmp_path, monkeypatch, day_count):
+    job = DailyActiveBrowsers(spark, f"{tmp_path}/job")
+    days = [OLD - timedelta(days=back) for back in range(day_count)]
+    clicks = [click(browser_id, day) for day in days for browser_id in "abb"]
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    apply_clicks(job, [click("a", OLD)], batch_id=0)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(job.days, "write", stop)
+        apply_clicks(job, clicks, batch_id=1)
+    for batch_id in (1, 1, 2):
+        apply_clicks(job, clicks, batch_id)
+        assert_rows(job.result(), [(day, 2, 2, 2) for day in days])
+
+
 def test_an_earlier_line_replaces_a_label_even_if_it_arrives_later(spark, tmp_path, deliver):
     job = UserLabels(spark, f"{tmp_path}/job")
     deliver(job, "demographics", [(5, "u", 1, "1990"), (6, "v", 1, "1990")])
