@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reachmill.defaults import SNAPSHOT_LAG_DAYS
@@ -16,6 +16,16 @@ from reachmill.streaming.feeds import IncrementalJob
 # Expressions that name each day of a batch cost every row a test per day, so they are used for up to a month.
 MAX_NAMED_DAYS = 31
 
+MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
+
+
+def _within(spans: list[Row]) -> str:
+    """SQL for the stored clicks that a batch could repeat, given its first and last arrival for each day."""
+    if len(spans) > MAX_NAMED_DAYS:
+        return f"logged_at between {min(first for _, first, _ in spans)} and {max(last for _, _, last in spans)}"
+    stretches = (f"(event_date = date'{day}' and logged_at between {first} and {last})" for day, first, last in spans)
+    return " or ".join(stretches)
+
 
 class ListedUserActivity(IncrementalJob):
     """When and how often each browser on the id lists was seen."""
@@ -53,7 +63,7 @@ class DailyActiveBrowsers(IncrementalJob):
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        fingerprint = "logged_at timestamp_ntz, event_date date, hash_1 bigint, hash_2 bigint"
+        fingerprint = "logged_at bigint, event_date date, hash_1 bigint, hash_2 bigint"
         totals = "event_date date, click_count bigint, browser_count bigint, late_count bigint"
         visit = "browser_id string, event_date date"
         self.clicks = StoredTable(spark, f"{self.root}/clicks", f"{fingerprint}, batch_id bigint", "event_date")
@@ -61,11 +71,15 @@ class DailyActiveBrowsers(IncrementalJob):
         self.days = StoredTable(spark, f"{self.root}/days", totals)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """Replace a click's texts, some of which run to kilobytes, with a 128-bit hash of them."""
+        """Replace a click's texts, some of which run to kilobytes, with a 128-bit hash of them.
+
+        The arrival time becomes microseconds since 1970, as Spark cannot skip Parquet data by a `timestamp_ntz`.
+        """
         texts = [F.col(name) for name in ("browser_id", "hostname", "request")]
         fields = [*texts, *(text.isNull() for text in texts)]
         halves = (F.xxhash64(F.lit(seed), *fields).alias(f"hash_{seed}") for seed in (1, 2))
-        return stream.where(is_filled(F.col("browser_id"))).select("browser_id", "logged_at", "event_date", *halves)
+        arrival = F.expr("(logged_at - timestamp_ntz'1970-01-01') div interval '0.000001' second as logged_at")
+        return stream.where(is_filled(F.col("browser_id"))).select("browser_id", arrival, "event_date", *halves)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spans = bounded_rows(batch.groupBy("event_date").agg(F.min("logged_at"), F.max("logged_at")))
@@ -73,11 +87,8 @@ class DailyActiveBrowsers(IncrementalJob):
             return
         days = [day.isoformat() for day, _, _ in spans]
 
-        # A repeat has the same arrival time as its original, so only this stretch of the past can hold one.
-        edges = min(first for _, first, _ in spans), max(last for _, _, last in spans)
-        overlaps = F.col("logged_at").between(*(F.lit(str(edge)).cast("timestamp_ntz") for edge in edges))
-        known = self.clicks.read(days).where(overlaps)
-        is_late = f"datediff(date(logged_at), event_date) >= {SNAPSHOT_LAG_DAYS}"
+        known = self.clicks.read(days).where(_within(spans))
+        is_late = f"logged_at >= (unix_date(event_date) + {SNAPSHOT_LAG_DAYS}) * {MICROS_PER_DAY}"
         clicks = self._add(self.clicks, known, batch, batch_id, days, click_count="true", late_count=is_late)
         seen = narrow(self.browsers.read(days), batch, "browser_id")
         browsers = self._add(self.browsers, seen, batch, batch_id, days, browser_count="true")

@@ -76,6 +76,49 @@ def test_a_batch_does_not_read_back_the_clicks_and_browsers_it_stored(spark, tmp
     assert_rows(job.result(), [(DAY, 1, 1, 0), (OLD, 1, 1, 1)])
 
 
+def rows_scanned(frame):
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().collectLeaves().head().longMetric("numOutputRows").value()
+
+
+def test_stored_clicks_that_a_batch_cannot_repeat_are_not_read(spark, tmp_path, monkeypatch):
+    job, offered = DailyActiveBrowsers(spark, f"{tmp_path}/job"), []
+    append_new = job.clicks.append_new
+
+    def note_and_append(rows, keys, stored, *metrics):
+        offered.append(stored)
+        return append_new(rows, keys, stored, *metrics)
+
+    resent = ("a", OLD, datetime(2019, 3, 1, 9), "a.test", "/")
+    apply_clicks(job, [resent, ("a", DAY, datetime(2019, 4, 15, 9), "a.test", "/")], batch_id=0)
+    monkeypatch.setattr(job.clicks, "append_new", note_and_append)
+    apply_clicks(job, [resent, click("a", DAY)], batch_id=1)
+    assert rows_scanned(offered[0]) == 1
+    assert_rows(job.result(), [(DAY, 2, 1, 0), (OLD, 1, 1, 0)])
+
+
+def test_arrival_times_count_to_the_microsecond_in_any_time_zone(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    job, early = DailyActiveBrowsers(session, f"{tmp_path}/job"), date(1969, 12, 29)
+    around_midnight = [datetime(1969, 12, 31) + timedelta(microseconds=step) for step in (-1, 0, 1)]
+    around_clock_change = [datetime(2019, 3, 10, hour, 30) for hour in (2, 3)]
+    arrivals = [(early, time) for time in around_midnight] + [(OLD, time) for time in around_clock_change]
+    for batch_id in (0, 1):
+        apply_clicks(job, [("a", day, time, None, None) for day, time in arrivals], batch_id)
+    assert_rows(job.result(), [(early, 3, 1, 2), (OLD, 2, 1, 2)])
+
+
+def test_clicks_that_were_stored_with_a_timestamp_are_still_recognised(spark, tmp_path):
+    job = DailyActiveBrowsers(spark, f"{tmp_path}/job")
+    row = job.prepare(table(spark, "click_log", [click("a", DAY)])).first()
+    schema = "logged_at timestamp_ntz, event_date date, hash_1 bigint, hash_2 bigint, batch_id bigint"
+    stored = local_table(spark, [(click("a", DAY)[2], DAY, row.hash_1, row.hash_2, 0)], schema)
+    StoredTable(spark, job.clicks.folder.root, schema, "event_date").write(stored)
+    apply_clicks(job, [click("a", DAY), click("a", DAY, "b.test")], batch_id=1)
+    assert job.result().first().click_count == 1
+
+
 def test_batches_of_only_repeats_or_missing_ids_change_no_count(spark, tmp_path, deliver):
     job = DailyActiveBrowsers(spark, f"{tmp_path}/job")
     clicks = [click("a", DAY, None, None), click("a", DAY, "", ""), click("a", OLD)]
